@@ -1,0 +1,34 @@
+"""Strict reading of the JSON that the platform sends."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from brandmood.schemas import POST_JSON
+
+
+def post_fields(body: Column) -> Column:
+    """The fields of a post as a struct, or null unless ``body`` is exactly one well-formed JSON object.
+
+    Spark's JSON readers stop after the first value and ignore what follows it. The body is therefore parsed as the
+    first element of a list that ends with the body's own hash: the hash comes out as the second element only if
+    the body held one complete value and nothing else.
+    """
+    seal = F.xxhash64(body).cast("string")
+    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal, F.lit("]")))
+
+    def unsealed(pair: Column) -> Column:
+        return F.when(F.try_variant_get(pair, "$[1]", "string") == seal, F.try_variant_get(pair, "$[0]", POST_JSON))
+
+    return F.get(F.transform(F.array(parsed), unsealed), 0)
+
+
+def decimal_id(written: Column) -> Column:
+    """An id written in ASCII digits as a bigint; null for anything else, or if it doesn't fit."""
+    return F.when(written.rlike(r"\A\d++\z"), written.try_cast("bigint"))
+
+
+def json_integer(value: Column) -> Column:
+    """A JSON integer that fits a bigint; null for strings such as ``"100+"``, fractions and everything else."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))

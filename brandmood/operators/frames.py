@@ -1,0 +1,58 @@
+"""Small helpers that decide how often, and on how many cores, a DataFrame is computed."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from brandmood.session import shared_folder
+
+ROW_ID = "_row_id"
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once into the shared checkpoint folder, where it outlives any executor."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def with_row_id(frame: DataFrame) -> DataFrame:
+    """Give rows that have no key a unique ``ROW_ID``, checkpointed so that a retried task can't renumber them."""
+    if ROW_ID in frame.columns:
+        return frame
+    return materialize(frame.withColumn(ROW_ID, F.monotonically_increasing_id()))
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame in the cache while several outputs are written from it."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
+def with_column_once(frame: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a column that is computed once per row.
+
+    Catalyst copies a projected expression into every later filter on it, but leaves a generator's output alone.
+    """
+    return frame.withColumn(name, F.explode(F.array(costly)))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a small scan out to all cores ahead of heavy per-row work. Larger inputs are never shuffled for this."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or scan.rdd.getNumPartitions() * 2 > cores:
+        return scan
+    return scan.repartition(cores)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of frames that have the same columns."""
+    return reduce(lambda left, right: left.unionByName(right), frames)

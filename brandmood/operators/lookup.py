@@ -1,0 +1,126 @@
+"""Looking up many rows in a table, whatever the table's size and however skewed the rows' keys are."""
+
+from __future__ import annotations
+
+import json
+import zlib
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
+
+from brandmood.operators.frames import ROW_ID, materialize, with_column_once, with_row_id
+
+BROADCAST_BYTES = 96 * 2**20
+HOT_KEYS = 50_000
+INLINE_ROWS = 20_000
+INLINE_BYTES = 2 * 2**20
+
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
+
+
+def rows_if_few(table: DataFrame, limit: int) -> list[Row] | None:
+    """All rows of a table, or None if it has more than ``limit``."""
+    rows = table.take(limit + 1)
+    return rows if len(rows) <= limit else None
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table, measured row by row, is within ``BROADCAST_BYTES``."""
+    fields = table.schema.fields
+    row_bytes = F.lit(8 * (len(fields) + 1))
+    for field in fields:
+        if not isinstance(field.dataType, _FIXED_WIDTH):
+            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+class LookupTable:
+    """A stored or checkpointed table with one or a few rows per key, measured once, for large inputs to join to."""
+
+    def __init__(self, rows: DataFrame, on: Sequence[str]):
+        self.rows = rows
+        self.on = list(on)
+        self._small = fits_broadcast(self.rows)
+
+    def join(self, frame: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``frame`` to the table (``inner``, ``left``, ``semi`` or ``anti``) without overloading any task.
+
+        A small table is broadcast. Of a large one, only the rows of the frame's commonest keys are; each key
+        that is left for the shuffle then has at most one in ``HOT_KEYS`` of the frame's rows.
+        """
+        if self._small:
+            return frame.join(F.broadcast(self.rows), self.on, how)
+        key_counts = frame.groupBy(*self.on).agg(F.count("*").alias("_rows"))
+        hot_keys = materialize(key_counts.orderBy(F.desc("_rows")).limit(HOT_KEYS).drop("_rows"))
+        hot_keys = _broadcast_if_it_fits(hot_keys)
+        hot_table = _broadcast_if_it_fits(materialize(self.rows.join(hot_keys, self.on, "semi")))
+        hot = frame.join(hot_keys, self.on, "semi").join(hot_table, self.on, how)
+        rest = frame.join(hot_keys, self.on, "anti").join(self.rows.hint("merge"), self.on, how)
+        return hot.unionByName(rest)
+
+    def gather(self, frame: DataFrame, keys: str, value: str, into: str, keep_misses: bool = False) -> DataFrame:
+        """Add the array ``into`` with the table's ``value`` for each element of the array ``keys``, in order.
+
+        The elements are matched to the table's last key column, its other key columns to those of ``frame``.
+        Elements that aren't in the table are left out, or give null with ``keep_misses``.
+        """
+        *shared, key = self.on
+        rows = with_row_id(frame)
+        elements = rows.select(ROW_ID, *shared, F.posexplode(keys).alias("_position", key))
+        found = (
+            self.join(elements, "left" if keep_misses else "inner")
+            .groupBy(ROW_ID)
+            .agg(F.sort_array(F.collect_list(F.struct("_position", value)))[value].alias(into))
+        )
+        gathered = rows.join(found.hint("merge"), ROW_ID, "left")
+        return gathered.select(*frame.columns, F.coalesce(into, F.array()).alias(into))
+
+
+def join_lookup(frame: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Compute a table once and join a large, possibly skewed frame to it; see ``LookupTable.join``."""
+    return LookupTable(materialize(table), on).join(frame, how)
+
+
+class Dictionary:
+    """A table of unique string ``key`` and any ``value`` that is consulted for every word or character of a text.
+
+    A dictionary of ordinary size travels inside the plan, so consulting it takes neither a join nor a shuffle.
+    Beyond ``INLINE_ROWS`` or ``INLINE_BYTES`` the words are exploded and joined instead, with the same result.
+    """
+
+    def __init__(self, entries: DataFrame):
+        self._buckets = _inline_buckets(entries)
+        self._table = LookupTable(materialize(entries), ["key"]) if self._buckets is None else None
+
+    def look_up(self, frame: DataFrame, keys: Column, into: str) -> DataFrame:
+        """Add the array ``into`` with the value of each element of ``keys``, null where it has none."""
+        keys = F.coalesce(keys, F.array())
+        if self._table is not None:
+            keyed = frame.withColumn("_keys", keys)
+            return self._table.gather(keyed, "_keys", "value", into, keep_misses=True).drop("_keys")
+        return with_column_once(frame, into, F.transform(keys, self._inline_value))
+
+    def _inline_value(self, key: Column) -> Column:
+        buckets, count = self._buckets
+        return F.try_element_at(F.get(buckets, (F.crc32(key) % count).cast("int")), key)
+
+
+def _inline_buckets(entries: DataFrame) -> tuple[Column, int] | None:
+    """A small dictionary as a constant array of maps, indexed by key hash because Spark searches one map linearly."""
+    rows = rows_if_few(entries.select("key", "value"), INLINE_ROWS)
+    if rows is None:
+        return None
+    buckets: list[dict] = [{} for _ in range(len(rows) // 2 + 1)]
+    for row in rows:
+        buckets[zlib.crc32(row.key.encode()) % len(buckets)][row.key] = row.asDict(recursive=True)["value"]
+    document = json.dumps(buckets)
+    if len(document) > INLINE_BYTES:
+        return None
+    value_type = entries.schema["value"].dataType.simpleString()
+    return F.from_json(F.lit(document), f"array<map<string, {value_type}>>"), len(buckets)
+
+
+def _broadcast_if_it_fits(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if fits_broadcast(table) else table

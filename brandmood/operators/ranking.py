@@ -1,0 +1,47 @@
+"""Ranking within groups that may be far too large for one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from brandmood.operators.frames import materialize
+from brandmood.operators.lookup import join_lookup
+
+
+def top_rows(frame: DataFrame, group: Sequence[str], order: Sequence[Column], count: int, rank: str) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
+
+    Spark applies the limit inside every input partition before it shuffles, so only those leaders meet in one task.
+    """
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return frame.withColumn(rank, position).where(F.col(rank) <= count)
+
+
+def number_rows(frame: DataFrame, group: Sequence[str], order: Sequence[Column], rank: str) -> DataFrame:
+    """All rows of each group, numbered from 1 in the bigint column ``rank``.
+
+    A window would sort a whole group in one task. Here the rows are sorted across partitions instead, and a row's
+    number is its place in its partition plus the rows that its group has in earlier partitions.
+    """
+    placed = materialize(
+        frame.repartitionByRange(*group, *order)
+        .sortWithinPartitions(*group, *order)
+        .withColumns({"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    )
+    earlier_rows = F.sum("_rows").over(Window.partitionBy(*group).orderBy("_partition")) - F.col("_rows")
+    shifts = (
+        placed.groupBy(*group, "_partition")
+        .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first_place"))
+        .select(*group, "_partition", (earlier_rows + 1 - F.col("_first_place")).alias("_shift"))
+    )
+    shifted = join_lookup(placed, shifts, [*group, "_partition"])
+    return shifted.select(*frame.columns, (F.col("_place") + F.col("_shift")).alias(rank))
+
+
+def list_in_order(position: Column | str, value: Column, only: Column | None = None) -> Column:
+    """An aggregate that lists ``value`` by ascending ``position``, nulls kept. For groups of bounded size."""
+    entry = F.struct(position, value.alias("_value"))
+    return F.sort_array(F.collect_list(entry if only is None else F.when(only, entry)))["_value"]
