@@ -1,0 +1,345 @@
+"""The command line: ``python -m brandmood <job> ...``, or ``spark-submit brandmood/__main__.py <job> ...``."""
+
+from __future__ import annotations
+
+import argparse
+import os
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import fields
+
+from pyspark.sql import DataFrame, SparkSession
+
+from brandmood import schemas
+from brandmood.config import DEFAULT_LANGUAGE, Pace, TopicSettings
+from brandmood.operators.classifier import Classifier
+from brandmood.operators.profiles import profile_documents
+from brandmood.plans import reporting, store_upkeep
+from brandmood.plans.classifier_training import train_and_test
+from brandmood.plans.corpus_staging import stage_documents
+from brandmood.plans.feed_chain import run_feed_chain
+from brandmood.plans.topic_jobs import TopicRun, refresh_profiles
+from brandmood.queries.index import named_queries
+from brandmood.session import build_session
+from brandmood.sources.catalog import Catalog
+from brandmood.sources.channels import open_channel, stream_parquet
+from brandmood.sources.database import Database, PostTable
+from brandmood.sources.editions import current_edition, publish_table, read_table
+from brandmood.sources.tables import PostStore, Quarantine, read_posts
+from brandmood.streaming import live_tables, traffic
+from brandmood.streaming.clustering import LiveClusters, LiveTopics
+from brandmood.streaming.collector import start_collector
+from brandmood.streaming.delay import DelayLog
+from brandmood.streaming.ingest import IngestJob
+
+PASSWORD_VARIABLE = "BRANDMOOD_DB_PASSWORD"
+
+TRAFFIC_TABLES = {"posts-per-minute": traffic.PostsPerMinute, "latency": traffic.ArrivalLatency}
+LIVE_TABLES = {
+    "engagement": live_tables.Engagement,
+    "sliding-sentiment": live_tables.SlidingSentiment,
+    "latest-posts": live_tables.LatestPosts,
+    "term-counts": live_tables.TermCounts,
+}
+
+Option = tuple[str, dict]
+Job = Callable[[SparkSession, Namespace], None]
+JOBS: dict[str, tuple[Job, Sequence[Option]]] = {}
+
+
+def required(flag: str, description: str, **more) -> Option:
+    return flag, {"required": True, "help": description, **more}
+
+
+def optional(flag: str, description: str, **more) -> Option:
+    return flag, {"help": description, **more}
+
+
+TABLES = required("--tables", "folder with brands.parquet, lexicon.parquet and ascii_map.parquet")
+STORE = required("--store", "folder of the post store")
+POSTS = required("--posts", "the post store, or a plain Parquet table of posts")
+QUARANTINE = required("--quarantine", "folder of the table of unusable messages")
+REQUESTS = required("--requests", "Parquet table of report forms")
+OUT = required("--out", "folder to write to")
+FEED = required("--feed", "folder in which the feed's Parquet files appear")
+LANGUAGE = optional("--language", "language of the posts to collect", default=DEFAULT_LANGUAGE)
+CHANNEL = required("--channel", "message channel: a folder, or kafka://host:port/topic")
+CLUSTERS = required("--clusters", "folder with the three cluster tables and cluster_topics.parquet")
+STREAMING = (
+    required("--checkpoint", "folder in which the stream notes its progress"),
+    optional("--interval", "time between micro-batches", default=Pace().interval),
+    optional("--drain", "stop when everything that has arrived is done", action="store_true"),
+    optional("--batch-limit", "most files or Kafka messages per micro-batch", type=int),
+)
+TOPIC_SETTINGS = tuple(
+    optional(f"--{setting.name.replace('_', '-')}", f"default {setting.default}", type=int, default=setting.default)
+    for setting in fields(TopicSettings)
+)
+DATABASE = (
+    required("--url", f"JDBC address; the password is taken from ${PASSWORD_VARIABLE}"),
+    required("--table", "name of the relational table"),
+    optional("--user", "database user"),
+    optional("--connections", "tasks that may use the database at once", type=int, default=Database.connections),
+)
+
+
+def job(name: str, *options: Option) -> Callable[[Job], Job]:
+    """Offer a function as a subcommand; its docstring is the help text."""
+
+    def register(run: Job) -> Job:
+        JOBS[name] = (run, options)
+        return run
+
+    return register
+
+
+@job("collect", FEED, CHANNEL, TABLES, LANGUAGE, *STREAMING)
+def collect(spark: SparkSession, args: Namespace) -> None:
+    """Publish the feed's posts that mention a tracked brand."""
+    feed = stream_parquet(spark, args.feed, schemas.FEED_LINES, args.batch_limit)
+    brands, channel = _classifier(spark, args).brands, open_channel(args.channel)
+    start_collector(feed, brands, channel, args.checkpoint, args.language, _pace(args)).awaitTermination()
+
+
+@job(
+    "ingest",
+    CHANNEL,
+    STORE,
+    QUARANTINE,
+    TABLES,
+    optional("--skip-known-posts", "never store a post id twice", action="store_true"),
+    optional("--delay-log", "folder in which to record when each post became readable"),
+    *STREAMING,
+)
+def ingest(spark: SparkSession, args: Namespace) -> None:
+    """Classify the messages of a channel and append them to the store."""
+    delay_log = DelayLog(spark, args.delay_log) if args.delay_log else None
+    store, quarantine = PostStore(spark, args.store), Quarantine(spark, args.quarantine)
+    ingest_job = IngestJob(_classifier(spark, args), store, quarantine, args.skip_known_posts, delay_log)
+    ingest_job.start(_messages(spark, args), args.checkpoint, _pace(args)).awaitTermination()
+
+
+@job("feed-to-report", FEED, TABLES, REQUESTS, OUT, LANGUAGE)
+def feed_to_report(spark: SparkSession, args: Namespace) -> None:
+    """Collect, classify and store what the feed has brought, then count the posts for each report form."""
+    feed = stream_parquet(spark, args.feed, schemas.FEED_LINES)
+    counts = run_feed_chain(feed, _classifier(spark, args), _requests(spark, args), args.out, args.language)
+    publish_table(counts, f"{args.out}/counts")
+
+
+@job("watch", required("--table", "what to count", choices=TRAFFIC_TABLES), CHANNEL, OUT, *STREAMING)
+def watch(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of the channel's traffic per minute current."""
+    table = TRAFFIC_TABLES[args.table](spark, args.out)
+    table.start(_messages(spark, args), args.checkpoint, _pace(args)).awaitTermination()
+
+
+@job("follow", required("--table", "what to keep", choices=LIVE_TABLES), CHANNEL, TABLES, OUT, *STREAMING)
+def follow(spark: SparkSession, args: Namespace) -> None:
+    """Keep a dashboard table current from the channel."""
+    _follow(LIVE_TABLES[args.table](spark, args.out), spark, args)
+
+
+@job("follow-daily", POSTS, CHANNEL, TABLES, OUT, *STREAMING)
+def follow_daily(spark: SparkSession, args: Namespace) -> None:
+    """Summarise the stored posts by day once, then keep that summary current from the channel."""
+    daily = live_tables.DailySentiment(spark, args.out)
+    daily.start_with(read_posts(spark, args.posts))
+    _follow(daily, spark, args)
+
+
+@job("follow-topics", POSTS, CHANNEL, TABLES, OUT, *STREAMING, *TOPIC_SETTINGS)
+def follow_topics(spark: SparkSession, args: Namespace) -> None:
+    """Train topic models on the stored posts once, then let them learn from the channel."""
+    topics = LiveTopics(spark, args.out, _topic_settings(args))
+    topics.start_with(read_posts(spark, args.posts))
+    _follow(topics, spark, args)
+
+
+@job("assign-topics", required("--words", "Parquet table of topic words"), CHANNEL, TABLES, OUT, *STREAMING)
+def assign_topics(spark: SparkSession, args: Namespace) -> None:
+    """Put arriving posts into the stored topics whose words they use."""
+    words, clusters = read_table(spark, args.words, schemas.CLUSTER_TOPICS), LiveClusters(spark, args.out)
+    query = clusters.start(_messages(spark, args), _classifier(spark, args), words, args.checkpoint, _pace(args))
+    query.awaitTermination()
+
+
+@job("import-posts", POSTS, STORE)
+def import_posts(spark: SparkSession, args: Namespace) -> None:
+    """Begin a new store with existing posts."""
+    store = PostStore(spark, args.store)
+    if not store.is_new():
+        raise SystemExit(f"{args.store} holds posts already")
+    store.start_with(read_posts(spark, args.posts))
+
+
+@job("backfill", required("--archive", "archived messages: a folder, or a Kafka topic"), STORE, QUARANTINE, TABLES)
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Classify archived messages and upsert them into the store."""
+    store, quarantine = PostStore(spark, args.store), Quarantine(spark, args.quarantine)
+    store_upkeep.backfill(open_channel(args.archive).read(spark), _classifier(spark, args), store, quarantine)
+
+
+@job("compact", STORE)
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the store by day with one row per post, and print the folders that are no longer needed."""
+    store = PostStore(spark, args.store)
+    store_upkeep.compact(store)
+    print(*store.covered_paths(), sep="\n")
+
+
+@job("rescore", STORE, TABLES)
+def rescore(spark: SparkSession, args: Namespace) -> None:
+    """Score all stored posts again, and print how many went from each label to each."""
+    rescored = store_upkeep.rescore_store(PostStore(spark, args.store), _classifier(spark, args).lexicon)
+    rescored.groupBy("old_result", "result").count().orderBy("count", ascending=False).show()
+
+
+@job("replay", POSTS, CHANNEL)
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Publish stored posts as messages again."""
+    store_upkeep.replay(read_posts(spark, args.posts), open_channel(args.channel))
+
+
+@job("to-database", POSTS, *DATABASE)
+def to_database(spark: SparkSession, args: Namespace) -> None:
+    """Append posts to a relational table."""
+    _post_table(spark, args).append(read_posts(spark, args.posts))
+
+
+@job("from-database", OUT, *DATABASE)
+def from_database(spark: SparkSession, args: Namespace) -> None:
+    """Load a relational table of posts into a Parquet table that the batch jobs take as --posts."""
+    publish_table(_post_table(spark, args).load(), args.out)
+
+
+@job("topics", POSTS, OUT, optional("--words", "stored topic words to merge the new ones into"), *TOPIC_SETTINGS)
+def topics(spark: SparkSession, args: Namespace) -> None:
+    """Learn the topics of each brand and sentiment; write their terms, the text report and the models."""
+    run = TopicRun.train(read_posts(spark, args.posts), _topic_settings(args))
+    run.publish_terms(f"{args.out}/terms")
+    run.publish_report(f"{args.out}/report")
+    run.models.save(f"{args.out}/models")
+    if args.words:
+        run.publish_words(read_table(spark, args.words, schemas.CLUSTER_TOPICS), f"{args.out}/words")
+
+
+@job("refresh-profiles", POSTS, OUT, *TOPIC_SETTINGS)
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Learn topics, publish the cluster tables with their words, and build the brand profiles from them."""
+    refresh_profiles(read_posts(spark, args.posts), args.out, _topic_settings(args))
+
+
+@job("stage-corpus", POSTS, OUT)
+def stage_corpus(spark: SparkSession, args: Namespace) -> None:
+    """Write the posts as text files, one per brand, sentiment and day."""
+    stage_documents(read_posts(spark, args.posts), args.out)
+
+
+@job("train-classifier", POSTS, OUT)
+def train_classifier(spark: SparkSession, args: Namespace) -> None:
+    """Learn sentiment from the stored labels, save the model and print its accuracy on held-out posts."""
+    tested = train_and_test(read_posts(spark, args.posts), args.out)
+    _print_row(tested.selectExpr("count(*) AS held_out", "avg(int(predicted = result)) AS accuracy"))
+
+
+@job(
+    "report",
+    POSTS,
+    required("--brand", "the brand, exactly as stored"),
+    required("--from-date", "first day, as MM/DD/YYYY"),
+    required("--to-date", "last day, as MM/DD/YYYY"),
+)
+def report(spark: SparkSession, args: Namespace) -> None:
+    """Print one brand's posts by label in a date range, with its latest posts, as JSON."""
+    try:
+        answer = reporting.answer_form(read_posts(spark, args.posts), args.brand, args.from_date, args.to_date)
+    except ValueError as error:
+        raise SystemExit(str(error)) from error
+    _print_row(answer)
+
+
+@job("answer-forms", POSTS, REQUESTS, OUT)
+def answer_forms(spark: SparkSession, args: Namespace) -> None:
+    """Answer a table of report forms, setting the invalid ones aside."""
+    reporting.answer_forms(_requests(spark, args), read_posts(spark, args.posts), args.out)
+
+
+@job("profile", POSTS, CLUSTERS, required("--brand", "the brand, exactly as stored"))
+def profile(spark: SparkSession, args: Namespace) -> None:
+    """Print one brand's profile as JSON."""
+    found = profile_documents(_profiles(spark, args, args.brand)).first()
+    if found is None:
+        raise SystemExit(f"There are no posts about {args.brand}")
+    print(found.document)
+
+
+@job("export-profiles", POSTS, CLUSTERS, OUT)
+def export_profiles(spark: SparkSession, args: Namespace) -> None:
+    """Write every brand's profile as a line of JSON."""
+    reporting.export_profiles(_profiles(spark, args), args.out)
+
+
+@job(
+    "query",
+    optional("name", "one of: %(choices)s", choices=named_queries(), metavar="NAME"),
+    required("--tables", "folder with all the input tables"),
+    optional("--out", "folder to write the result to, instead of previewing it"),
+)
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the ready-made queries."""
+    result = named_queries()[args.name](spark, args.tables)
+    if args.out:
+        publish_table(result, args.out)
+    else:
+        result.show()
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(prog="brandmood", description="Brand sentiment and topic analytics on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for name, (run, options) in JOBS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for flag, settings in options:
+            command.add_argument(flag, **settings)
+    args = parser.parse_args(arguments)
+    args.run(SparkSession.getActiveSession() or build_session(), args)
+
+
+def _classifier(spark: SparkSession, args: Namespace) -> Classifier:
+    return Classifier(Catalog(spark, args.tables))
+
+
+def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
+    return open_channel(args.channel, args.batch_limit).stream(spark)
+
+
+def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_table(spark, args.requests, schemas.REPORT_REQUESTS)
+
+
+def _profiles(spark: SparkSession, args: Namespace, brand: str | None = None) -> DataFrame:
+    clusters = Catalog(spark, current_edition(spark, args.clusters))
+    return reporting.read_profiles(read_posts(spark, args.posts), clusters, brand)
+
+
+def _post_table(spark: SparkSession, args: Namespace) -> PostTable:
+    database = Database(args.url, args.user, os.environ.get(PASSWORD_VARIABLE), connections=args.connections)
+    return PostTable(spark, database, args.table)
+
+
+def _pace(args: Namespace) -> Pace:
+    return Pace(args.interval, args.drain)
+
+
+def _topic_settings(args: Namespace) -> TopicSettings:
+    return TopicSettings(**{setting.name: getattr(args, setting.name) for setting in fields(TopicSettings)})
+
+
+def _follow(table: live_tables.LiveTable | LiveTopics, spark: SparkSession, args: Namespace) -> None:
+    table.start(_messages(spark, args), _classifier(spark, args), args.checkpoint, _pace(args)).awaitTermination()
+
+
+def _print_row(single_row: DataFrame) -> None:
+    print(single_row.selectExpr("to_json(struct(*))").first()[0])

@@ -33,30 +33,33 @@ def comentions(posts: DataFrame, brands: BrandList, lexicon: Lexicon) -> DataFra
 
 
 def brands_through_quotes(posts: DataFrame, brands: BrandList) -> DataFrame:
-    """Per post: the first ``brand`` along its chain of quotes and the ``hops`` to it, or nulls if there is none."""
-    links = brands.match(posts).selectExpr(
-        "post_id", "msg_id", "brand", "IF(matched_in = 'text', 0, 1) AS hops", "IF(brand IS NULL, quoted_id, NULL) AS next_id"
-    )
-    links = materialize(first_deliveries(links))
-    # After one step over all posts, an unresolved chain can only run through other posts that were unresolved.
-    chains = materialize(_jump(links.where(UNRESOLVED), links))
+    """Per post: the first ``brand`` along its chain of quotes and the ``hops`` to it, or nulls if there is none.
+
+    Chains are followed by pointer jumping, which doubles the distance covered with each join, and only the posts
+    that have a quote but no brand take part.
+    """
+    link = ("brand", "IF(matched_in = 'text', 0, 1) AS hops", "IF(brand IS NULL, quoted_id, NULL) AS next_id")
+    links = materialize(first_deliveries(brands.match(posts).selectExpr("post_id", "msg_id", *link)).drop("msg_id"))
+    chains = materialize(_jump(links.where(UNRESOLVED), links.where("brand IS NOT NULL")))
     resolved = 0
     while True:
         now_resolved, unresolved = chains.selectExpr("count(brand)", f"count_if({UNRESOLVED})").first()
-        # Each jump doubles the distance covered. If it finds no brand, what is left ends in loops or dead ends.
+        # Once a jump finds no further brand, the chains that are left end in loops or dead ends.
         if not unresolved or now_resolved == resolved:
             break
         resolved = now_resolved
         chains = materialize(chains.where(f"NOT ({UNRESOLVED})").unionByName(_jump(chains.where(UNRESOLVED), chains)))
-    everything = links.where(f"NOT ({UNRESOLVED})").drop("msg_id").unionByName(chains)
+    everything = links.where(f"NOT ({UNRESOLVED})").unionByName(chains)
     return everything.selectExpr("post_id", "brand", "IF(brand IS NULL, NULL, hops) AS hops")
 
 
 def _jump(unresolved: DataFrame, known: DataFrame) -> DataFrame:
-    """Let each post take over the brand or the onward link of the post that it points to, adding up the hops."""
+    """Let each post that points to a known one take over its brand or its onward link, adding up the hops."""
     targets = known.selectExpr("post_id AS next_id", "brand", "hops AS onward_hops", "next_id AS onward_id")
-    return (
-        LookupTable(targets, ["next_id"])
-        .join(unresolved.drop("brand"), "left")
-        .selectExpr("post_id", "brand", "hops + onward_hops AS hops", "onward_id AS next_id")
+    joined = LookupTable(targets, ["next_id"]).join(unresolved.drop("brand"), "left")
+    return joined.selectExpr(
+        "post_id",
+        "brand",
+        "hops + coalesce(onward_hops, 0) AS hops",
+        "IF(onward_hops IS NULL, next_id, onward_id) AS next_id",
     )

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from brandmood.sources.files import Folder
 
@@ -27,11 +28,6 @@ def new_edition(spark: SparkSession, path: str) -> Iterator[str]:
     folder.publish(draft, name)
 
 
-def has_edition(spark: SparkSession, path: str) -> bool:
-    """Whether anything has been published under ``path``."""
-    return _latest_number(Folder(spark, path)) > 0
-
-
 def current_edition(spark: SparkSession, path: str) -> str:
     """The folder of the current edition, or ``path`` itself if it holds plain files instead of editions."""
     folder = Folder(spark, path)
@@ -39,12 +35,17 @@ def current_edition(spark: SparkSession, path: str) -> str:
     return folder / _name(number) if number else folder.path
 
 
+def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The current edition of a Parquet table."""
+    return spark.read.schema(schema).parquet(current_edition(spark, path))
+
+
 def publish_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet table, and return its rows as written."""
     spark = rows.sparkSession
     with new_edition(spark, path) as folder:
         rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(current_edition(spark, path))
+    return read_table(spark, path, rows.schema)
 
 
 def _latest_number(folder: Folder) -> int:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brandmood import schemas
 from brandmood.operators.frames import union_all
+from brandmood.sources.editions import read_table
 from brandmood.sources.files import Folder
 
 FOLD_EVERY = 8
@@ -179,7 +180,7 @@ def read_posts(spark: SparkSession, path: str) -> DataFrame:
     """The posts of a store, or of a plain Parquet table with the store's columns."""
     if any(map(_PART_NAME.fullmatch, (name for name in Folder(spark, path).names() if "." not in name))):
         return PostStore(spark, path).read()
-    return spark.read.schema(schemas.STORED_POSTS).parquet(path)
+    return read_table(spark, path, schemas.STORED_POSTS)
 
 
 def _uncovered(parts: list[Part]) -> list[Part]:
