@@ -19,9 +19,11 @@ def platform_instant(written: Column) -> Column:
     return F.when(written.rlike(PLATFORM_TIME_PATTERN), instant)
 
 
-def platform_day(written: Column) -> Column:
-    """The day of a platform time as its author saw it, that is in the time's own offset."""
-    return F.try_to_date(F.concat(F.substring(written, 5, 7), F.substring(written, 27, 4)), "MMM dd yyyy")
+def platform_day(written: str, instant: str) -> Column:
+    """The day as its author saw it: that of the column ``instant`` in the offset of the platform time ``written``."""
+    offset = f"try_cast(substring({written}, 21, 5) AS int)"
+    local_seconds = f"unix_seconds({instant}) + {offset} div 100 * {HOUR} + {offset} % 100 * {MINUTE}"
+    return F.expr(f"date_from_unix_date(int(floor(({local_seconds}) / {24 * HOUR})))")
 
 
 def platform_time_text(instant: Column | str) -> Column:

@@ -5,30 +5,32 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from brandmood.schemas import POST_JSON
+from brandmood.schemas import POST_JSON_FIELDS
 
+_SEALED = f"values array<struct<{POST_JSON_FIELDS}, __seal: bigint>>, flawed string"
+_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flawed')"
 
-def post_fields(body: Column) -> Column:
-    """The fields of a post as a struct, or null unless ``body`` is exactly one well-formed JSON object.
-
-    Spark's JSON readers stop after the first value and ignore what follows it. The body is therefore parsed as the
-    first element of a list that ends with the body's own hash: the hash comes out as the second element only if
-    the body held one complete value and nothing else.
-    """
-    seal = F.xxhash64(body).cast("string")
-    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal, F.lit("]")))
-
-    def unsealed(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "string") == seal, F.try_variant_get(pair, "$[0]", POST_JSON))
-
-    return F.get(F.transform(F.array(parsed), unsealed), 0)
 
+def post_fields(body: str) -> Column:
+    """The fields of the post in the column ``body`` as a struct; null unless it is exactly one well-formed object.
 
-def decimal_id(written: Column) -> Column:
-    """An id written in ASCII digits as a bigint; null for anything else, or if it doesn't fit."""
-    return F.when(written.rlike(r"\A\d++\z"), written.try_cast("bigint"))
-
-
-def json_integer(value: Column) -> Column:
-    """A JSON integer that fits a bigint; null for strings such as ``"100+"``, fractions and everything else."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    Spark's JSON reader stops after the first value and ignores what follows it. So the body is read as the first
+    element of a list that ends with the body's own hash, which comes out second only if nothing stands in between.
+    The reader also reports a field of the wrong type, such as a count of ``"100+"``, in the same way as bad syntax.
+    The first only makes that field null, so the few flawed bodies get a second reading that checks syntax alone.
+    """
+    sealed = f"""concat('{{"values":[', {body}, ',{{"__seal":', xxhash64({body}), '}}]}}')"""
+    return F.expr(
+        f"""
+        transform(array(from_json({sealed}, '{_SEALED}', {_OPTIONS})), read ->
+            CASE WHEN size(read.values) = 2 AND get(read.values, 1).__seal = xxhash64({body})
+                      AND (read.flawed IS NULL OR try_parse_json({sealed}) IS NOT NULL)
+                 THEN read.values[0] END
+        )[0]
+        """
+    )
+
+
+def decimal_id(written: str) -> Column:
+    """The id in the column ``written`` as a bigint; null unless it is all ASCII digits and fits."""
+    return F.expr(rf"CASE WHEN {written} RLIKE r'\A\d++\z' THEN try_cast({written} AS bigint) END")

@@ -12,7 +12,7 @@ from brandmood.functions.post_json import post_fields
 from brandmood.operators.frames import spread, with_column_once
 from brandmood.operators.lookup import Dictionary, rows_if_few
 
-SEARCHED_BRANDS = 500
+SEARCHED_BRANDS = 2_000
 
 
 class BrandList:
@@ -33,10 +33,13 @@ class BrandList:
         if self._names is None:
             index = self._caseless_index if ignore_case else self._exact_index
             return index.named_in(frame, searched, into)
-        names = F.lit(self._names).cast("array<string>")
+        names = F.array(*map(F.lit, self._names)).cast("array<string>")
         spellings = F.array(*(F.lower(F.lit(name)) for name in self._names)) if ignore_case else names
-        named = F.filter(names, lambda _, place: F.contains("_searched", F.get(spellings, place)))
-        return with_column_once(frame, "_searched", searched).withColumn(into, named).drop("_searched")
+
+        def named(text: Column) -> Column:
+            return F.filter(names, lambda _, place: F.contains(text, F.get(spellings, place)))
+
+        return frame.withColumn(into, F.get(F.transform(F.array(searched), named), 0))
 
     def match(self, posts: DataFrame) -> DataFrame:
         """Give each post one ``brand``, or null, and say whether it was ``matched_in`` its text, its quote or none.
@@ -44,10 +47,10 @@ class BrandList:
         The first brand on the list wins, wherever it stands in the text. The quote counts only if the text names none.
         """
         named = self.named_in(self.named_in(posts, "text", "_own"), "quoted_text", "_quoted")
-        named = with_column_once(named, "_first", F.expr("struct(get(_own, 0) AS own, get(_quoted, 0) AS quoted)"))
-        place = "CASE WHEN _first.own IS NOT NULL THEN 'text' WHEN _first.quoted IS NOT NULL THEN 'quote' ELSE 'none' END"
-        return named.select(
-            *posts.columns, F.coalesce("_first.own", "_first.quoted").alias("brand"), F.expr(place).alias("matched_in")
+        return named.selectExpr(
+            "* EXCEPT (_own, _quoted)",
+            "coalesce(get(_own, 0), get(_quoted, 0)) AS brand",
+            "CASE WHEN size(_own) > 0 THEN 'text' WHEN size(_quoted) > 0 THEN 'quote' ELSE 'none' END AS matched_in",
         )
 
     def branded(self, posts: DataFrame) -> DataFrame:
@@ -82,7 +85,7 @@ class _SubstringIndex:
 def tracked_lines(feed: DataFrame, brands: BrandList, language: str = DEFAULT_LANGUAGE) -> DataFrame:
     """The feed lines that are posts in ``language`` and name a brand, in any letter case, in their text or quote."""
     posts = (
-        with_column_once(spread(feed), "post", post_fields(F.col("body")))
+        with_column_once(spread(feed), "post", post_fields("body"))
         .where(F.col("post.lang") == language)
         .withColumns({"text": F.col("post.text"), "quoted_text": F.col("post.quoted_status.text")})
     )

@@ -78,7 +78,7 @@ class TopicMatcher:
     def __init__(self, cluster_topics: DataFrame):
         candidates = F.collect_list(F.struct("topic", "words")).alias("candidates")
         by_group = stored_words(cluster_topics).groupBy("brand", "result").agg(candidates)
-        self._groups = LookupTable(materialize(by_group), ["brand", "result"])
+        self._groups = LookupTable(by_group, ["brand", "result"])
 
     def assign(self, posts: DataFrame) -> DataFrame:
         """Add the ``topic`` whose words the text has the most ``hits`` of, the lowest on ties; null without hits."""

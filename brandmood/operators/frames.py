@@ -20,6 +20,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_and_add_up(frame: DataFrame, *amounts: str) -> tuple[DataFrame, list[int]]:
+    """``materialize``, adding up some whole-number SQL expressions over the rows on the way, at no extra pass."""
+    observed = frame.observe("amounts", *(F.expr(f"coalesce(sum(bigint({amount})), 0)") for amount in amounts))
+    kept = materialize(observed)
+    # An Observation would wait for a listener event, which a busy cluster may drop.
+    totals = observed._jdf.queryExecution().observedMetrics().apply("amounts")
+    return kept, [totals.getLong(place) for place in range(len(amounts))]
+
+
 def with_row_id(frame: DataFrame) -> DataFrame:
     """Give rows that have no key a unique ``ROW_ID``, checkpointed so that a retried task can't renumber them."""
     if ROW_ID in frame.columns:
@@ -48,7 +57,7 @@ def with_column_once(frame: DataFrame, name: str, costly: Column) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a small scan out to all cores ahead of heavy per-row work. Larger inputs are never shuffled for this."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() * 2 > cores:
+    if scan.isStreaming or scan._jdf.queryExecution().toRdd().getNumPartitions() * 2 > cores:
         return scan
     return scan.repartition(cores)
 

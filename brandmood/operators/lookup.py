@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
-from brandmood.operators.frames import ROW_ID, materialize, with_column_once, with_row_id
+from brandmood.operators.frames import ROW_ID, materialize_and_add_up, with_row_id
 
 BROADCAST_BYTES = 96 * 2**20
 HOT_KEYS = 50_000
@@ -26,39 +26,30 @@ def rows_if_few(table: DataFrame, limit: int) -> list[Row] | None:
     return rows if len(rows) <= limit else None
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table, measured row by row, is within ``BROADCAST_BYTES``."""
-    fields = table.schema.fields
-    row_bytes = F.lit(8 * (len(fields) + 1))
-    for field in fields:
-        if not isinstance(field.dataType, _FIXED_WIDTH):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
-
-
 class LookupTable:
-    """A stored or checkpointed table with one or a few rows per key, measured once, for large inputs to join to."""
+    """A table with one or a few rows per key, computed and measured once, for large inputs to be joined to."""
 
-    def __init__(self, rows: DataFrame, on: Sequence[str]):
-        self.rows = rows
+    def __init__(self, table: DataFrame, on: Sequence[str]):
         self.on = list(on)
-        self._small = fits_broadcast(self.rows)
+        self.rows, (size,) = materialize_and_add_up(table, _row_bytes(table))
+        self._small = size <= BROADCAST_BYTES
 
     def join(self, frame: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``frame`` to the table (``inner``, ``left``, ``semi`` or ``anti``) without overloading any task.
 
-        A small table is broadcast. Of a large one, only the rows of the frame's commonest keys are; each key
-        that is left for the shuffle then has at most one in ``HOT_KEYS`` of the frame's rows.
+        A table within ``BROADCAST_BYTES`` is broadcast. Of a larger one, only the rows of the frame's commonest keys
+        are; each key that is left for the shuffle then has at most one in ``HOT_KEYS`` of the frame's rows.
         """
         if self._small:
-            return frame.join(F.broadcast(self.rows), self.on, how)
+            return self._join_directly(frame, how)
         key_counts = frame.groupBy(*self.on).agg(F.count("*").alias("_rows"))
-        hot_keys = materialize(key_counts.orderBy(F.desc("_rows")).limit(HOT_KEYS).drop("_rows"))
-        hot_keys = _broadcast_if_it_fits(hot_keys)
-        hot_table = _broadcast_if_it_fits(materialize(self.rows.join(hot_keys, self.on, "semi")))
-        hot = frame.join(hot_keys, self.on, "semi").join(hot_table, self.on, how)
-        rest = frame.join(hot_keys, self.on, "anti").join(self.rows.hint("merge"), self.on, how)
-        return hot.unionByName(rest)
+        hot_keys = LookupTable(key_counts.orderBy(F.desc("_rows")).limit(HOT_KEYS).drop("_rows"), self.on)
+        hot_rows = LookupTable(hot_keys._join_directly(self.rows, "semi"), self.on)
+        hot = hot_rows._join_directly(hot_keys._join_directly(frame, "semi"), how)
+        return hot.unionByName(self._join_directly(hot_keys._join_directly(frame, "anti"), how))
+
+    def _join_directly(self, frame: DataFrame, how: str) -> DataFrame:
+        return frame.join(self.rows.hint("broadcast" if self._small else "merge"), self.on, how)
 
     def gather(self, frame: DataFrame, keys: str, value: str, into: str, keep_misses: bool = False) -> DataFrame:
         """Add the array ``into`` with the table's ``value`` for each element of the array ``keys``, in order.
@@ -79,8 +70,8 @@ class LookupTable:
 
 
 def join_lookup(frame: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Compute a table once and join a large, possibly skewed frame to it; see ``LookupTable.join``."""
-    return LookupTable(materialize(table), on).join(frame, how)
+    """Join a large, possibly skewed frame to a table that is used only once; see ``LookupTable.join``."""
+    return LookupTable(table, on).join(frame, how)
 
 
 class Dictionary:
@@ -92,7 +83,7 @@ class Dictionary:
 
     def __init__(self, entries: DataFrame):
         self._buckets = _inline_buckets(entries)
-        self._table = LookupTable(materialize(entries), ["key"]) if self._buckets is None else None
+        self._table = LookupTable(entries, ["key"]) if self._buckets is None else None
 
     def look_up(self, frame: DataFrame, keys: Column, into: str) -> DataFrame:
         """Add the array ``into`` with the value of each element of ``keys``, null where it has none."""
@@ -100,7 +91,7 @@ class Dictionary:
         if self._table is not None:
             keyed = frame.withColumn("_keys", keys)
             return self._table.gather(keyed, "_keys", "value", into, keep_misses=True).drop("_keys")
-        return with_column_once(frame, into, F.transform(keys, self._inline_value))
+        return frame.withColumn(into, F.transform(keys, self._inline_value))
 
     def _inline_value(self, key: Column) -> Column:
         buckets, count = self._buckets
@@ -122,5 +113,8 @@ def _inline_buckets(entries: DataFrame) -> tuple[Column, int] | None:
     return F.from_json(F.lit(document), f"array<map<string, {value_type}>>"), len(buckets)
 
 
-def _broadcast_if_it_fits(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if fits_broadcast(table) else table
+def _row_bytes(table: DataFrame) -> str:
+    """SQL for about how many bytes a row takes in memory."""
+    fields = table.schema.fields
+    varying = [field.name for field in fields if not isinstance(field.dataType, _FIXED_WIDTH)]
+    return " + ".join([str(8 * (len(fields) + 1)), *(f"coalesce(octet_length(string({name})), 0)" for name in varying)])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from brandmood.functions.labels import label_counts
 from brandmood.operators.brands import BrandList
 from brandmood.operators.deliveries import first_deliveries
-from brandmood.operators.frames import materialize
+from brandmood.operators.frames import materialize, materialize_and_add_up
 from brandmood.operators.lookup import LookupTable
 from brandmood.operators.sentiment import Lexicon
 
@@ -40,15 +40,14 @@ def brands_through_quotes(posts: DataFrame, brands: BrandList) -> DataFrame:
     """
     link = ("brand", "IF(matched_in = 'text', 0, 1) AS hops", "IF(brand IS NULL, quoted_id, NULL) AS next_id")
     links = materialize(first_deliveries(brands.match(posts).selectExpr("post_id", "msg_id", *link)).drop("msg_id"))
-    chains = materialize(_jump(links.where(UNRESOLVED), links.where("brand IS NOT NULL")))
-    resolved = 0
+    chains, resolved = _jump(links.where(UNRESOLVED), links.where("brand IS NOT NULL")), 0
     while True:
-        now_resolved, unresolved = chains.selectExpr("count(brand)", f"count_if({UNRESOLVED})").first()
+        chains, (now_resolved, unresolved) = materialize_and_add_up(chains, "brand IS NOT NULL", UNRESOLVED)
         # Once a jump finds no further brand, the chains that are left end in loops or dead ends.
         if not unresolved or now_resolved == resolved:
             break
         resolved = now_resolved
-        chains = materialize(chains.where(f"NOT ({UNRESOLVED})").unionByName(_jump(chains.where(UNRESOLVED), chains)))
+        chains = chains.where(f"NOT ({UNRESOLVED})").unionByName(_jump(chains.where(UNRESOLVED), chains))
     everything = links.where(f"NOT ({UNRESOLVED})").unionByName(chains)
     return everything.selectExpr("post_id", "brand", "IF(brand IS NULL, NULL, hops) AS hops")
 

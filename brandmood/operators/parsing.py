@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brandmood import schemas
 from brandmood.functions.dates import platform_day, platform_instant, platform_time_text
-from brandmood.functions.post_json import decimal_id, json_integer, post_fields
+from brandmood.functions.post_json import decimal_id, post_fields
 from brandmood.functions.text import NO_LOCATION
 from brandmood.operators.frames import spread, with_column_once
 
@@ -26,26 +26,32 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """Every message of a batch or stream with its post's typed fields, and a ``reason`` if it is no usable post.
 
     A usable post is one JSON object with a numeric id, a real time, a text and a user. JSON null counts as absent.
-    An unreadable counter or user id becomes null and spoils nothing else.
+    An unreadable counter or user id becomes null and spoils nothing else. Only a rejected message keeps ``msg_value``.
     """
-    parsed = with_column_once(spread(messages), "post", post_fields(F.col("msg_value")))
-    parsed = with_column_once(parsed, "post_id", decimal_id(F.col("post.id_str")))
+    parsed = with_column_once(spread(messages), "post", post_fields("msg_value"))
+    parsed = with_column_once(parsed, "post_id", decimal_id("post.id_str"))
     parsed = with_column_once(parsed, "created_at", platform_instant(F.col("post.created_at")))
-    return parsed.select(
+    derived = {
+        "reason": F.expr(REJECT_REASON),
+        "created_date": platform_day("post.created_at", "created_at"),
+        "quoted_id": decimal_id("post.quoted_status.id_str"),
+        "user_id": decimal_id("post.user.id_str"),
+    }
+    return parsed.withColumns(derived).selectExpr(
         "msg_id",
         "ingest_ts",
-        "msg_value",
-        F.expr(REJECT_REASON).alias("reason"),
+        "IF(reason IS NULL, NULL, msg_value) AS msg_value",
+        "reason",
         "post_id",
         "created_at",
-        platform_day(F.col("post.created_at")).alias("created_date"),
+        "created_date",
         "post.text",
-        decimal_id(F.col("post.quoted_status.id_str")).alias("quoted_id"),
-        F.col("post.quoted_status.text").alias("quoted_text"),
-        decimal_id(F.col("post.user.id_str")).alias("user_id"),
-        F.coalesce("post.user.location", F.lit(NO_LOCATION)).alias("user_location"),
-        json_integer(F.col("post.retweet_count")).alias("retweet_count"),
-        json_integer(F.col("post.favorite_count")).alias("fav_count"),
+        "quoted_id",
+        "post.quoted_status.text AS quoted_text",
+        "user_id",
+        f"coalesce(post.user.location, '{NO_LOCATION}') AS user_location",
+        "post.retweet_count",
+        "post.favorite_count AS fav_count",
     )
 
 

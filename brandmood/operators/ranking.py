@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from brandmood.operators.frames import materialize
 from brandmood.operators.lookup import join_lookup
 
+WINDOW_ROWS = 2_000_000
+
 
 def top_rows(frame: DataFrame, group: Sequence[str], order: Sequence[Column], count: int, rank: str) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
@@ -20,12 +22,14 @@ def top_rows(frame: DataFrame, group: Sequence[str], order: Sequence[Column], co
     return frame.withColumn(rank, position).where(F.col(rank) <= count)
 
 
-def number_rows(frame: DataFrame, group: Sequence[str], order: Sequence[Column], rank: str) -> DataFrame:
-    """All rows of each group, numbered from 1 in the bigint column ``rank``.
+def number_rows(frame: DataFrame, group: Sequence[str], order: Sequence[Column], rank: str, max_rows: int) -> DataFrame:
+    """All rows of each group, numbered from 1 in the bigint column ``rank``. The frame has at most ``max_rows`` rows.
 
-    A window would sort a whole group in one task. Here the rows are sorted across partitions instead, and a row's
-    number is its place in its partition plus the rows that its group has in earlier partitions.
+    A window sorts a whole group in one task, so it serves only up to ``WINDOW_ROWS``. More rows are sorted across
+    partitions, and a row's number is its place in its partition plus the rows that its group has in earlier ones.
     """
+    if max_rows <= WINDOW_ROWS:
+        return frame.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint"))
     placed = materialize(
         frame.repartitionByRange(*group, *order)
         .sortWithinPartitions(*group, *order)

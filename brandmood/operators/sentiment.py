@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandmood.functions.labels import label_of_score
@@ -16,64 +16,48 @@ BOOSTER_REACH = (1.0, 0.95, 0.9)
 NEGATION_FACTOR = -0.74
 SQUASH = 15
 
+# SQL for one word of a text: ``entry`` is its lexicon entry, at position ``at`` among the text's ``_entries``.
+_BEFORE = [f"get(_entries, at - {back})" for back in range(1, len(BOOSTER_REACH) + 1)]
+_BOOST = " + ".join(
+    f"IF({word}.kind = 'booster', {word}.valence * {reach}D, 0)" for word, reach in zip(_BEFORE, BOOSTER_REACH)
+)
+IS_NEGATED = "(" + " OR ".join(f"{word}.kind <=> 'negation'" for word in _BEFORE) + ")"
+CONTRIBUTION = f"(entry.valence + signum(entry.valence) * ({_BOOST})) * IF({IS_NEGATED}, {NEGATION_FACTOR}D, 1)"
+
 
 class Lexicon:
     """The table (``term``, ``valence``, ``kind``) of sentiment words, boosters and negations."""
 
     def __init__(self, lexicon: DataFrame):
-        self.table = lexicon
         self.dictionary = Dictionary(lexicon.selectExpr("term AS key", "struct(term, kind, valence) AS value"))
 
-    def with_contributions(self, posts: DataFrame) -> DataFrame:
-        """Add ``contributions``: a struct (``term``, ``negated``, ``value``) for each sentiment word of the text."""
-        entries = F.col("_entries")
-
-        def contribution(entry: Column, place: Column) -> Column:
-            before = words_before(entries, place)
-            negated = is_negated(before)
-            boosted = entry["valence"] + F.signum(entry["valence"]) * boost(before)
-            value = boosted * F.when(negated, NEGATION_FACTOR).otherwise(1.0)
-            found = F.struct(entry["term"].alias("term"), negated.alias("negated"), value.alias("value"))
-            return F.when(entry["kind"] == "word", found)
-
-        looked_up = self.dictionary.look_up(posts, sentiment_words("text"), "_entries")
-        contributions = F.array_compact(F.transform(entries, contribution))
-        return with_column_once(looked_up, "contributions", contributions).drop("_entries")
+    def with_entries(self, posts: DataFrame) -> DataFrame:
+        """Add ``_entries``: the lexicon entry of each word of the text, null for an unknown word."""
+        return self.dictionary.look_up(posts, sentiment_words("text"), "_entries")
 
     def score(self, posts: DataFrame) -> DataFrame:
-        """Add each text's number of sentiment words (``hits``), its ``score`` from -1 to 1 and its label ``result``."""
-        scored = with_column_once(self.with_contributions(posts), "score", squash(add_up("contributions.value")))
-        labelled = scored.withColumns({"hits": F.size("contributions"), "result": label_of_score(F.col("score"))})
-        return labelled.drop("contributions")
-
-
-def words_before(entries: Column, place: Column) -> list[Column]:
-    """The lexicon entries one, two and three places back; null for unknown words and before the text's start."""
-    return [F.get(entries, place - back) for back in range(1, len(BOOSTER_REACH) + 1)]
-
-
-def boost(before: list[Column]) -> Column:
-    """How much the boosters among the words before strengthen a sentiment word; negative if they dampen it."""
-    parts = [
-        F.when(entry["kind"] == "booster", entry["valence"] * reach).otherwise(0.0)
-        for entry, reach in zip(before, BOOSTER_REACH)
-    ]
-    return sum(parts[1:], parts[0])
-
+        """Add each text's number of sentiment words (``hits``), its ``score`` from -1 to 1 and its label ``result``.
 
-def is_negated(before: list[Column]) -> Column:
-    """Whether any of the words before is a negation."""
-    return F.coalesce(F.lit("negation").isin(*(entry["kind"] for entry in before)), F.lit(False))
+        A sentiment word contributes its valence, strengthened or dampened by the boosters among the three words
+        before it, and turned round if a negation is among them. Nothing is shuffled.
+        """
+        return score_contributions(self.with_entries(posts), for_sentiment_words(CONTRIBUTION)).drop("_entries")
 
 
-def add_up(values: Column | str) -> Column:
-    """The sum of an array of doubles, taken in array order so that equal texts get equal sums."""
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+def for_sentiment_words(value: str) -> str:
+    """SQL for the array that has ``value`` for each sentiment word among the ``_entries``."""
+    return f"array_compact(transform(_entries, (entry, at) -> IF(entry.kind = 'word', {value}, NULL)))"
 
 
-def squash(valence_sum: Column) -> Column:
-    """A sum of valences as a score between -1 and 1, with four decimals."""
-    return F.round(valence_sum / F.sqrt(valence_sum * valence_sum + SQUASH), 4)
+def score_contributions(posts: DataFrame, contributions: str, emphasis: str | None = None) -> DataFrame:
+    """Add ``hits``, ``score`` and ``result``, given SQL for the contributions and for any emphasis on their sum."""
+    outcome = "struct(size(parts) AS hits, aggregate(parts, 0D, (total, part) -> total + part) AS _sum)"
+    summed = posts.selectExpr("*", f"inline(transform(array({contributions}), parts -> {outcome}))")
+    if emphasis:
+        # A sum that is zero but for rounding has no direction to strengthen.
+        summed = summed.withColumn("_sum", F.expr(f"_sum + signum(round(_sum, 9)) * ({emphasis})"))
+    scored = summed.selectExpr("* EXCEPT (_sum)", f"round(_sum / sqrt(_sum * _sum + {SQUASH}), 4) AS score")
+    return scored.withColumn("result", label_of_score(F.col("score")))
 
 
 def rescore(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -92,9 +76,10 @@ def rescore(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def word_contributions(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per brand and sentiment word: how often it occurs, how often negated, and what it adds to the posts' sums."""
+    hits = for_sentiment_words(f"struct(entry.term, {IS_NEGATED} AS negated, {CONTRIBUTION} AS value)")
+    entries = lexicon.with_entries(spread(posts.select("brand", "text")))
     return (
-        lexicon.with_contributions(spread(posts.select("brand", "text")))
-        .selectExpr("brand", "sort_array(contributions) AS by_term")
+        with_column_once(entries, "by_term", F.expr(f"sort_array({hits})"))
         .selectExpr("brand", "by_term", "posexplode(by_term) AS (place, hit)")
         .groupBy("brand", "hit.term")
         .agg(

@@ -5,14 +5,12 @@ A text that gives none of these rules anything to work on scores exactly as with
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandmood import schemas
-from brandmood.functions.labels import label_of_score
 from brandmood.functions.text import WORD_PATTERN
-from brandmood.operators.frames import with_column_once
-from brandmood.operators.sentiment import NEGATION_FACTOR, Lexicon, add_up, boost, is_negated, squash, words_before
+from brandmood.operators.sentiment import CONTRIBUTION, Lexicon, for_sentiment_words, score_contributions
 
 # The model's constants for emphasis and for the two sides of a "but".
 CAPITALS_EMPHASIS = 0.733
@@ -47,6 +45,23 @@ TOKEN_PATTERN = "|".join(
     ]
 )
 
+# Capitals stand out only in a text that has small letters too.
+STRESSED_ENTRIES = rf"""
+    zip_with(_plain_entries, _tokens, (entry, token) -> IF(
+        entry IS NOT NULL AND _mixed_case AND token RLIKE r"\A[\p{{Lu}}' ]++\z",
+        struct(entry.term, entry.kind, entry.valence + signum(entry.valence) * {CAPITALS_EMPHASIS}D AS valence),
+        entry
+    ))
+"""
+CONTRAST = f"CASE WHEN _but_at < 0 THEN 1 WHEN at < _but_at THEN {BEFORE_CONTRAST}D ELSE {AFTER_CONTRAST}D END"
+_EXCLAMATIONS, _QUESTIONS = (f"(octet_length(text) - octet_length(replace(text, '{mark}')))" for mark in "!?")
+PUNCTUATION_EMPHASIS = f"""
+    least({_EXCLAMATIONS}, {MOST_EXCLAMATIONS}) * {EXCLAMATION_EMPHASIS}D
+    + CASE WHEN {_QUESTIONS} <= 1 THEN 0
+           WHEN {_QUESTIONS} <= {MOST_QUESTIONS} THEN {_QUESTIONS} * {QUESTION_EMPHASIS}D
+           ELSE {MANY_QUESTIONS_EMPHASIS}D END
+"""
+
 
 def with_built_in_terms(lexicon: DataFrame) -> DataFrame:
     """A lexicon plus the idioms, hedges, emoticons and emoji that it doesn't list itself."""
@@ -59,44 +74,13 @@ def with_built_in_terms(lexicon: DataFrame) -> DataFrame:
 def score_with_all_rules(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add each text's number of sentiment words and symbols (``hits``), its ``score`` and its label ``result``."""
     tokens = F.regexp_extract_all(F.replace("text", F.lit("’"), F.lit("'")), F.lit(TOKEN_PATTERN), 0)
-    rows = with_column_once(posts, "_tokens", F.coalesce(tokens, F.array()))
-    rows = with_column_once(rows, "_lowered", F.transform("_tokens", lambda token: F.lower(token)))
-    rows = Lexicon(with_built_in_terms(lexicon)).dictionary.look_up(rows, F.col("_lowered"), "_entries")
-    # Capitals stand out only in a text that has small letters too.
-    context = "struct(array_position(_lowered, 'but') - 1 AS contrast_at, text != upper(text) AS mixed_case)"
-    rows = with_column_once(rows, "_context", F.expr(context))
-    rows = with_column_once(rows, "_entries", F.zip_with("_entries", "_tokens", _stress_capitals))
-    rows = with_column_once(rows, "_values", F.array_compact(F.transform("_entries", _contribution)))
-    rows = with_column_once(rows, "_sum", add_up("_values"))
-    # A sum that is zero but for rounding has no direction for punctuation to strengthen.
-    stressed = F.col("_sum") + F.signum(F.round("_sum", 9)) * _punctuation_emphasis(F.col("text"))
-    return with_column_once(rows, "score", squash(stressed)).select(
-        *posts.columns, F.size("_values").alias("hits"), "score", label_of_score(F.col("score")).alias("result")
-    )
-
-
-def _stress_capitals(entry: Column, token: Column) -> Column:
-    shouted = entry.isNotNull() & F.col("_context.mixed_case") & token.rlike(r"\A[\p{Lu}' ]++\z")
-    stressed = entry.withField("valence", entry["valence"] + F.signum(entry["valence"]) * CAPITALS_EMPHASIS)
-    return F.when(shouted, stressed).otherwise(entry)
-
-
-def _contribution(entry: Column, place: Column) -> Column:
-    before = words_before(F.col("_entries"), place)
-    contrast_at = F.col("_context.contrast_at")
-    value = (
-        (entry["valence"] + F.signum(entry["valence"]) * boost(before))
-        * F.when(is_negated(before), NEGATION_FACTOR).otherwise(1.0)
-        * F.when(contrast_at < 0, 1.0).when(place < contrast_at, BEFORE_CONTRAST).otherwise(AFTER_CONTRAST)
-    )
-    return F.when(entry["kind"] == "word", value)
-
-
-def _punctuation_emphasis(text: Column) -> Column:
-    exclamations, questions = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark))) for mark in "!?")
-    asked = (
-        F.when(questions > MOST_QUESTIONS, MANY_QUESTIONS_EMPHASIS)
-        .when(questions > 1, questions * QUESTION_EMPHASIS)
-        .otherwise(0.0)
+    rows = posts.withColumn("_tokens", F.coalesce(tokens, F.array())).selectExpr(
+        "*",
+        "transform(_tokens, token -> lower(token)) AS _lowered",
+        "array_position(_lowered, 'but') - 1 AS _but_at",
+        r"text RLIKE r'\p{Ll}' AS _mixed_case",
     )
-    return F.least(exclamations, F.lit(MOST_EXCLAMATIONS)) * EXCLAMATION_EMPHASIS + asked
+    rows = Lexicon(with_built_in_terms(lexicon)).dictionary.look_up(rows, F.col("_lowered"), "_plain_entries")
+    rows = rows.withColumn("_entries", F.expr(STRESSED_ENTRIES))
+    scored = score_contributions(rows, for_sentiment_words(f"{CONTRIBUTION} * {CONTRAST}"), PUNCTUATION_EMPHASIS)
+    return scored.select(*posts.columns, "hits", "score", "result")

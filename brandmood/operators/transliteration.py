@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandmood.operators.frames import with_column_once
 from brandmood.operators.lookup import Dictionary
 
 # Runs of ASCII and single other code points. Texts that are ASCII already, which most are, aren't cut up.
@@ -28,9 +27,7 @@ class AsciiMap:
 
     def transliterate(self, posts: DataFrame) -> DataFrame:
         """Add ``ascii_text``, with the number of code points that were ``replaced`` and, being unlisted, ``dropped``."""
-        pieces = with_column_once(posts, "_pieces", F.expr(PIECES))
-        return (
-            self._dictionary.look_up(pieces, F.col("_pieces"), "_found")
-            .withColumns({"ascii_text": F.expr(ASCII_TEXT), "replaced": F.expr(REPLACED), "dropped": F.expr(DROPPED)})
-            .drop("_pieces", "_found")
+        pieces = posts.withColumn("_pieces", F.expr(PIECES))
+        return self._dictionary.look_up(pieces, F.col("_pieces"), "_found").selectExpr(
+            "* EXCEPT (_pieces, _found)", f"{ASCII_TEXT} AS ascii_text", f"{REPLACED} AS replaced", f"{DROPPED} AS dropped"
         )

@@ -6,14 +6,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brandmood.config import TopicSettings
-from brandmood.functions.labels import sentiment_of_label
+from brandmood.functions.labels import sentiment_of_label, total
 from brandmood.functions.text import topic_tokens
-from brandmood.operators.frames import materialize, with_column_once
+from brandmood.operators.frames import with_column_once
 from brandmood.operators.lookup import LookupTable
 from brandmood.sources.editions import current_edition, new_edition
+from brandmood.sources.files import Folder
 
 DOCUMENT = ("brand", "sentiment", "created_date")
+FOLDERS = (
+    "concat(sentiment, '_', url_encode(brand)) AS group",
+    "left(string(created_date), 7) AS month",
+    "string(created_date) AS day",
+)
 MAX_FILE_BYTES = 32 * 2**20
+TASK_BYTES = 32 * 2**20
 
 
 def stage_documents(
@@ -21,32 +28,38 @@ def stage_documents(
 ) -> None:
     """Replace the staging under ``path`` with the texts of the eligible brands, each followed by a line feed.
 
-    A document's folder is named ``document=<day>_<sentiment>_<URL-encoded brand>``. It holds one file, or several
-    of about ``max_file_bytes`` if the day is too large for one task to write and read whole. ``posts`` must be
-    read straight from files, so that a retried task deals its rows out in the same way.
+    A document's folder is ``group=<sentiment>_<URL-encoded brand>/month=<month>/day=<day>``. It holds one file, or
+    several of about ``max_file_bytes`` if the day is too large for one task to write and read whole. ``posts`` must
+    be read straight from files, so that a retried task deals its rows out in the same way.
     """
     texts = posts.select("brand", sentiment_of_label(F.col("result")).alias("sentiment"), "created_date", "text")
-    sizes = materialize(
+    sizes = LookupTable(
         texts.groupBy(*DOCUMENT)
         .agg(F.count("*").alias("posts"), F.sum(F.octet_length("text") + 1).alias("bytes"))
         .withColumn("brand_posts", F.sum("posts").over(Window.partitionBy("brand")))
         .where(F.col("brand_posts") >= settings.min_brand_posts)
-        .select(*DOCUMENT, "bytes", F.ceil(F.col("bytes") / max_file_bytes).alias("files"))
+        .selectExpr(*DOCUMENT, "bytes", f"ceil(bytes / {max_file_bytes}) AS files", *FOLDERS),
+        DOCUMENT,
     )
     spark = posts.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, (sizes.agg(F.sum("bytes")).first()[0] or 0) // max_file_bytes)
+    all_bytes = sizes.rows.agg(total("bytes")).first()[0]
+    tasks = max(spark.sparkContext.defaultParallelism, all_bytes // TASK_BYTES)
     numbered = texts.where("text IS NOT NULL").withColumn("row", F.monotonically_increasing_id())
-    name = "concat_ws('_', string(created_date), sentiment, url_encode(brand)) AS document"
-    lines = LookupTable(sizes, DOCUMENT).join(numbered).selectExpr(name, "pmod(xxhash64(row), files) AS file", "text")
+    lines = sizes.join(numbered).selectExpr("group", "month", "day", "pmod(xxhash64(row), files) AS file", "text")
     with new_edition(spark, path) as folder:
-        lines.repartition(tasks, "document", "file").drop("file").write.partitionBy("document").text(folder)
+        by_file = lines.repartition(tasks, "group", "day", "file").drop("file")
+        by_file.write.partitionBy("group", "month", "day").text(folder)
 
 
 def read_staged_files(spark: SparkSession, path: str) -> DataFrame:
     """Each staged file whole as ``text``, with the brand, sentiment and day that its path gives."""
-    files = spark.read.schema("value string, document string").text(current_edition(spark, path), wholetext=True)
-    return files.selectExpr("split(document, '_', 3) AS name", "value").selectExpr(
-        "url_decode(name[2]) AS brand", "name[1] AS sentiment", "date(name[0]) AS created_date", "value AS text"
+    folder, schema = current_edition(spark, path), "value string, group string, month string, day date"
+    if any(name.startswith("group=") for name in Folder(spark, folder).names()):
+        files = spark.read.schema(schema).text(folder, wholetext=True)
+    else:
+        files = spark.createDataFrame([], schema)
+    return files.selectExpr("split(group, '_', 2) AS name", "day", "value").selectExpr(
+        "url_decode(name[1]) AS brand", "name[0] AS sentiment", "day AS created_date", "value AS text"
     )
 
 

@@ -16,14 +16,14 @@ from brandmood.sources.channels import Channel
 from brandmood.sources.tables import PostStore, Quarantine
 
 
-def compact(store: PostStore) -> DataFrame:
+def compact(store: PostStore, importing: DataFrame | None = None) -> DataFrame:
     """Rewrite the store by day with one row per post. Returns its rows with the ``copies`` that each post had."""
-    return store.rewrite(one_row_per_post)
+    return store.rewrite(one_row_per_post, importing)
 
 
-def rescore_store(store: PostStore, lexicon: Lexicon) -> DataFrame:
+def rescore_store(store: PostStore, lexicon: Lexicon, importing: DataFrame | None = None) -> DataFrame:
     """Score and label every stored post again. Returns the store's rows with their ``old_result``."""
-    return store.rewrite(lambda posts: rescore(posts, lexicon))
+    return store.rewrite(lambda posts: rescore(posts, lexicon), importing)
 
 
 def backfill(archive: DataFrame, classifier: Classifier, store: PostStore, quarantine: Quarantine) -> DataFrame:

@@ -64,7 +64,7 @@ class TopicRun:
         ``with_profiles`` adds the table ``brand_profiles``, built from those written tables, to the same edition.
         """
         result = label_of_sentiment(F.col("sentiment")).alias("result")
-        inferred = self.models.infer(self.corpus.documents)
+        inferred = self.models.infer(self.corpus.with_group_figures(self.corpus.documents, "vocab_size").where("vocab_size > 0"))
         assigned = materialize(inferred.select("brand", result, "topic", "topic_share", *COPIED_COLUMNS))
         with new_edition(self.posts.sparkSession, path) as folder:
             tables = Catalog(self.posts.sparkSession, folder)

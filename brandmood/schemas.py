@@ -22,11 +22,10 @@ BRANDS = "brand string, list_rank int"
 LEXICON = "term string, valence double, kind string"
 ASCII_MAP = "glyph string, replacement string"
 
-# The fields of a post's JSON that the jobs use. Counters stay variants so that 7 can be told from "7" and 7.0.
-POST_JSON = (
-    "struct<id_str: string, created_at: string, text: string, lang: string, "
-    "user: struct<id_str: string, location: string>, quoted_status: struct<id_str: string, text: string>, "
-    "retweet_count: variant, favorite_count: variant>"
+# The fields of a post's JSON that the jobs use.
+POST_JSON_FIELDS = (
+    "id_str: string, created_at: string, text: string, lang: string, retweet_count: bigint, favorite_count: bigint, "
+    "user: struct<id_str: string, location: string>, quoted_status: struct<id_str: string, text: string>"
 )
 
 

@@ -156,13 +156,15 @@ class PostStore(BatchTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, schemas.STORED_POSTS)
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], importing: DataFrame | None = None) -> DataFrame:
         """Replace the stored posts by ``change(posts)``, and return the rows as written, added columns included.
 
         Readers see the earlier posts until the rewrite is complete, and batches that arrive meanwhile are kept.
+        Any posts that are given as ``importing`` are treated as if they had been stored before.
         """
         parts = self._live_parts()
-        rows = change(self._read(parts))
+        stored = self._read(parts)
+        rows = change(stored if importing is None else stored.unionByName(importing, allowMissingColumns=True))
         # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
         by_day = rows.hint("rebalance", "created_date").sortWithinPartitions("created_date", "post_id")
         path = self._replace(parts, by_day.write.partitionBy("created_date").parquet)

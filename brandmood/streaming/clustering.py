@@ -12,13 +12,12 @@ from brandmood.functions.labels import LABELS, sums
 from brandmood.operators.classifier import Classifier
 from brandmood.operators.cluster_words import TopicMatcher
 from brandmood.operators.frames import cached, materialize, union_all, with_row_id
-from brandmood.operators.lookup import LookupTable
 from brandmood.operators.parsing import valid_posts
 from brandmood.sources.tables import BatchTable, UpsertTable
 from brandmood.streaming.runner import for_each_batch
 from brandmood.topics import lda
 from brandmood.topics.corpus import GROUP, Corpus, as_documents
-from brandmood.topics.model import infer_topics
+from brandmood.topics.model import infer_topics, term_weights
 
 TERM = (*GROUP, "term")
 
@@ -109,11 +108,10 @@ class LiveTopics:
             .where("is_stop_word IS NOT TRUE")
             .selectExpr(*TERM, f"coalesce(counts, array_repeat(0D, {num_topics})) AS counts")
         )
-        weights = materialize(lda.with_weights(terms, num_topics, whole=model.where("NOT is_stop_word")).drop("counts"))
+        weights = term_weights(lda.with_weights(terms, num_topics, whole=model.where("NOT is_stop_word")))
         mixtures = materialize(infer_topics(documents, weights).select(*GROUP, "tokens", "mixture"))
         return (
-            LookupTable(weights, TERM)
-            .join(mixtures.select(*GROUP, tokens, "mixture"))
+            weights.join(mixtures.select(*GROUP, tokens, "mixture"))
             .withColumn("joint", F.expr("zip_with(mixture, weights, (share, weight) -> share * weight)"))
             .withColumn("counts", F.expr("transform(joint, part -> part / aggregate(joint, 0D, (a, b) -> a + b))"))
             .selectExpr(*TERM, "counts", "1L AS stream_tokens", "false AS is_stop_word", "true AS is_new")

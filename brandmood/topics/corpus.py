@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from brandmood.config import TopicSettings
 from brandmood.functions.labels import sentiment_of_label
 from brandmood.functions.text import topic_tokens
-from brandmood.operators.frames import ROW_ID, materialize, spread, with_row_id
+from brandmood.operators.frames import ROW_ID, materialize_and_add_up, spread, with_row_id
 from brandmood.operators.lookup import LookupTable, join_lookup
 from brandmood.operators.ranking import number_rows
 from brandmood.operators.terms import count_terms
@@ -43,10 +43,11 @@ def as_documents(posts: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 
 class Corpus:
-    """The documents of the eligible groups, and what is derived from them when first asked for.
+    """The posts as documents, with the term statistics of the eligible groups.
 
-    The documents are tokenised once and checkpointed. With ``terms_only`` that is skipped, for callers that only
-    want the term statistics and so read the documents just once.
+    Attributes:
+        documents: those of all posts, tokenised once and checkpointed with a ``ROW_ID``. With ``terms_only`` they
+            aren't, which suits callers that want only the term statistics and so read the documents just once.
     """
 
     def __init__(
@@ -57,28 +58,24 @@ class Corpus:
         terms_only: bool = False,
     ):
         self.settings = settings
-        self._sizes = materialize(group_sizes(posts, settings).where("eligible").select(*GROUP, "num_docs"))
-        documents = as_documents(spread(posts.select("brand", "result", "text", *carry)), carry)
-        documents = LookupTable(self._sizes, GROUP).join(documents, "semi")
+        documents = as_documents(spread(posts), carry)
         self.documents = documents if terms_only else with_row_id(documents)
+        self._eligible = group_sizes(posts, settings).where("eligible").select(*GROUP, "num_docs")
+        self._term_counts, (self._num_terms,) = materialize_and_add_up(count_terms(self.documents, GROUP), "1")
 
-    @cached_property
-    def term_counts(self) -> DataFrame:
-        """Per group and ``term``: its ``occurrences`` and the ``num_posts`` that hold it."""
-        return materialize(count_terms(self.documents, GROUP))
-
-    @cached_property
+    @property
     def groups(self) -> DataFrame:
-        """Per group: its documents, tokens and terms, its stop-word ``threshold`` if it has one, and what is kept.
+        """Per eligible group: its documents, tokens and terms, its stop-word ``threshold`` if any, and what is kept."""
+        return self._groups.rows
 
-        The commonest third of a group's terms, but at most ``stop_word_limit``, are stop words, as are their ties.
-        That is decided on the histogram of the counts, which stays small however many terms there are.
-        """
+    @cached_property
+    def _groups(self) -> LookupTable:
+        # The cut is found on the histogram of the term counts, which stays small however many terms there are.
         group = Window.partitionBy(*GROUP)
         commoner_terms = F.sum("terms").over(group.orderBy(F.desc("occurrences"))) - F.col("terms")
         stop_words = F.least(F.floor(F.sum("terms").over(group) / 3), F.lit(self.settings.stop_word_limit))
         cuts = (
-            self.term_counts.groupBy(*GROUP, "occurrences")
+            self._term_counts.groupBy(*GROUP, "occurrences")
             .agg(F.count("*").alias("terms"))
             .withColumn("stopped", commoner_terms < stop_words)
             .groupBy(*GROUP)
@@ -91,33 +88,30 @@ class Corpus:
             )
         )
         counts = ["num_tokens", "distinct_terms", "vocab_size", "kept_tokens"]
-        return materialize(self._sizes.join(cuts, list(GROUP), "left").fillna(0, counts))
-
-    @cached_property
-    def _by_group(self) -> LookupTable:
-        return LookupTable(self.groups, GROUP)
+        groups = self._eligible.join(cuts, list(GROUP), "left").fillna(0, counts)
+        return LookupTable(groups.withColumn("group_id", F.monotonically_increasing_id()), GROUP)
 
     def with_group_figures(self, frame: DataFrame, *figures: str) -> DataFrame:
-        """Add some columns of ``groups`` to rows that have a group."""
-        return self._by_group.join(frame).select(*frame.columns, *figures)
+        """The rows of eligible groups, with some columns of ``groups`` added."""
+        return self._groups.join(frame).select(*frame.columns, *figures)
 
     def ranked_terms(self) -> DataFrame:
-        """``term_counts`` with ``term_rank`` from 1: commonest first, then in alphabetical order."""
-        return _by_frequency(self.term_counts)
+        """Each ``term`` with its ``occurrences``, the ``num_posts`` holding it, and its ``term_rank`` from 1."""
+        return self._by_frequency(join_lookup(self._term_counts, self._eligible, GROUP, "semi"))
 
     def stop_words(self) -> DataFrame:
-        """The terms whose ``occurrences`` reach their group's ``threshold``."""
-        counts = self.with_group_figures(self.term_counts.drop("num_posts"), "threshold")
+        """The commonest third of each group's terms, at most ``stop_word_limit`` of them, and those that tie with them."""
+        counts = self.with_group_figures(self._term_counts.drop("num_posts"), "threshold")
         return counts.where("occurrences >= threshold")
 
     def vocabulary(self) -> DataFrame:
         """All other terms, with ``term_idx`` from 0 in the order of ``ranked_terms``. There is no size limit."""
-        kept = self.with_group_figures(self.term_counts, "threshold").where("threshold IS NULL OR occurrences < threshold")
-        ranked = _by_frequency(kept.select(*GROUP, "term", "occurrences"))
+        counts = self.with_group_figures(self._term_counts.drop("num_posts"), "threshold")
+        ranked = self._by_frequency(counts.where("threshold IS NULL OR occurrences < threshold").drop("threshold"))
         return ranked.selectExpr(*GROUP, "term", "int(term_rank - 1) AS term_idx", "occurrences")
 
     def vectors(self) -> DataFrame:
-        """Each document as a sparse vector: ``vocab_size``, the ascending ``indices`` of its terms and their ``counts``."""
+        """Each document as a sparse vector: ``vocab_size``, its terms' ascending ``indices`` and their ``counts``."""
         vocabulary = LookupTable(self.vocabulary().drop("occurrences"), [*GROUP, "term"])
         found = vocabulary.gather(self.documents, "tokens", "term_idx", "found")
         return (
@@ -129,7 +123,7 @@ class Corpus:
         )
 
     def summary(self) -> DataFrame:
-        """``groups`` with the number of ``empty_docs`` that have no vocabulary term, and the ``num_topics`` to fit."""
+        """Each group's sizes, with its ``empty_docs`` that have no vocabulary term and the ``num_topics`` to fit."""
         tokens = with_row_id(self.documents).select(*GROUP, ROW_ID, F.explode("tokens").alias("term"))
         filled = (
             join_lookup(tokens, self.stop_words().select(*GROUP, "term"), [*GROUP, "term"], "anti")
@@ -137,11 +131,10 @@ class Corpus:
             .agg(F.count_distinct(ROW_ID).alias("filled_docs"))
         )
         return self.groups.join(filled, list(GROUP), "left").selectExpr(
-            *self.groups.drop("threshold").columns,
+            "* EXCEPT (threshold, group_id, filled_docs)",
             "num_docs - coalesce(filled_docs, 0) AS empty_docs",
             f"IF(vocab_size > 0, {self.settings.num_topics}, 0) AS num_topics",
         )
 
-
-def _by_frequency(terms: DataFrame) -> DataFrame:
-    return number_rows(terms, GROUP, [F.desc("occurrences"), F.asc("term")], "term_rank")
+    def _by_frequency(self, terms: DataFrame) -> DataFrame:
+        return number_rows(terms, GROUP, [F.desc("occurrences"), F.asc("term")], "term_rank", self._num_terms)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brandmood.operators.frames import ROW_ID, materialize, union_all
+from brandmood.operators.frames import ROW_ID, materialize
 from brandmood.operators.lookup import LookupTable, join_lookup
 from brandmood.topics import blocks
 from brandmood.topics.corpus import GROUP, Corpus
@@ -32,31 +32,34 @@ def fit(corpus: Corpus, documents: DataFrame, topic_counts: Sequence[int]) -> Da
     Returns one row per group, ``num_topics`` and vocabulary ``term``. Its array ``counts`` says how many of the
     term's tokens the model gives to each topic.
     """
-    settings = corpus.settings
-    models = materialize(
-        corpus.groups.where("vocab_size > 0")
-        .select(
-            *GROUP,
-            "vocab_size",
-            F.ceil(F.col("kept_tokens") / settings.block_tokens).cast("int").alias("blocks"),
-            F.explode(F.lit(list(topic_counts))).alias("num_topics"),
-        )
-        .withColumn("model", F.monotonically_increasing_id())
+    passes, max_topics = corpus.settings.iterations, max(topic_counts)
+    sizes = corpus.with_group_figures(corpus.vocabulary(), "group_id", "vocab_size", "kept_tokens")
+    blocks_per_model = f"int(ceil(kept_tokens / {corpus.settings.block_tokens}))"
+    terms = sizes.withColumn("num_topics", F.explode(F.lit(list(topic_counts)))).selectExpr(
+        *GROUP,
+        "term",
+        "term_idx",
+        f"group_id * {max_topics} + num_topics AS model",
+        f"{blocks_per_model} AS blocks",
+        "num_topics",
+        "vocab_size",
+    )
+    vocabularies = LookupTable(terms, [*GROUP, "term"])
+    tokens = vocabularies.join(documents.selectExpr(*GROUP, f"{ROW_ID} AS doc", "explode(tokens) AS term")).selectExpr(
+        "model", "int(pmod(xxhash64(doc), blocks)) AS block", "blocks", "num_topics", "vocab_size", "doc", "term_idx"
+    )
+
+    lone, shared = (
+        corpus.groups.selectExpr(f"{blocks_per_model} AS blocks")
+        .selectExpr("count_if(blocks = 1)", "sum(IF(blocks > 1, blocks, 0))")
+        .first()
     )
-    lone_blocks, shared_blocks = models.selectExpr("count_if(blocks = 1)", "sum(IF(blocks > 1, blocks, 0))").first()
-    terms = LookupTable(models, GROUP).join(corpus.vocabulary().drop("occurrences"))
-    tokens = documents.select(*GROUP, F.col(ROW_ID).alias("doc"), F.explode("tokens").alias("term"))
-
-    def tokens_of(condition: str) -> DataFrame:
-        known = LookupTable(terms.where(condition), [*GROUP, "term"]).join(tokens)
-        block = "int(pmod(xxhash64(doc), blocks)) AS block"
-        return known.selectExpr("model", block, "blocks", "num_topics", "vocab_size", "doc", "term_idx")
-
-    fitted = [_fit_lone_blocks(tokens_of("blocks = 1"), lone_blocks, settings.iterations)]
-    if shared_blocks:
-        fitted.append(_fit_shared_blocks(tokens_of("blocks > 1"), shared_blocks, settings.iterations, max(topic_counts)))
+    fitted = _fit_lone_blocks(tokens.where("blocks = 1"), lone * len(topic_counts), passes)
+    if shared:
+        split = _fit_shared_blocks(tokens.where("blocks > 1"), shared * len(topic_counts), passes, max_topics)
+        fitted = fitted.unionByName(split)
     return materialize(
-        terms.join(union_all(fitted).hint("merge"), ["model", "term_idx"], "left").selectExpr(
+        vocabularies.rows.join(fitted.hint("merge"), ["model", "term_idx"], "left").selectExpr(
             *GROUP, "num_topics", "term", "coalesce(counts, array_repeat(0D, num_topics)) AS counts"
         )
     )

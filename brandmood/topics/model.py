@@ -71,15 +71,19 @@ class TopicModels:
 
     def infer(self, documents: DataFrame) -> DataFrame:
         """See ``infer_topics``. The models don't change."""
-        return infer_topics(documents, self.terms)
+        return infer_topics(documents, term_weights(self.terms))
 
 
-def infer_topics(documents: DataFrame, terms: DataFrame) -> DataFrame:
+def term_weights(terms: DataFrame) -> LookupTable:
+    """The ``weights`` of each group's terms, ready for tokens to be looked up in."""
+    return LookupTable(terms.select(*GROUP, "term", "weights"), [*GROUP, "term"])
+
+
+def infer_topics(documents: DataFrame, weights: LookupTable) -> DataFrame:
     """Add each document's ``known_tokens``, its topic ``mixture``, and its main ``topic`` with that ``topic_share``.
 
-    ``terms`` has the ``weights`` of each group's terms. The last three columns are null without known tokens.
+    The last three are null for a document without known tokens.
     """
-    weights = LookupTable(terms.select(*GROUP, "term", "weights"), [*GROUP, "term"])
     infer_mixtures = F.arrow_udf(blocks.infer_mixtures, "array<double>")
     return (
         weights.gather(documents, "tokens", "weights", "_weights")

@@ -43,4 +43,5 @@ def any_table_size(request, monkeypatch):
         monkeypatch.setattr("brandmood.operators.lookup.BROADCAST_BYTES", 0)
         monkeypatch.setattr("brandmood.operators.lookup.HOT_KEYS", 2)
         monkeypatch.setattr("brandmood.operators.lookup.INLINE_ROWS", 0)
+        monkeypatch.setattr("brandmood.operators.ranking.WINDOW_ROWS", 0)
         monkeypatch.setattr("brandmood.operators.brands.SEARCHED_BRANDS", 0)
