@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from brandmood import schemas
 from brandmood.config import DEFAULT_LANGUAGE, Pace, TopicSettings
 from brandmood.operators.classifier import Classifier
+from brandmood.operators.cluster_words import TopicMatcher
 from brandmood.operators.profiles import profile_documents
 from brandmood.plans import reporting, store_upkeep
 from brandmood.plans.classifier_training import train_and_test
@@ -24,8 +25,8 @@ from brandmood.session import build_session
 from brandmood.sources.catalog import Catalog
 from brandmood.sources.channels import open_channel, stream_parquet
 from brandmood.sources.database import Database, PostTable
-from brandmood.sources.editions import current_edition, publish_table, read_table
-from brandmood.sources.tables import PostStore, Quarantine, read_posts
+from brandmood.sources.editions import current_edition, publish_table
+from brandmood.sources.tables import PostStore, Quarantine, read_table
 from brandmood.streaming import live_tables, traffic
 from brandmood.streaming.clustering import LiveClusters, LiveTopics
 from brandmood.streaming.collector import start_collector
@@ -144,7 +145,7 @@ def follow(spark: SparkSession, args: Namespace) -> None:
 def follow_daily(spark: SparkSession, args: Namespace) -> None:
     """Summarise the stored posts by day once, then keep that summary current from the channel."""
     daily = live_tables.DailySentiment(spark, args.out)
-    daily.start_with(read_posts(spark, args.posts))
+    daily.start_with(_posts(spark, args))
     _follow(daily, spark, args)
 
 
@@ -152,16 +153,16 @@ def follow_daily(spark: SparkSession, args: Namespace) -> None:
 def follow_topics(spark: SparkSession, args: Namespace) -> None:
     """Train topic models on the stored posts once, then let them learn from the channel."""
     topics = LiveTopics(spark, args.out, _topic_settings(args))
-    topics.start_with(read_posts(spark, args.posts))
+    topics.start_with(_posts(spark, args))
     _follow(topics, spark, args)
 
 
 @job("assign-topics", required("--words", "Parquet table of topic words"), CHANNEL, TABLES, OUT, *STREAMING)
 def assign_topics(spark: SparkSession, args: Namespace) -> None:
     """Put arriving posts into the stored topics whose words they use."""
-    words, clusters = read_table(spark, args.words, schemas.CLUSTER_TOPICS), LiveClusters(spark, args.out)
-    query = clusters.start(_messages(spark, args), _classifier(spark, args), words, args.checkpoint, _pace(args))
-    query.awaitTermination()
+    stored_topics = TopicMatcher(read_table(spark, args.words, schemas.CLUSTER_TOPICS))
+    messages, clusters = _messages(spark, args), LiveClusters(spark, args.out)
+    clusters.start(messages, _classifier(spark, args), stored_topics, args.checkpoint, _pace(args)).awaitTermination()
 
 
 @job("import-posts", POSTS, STORE)
@@ -170,7 +171,7 @@ def import_posts(spark: SparkSession, args: Namespace) -> None:
     store = PostStore(spark, args.store)
     if not store.is_new():
         raise SystemExit(f"{args.store} holds posts already")
-    store.start_with(read_posts(spark, args.posts))
+    store.start_with(_posts(spark, args))
 
 
 @job("backfill", required("--archive", "archived messages: a folder, or a Kafka topic"), STORE, QUARANTINE, TABLES)
@@ -185,7 +186,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the store by day with one row per post, and print the folders that are no longer needed."""
     store = PostStore(spark, args.store)
     store_upkeep.compact(store)
-    print(*store.covered_paths(), sep="\n")
+    print(*store.unused_paths(), sep="\n")
 
 
 @job("rescore", STORE, TABLES)
@@ -198,13 +199,13 @@ def rescore(spark: SparkSession, args: Namespace) -> None:
 @job("replay", POSTS, CHANNEL)
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Publish stored posts as messages again."""
-    store_upkeep.replay(read_posts(spark, args.posts), open_channel(args.channel))
+    store_upkeep.replay(_posts(spark, args), open_channel(args.channel))
 
 
 @job("to-database", POSTS, *DATABASE)
 def to_database(spark: SparkSession, args: Namespace) -> None:
     """Append posts to a relational table."""
-    _post_table(spark, args).append(read_posts(spark, args.posts))
+    _post_table(spark, args).append(_posts(spark, args))
 
 
 @job("from-database", OUT, *DATABASE)
@@ -216,7 +217,7 @@ def from_database(spark: SparkSession, args: Namespace) -> None:
 @job("topics", POSTS, OUT, optional("--words", "stored topic words to merge the new ones into"), *TOPIC_SETTINGS)
 def topics(spark: SparkSession, args: Namespace) -> None:
     """Learn the topics of each brand and sentiment; write their terms, the text report and the models."""
-    run = TopicRun.train(read_posts(spark, args.posts), _topic_settings(args))
+    run = TopicRun.train(_posts(spark, args), _topic_settings(args))
     run.publish_terms(f"{args.out}/terms")
     run.publish_report(f"{args.out}/report")
     run.models.save(f"{args.out}/models")
@@ -227,19 +228,19 @@ def topics(spark: SparkSession, args: Namespace) -> None:
 @job("refresh-profiles", POSTS, OUT, *TOPIC_SETTINGS)
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Learn topics, publish the cluster tables with their words, and build the brand profiles from them."""
-    refresh_profiles(read_posts(spark, args.posts), args.out, _topic_settings(args))
+    refresh_profiles(_posts(spark, args), args.out, _topic_settings(args))
 
 
 @job("stage-corpus", POSTS, OUT)
 def stage_corpus(spark: SparkSession, args: Namespace) -> None:
     """Write the posts as text files, one per brand, sentiment and day."""
-    stage_documents(read_posts(spark, args.posts), args.out)
+    stage_documents(_posts(spark, args), args.out)
 
 
 @job("train-classifier", POSTS, OUT)
 def train_classifier(spark: SparkSession, args: Namespace) -> None:
     """Learn sentiment from the stored labels, save the model and print its accuracy on held-out posts."""
-    tested = train_and_test(read_posts(spark, args.posts), args.out)
+    tested = train_and_test(_posts(spark, args), args.out)
     _print_row(tested.selectExpr("count(*) AS held_out", "avg(int(predicted = result)) AS accuracy"))
 
 
@@ -253,7 +254,7 @@ def train_classifier(spark: SparkSession, args: Namespace) -> None:
 def report(spark: SparkSession, args: Namespace) -> None:
     """Print one brand's posts by label in a date range, with its latest posts, as JSON."""
     try:
-        answer = reporting.answer_form(read_posts(spark, args.posts), args.brand, args.from_date, args.to_date)
+        answer = reporting.answer_form(_posts(spark, args), args.brand, args.from_date, args.to_date)
     except ValueError as error:
         raise SystemExit(str(error)) from error
     _print_row(answer)
@@ -262,7 +263,7 @@ def report(spark: SparkSession, args: Namespace) -> None:
 @job("answer-forms", POSTS, REQUESTS, OUT)
 def answer_forms(spark: SparkSession, args: Namespace) -> None:
     """Answer a table of report forms, setting the invalid ones aside."""
-    reporting.answer_forms(_requests(spark, args), read_posts(spark, args.posts), args.out)
+    reporting.answer_forms(_requests(spark, args), _posts(spark, args), args.out)
 
 
 @job("profile", POSTS, CLUSTERS, required("--brand", "the brand, exactly as stored"))
@@ -315,13 +316,17 @@ def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
     return open_channel(args.channel, args.batch_limit).stream(spark)
 
 
+def _posts(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_table(spark, args.posts, schemas.STORED_POSTS)
+
+
 def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_table(spark, args.requests, schemas.REPORT_REQUESTS)
 
 
 def _profiles(spark: SparkSession, args: Namespace, brand: str | None = None) -> DataFrame:
     clusters = Catalog(spark, current_edition(spark, args.clusters))
-    return reporting.read_profiles(read_posts(spark, args.posts), clusters, brand)
+    return reporting.read_profiles(_posts(spark, args), clusters, brand)
 
 
 def _post_table(spark: SparkSession, args: Namespace) -> PostTable:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 MINUTE = 60
 HOUR = 60 * MINUTE
+DAY = 24 * HOUR
 
 # The platform writes 'Thu Feb 29 23:08:45 -0700 2024'; the report form writes '02/29/2024 4:05 PM'.
 PLATFORM_TIME_PATTERN = r"\A[A-Za-z]{3} [A-Z][a-z]{2} \d\d \d\d:\d\d:\d\d [+-]\d{4} (?!0000)\d{4}\z"
@@ -19,11 +20,11 @@ def platform_instant(written: Column) -> Column:
     return F.when(written.rlike(PLATFORM_TIME_PATTERN), instant)
 
 
-def platform_day(written: str, instant: str) -> Column:
-    """The day as its author saw it: that of the column ``instant`` in the offset of the platform time ``written``."""
-    offset = f"try_cast(substring({written}, 21, 5) AS int)"
-    local_seconds = f"unix_seconds({instant}) + {offset} div 100 * {HOUR} + {offset} % 100 * {MINUTE}"
-    return F.expr(f"date_from_unix_date(int(floor(({local_seconds}) / {24 * HOUR})))")
+def platform_day(written: Column, instant: Column) -> Column:
+    """The day as its author saw it: that of the ``instant`` in the offset of the platform time ``written``."""
+    offset = F.substring(written, 21, 5).try_cast("int")
+    local_seconds = F.unix_seconds(instant) + (offset / 100).cast("int") * HOUR + offset % 100 * MINUTE
+    return F.date_from_unix_date(F.floor(local_seconds / DAY).cast("int"))
 
 
 def platform_time_text(instant: Column | str) -> Column:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 NO_LOCATION = "None"
 
-# A token is a whole piece between ASCII white space, ';', ',' and '#' that has four or more code points, all letters.
-TOKEN_PATTERN = r"[\s;,#](\p{L}{4,}+)(?![^\s;,#])"
-WORD_PATTERN = r"[\p{L}']++"
+# ASCII white space, ';', ',' and '#'. Spelled out, because Java tests a plain set of characters faster than \s.
+SEPARATOR = r"[ \t\n\x0B\f\r;,#]"
+# A token is a whole piece between separators that has four or more code points, all of them letters.
+TOKEN_PATTERN = SEPARATOR + r"(\p{L}{4,})" + f"(?={SEPARATOR})"
+WORD_PATTERN = r"[\p{L}']+"
 
 
 def topic_tokens(text: Column | str) -> Column:
@@ -17,8 +19,8 @@ def topic_tokens(text: Column | str) -> Column:
 
     Pieces with anything but letters (``great!``, ``@name``, links) are dropped whole; ``#Battery`` gives ``battery``.
     """
-    after_separator = F.concat_ws(" ", F.lit(""), F.lower(text))
-    return F.regexp_extract_all(after_separator, F.lit(TOKEN_PATTERN), 1)
+    between_spaces = F.concat_ws(" ", F.lit(""), F.lower(text), F.lit(""))
+    return F.regexp_extract_all(between_spaces, F.lit(TOKEN_PATTERN), 1)
 
 
 def sentiment_words(text: Column | str) -> Column:
@@ -30,3 +32,8 @@ def tidy_location(location: Column | str) -> Column:
     """A free-text location in lower case with single spaces, or ``None`` where the author gave none."""
     tidy = F.lower(F.trim(F.regexp_replace(location, r"\s+", " ")))
     return F.regexp_replace(F.coalesce(tidy, F.lit("")), r"\A(none)?\z", NO_LOCATION)
+
+
+def decimal_id(written: Column) -> Column:
+    """An id that is written as text, as a bigint; null unless it is all ASCII digits and fits."""
+    return F.when(written.rlike(r"\A[0-9]+\z"), written.try_cast("bigint"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,3 +24,15 @@ def split_topic_words(stored: Column | str) -> Column:
 def join_topic_words(words: Column | str) -> Column:
     """A list of words in its stored form: each word followed by a bar."""
     return F.array_join(F.array_append(words, ""), WORD_END)
+
+
+def best_topic(topics: Column | str, score: Callable[[Column], Column]) -> Column:
+    """Of an array of (``topic``, ``words``): the ``topic`` whose words have the highest ``score``, the lowest on ties.
+
+    The result is a struct with both values, or null if no topic scores above 0.
+    """
+
+    def scored(one: Column) -> Column:
+        return F.struct(score(one["words"]).alias("score"), -one["topic"], one["topic"].alias("topic"))
+
+    return F.array_max(F.filter(F.transform(topics, scored), lambda one: one["score"] > 0))

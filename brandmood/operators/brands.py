@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandmood.config import DEFAULT_LANGUAGE
-from brandmood.functions.post_json import post_fields
-from brandmood.operators.frames import spread, with_column_once
+from brandmood.operators.frames import compute_once
 from brandmood.operators.lookup import Dictionary, rows_if_few
+from brandmood.operators.parsing import with_post
 
 SEARCHED_BRANDS = 2_000
 
@@ -25,33 +25,37 @@ class BrandList:
     def __init__(self, brands: DataFrame):
         self.table = brands
         rows = rows_if_few(brands.select("list_rank", "brand"), SEARCHED_BRANDS)
-        self._names = None if rows is None else [row.brand for row in sorted(rows)]
+        self._names = None if rows is None else F.lit([row.brand for row in sorted(rows)]).cast("array<string>")
 
-    def named_in(self, frame: DataFrame, text: str, into: str, ignore_case: bool = False) -> DataFrame:
-        """Add the array ``into`` with the brands that the column ``text`` names, in list order."""
-        searched = F.lower(text) if ignore_case else F.col(text)
+    def named_in(self, frame: DataFrame, ignore_case: bool = False, **texts: str) -> DataFrame:
+        """Add one array per keyword with the brands that its text column names, in list order.
+
+        For example, ``named_in(posts, own="text")`` adds the column ``own``.
+        """
+        fold = F.lower if ignore_case else lambda column: column
+        searched = {into: F.coalesce(fold(F.col(text)), F.lit("")) for into, text in texts.items()}
         if self._names is None:
             index = self._caseless_index if ignore_case else self._exact_index
-            return index.named_in(frame, searched, into)
-        names = F.array(*map(F.lit, self._names)).cast("array<string>")
-        spellings = F.array(*(F.lower(F.lit(name)) for name in self._names)) if ignore_case else names
+            for into, text in searched.items():
+                frame = index.named_in(frame, text, into)
+            return frame
 
-        def named(text: Column) -> Column:
-            return F.filter(names, lambda _, place: F.contains(text, F.get(spellings, place)))
+        def search(text: Column) -> Column:
+            return F.filter(self._names, lambda name: text.contains(fold(name)))
 
-        return frame.withColumn(into, F.get(F.transform(F.array(searched), named), 0))
+        # Each new column first holds the text to search, so that this is lower-cased once and not once per name.
+        return compute_once(frame, **searched).withColumns({into: search(F.col(into)) for into in texts})
 
     def match(self, posts: DataFrame) -> DataFrame:
         """Give each post one ``brand``, or null, and say whether it was ``matched_in`` its text, its quote or none.
 
         The first brand on the list wins, wherever it stands in the text. The quote counts only if the text names none.
         """
-        named = self.named_in(self.named_in(posts, "text", "_own"), "quoted_text", "_quoted")
-        return named.selectExpr(
-            "* EXCEPT (_own, _quoted)",
-            "coalesce(get(_own, 0), get(_quoted, 0)) AS brand",
-            "CASE WHEN size(_own) > 0 THEN 'text' WHEN size(_quoted) > 0 THEN 'quote' ELSE 'none' END AS matched_in",
-        )
+        named = self.named_in(posts, _own="text", _quoted="quoted_text")
+        firsts = compute_once(named, _in_text=F.get("_own", 0), _in_quote=F.get("_quoted", 0))
+        place = F.when(F.isnotnull("_in_text"), "text").when(F.isnotnull("_in_quote"), "quote").otherwise("none")
+        brand = F.coalesce("_in_text", "_in_quote")
+        return firsts.select(*posts.columns, brand.alias("brand"), place.alias("matched_in"))
 
     def branded(self, posts: DataFrame) -> DataFrame:
         """The posts that ``match`` finds a brand for."""
@@ -70,9 +74,8 @@ class _SubstringIndex:
     """A long brand list, keyed by how each name is spelled in the searched text."""
 
     def __init__(self, brands: DataFrame, spelling: Column):
-        entries = brands.groupBy(spelling.alias("key")).agg(
-            F.collect_list(F.struct("list_rank", "brand")).alias("value")
-        )
+        same_spelling = F.collect_list(F.struct("list_rank", "brand"))
+        entries = brands.groupBy(spelling.alias("key")).agg(same_spelling.alias("value"))
         self._dictionary = Dictionary(entries)
         self._lengths = entries.agg(F.collect_set(F.length("key"))).first()[0]
 
@@ -84,30 +87,25 @@ class _SubstringIndex:
 
 def tracked_lines(feed: DataFrame, brands: BrandList, language: str = DEFAULT_LANGUAGE) -> DataFrame:
     """The feed lines that are posts in ``language`` and name a brand, in any letter case, in their text or quote."""
-    posts = (
-        with_column_once(spread(feed), "post", post_fields("body"))
-        .where(F.col("post.lang") == language)
-        .withColumns({"text": F.col("post.text"), "quoted_text": F.col("post.quoted_status.text")})
-    )
-    posts = brands.named_in(posts, "text", "own", ignore_case=True)
-    posts = brands.named_in(posts, "quoted_text", "quoted", ignore_case=True)
-    return posts.where("size(own) > 0 OR size(quoted) > 0").select(*feed.columns)
+    posts = with_post(feed, "body").where(F.col("post.lang") == language)
+    named = brands.named_in(posts, ignore_case=True, own="post.text", quoted="post.quoted_status.text")
+    return named.where((F.size("own") > 0) | (F.size("quoted") > 0)).select(*feed.columns)
 
 
 def match_losses(posts: DataFrame, brands: BrandList) -> DataFrame:
     """Per tracked brand: the posts ``credited`` to it, and those it loses to another brand or to letter case."""
-    for text, place in (("text", "own"), ("quoted_text", "quoted")):
-        posts = brands.named_in(posts, text, f"{place}_exact")
-        posts = brands.named_in(posts, text, f"{place}_loose", ignore_case=True)
+    named = brands.named_in(posts, own="text", quoted="quoted_text")
+    named = brands.named_in(named, ignore_case=True, own_loosely="text", quoted_loosely="quoted_text")
+    is_exact = F.array_contains("exactly", F.col("brand"))
+    has_won = F.col("brand").eqNullSafe(F.get("exactly", 0))
     counts = (
-        with_column_once(posts, "exact", F.concat("own_exact", "quoted_exact"))
-        .selectExpr("exact", "explode(array_distinct(concat(exact, own_loose, quoted_loose))) AS brand")
-        .selectExpr("brand", "array_contains(exact, brand) AS named", "brand <=> get(exact, 0) AS won")
+        compute_once(named, exactly=F.concat("own", "quoted"), loosely=F.concat("own_loosely", "quoted_loosely"))
+        .select("exactly", F.explode(F.array_union("exactly", "loosely")).alias("brand"))
         .groupBy("brand")
         .agg(
-            F.expr("count_if(won) AS credited"),
-            F.expr("count_if(named AND NOT won) AS lost_to_other"),
-            F.expr("count_if(NOT named) AS lost_to_case"),
+            F.count_if(has_won).alias("credited"),
+            F.count_if(is_exact & ~has_won).alias("lost_to_other"),
+            F.count_if(~is_exact).alias("lost_to_case"),
         )
     )
     return brands.table.select("brand").join(counts, "brand", "left").fillna(0)

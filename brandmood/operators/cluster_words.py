@@ -2,42 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandmood.functions.text import topic_tokens
-from brandmood.operators.clusters import CLUSTER, members, stored_words
-from brandmood.operators.frames import materialize, spread, with_column_once
+from brandmood.functions.topic_words import best_topic
+from brandmood.operators.clusters import CLUSTER, members, stored_words, topics_by_group
+from brandmood.operators.frames import compute_once, materialize
 from brandmood.operators.lookup import Dictionary, LookupTable, join_lookup
 
-BEST_TOPIC = """
-    array_max(transform(candidates, candidate -> struct(
-        size(filter(tokens, token -> array_contains(candidate.words, token))) AS hits, -candidate.topic AS lowest
-    )))
-"""
-
 
 def word_usage(cluster_posts: DataFrame, cluster_topics: DataFrame, posts: DataFrame) -> DataFrame:
     """Per word of each cluster: the cluster's stored ``members``, and how many of them have the word as a token."""
-    words = (
-        stored_words(cluster_topics)
-        .selectExpr(*CLUSTER, "posexplode(words) AS (place, word)")
-        .selectExpr(*CLUSTER, "place + 1 AS word_pos", "word")
-    )
-    listed = Dictionary(words.selectExpr("word AS key", "word AS value").distinct())
+    words = stored_words(cluster_topics).select(*CLUSTER, F.posexplode("words").alias("place", "word"))
+    listed = Dictionary(words.select("word", "word").toDF("key", "value").distinct())
     # Only listed words are shuffled. Every post also gets one null word, which counts it as a member.
     used = (
-        listed.look_up(spread(posts.select("post_id", "text")), topic_tokens("text"), "found")
-        .selectExpr("post_id", "explode(array_union(found, array(NULL))) AS word", "true AS stored")
+        listed.look_up(posts.select("post_id", "text"), topic_tokens("text"), "found")
+        .select("post_id", F.explode(F.array_union("found", F.array(F.lit(None)))).alias("word"))
         .distinct()
+        .withColumn("is_stored", F.lit(True))
     )
-    counts = materialize(
-        members(cluster_posts).join(used, "post_id", "left").groupBy(*CLUSTER, "word").agg(F.count("stored").alias("uses"))
-    )
+    joined = members(cluster_posts).join(used, "post_id", "left")
+    counts = materialize(joined.groupBy(*CLUSTER, "word").agg(F.count("is_stored").alias("uses")))
+    sizes = counts.where("word IS NULL").select(*CLUSTER, F.col("uses").alias("members"))
     return (
-        words.join(counts.where("word IS NULL").selectExpr(*CLUSTER, "uses AS members"), list(CLUSTER))
+        words.join(sizes, list(CLUSTER))
         .join(counts, [*CLUSTER, "word"], "left")
-        .selectExpr(*CLUSTER, "word_pos", "word", "members", "coalesce(uses, 0) AS uses")
+        .select(*CLUSTER, (F.col("place") + 1).alias("word_pos"), "word", "members", F.zeroifnull("uses").alias("uses"))
     )
 
 
@@ -49,40 +41,52 @@ def coherence(cluster_topics: DataFrame, posts: DataFrame) -> DataFrame:
     meet are counted, and only once for each distinct set of the topic's words that posts hold.
     """
     topics = stored_words(cluster_topics).withColumn("words", F.array_distinct(F.array_remove("words", "")))
-    documents = with_column_once(spread(posts.select("brand", "result", "text")), "tokens", topic_tokens("text"))
-    held = "filter(transform(words, (word, place) -> IF(array_contains(tokens, word), place, -1)), place -> place >= 0)"
-    together = (
+    topics = topics.withColumn("num_words", F.size("words"))
+    documents = compute_once(posts.select("brand", "result", "text"), tokens=topic_tokens("text"))
+    word_sets = (
         join_lookup(documents, topics, ["brand", "result"])
-        .groupBy(*CLUSTER, F.size("words").alias("num_words"), F.expr(held).alias("held"))
+        .groupBy(*CLUSTER, "num_words", _places_among("words", "tokens").alias("held"))
         .agg(F.count("*").alias("posts"))
-        .selectExpr("*", "explode(held) AS a")
-        .selectExpr("*", "explode(filter(held, place -> place >= a)) AS b")
-        .groupBy(*CLUSTER, "a", "b", F.expr("num_words - 1 - a AS later_words"))
-        .agg(F.sum("posts").alias("posts"))
     )
-    scores = together.groupBy(*CLUSTER).agg(
-        F.expr("int(sum(IF(a = b, later_words, 0))) AS num_pairs"),
-        F.expr("sum(IF(a = b, -later_words * ln(posts), ln(posts + 1))) AS coherence"),
+    a, b, posts_with_both = F.col("a"), F.col("b"), F.col("posts")
+    later_words = F.col("num_words") - 1 - a
+    scores = (
+        word_sets.withColumn("a", F.explode("held"))
+        .withColumn("b", F.explode(F.filter("held", lambda place: place >= a)))
+        .groupBy(*CLUSTER, "num_words", a, b)
+        .agg(F.sum("posts").alias("posts"))
+        .groupBy(*CLUSTER)
+        .agg(
+            F.sum(F.when(a == b, later_words)).cast("int").alias("num_pairs"),
+            F.sum(F.when(a < b, F.ln(posts_with_both + 1)).otherwise(0)).alias("numerators"),
+            F.sum(F.when(a == b, later_words * F.ln(posts_with_both))).alias("denominators"),
+        )
     )
-    return topics.join(scores, list(CLUSTER), "left").selectExpr(
+    return topics.join(scores, list(CLUSTER), "left").select(
         *CLUSTER,
-        "size(words) AS num_words",
-        "coalesce(num_pairs, 0) AS num_pairs",
-        "IF(num_pairs > 0, coherence, NULL) AS coherence",
+        "num_words",
+        F.zeroifnull("num_pairs").alias("num_pairs"),
+        F.when(F.col("num_pairs") > 0, F.col("numerators") - F.col("denominators")).alias("coherence"),
     )
 
 
+def _places_among(words: str, tokens: str) -> Column:
+    """The positions of those ``words`` that are among the ``tokens``."""
+    return F.array_compact(F.transform(words, lambda word, place: F.when(F.array_contains(tokens, word), place)))
+
+
 class TopicMatcher:
     """Puts posts into stored topics by their words alone, which needs no trained model."""
 
     def __init__(self, cluster_topics: DataFrame):
-        candidates = F.collect_list(F.struct("topic", "words")).alias("candidates")
-        by_group = stored_words(cluster_topics).groupBy("brand", "result").agg(candidates)
-        self._groups = LookupTable(by_group, ["brand", "result"])
+        self._groups = LookupTable(topics_by_group(cluster_topics), ["brand", "result"])
 
     def assign(self, posts: DataFrame) -> DataFrame:
         """Add the ``topic`` whose words the text has the most ``hits`` of, the lowest on ties; null without hits."""
-        tokenised = with_column_once(self._groups.join(posts, "left"), "tokens", topic_tokens("text"))
-        return with_column_once(tokenised, "best", F.expr(BEST_TOPIC)).selectExpr(
-            *posts.columns, "IF(best.hits > 0, -best.lowest, NULL) AS topic", "coalesce(best.hits, 0) AS hits"
-        )
+
+        def hits(words: Column) -> Column:
+            return F.size(F.filter("tokens", lambda token: F.array_contains(words, token)))
+
+        documents = compute_once(self._groups.join(posts, "left"), tokens=topic_tokens("text"))
+        matched = compute_once(documents, best=best_topic("topics", hits))
+        return matched.select(*posts.columns, "best.topic", F.zeroifnull("best.score").alias("hits"))

@@ -11,25 +11,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandmood.functions.dates import week_start
-from brandmood.functions.labels import total
+from brandmood.functions.labels import sums, total
 from brandmood.functions.sketches import distinct_estimate, distinct_sketch, merge_sketches
 from brandmood.functions.topic_words import split_topic_words, topic_number
-from brandmood.operators.frames import materialize, union_all
-from brandmood.operators.ranking import list_in_order, top_rows
+from brandmood.operators.frames import union_all
+from brandmood.operators.lookup import LookupTable
 
 CLUSTER = ("brand", "result", "topic")
-SAMPLE_POSTS = 3
+FIGURES = ("num_posts", "num_users", "retweets", "favs", "avg_score")
 # The dashboard numbers a brand's clusters in one order of labels and lists them in another.
 NUMBERING_ORDER = ("neg", "pos", "neu")
 LISTING_ORDER = ("neg", "neu", "pos")
 
-AUDIT_PROBLEMS = {
-    "unassigned": "cluster_rows = 0",
-    "orphan": "store_rows = 0",
-    "misfiled": "store_rows > 0 AND filed_without_match",
-    "repeated": "cluster_rows > 1",
-}
-
 
 def union_cluster_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The tables of each label as one, with the label as ``result`` and ``topic`` as a whole number or null."""
@@ -55,13 +48,19 @@ def stored_words(cluster_topics: DataFrame) -> DataFrame:
     return one_list_per_topic(cluster_topics).select(*CLUSTER, split_topic_words("topic_words").alias("words"))
 
 
+def topics_by_group(cluster_topics: DataFrame) -> DataFrame:
+    """Per brand and label: its few stored ``topics`` as an array of (``topic``, ``words``)."""
+    topics = F.collect_list(F.struct("topic", "words"))
+    return stored_words(cluster_topics).groupBy("brand", "result").agg(topics.alias("topics"))
+
+
 def members(cluster_posts: DataFrame) -> DataFrame:
     """The distinct posts of each cluster."""
     return cluster_posts.where("topic IS NOT NULL").select(*CLUSTER, "post_id").distinct()
 
 
-def cluster_figures(cluster_posts: DataFrame) -> DataFrame:
-    """Each cluster's rows, exact number of authors, shares, likes and mean score."""
+def cluster_figures(cluster_posts: DataFrame, *more: Column) -> DataFrame:
+    """Each cluster's rows, exact number of authors, shares, likes and mean score, and any ``more`` aggregates."""
     return (
         cluster_posts.where("topic IS NOT NULL")
         .groupBy(*CLUSTER)
@@ -71,28 +70,34 @@ def cluster_figures(cluster_posts: DataFrame) -> DataFrame:
             total("retweet_count").alias("retweets"),
             total("fav_count").alias("favs"),
             F.avg("sentiment_score").alias("avg_score"),
+            *more,
         )
     )
 
 
 def list_clusters(cluster_posts: DataFrame, cluster_topics: DataFrame) -> DataFrame:
-    """``cluster_figures`` with each cluster's number and position in its brand's profile, its words and sample posts."""
-    figures = cluster_figures(cluster_posts)
-    samples = (
-        top_rows(members(cluster_posts), CLUSTER, [F.asc("post_id")], SAMPLE_POSTS, "place")
+    """``cluster_figures`` with each cluster's number and position in its brand's profile, its words and sample posts.
+
+    The samples are the cluster's oldest post and its two newest, which aggregates find without shuffling any posts.
+    """
+    ends = F.min("post_id").alias("oldest"), F.max("post_id").alias("newest")
+    figures = LookupTable(cluster_figures(cluster_posts, *ends), CLUSTER)
+    runners_up = (
+        figures.join(cluster_posts.select(*CLUSTER, "post_id"))
+        .where("oldest < post_id AND post_id < newest")
         .groupBy(*CLUSTER)
-        .agg(list_in_order("place", F.col("post_id")).alias("sample_ids"))
+        .agg(F.max("post_id").alias("second_newest"))
     )
     return (
-        figures.join(samples, list(CLUSTER))
+        figures.rows.join(runners_up, list(CLUSTER), "left")
         .join(stored_words(cluster_topics), list(CLUSTER), "left")
         .select(
             *CLUSTER,
             _position(NUMBERING_ORDER).alias("cluster_id"),
             _position(LISTING_ORDER).alias("list_pos"),
-            *figures.columns[len(CLUSTER) :],
+            *FIGURES,
             F.coalesce("words", F.array()).alias("words"),
-            "sample_ids",
+            F.array_distinct(F.array_compact(F.array("oldest", "second_newest", "newest"))).alias("sample_ids"),
         )
     )
 
@@ -107,17 +112,14 @@ def estimated_audiences(cluster_posts: DataFrame) -> DataFrame:
 
     The posts are read once: the wider audiences come from merging the clusters' sketches.
     """
-    clusters = materialize(
+    merged = merge_sketches("users")
+    return (
         cluster_posts.where("topic IS NOT NULL")
         .groupBy(*CLUSTER)
         .agg(F.count("*").alias("num_posts"), distinct_sketch("user_id").alias("users"))
-    )
-    merged = distinct_estimate(merge_sketches("users"))
-    return (
-        clusters.withColumn("cluster_users", distinct_estimate("users"))
-        .join(clusters.groupBy("brand", "result").agg(merged.alias("result_users")), ["brand", "result"])
-        .join(clusters.groupBy("brand").agg(merged.alias("brand_users")), "brand")
-        .select(*CLUSTER, "num_posts", "cluster_users", "result_users", "brand_users")
+        .withColumn("brand_users", distinct_estimate(merged.over(Window.partitionBy("brand"))))
+        .withColumn("result_users", distinct_estimate(merged.over(Window.partitionBy("brand", "result"))))
+        .select(*CLUSTER, "num_posts", distinct_estimate("users").alias("cluster_users"), "result_users", "brand_users")
     )
 
 
@@ -135,28 +137,34 @@ def weekly_cluster_sizes(cluster_posts: DataFrame, posts: DataFrame) -> DataFram
     return weekly.withColumns(
         {
             "share": F.col("num_posts") / F.sum("num_posts").over(same_week),
-            "previous_posts": F.coalesce(F.sum("num_posts").over(week_before), F.lit(0)),
+            "previous_posts": F.zeroifnull(F.sum("num_posts").over(week_before)),
         }
     )
 
 
 def audit(cluster_posts: DataFrame, posts: DataFrame) -> DataFrame:
-    """One row per post and ``problem`` (see ``AUDIT_PROBLEMS``), with the post's row counts on both sides.
+    """One row per post and ``problem``, with the post's ``store_rows`` and ``cluster_rows``.
 
-    Both sides are counted together instead of joined, which a post with very many copies would blow up.
+    A post is ``unassigned`` without a cluster row, an ``orphan`` without a stored one, ``misfiled`` under a brand and
+    label that it isn't stored with, and ``repeated`` with several cluster rows. Both sides are counted together
+    instead of joined, which a post with very many copies would blow up.
     """
     filing = ("post_id", "brand", "result")
-    problems = F.array(*(F.when(F.expr(applies), problem) for problem, applies in AUDIT_PROBLEMS.items()))
+    store_rows, cluster_rows = F.col("store_rows"), F.col("cluster_rows")
+    problems = F.array(
+        F.when(cluster_rows == 0, "unassigned"),
+        F.when(store_rows == 0, "orphan"),
+        F.when((store_rows > 0) & F.col("has_unmatched_filing"), "misfiled"),
+        F.when(cluster_rows > 1, "repeated"),
+    )
     return (
-        posts.selectExpr(*filing, "true AS stored")
-        .unionByName(cluster_posts.selectExpr(*filing, "false AS stored"))
+        posts.select(*filing, F.lit(True).alias("is_stored"))
+        .unionByName(cluster_posts.select(*filing, F.lit(False).alias("is_stored")))
         .groupBy(*filing)
-        .agg(F.expr("count_if(stored) AS in_store"), F.expr("count_if(NOT stored) AS in_clusters"))
+        .agg(F.count_if("is_stored").alias("store_rows"), F.count_if(~F.col("is_stored")).alias("cluster_rows"))
+        .withColumn("is_unmatched", store_rows == 0)
         .groupBy("post_id")
-        .agg(
-            F.expr("sum(in_store) AS store_rows"),
-            F.expr("sum(in_clusters) AS cluster_rows"),
-            F.expr("any(in_store = 0) AS filed_without_match"),
-        )
-        .select("post_id", F.explode(F.array_compact(problems)).alias("problem"), "store_rows", "cluster_rows")
+        .agg(*sums("store_rows", "cluster_rows"), F.bool_or("is_unmatched").alias("has_unmatched_filing"))
+        .select("post_id", F.explode(problems).alias("problem"), store_rows, cluster_rows)
+        .where("problem IS NOT NULL")
     )

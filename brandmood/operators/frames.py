@@ -1,12 +1,12 @@
-"""Small helpers that decide how often, and on how many cores, a DataFrame is computed."""
+"""Small helpers that decide how often a DataFrame, or one of its columns, is computed."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from brandmood.session import shared_folder
@@ -20,13 +20,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_and_add_up(frame: DataFrame, *amounts: str) -> tuple[DataFrame, list[int]]:
-    """``materialize``, adding up some whole-number SQL expressions over the rows on the way, at no extra pass."""
-    observed = frame.observe("amounts", *(F.expr(f"coalesce(sum(bigint({amount})), 0)") for amount in amounts))
-    kept = materialize(observed)
-    # An Observation would wait for a listener event, which a busy cluster may drop.
-    totals = observed._jdf.queryExecution().observedMetrics().apply("amounts")
-    return kept, [totals.getLong(place) for place in range(len(amounts))]
+def observe_sums(frame: DataFrame, **amounts: Column) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
+    """A frame that adds up whole-number ``amounts`` during its first action, and a function to get the sums after it."""
+    observation = Observation()
+    observed = frame.observe(observation, *(F.sum(value.cast("bigint")).alias(name) for name, value in amounts.items()))
+    return observed, lambda: {name: observation.get.get(name) or 0 for name in amounts}
+
+
+def materialize_with_sums(frame: DataFrame, **amounts: Column) -> tuple[DataFrame, dict[str, int]]:
+    """``materialize``, adding up whole-number ``amounts`` over the rows in the same pass."""
+    observed, get_sums = observe_sums(frame, **amounts)
+    return materialize(observed), get_sums()
 
 
 def with_row_id(frame: DataFrame) -> DataFrame:
@@ -38,7 +42,7 @@ def with_row_id(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame in the cache while several outputs are written from it."""
+    """Keep a frame in the cache while it is used several times."""
     frame.persist()
     try:
         yield frame
@@ -46,20 +50,12 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def with_column_once(frame: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column that is computed once per row.
+def compute_once(frame: DataFrame, **costly: Column) -> DataFrame:
+    """Add new columns that are evaluated once per row, however often they are used later.
 
-    Catalyst copies a projected expression into every later filter on it, but leaves a generator's output alone.
+    Catalyst copies a projected expression into every filter on it, but leaves the output of a generator alone.
     """
-    return frame.withColumn(name, F.explode(F.array(costly)))
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores ahead of heavy per-row work. Larger inputs are never shuffled for this."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan._jdf.queryExecution().toRdd().getNumPartitions() * 2 > cores:
-        return scan
-    return scan.repartition(cores)
+    return frame.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in costly.items())))))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

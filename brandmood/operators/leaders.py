@@ -22,8 +22,8 @@ def latest_posts(posts: DataFrame, count: int = 3) -> DataFrame:
 
 def most_engaging_posts(posts: DataFrame, count: int = 10) -> DataFrame:
     """The distinct posts with the most shares plus likes, each shown by its most engaging row."""
-    engagement = "coalesce(retweet_count, 0) + coalesce(fav_count, 0) AS engagement"
-    rows = posts.where(has_label()).selectExpr(*GROUP, "post_id", engagement, "text")
+    engagement = F.zeroifnull("retweet_count") + F.zeroifnull("fav_count")
+    rows = posts.where(has_label()).select(*GROUP, "post_id", engagement.alias("engagement"), "text")
     # Posts are ranked by their numbers alone, and only the winners' texts are fetched.
     best = rows.groupBy(*GROUP, "post_id").agg(F.max("engagement").alias("engagement"))
     winners = top_rows(best, GROUP, [F.desc("engagement"), F.desc("post_id")], count, "post_rank")
@@ -47,6 +47,7 @@ def most_active_authors(posts: DataFrame, count: int = 10) -> DataFrame:
     )
     totals = authors.groupBy(*GROUP).agg(F.sum("num_posts").alias("group_posts"))
     leaders = top_rows(authors, GROUP, [F.desc("num_posts"), F.asc("user_id")], count, "author_rank")
-    return leaders.join(totals, list(GROUP)).selectExpr(
-        *GROUP, "author_rank", "user_id", "num_posts", "num_posts / group_posts AS share", "first_date", "last_date"
+    share = F.col("num_posts") / F.col("group_posts")
+    return leaders.join(totals, list(GROUP)).select(
+        *GROUP, "author_rank", "user_id", "num_posts", share.alias("share"), "first_date", "last_date"
     )

@@ -7,26 +7,18 @@ from dataclasses import dataclass
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandmood.functions.labels import LABELS
 from brandmood.functions.text import sentiment_words
-from brandmood.operators.frames import with_column_once
+from brandmood.operators.frames import compute_once
 from brandmood.sources.editions import current_edition, new_edition
 
 # Hashing fixes the model's size however many different words there are.
 FEATURES = 2**17
 NEGATIONS = ("no", "not", "never", "nor", "hardly", "without", "cannot")
 
-IS_NEGATION = f"transform(_words, word -> word IN {NEGATIONS} OR endswith(word, \"n't\"))"
-# A word up to three places after a negation is a feature of its own: "not good" mustn't count for "good".
-TERMS = """
-    array_distinct(transform(_words, (word, at) ->
-        IF(get(_negates, at - 1) OR get(_negates, at - 2) OR get(_negates, at - 3), concat('!', word), word)
-    ))
-"""
-
 
 @dataclass(frozen=True)
 class LearnedSentiment:
@@ -57,13 +49,20 @@ class LearnedSentiment:
 
     def predict(self, posts: DataFrame) -> DataFrame:
         """Add the most probable label as ``predicted``, and its probability as ``confidence``."""
-        scored = self.model.transform(_with_features(posts))
-        scored = with_column_once(scored, "_chances", vector_to_array(F.col("probability")))
-        predicted = f"element_at(array{LABELS}, int(array_position(_chances, array_max(_chances)))) AS predicted"
-        return scored.selectExpr(*posts.columns, predicted, "array_max(_chances) AS confidence")
+        scored = compute_once(self.model.transform(_with_features(posts)), _chances=vector_to_array(F.col("probability")))
+        confidence = F.array_max("_chances")
+        predicted = F.element_at(F.lit(list(LABELS)), F.array_position("_chances", confidence).cast("int"))
+        return scored.select(*posts.columns, predicted.alias("predicted"), confidence.alias("confidence"))
 
 
 def _with_features(posts: DataFrame) -> DataFrame:
-    rows = with_column_once(posts, "_words", F.coalesce(sentiment_words("text"), F.array()))
-    rows = with_column_once(rows, "_negates", F.expr(IS_NEGATION)).withColumn("_terms", F.expr(TERMS))
+    """Add ``features``: the text's distinct words, hashed. Those just after a negation are features of their own."""
+
+    def marked(word: Column, place: Column) -> Column:
+        is_negated = F.get("_negates", place - 1) | F.get("_negates", place - 2) | F.get("_negates", place - 3)
+        return F.when(is_negated, F.concat(F.lit("!"), word)).otherwise(word)
+
+    rows = compute_once(posts, _words=F.coalesce(sentiment_words("text"), F.array()))
+    rows = compute_once(rows, _negates=F.transform("_words", lambda word: word.isin(*NEGATIONS) | word.endswith("n't")))
+    rows = rows.withColumn("_terms", F.array_distinct(F.transform("_words", marked)))
     return HashingTF(inputCol="_terms", outputCol="features", numFeatures=FEATURES).transform(rows)

@@ -1,18 +1,23 @@
-"""Looking up many rows in a table, whatever the table's size and however skewed the rows' keys are."""
+"""Looking up many rows in a table, whatever the table's size and however skewed the rows' keys are.
+
+Every broadcast that the library asks for is made here, after measuring what is to be broadcast.
+"""
 
 from __future__ import annotations
 
 import json
 import zlib
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
-from brandmood.operators.frames import ROW_ID, materialize_and_add_up, with_row_id
+from brandmood.operators.frames import ROW_ID, materialize_with_sums, with_row_id
 
-BROADCAST_BYTES = 96 * 2**20
+BROADCAST_BYTES = 64 * 2**20
 HOT_KEYS = 50_000
 INLINE_ROWS = 20_000
 INLINE_BYTES = 2 * 2**20
@@ -31,8 +36,8 @@ class LookupTable:
 
     def __init__(self, table: DataFrame, on: Sequence[str]):
         self.on = list(on)
-        self.rows, (size,) = materialize_and_add_up(table, _row_bytes(table))
-        self._small = size <= BROADCAST_BYTES
+        self.rows, sums = materialize_with_sums(table, size=_row_bytes(table))
+        self.is_small = sums["size"] <= BROADCAST_BYTES
 
     def join(self, frame: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``frame`` to the table (``inner``, ``left``, ``semi`` or ``anti``) without overloading any task.
@@ -40,33 +45,19 @@ class LookupTable:
         A table within ``BROADCAST_BYTES`` is broadcast. Of a larger one, only the rows of the frame's commonest keys
         are; each key that is left for the shuffle then has at most one in ``HOT_KEYS`` of the frame's rows.
         """
-        if self._small:
-            return self._join_directly(frame, how)
-        key_counts = frame.groupBy(*self.on).agg(F.count("*").alias("_rows"))
-        hot_keys = LookupTable(key_counts.orderBy(F.desc("_rows")).limit(HOT_KEYS).drop("_rows"), self.on)
-        hot_rows = LookupTable(hot_keys._join_directly(self.rows, "semi"), self.on)
-        hot = hot_rows._join_directly(hot_keys._join_directly(frame, "semi"), how)
-        return hot.unionByName(self._join_directly(hot_keys._join_directly(frame, "anti"), how))
-
-    def _join_directly(self, frame: DataFrame, how: str) -> DataFrame:
-        return frame.join(self.rows.hint("broadcast" if self._small else "merge"), self.on, how)
-
-    def gather(self, frame: DataFrame, keys: str, value: str, into: str, keep_misses: bool = False) -> DataFrame:
-        """Add the array ``into`` with the table's ``value`` for each element of the array ``keys``, in order.
-
-        The elements are matched to the table's last key column, its other key columns to those of ``frame``.
-        Elements that aren't in the table are left out, or give null with ``keep_misses``.
-        """
-        *shared, key = self.on
-        rows = with_row_id(frame)
-        elements = rows.select(ROW_ID, *shared, F.posexplode(keys).alias("_position", key))
-        found = (
-            self.join(elements, "left" if keep_misses else "inner")
-            .groupBy(ROW_ID)
-            .agg(F.sort_array(F.collect_list(F.struct("_position", value)))[value].alias(into))
-        )
-        gathered = rows.join(found.hint("merge"), ROW_ID, "left")
-        return gathered.select(*frame.columns, F.coalesce(into, F.array()).alias(into))
+        if self.is_small:
+            return self._join(frame, how)
+        key_counts = frame.groupBy(*self.on).agg(F.count("*").alias("_hot_rows"))
+        hot_keys = LookupTable(key_counts.orderBy(F.desc("_hot_rows")).limit(HOT_KEYS), self.on)
+        hot_part = LookupTable(hot_keys._join(self.rows, "semi"), self.on)
+        marked = hot_keys._join(frame, "left")
+        # Null keys match nothing, but a shuffle would send them all to one task.
+        is_hot = reduce(or_, map(F.isnull, self.on), F.isnotnull("_hot_rows"))
+        joined = hot_part._join(marked.where(is_hot), how).unionByName(self._join(marked.where(~is_hot), how))
+        return joined.drop("_hot_rows")
+
+    def _join(self, frame: DataFrame, how: str) -> DataFrame:
+        return frame.join(self.rows.hint("broadcast" if self.is_small else "merge"), self.on, how)
 
 
 def join_lookup(frame: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -77,8 +68,8 @@ def join_lookup(frame: DataFrame, table: DataFrame, on: Sequence[str], how: str
 class Dictionary:
     """A table of unique string ``key`` and any ``value`` that is consulted for every word or character of a text.
 
-    A dictionary of ordinary size travels inside the plan, so consulting it takes neither a join nor a shuffle.
-    Beyond ``INLINE_ROWS`` or ``INLINE_BYTES`` the words are exploded and joined instead, with the same result.
+    A dictionary of ordinary size travels inside the plan, so the texts are neither exploded nor shuffled. Beyond
+    ``INLINE_ROWS`` or ``INLINE_BYTES`` their words are joined to it and gathered again, with the same result.
     """
 
     def __init__(self, entries: DataFrame):
@@ -87,15 +78,22 @@ class Dictionary:
 
     def look_up(self, frame: DataFrame, keys: Column, into: str) -> DataFrame:
         """Add the array ``into`` with the value of each element of ``keys``, null where it has none."""
-        keys = F.coalesce(keys, F.array())
         if self._table is not None:
-            keyed = frame.withColumn("_keys", keys)
-            return self._table.gather(keyed, "_keys", "value", into, keep_misses=True).drop("_keys")
-        return frame.withColumn(into, F.transform(keys, self._inline_value))
-
-    def _inline_value(self, key: Column) -> Column:
+            return self._join_and_gather(frame, keys, into)
         buckets, count = self._buckets
-        return F.try_element_at(F.get(buckets, (F.crc32(key) % count).cast("int")), key)
+
+        def value_of(key: Column) -> Column:
+            return F.try_element_at(F.get(buckets, (F.crc32(key) % count).cast("int")), key)
+
+        return frame.withColumn(into, F.transform(F.coalesce(keys, F.array()), value_of))
+
+    def _join_and_gather(self, frame: DataFrame, keys: Column, into: str) -> DataFrame:
+        rows = with_row_id(frame)
+        elements = rows.select(ROW_ID, F.posexplode(keys).alias("place", "key"))
+        in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
+        found = self._table.join(elements, "left").groupBy(ROW_ID).agg(in_order.alias(into))
+        gathered = rows.join(found.hint("merge"), ROW_ID, "left")
+        return gathered.select(*frame.columns, F.coalesce(into, F.array()).alias(into))
 
 
 def _inline_buckets(entries: DataFrame) -> tuple[Column, int] | None:
@@ -113,8 +111,9 @@ def _inline_buckets(entries: DataFrame) -> tuple[Column, int] | None:
     return F.from_json(F.lit(document), f"array<map<string, {value_type}>>"), len(buckets)
 
 
-def _row_bytes(table: DataFrame) -> str:
-    """SQL for about how many bytes a row takes in memory."""
+def _row_bytes(table: DataFrame) -> Column:
+    """About how many bytes a row takes in memory."""
     fields = table.schema.fields
-    varying = [field.name for field in fields if not isinstance(field.dataType, _FIXED_WIDTH)]
-    return " + ".join([str(8 * (len(fields) + 1)), *(f"coalesce(octet_length(string({name})), 0)" for name in varying)])
+    varying = [F.col(field.name) for field in fields if not isinstance(field.dataType, _FIXED_WIDTH)]
+    lengths = (F.coalesce(F.octet_length(column.cast("string")), F.lit(0)) for column in varying)
+    return sum(lengths, F.lit(8 * (len(fields) + 1)))

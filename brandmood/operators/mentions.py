@@ -8,25 +8,25 @@ from pyspark.sql import functions as F
 from brandmood.functions.labels import label_counts
 from brandmood.operators.brands import BrandList
 from brandmood.operators.deliveries import first_deliveries
-from brandmood.operators.frames import materialize, materialize_and_add_up
-from brandmood.operators.lookup import LookupTable
+from brandmood.operators.frames import materialize, materialize_with_sums
+from brandmood.operators.lookup import join_lookup
 from brandmood.operators.sentiment import Lexicon
 
-UNRESOLVED = "brand IS NULL AND next_id IS NOT NULL"
-
 
 def comentions(posts: DataFrame, brands: BrandList, lexicon: Lexicon) -> DataFrame:
-    """Per pair of brands that one text names (``brand_a`` first on the list): its posts by label, and their mean score.
+    """Per pair of brands that one text names (``brand_a`` first on the list): its posts by label and their mean score.
 
     A redelivered post counts once, as first delivered. Only posts that name several brands are scored, and only
     their texts go through the shuffle.
     """
-    named = brands.named_in(posts, "text", "named")
-    firsts = first_deliveries(named.selectExpr("post_id", "msg_id", "IF(size(named) > 1, struct(named, text), NULL) AS post"))
+    named = brands.named_in(posts, named="text")
+    if_several = F.when(F.size("named") > 1, F.struct("named", "text"))
+    firsts = first_deliveries(named.select("post_id", "msg_id", if_several.alias("post")))
+    later_brands = F.slice("named", F.col("place") + 2, F.size("named"))
     return (
         lexicon.score(firsts.where("post IS NOT NULL").select("post.*"))
-        .selectExpr("*", "posexplode(named) AS (place, brand_a)")
-        .selectExpr("brand_a", "explode(slice(named, place + 2, size(named))) AS brand_b", "result", "score")
+        .select("*", F.posexplode("named").alias("place", "brand_a"))
+        .withColumn("brand_b", F.explode(later_brands))
         .groupBy("brand_a", "brand_b")
         .agg(F.count("*").alias("num_posts"), *label_counts(), F.avg("score").alias("avg_score"))
     )
@@ -38,27 +38,35 @@ def brands_through_quotes(posts: DataFrame, brands: BrandList) -> DataFrame:
     Chains are followed by pointer jumping, which doubles the distance covered with each join, and only the posts
     that have a quote but no brand take part.
     """
-    link = ("brand", "IF(matched_in = 'text', 0, 1) AS hops", "IF(brand IS NULL, quoted_id, NULL) AS next_id")
-    links = materialize(first_deliveries(brands.match(posts).selectExpr("post_id", "msg_id", *link)).drop("msg_id"))
-    chains, resolved = _jump(links.where(UNRESOLVED), links.where("brand IS NOT NULL")), 0
+    has_brand, is_open = F.isnotnull("brand"), F.isnotnull("next_id")
+    links = brands.match(posts).select(
+        "post_id",
+        "msg_id",
+        "brand",
+        F.when(F.col("matched_in") == "text", 0).otherwise(1).alias("hops"),
+        F.when(~has_brand, F.col("quoted_id")).alias("next_id"),
+    )
+    links = materialize(first_deliveries(links).drop("msg_id"))
+
+    chains, branded_before = _jump(links.where(is_open), links.where(has_brand)), 0
     while True:
-        chains, (now_resolved, unresolved) = materialize_and_add_up(chains, "brand IS NOT NULL", UNRESOLVED)
-        # Once a jump finds no further brand, the chains that are left end in loops or dead ends.
-        if not unresolved or now_resolved == resolved:
+        chains, counts = materialize_with_sums(chains, branded=has_brand, open=is_open)
+        # Once a jump finds no further brand, the chains that are still open end in loops or dead ends.
+        if not counts["open"] or counts["branded"] == branded_before:
             break
-        resolved = now_resolved
-        chains = chains.where(f"NOT ({UNRESOLVED})").unionByName(_jump(chains.where(UNRESOLVED), chains))
-    everything = links.where(f"NOT ({UNRESOLVED})").unionByName(chains)
-    return everything.selectExpr("post_id", "brand", "IF(brand IS NULL, NULL, hops) AS hops")
+        chains, branded_before = _jump(chains, chains), counts["branded"]
+
+    everything = links.where(~is_open).unionByName(chains)
+    return everything.select("post_id", "brand", F.when(has_brand, F.col("hops")).alias("hops"))
 
 
-def _jump(unresolved: DataFrame, known: DataFrame) -> DataFrame:
-    """Let each post that points to a known one take over its brand or its onward link, adding up the hops."""
-    targets = known.selectExpr("post_id AS next_id", "brand", "hops AS onward_hops", "next_id AS onward_id")
-    joined = LookupTable(targets, ["next_id"]).join(unresolved.drop("brand"), "left")
-    return joined.selectExpr(
+def _jump(chains: DataFrame, known: DataFrame) -> DataFrame:
+    """Let each post that points to a ``known`` one take over its brand or its onward link, adding up the hops."""
+    targets = known.select("post_id", "brand", "hops", "next_id")
+    targets = targets.toDF("next_id", "onward_brand", "onward_hops", "onward_id")
+    return join_lookup(chains, targets, ["next_id"], "left").select(
         "post_id",
-        "brand",
-        "hops + coalesce(onward_hops, 0) AS hops",
-        "IF(onward_hops IS NULL, next_id, onward_id) AS next_id",
+        F.coalesce("brand", "onward_brand").alias("brand"),
+        (F.col("hops") + F.zeroifnull("onward_hops")).alias("hops"),
+        F.nvl2("onward_hops", "onward_id", "next_id").alias("next_id"),
     )

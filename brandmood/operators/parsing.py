@@ -7,19 +7,28 @@ from pyspark.sql import functions as F
 
 from brandmood import schemas
 from brandmood.functions.dates import platform_day, platform_instant, platform_time_text
-from brandmood.functions.post_json import decimal_id, post_fields
-from brandmood.functions.text import NO_LOCATION
-from brandmood.operators.frames import spread, with_column_once
+from brandmood.functions.text import NO_LOCATION, decimal_id
+from brandmood.operators.frames import compute_once
 
-# The first of these that applies is the reason for rejecting a message.
-REJECT_REASON = r"""
-    CASE WHEN post IS NULL THEN IF(msg_value RLIKE r'\S', 'not_json', 'empty')
-         WHEN post_id IS NULL THEN 'bad_id'
-         WHEN created_at IS NULL THEN 'bad_time'
-         WHEN post.text IS NULL THEN 'no_text'
-         WHEN post.user IS NULL THEN 'no_user'
-    END
-"""
+_ENVELOPE = f"_values array<struct<{schemas.POST_JSON}, _hash bigint>>, _flawed string"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_flawed"}
+
+
+def with_post(frame: DataFrame, body: str) -> DataFrame:
+    """Add the struct ``post``, read from the JSON in ``body``; null unless that is exactly one well-formed object.
+
+    Spark's JSON reader stops after the first value and ignores what follows it. So the body is read as the first
+    element of a list that ends with the body's own hash, which comes out second only if nothing stands in between.
+    """
+    body_hash = F.xxhash64(body)
+    envelope = F.concat(F.lit('{"_values":['), body, F.lit(',{"_hash":'), body_hash.cast("string"), F.lit("}]}"))
+    read = frame.select("*", F.inline(F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON))))
+    is_one_value = (F.size("_values") == 2) & (F.get("_values", 1)["_hash"] == body_hash)
+    # The reader flags a field of the wrong type, such as a count of "100+", just like bad syntax. The first only makes
+    # that field null, so the few flagged bodies get a second reading that checks the syntax alone.
+    is_well_formed = F.col("_flawed").isNull() | F.try_parse_json("_flawed").isNotNull()
+    post = F.when(is_one_value & is_well_formed, F.get("_values", 0))
+    return compute_once(read, post=post).drop("_values", "_flawed")
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -28,30 +37,34 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     A usable post is one JSON object with a numeric id, a real time, a text and a user. JSON null counts as absent.
     An unreadable counter or user id becomes null and spoils nothing else. Only a rejected message keeps ``msg_value``.
     """
-    parsed = with_column_once(spread(messages), "post", post_fields("msg_value"))
-    parsed = with_column_once(parsed, "post_id", decimal_id("post.id_str"))
-    parsed = with_column_once(parsed, "created_at", platform_instant(F.col("post.created_at")))
-    derived = {
-        "reason": F.expr(REJECT_REASON),
-        "created_date": platform_day("post.created_at", "created_at"),
-        "quoted_id": decimal_id("post.quoted_status.id_str"),
-        "user_id": decimal_id("post.user.id_str"),
-    }
-    return parsed.withColumns(derived).selectExpr(
+    post, body = F.col("post"), F.col("msg_value")
+    parsed = compute_once(
+        with_post(messages, "msg_value"),
+        post_id=decimal_id(post["id_str"]),
+        created_at=platform_instant(post["created_at"]),
+    )
+    reason = (
+        F.when(post.isNull(), F.when(body.rlike(r"\S"), "not_json").otherwise("empty"))
+        .when(F.isnull("post_id"), "bad_id")
+        .when(F.isnull("created_at"), "bad_time")
+        .when(F.isnull("post.text"), "no_text")
+        .when(F.isnull("post.user"), "no_user")
+    )
+    return parsed.select(
         "msg_id",
         "ingest_ts",
-        "IF(reason IS NULL, NULL, msg_value) AS msg_value",
-        "reason",
+        F.when(reason.isNotNull(), body).alias("msg_value"),
+        reason.alias("reason"),
         "post_id",
         "created_at",
-        "created_date",
+        platform_day(post["created_at"], F.col("created_at")).alias("created_date"),
         "post.text",
-        "quoted_id",
-        "post.quoted_status.text AS quoted_text",
-        "user_id",
-        f"coalesce(post.user.location, '{NO_LOCATION}') AS user_location",
+        decimal_id(F.col("post.quoted_status.id_str")).alias("quoted_id"),
+        F.col("post.quoted_status.text").alias("quoted_text"),
+        decimal_id(F.col("post.user.id_str")).alias("user_id"),
+        F.coalesce("post.user.location", F.lit(NO_LOCATION)).alias("user_location"),
         "post.retweet_count",
-        "post.favorite_count AS fav_count",
+        post["favorite_count"].alias("fav_count"),
     )
 
 

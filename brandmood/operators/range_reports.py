@@ -34,7 +34,7 @@ def range_audience(requests: DataFrame, posts: DataFrame) -> DataFrame:
     daily = posts.groupBy("brand", "created_date").agg(
         F.count("*").alias("num_posts"),
         distinct_sketch("user_id").alias("authors"),
-        distinct_sketch(F.expr("IF(result = 'neg', user_id, NULL)")).alias("critics"),
+        distinct_sketch(F.when(F.col("result") == "neg", F.col("user_id"))).alias("critics"),
     )
     people = ("authors", "critics")
     audience = add_up_ranges(

@@ -11,31 +11,27 @@ from brandmood.functions.dates import form_day
 from brandmood.operators.lookup import join_lookup
 
 RANGE = ("brand", "from_day", "to_day")
-
-REQUEST_STATUS = """
-    CASE WHEN brand IS NULL OR brand = '' THEN 'no_brand'
-         WHEN from_day IS NULL THEN 'bad_from'
-         WHEN to_day IS NULL THEN 'bad_to'
-         WHEN from_day > to_day THEN 'reversed'
-         ELSE 'ok'
-    END
-"""
-
-# The calendar is tiled by spans of 1, 2, 4, ... days; 2**21 days reach from 1970 to either end of it.
-SPAN_LEVELS = "sequence(0, 21)"
-# On each level, the spans from low up to high lie wholly inside a range. The next level covers them in pairs, which
-# leaves at most one span at either end.
-SPANS_OF_RANGE = "array(IF(low & 1 = 1, low, NULL), IF(high & 1 = 1, high - 1, NULL))"
+SPAN = ("brand", "length", "span")
+# The calendar is tiled by spans of 1, 2, 4, ... days; two of the longest reach from 1970 to either end of it.
+SPAN_LENGTHS = [2**level for level in range(22)]
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
-    """Each form with its ``brand`` as typed, its ``from_day`` and ``to_day``, and its ``status``: ``ok`` or its fault."""
+    """Each form with its ``brand`` as typed, ``from_day`` and ``to_day``, and its ``status``: ``ok`` or its fault."""
+    brand, from_day, to_day = map(F.col, RANGE)
+    status = (
+        F.when(brand.isNull() | (brand == ""), "no_brand")
+        .when(from_day.isNull(), "bad_from")
+        .when(to_day.isNull(), "bad_to")
+        .when(from_day > to_day, "reversed")
+        .otherwise("ok")
+    )
     return requests.select(
         "request_id",
         F.col("brand_txt").alias("brand"),
         form_day(F.col("from_date")).alias("from_day"),
         form_day(F.col("to_date")).alias("to_day"),
-    ).withColumn("status", F.expr(REQUEST_STATUS))
+    ).withColumn("status", status)
 
 
 def valid_requests(requests: DataFrame) -> DataFrame:
@@ -48,25 +44,38 @@ def add_up_ranges(
 ) -> DataFrame:
     """Give each request the figures of its brand over its days, both ends included; null where there are none.
 
-    ``daily`` has one row per ``brand`` and ``created_date``, the aggregates ``combine`` merge its figures under
-    their own names, and ``finish`` selects the answer from them. A range join would pair every request with every
-    day in it. Instead the days are combined into spans of doubling length, each distinct range is cut into a
-    handful of spans, and those are matched by equality, so a range of a century costs no more than one of a month.
+    A range join would pair every request with every day in it. Instead the days are combined into spans of doubling
+    length, each distinct range is cut into a handful of spans, and those are matched by equality. A range of a
+    century then costs about as much as one of a month.
+
+    Args:
+        requests: rows with the ``RANGE`` columns.
+        daily: one row of figures per ``brand`` and ``created_date``.
+        combine: aggregates that merge those figures under their own names.
+        finish: selects the answer from the merged figures.
     """
-    spans = (
-        daily.selectExpr("*", f"explode({SPAN_LEVELS}) AS level")
-        .groupBy("brand", "level", F.expr("shiftright(unix_date(created_date), level) AS span"))
-        .agg(*combine)
-    )
-    wanted = (
-        requests.select(*RANGE)
-        .distinct()
-        .selectExpr("*", f"explode({SPAN_LEVELS}) AS level")
-        .selectExpr(
-            "*", "-shiftright(-unix_date(from_day), level) AS low", "shiftright(unix_date(to_day) + 1, level) AS high"
-        )
-        .where("low < high")
-        .selectExpr(*RANGE, "level", f"explode(array_compact({SPANS_OF_RANGE})) AS span")
-    )
-    answers = join_lookup(wanted, spans, ["brand", "level", "span"]).groupBy(*RANGE).agg(*combine)
+    span_of_day = F.floor(F.unix_date("created_date") / F.col("length"))
+    spans = _per_length(daily).withColumn("span", span_of_day).groupBy(*SPAN).agg(*combine)
+    wanted = _cut_into_spans(requests.select(*RANGE).distinct())
+    answers = join_lookup(wanted, spans, SPAN).groupBy(*RANGE).agg(*combine)
     return join_lookup(requests, answers.select(*RANGE, *finish), RANGE, "left")
+
+
+def _cut_into_spans(ranges: DataFrame) -> DataFrame:
+    """One row for each of the spans that tile a range.
+
+    The spans of one length from ``first`` to ``last`` lie wholly inside it. The next length covers them in pairs
+    that start at an even number, which leaves at most one span at either end.
+    """
+    bounds = {
+        "first": F.ceil(F.unix_date("from_day") / F.col("length")),
+        "last": F.floor((F.unix_date("to_day") + 1) / F.col("length")) - 1,
+    }
+    first, last = map(F.col, bounds)
+    ends = F.array(F.when(first % 2 != 0, first), F.when(last % 2 == 0, last))
+    inside = _per_length(ranges).withColumns(bounds).where(first <= last)
+    return inside.select(*RANGE, "length", F.explode(ends).alias("span")).where("span IS NOT NULL")
+
+
+def _per_length(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("length", F.explode(F.lit(SPAN_LENGTHS)))

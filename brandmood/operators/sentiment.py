@@ -1,13 +1,19 @@
-"""Lexicon sentiment with boosters and negation, after Hutto and Gilbert's rule-based model for social text (2014)."""
+"""Lexicon sentiment with boosters and negation, after Hutto and Gilbert's rule-based model for social text (2014).
+
+A sentiment word contributes its valence, strengthened or dampened by the boosters among the three words before it,
+and turned round if a negation is among them. The sum of a text's contributions is squashed into a score from -1 to 1.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandmood.functions.labels import label_of_score
 from brandmood.functions.text import sentiment_words
-from brandmood.operators.frames import spread, with_column_once
+from brandmood.operators.frames import compute_once
 from brandmood.operators.lookup import Dictionary
 
 # The model's constants: a booster's reach one, two and three words on, the effect of a negation, and the curve that
@@ -16,48 +22,62 @@ BOOSTER_REACH = (1.0, 0.95, 0.9)
 NEGATION_FACTOR = -0.74
 SQUASH = 15
 
-# SQL for one word of a text: ``entry`` is its lexicon entry, at position ``at`` among the text's ``_entries``.
-_BEFORE = [f"get(_entries, at - {back})" for back in range(1, len(BOOSTER_REACH) + 1)]
-_BOOST = " + ".join(
-    f"IF({word}.kind = 'booster', {word}.valence * {reach}D, 0)" for word, reach in zip(_BEFORE, BOOSTER_REACH)
-)
-IS_NEGATED = "(" + " OR ".join(f"{word}.kind <=> 'negation'" for word in _BEFORE) + ")"
-CONTRIBUTION = f"(entry.valence + signum(entry.valence) * ({_BOOST})) * IF({IS_NEGATED}, {NEGATION_FACTOR}D, 1)"
+ENTRIES = "_entries"
 
 
 class Lexicon:
     """The table (``term``, ``valence``, ``kind``) of sentiment words, boosters and negations."""
 
     def __init__(self, lexicon: DataFrame):
-        self.dictionary = Dictionary(lexicon.selectExpr("term AS key", "struct(term, kind, valence) AS value"))
+        entry = F.struct("term", "kind", "valence")
+        self._dictionary = Dictionary(lexicon.select(F.col("term").alias("key"), entry.alias("value")))
 
-    def with_entries(self, posts: DataFrame) -> DataFrame:
-        """Add ``_entries``: the lexicon entry of each word of the text, null for an unknown word."""
-        return self.dictionary.look_up(posts, sentiment_words("text"), "_entries")
+    def with_entries(self, posts: DataFrame, words: Column) -> DataFrame:
+        """Add the array ``ENTRIES``: the lexicon's row for each of the ``words``, null for an unknown one."""
+        return self._dictionary.look_up(posts, words, ENTRIES)
 
     def score(self, posts: DataFrame) -> DataFrame:
-        """Add each text's number of sentiment words (``hits``), its ``score`` from -1 to 1 and its label ``result``.
+        """Add each text's number of sentiment words (``hits``), its ``score`` and its label ``result``."""
+        entries = self.with_entries(posts, sentiment_words("text"))
+        return with_score(entries, map_hits(Hit.contribution)).drop(ENTRIES)
+
+
+class Hit:
+    """One sentiment word of a text: its lexicon ``entry`` and its ``place`` among the text's ``ENTRIES``."""
+
+    def __init__(self, entry: Column, place: Column):
+        self.entry = entry
+        self.place = place
+        self._before = [F.get(ENTRIES, place - back) for back in range(1, len(BOOSTER_REACH) + 1)]
 
-        A sentiment word contributes its valence, strengthened or dampened by the boosters among the three words
-        before it, and turned round if a negation is among them. Nothing is shuffled.
-        """
-        return score_contributions(self.with_entries(posts), for_sentiment_words(CONTRIBUTION)).drop("_entries")
+    def is_negated(self) -> Column:
+        return F.lit("negation").isin(*(word["kind"] for word in self._before)).eqNullSafe(True)
 
+    def contribution(self) -> Column:
+        boosts = [
+            F.when(word["kind"] == "booster", word["valence"] * reach).otherwise(0.0)
+            for word, reach in zip(self._before, BOOSTER_REACH)
+        ]
+        valence = self.entry["valence"]
+        return (valence + F.signum(valence) * sum(boosts)) * F.when(self.is_negated(), NEGATION_FACTOR).otherwise(1.0)
 
-def for_sentiment_words(value: str) -> str:
-    """SQL for the array that has ``value`` for each sentiment word among the ``_entries``."""
-    return f"array_compact(transform(_entries, (entry, at) -> IF(entry.kind = 'word', {value}, NULL)))"
 
+def map_hits(value: Callable[[Hit], Column]) -> Column:
+    """The array of ``value(hit)`` for the sentiment words among a row's ``ENTRIES``, in text order."""
+    per_word = F.transform(ENTRIES, lambda entry, place: F.when(entry["kind"] == "word", value(Hit(entry, place))))
+    return F.array_compact(per_word)
 
-def score_contributions(posts: DataFrame, contributions: str, emphasis: str | None = None) -> DataFrame:
-    """Add ``hits``, ``score`` and ``result``, given SQL for the contributions and for any emphasis on their sum."""
-    outcome = "struct(size(parts) AS hits, aggregate(parts, 0D, (total, part) -> total + part) AS _sum)"
-    summed = posts.selectExpr("*", f"inline(transform(array({contributions}), parts -> {outcome}))")
-    if emphasis:
+
+def with_score(posts: DataFrame, contributions: Column, emphasis: Column | None = None) -> DataFrame:
+    """Add ``hits``, ``score`` and ``result`` from an array of contributions. ``emphasis`` strengthens their sum."""
+    total = F.aggregate("_parts", F.lit(0.0), lambda so_far, part: so_far + part)
+    if emphasis is not None:
         # A sum that is zero but for rounding has no direction to strengthen.
-        summed = summed.withColumn("_sum", F.expr(f"_sum + signum(round(_sum, 9)) * ({emphasis})"))
-    scored = summed.selectExpr("* EXCEPT (_sum)", f"round(_sum / sqrt(_sum * _sum + {SQUASH}), 4) AS score")
-    return scored.withColumn("result", label_of_score(F.col("score")))
+        total += F.signum(F.round(total, 9)) * emphasis
+    summed = compute_once(compute_once(posts, _parts=contributions), hits=F.size("_parts"), _total=total)
+    total = F.col("_total")
+    scored = summed.withColumn("score", F.round(total / F.sqrt(total * total + SQUASH), 4))
+    return scored.select(*posts.columns, "hits", "score", label_of_score(F.col("score")).alias("result"))
 
 
 def rescore(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -65,27 +85,33 @@ def rescore(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     A post without a text can't be scored and keeps what it has.
     """
-    scored = lexicon.score(spread(posts).withColumnRenamed("result", "old_result"))
-    return scored.withColumns(
-        {
-            "sentiment_score": F.expr("IF(text IS NULL, sentiment_score, score)"),
-            "result": F.expr("IF(text IS NULL, old_result, result)"),
-        }
-    ).select(*posts.columns, "old_result")
+    scored = lexicon.score(posts.withColumnRenamed("result", "old_result"))
+    updated = {
+        "sentiment_score": F.nvl2("text", "score", "sentiment_score"),
+        "result": F.nvl2("text", "result", "old_result"),
+    }
+    return scored.withColumns(updated).select(*posts.columns, "old_result")
 
 
 def word_contributions(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per brand and sentiment word: how often it occurs, how often negated, and what it adds to the posts' sums."""
-    hits = for_sentiment_words(f"struct(entry.term, {IS_NEGATED} AS negated, {CONTRIBUTION} AS value)")
-    entries = lexicon.with_entries(spread(posts.select("brand", "text")))
+
+    def describe(hit: Hit) -> Column:
+        return F.struct(
+            hit.entry["term"].alias("term"), hit.is_negated().alias("negated"), hit.contribution().alias("value")
+        )
+
+    entries = lexicon.with_entries(posts.select("brand", "text"), sentiment_words("text"))
+    # With a post's hits sorted by term, the first of each term is known without counting distinct posts.
+    is_first_in_post = ~F.col("hit.term").eqNullSafe(F.get("hits", F.col("place") - 1)["term"])
     return (
-        with_column_once(entries, "by_term", F.expr(f"sort_array({hits})"))
-        .selectExpr("brand", "by_term", "posexplode(by_term) AS (place, hit)")
+        compute_once(entries, hits=F.sort_array(map_hits(describe)))
+        .select("brand", "hits", F.posexplode("hits").alias("place", "hit"))
         .groupBy("brand", "hit.term")
         .agg(
-            F.expr("count(*) AS occurrences"),
-            F.expr("count_if(NOT hit.term <=> get(by_term, place - 1).term) AS num_posts"),
-            F.expr("count_if(hit.negated) AS negated"),
-            F.expr("sum(hit.value) AS contribution"),
+            F.count("*").alias("occurrences"),
+            F.count_if(is_first_in_post).alias("num_posts"),
+            F.count_if("hit.negated").alias("negated"),
+            F.sum("hit.value").alias("contribution"),
         )
     )

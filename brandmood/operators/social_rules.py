@@ -5,12 +5,13 @@ A text that gives none of these rules anything to work on scores exactly as with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brandmood import schemas
 from brandmood.functions.text import WORD_PATTERN
-from brandmood.operators.sentiment import CONTRIBUTION, Lexicon, for_sentiment_words, score_contributions
+from brandmood.operators.frames import compute_once
+from brandmood.operators.sentiment import ENTRIES, Hit, Lexicon, map_hits, with_score
 
 # The model's constants for emphasis and for the two sides of a "but".
 CAPITALS_EMPHASIS = 0.733
@@ -36,51 +37,51 @@ EMOJI = {
     "😞": -2.0, "😢": -2.1, "😭": -2.2, "😠": -2.5, "😡": -2.9, "🤬": -3.2, "🤮": -2.9, "🙄": -1.3, "👎": -1.9, "💔": -2.6,
 }
 
-TOKEN_PATTERN = "|".join(
-    [
-        r"(?i:" + "|".join([*IDIOMS, *HEDGES]) + r")(?![\p{L}'])",
-        WORD_PATTERN,
-        r"(?<!\S)(?i:" + "|".join(rf"\Q{face}\E" for face in EMOTICONS) + r")(?![^\s.,;!?])",
-        r"\p{So}",
-    ]
-)
-
-# Capitals stand out only in a text that has small letters too.
-STRESSED_ENTRIES = rf"""
-    zip_with(_plain_entries, _tokens, (entry, token) -> IF(
-        entry IS NOT NULL AND _mixed_case AND token RLIKE r"\A[\p{{Lu}}' ]++\z",
-        struct(entry.term, entry.kind, entry.valence + signum(entry.valence) * {CAPITALS_EMPHASIS}D AS valence),
-        entry
-    ))
-"""
-CONTRAST = f"CASE WHEN _but_at < 0 THEN 1 WHEN at < _but_at THEN {BEFORE_CONTRAST}D ELSE {AFTER_CONTRAST}D END"
-_EXCLAMATIONS, _QUESTIONS = (f"(octet_length(text) - octet_length(replace(text, '{mark}')))" for mark in "!?")
-PUNCTUATION_EMPHASIS = f"""
-    least({_EXCLAMATIONS}, {MOST_EXCLAMATIONS}) * {EXCLAMATION_EMPHASIS}D
-    + CASE WHEN {_QUESTIONS} <= 1 THEN 0
-           WHEN {_QUESTIONS} <= {MOST_QUESTIONS} THEN {_QUESTIONS} * {QUESTION_EMPHASIS}D
-           ELSE {MANY_QUESTIONS_EMPHASIS}D END
-"""
+_PHRASE = "(?i:" + "|".join([*IDIOMS, *HEDGES]) + r")(?![\p{L}'])"
+_EMOTICON = r"(?=\S)(?<!\S)(?i:" + "|".join(rf"\Q{face}\E" for face in EMOTICONS) + r")(?![^\s.,;!?])"
+TOKEN_PATTERN = rf"(?=[\p{{L}}'])(?:{_PHRASE}|{WORD_PATTERN})|{_EMOTICON}|\p{{So}}"
 
 
 def with_built_in_terms(lexicon: DataFrame) -> DataFrame:
     """A lexicon plus the idioms, hedges, emoticons and emoji that it doesn't list itself."""
-    rows = [(term, valence, "word") for term, valence in (IDIOMS | EMOTICONS | EMOJI).items()]
-    rows += [(term, valence, "booster") for term, valence in HEDGES.items()]
-    built_in = lexicon.sparkSession.createDataFrame(rows, schemas.LEXICON)
+    rows = [
+        {"term": term, "valence": valence, "kind": "booster" if term in HEDGES else "word"}
+        for term, valence in (IDIOMS | HEDGES | EMOTICONS | EMOJI).items()
+    ]
+    built_in = lexicon.sparkSession.createDataFrame(pa.Table.from_pylist(rows))
     return lexicon.unionByName(built_in.join(lexicon, "term", "anti"))
 
 
 def score_with_all_rules(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add each text's number of sentiment words and symbols (``hits``), its ``score`` and its label ``result``."""
     tokens = F.regexp_extract_all(F.replace("text", F.lit("’"), F.lit("'")), F.lit(TOKEN_PATTERN), 0)
-    rows = posts.withColumn("_tokens", F.coalesce(tokens, F.array())).selectExpr(
-        "*",
-        "transform(_tokens, token -> lower(token)) AS _lowered",
-        "array_position(_lowered, 'but') - 1 AS _but_at",
-        r"text RLIKE r'\p{Ll}' AS _mixed_case",
+    rows = compute_once(posts, _tokens=F.coalesce(tokens, F.array()), _has_lower_case=F.col("text").rlike(r"\p{Ll}"))
+    rows = rows.withColumn("_words", F.transform("_tokens", lambda token: F.lower(token)))
+    rows = compute_once(rows, _but_at=F.array_position("_words", "but") - 1)
+    rows = Lexicon(with_built_in_terms(lexicon)).with_entries(rows, F.col("_words"))
+    rows = rows.withColumn(ENTRIES, F.zip_with(ENTRIES, "_tokens", _stress_capitals))
+    contributions = map_hits(lambda hit: hit.contribution() * _contrast(hit))
+    return with_score(rows, contributions, _punctuation_emphasis()).select(*posts.columns, "hits", "score", "result")
+
+
+def _stress_capitals(entry: Column, token: Column) -> Column:
+    """A word or booster in capitals is stronger, but only in a text that has small letters too."""
+    stands_out = entry.isNotNull() & F.col("_has_lower_case") & token.rlike(r"\A[\p{Lu}' ]+\z")
+    stressed = entry["valence"] + F.signum(entry["valence"]) * CAPITALS_EMPHASIS
+    return F.when(stands_out, entry.withField("valence", stressed)).otherwise(entry)
+
+
+def _contrast(hit: Hit) -> Column:
+    """What follows a text's first "but" outweighs what precedes it."""
+    but_at = F.col("_but_at")
+    return F.when(but_at < 0, 1.0).when(hit.place < but_at, BEFORE_CONTRAST).otherwise(AFTER_CONTRAST)
+
+
+def _punctuation_emphasis() -> Column:
+    """Each of the first exclamation marks adds emphasis, and so do question marks if there are several."""
+    exclamations, questions = (F.octet_length("text") - F.octet_length(F.replace("text", F.lit(mark))) for mark in "!?")
+    return F.least(exclamations, F.lit(MOST_EXCLAMATIONS)) * EXCLAMATION_EMPHASIS + (
+        F.when(questions <= 1, 0.0)
+        .when(questions <= MOST_QUESTIONS, questions * QUESTION_EMPHASIS)
+        .otherwise(MANY_QUESTIONS_EMPHASIS)
     )
-    rows = Lexicon(with_built_in_terms(lexicon)).dictionary.look_up(rows, F.col("_lowered"), "_plain_entries")
-    rows = rows.withColumn("_entries", F.expr(STRESSED_ENTRIES))
-    scored = score_contributions(rows, for_sentiment_words(f"{CONTRIBUTION} * {CONTRAST}"), PUNCTUATION_EMPHASIS)
-    return scored.select(*posts.columns, "hits", "score", "result")

@@ -15,25 +15,22 @@ SWEPT_PERCENTAGES = range(5, 55, 5)
 
 def label_shares(posts: DataFrame) -> DataFrame:
     """Posts per label and each label's share of them. Rows with any ``other`` result are counted but get no share."""
-    labelled = " + ".join(LABELS)
+    labelled = F.col("neg") + F.col("neu") + F.col("pos")
+    shares = [F.try_divide(label, labelled).alias(f"{label}_share") for label in LABELS]
     return (
         posts.groupBy("brand")
         .agg(*label_counts(), F.count("*").alias("num_posts"))
-        .selectExpr(
-            "brand",
-            *LABELS,
-            f"num_posts - ({labelled}) AS other",
-            *(f"try_divide({label}, {labelled}) AS {label}_share" for label in LABELS),
-        )
+        .select("brand", *LABELS, (F.col("num_posts") - labelled).alias("other"), *shares)
     )
 
 
 def brand_totals(posts: DataFrame) -> DataFrame:
-    """Posts with a text, shares, likes and mean score, and the count and mean score of each label (0 if it has none)."""
+    """Posts with a text, shares, likes and mean score, and each label's count and mean score (0 if it has none)."""
     per_label = []
     for label in LABELS:
-        per_label.append(F.expr(f"count_if(result = '{label}') AS {label}_count"))
-        per_label.append(F.expr(f"coalesce(avg(sentiment_score) FILTER (WHERE result = '{label}'), 0) AS {label}_avg"))
+        has_it = F.col("result") == label
+        per_label.append(F.count_if(has_it).alias(f"{label}_count"))
+        per_label.append(F.zeroifnull(F.avg(F.when(has_it, F.col("sentiment_score")))).alias(f"{label}_avg"))
     return posts.groupBy("brand").agg(
         F.count("text").alias("total_posts"),
         total("retweet_count").alias("total_retweets"),
@@ -75,23 +72,23 @@ def by_location(posts: DataFrame) -> DataFrame:
 
 def balanced_scores(posts: DataFrame) -> DataFrame:
     """The mean score per post, per author and per person reached, and the busiest author's share of the posts."""
-    return (
-        posts.where("user_id IS NOT NULL AND sentiment_score IS NOT NULL")
-        .withColumn("reach", F.expr("1D + greatest(retweet_count, 0) + greatest(fav_count, 0)"))
+    score, zero = F.col("sentiment_score"), F.lit(0)
+    reach = 1.0 + F.greatest("retweet_count", zero) + F.greatest("fav_count", zero)
+    authors = (
+        posts.where(F.isnotnull("user_id") & score.isNotNull())
         .groupBy("brand", "user_id")
         .agg(
-            F.expr("count(*) AS posts"),
-            F.expr("sum(sentiment_score) AS score"),
-            F.expr("sum(reach) AS reach"),
-            F.expr("sum(reach * sentiment_score) AS reached_score"),
-        )
-        .groupBy("brand")
-        .agg(
-            F.expr("sum(posts) AS num_posts"),
-            F.expr("count(*) AS num_users"),
-            F.expr("sum(score) / sum(posts) AS post_avg"),
-            F.expr("avg(score / posts) AS author_avg"),
-            F.expr("sum(reached_score) / sum(reach) AS reach_avg"),
-            F.expr("max(posts) / sum(posts) AS top_author_share"),
+            F.count("*").alias("posts"),
+            F.sum(score).alias("score"),
+            F.sum(reach).alias("reach"),
+            F.sum(reach * score).alias("reached_score"),
         )
     )
+    return authors.groupBy("brand").agg(
+        F.sum("posts").alias("num_posts"),
+        F.count("*").alias("num_users"),
+        (F.sum("score") / F.sum("posts")).alias("post_avg"),
+        F.avg(F.col("score") / F.col("posts")).alias("author_avg"),
+        (F.sum("reached_score") / F.sum("reach")).alias("reach_avg"),
+        (F.max("posts") / F.sum("posts")).alias("top_author_share"),
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from brandmood.functions.labels import has_label
 from brandmood.functions.stemming import porter_stem
 from brandmood.functions.text import topic_tokens
-from brandmood.operators.frames import spread, with_column_once
+from brandmood.operators.frames import compute_once
 from brandmood.operators.ranking import top_rows
 
 # The frequent-items sketch errs by at most the number of tokens divided by a third of the terms that it tracks.
@@ -19,29 +19,26 @@ TRACKED_TERMS = 10_000
 
 
 def count_terms(documents: DataFrame, group: Sequence[str], *more: Column) -> DataFrame:
-    """Per group and ``term`` of the arrays ``tokens``: ``occurrences``, ``num_posts`` holding it, and ``more`` aggregates.
+    """Per group and ``term`` of the arrays ``tokens``: ``occurrences``, the ``num_posts`` holding it, and ``more``.
 
     Sorting a post's tokens marks each term's first occurrence, so one aggregation gives both counts.
     """
+    is_first_in_post = ~F.col("term").eqNullSafe(F.get("in_order", F.col("place") - 1))
     return (
-        with_column_once(documents, "tokens", F.sort_array("tokens"))
-        .selectExpr("*", "posexplode(tokens) AS (place, term)")
+        compute_once(documents, in_order=F.sort_array("tokens"))
+        .select("*", F.posexplode("in_order").alias("place", "term"))
         .groupBy(*group, "term")
-        .agg(F.expr("count(*) AS occurrences"), F.expr("count_if(NOT term <=> get(tokens, place - 1)) AS num_posts"), *more)
+        .agg(F.count("*").alias("occurrences"), F.count_if(is_first_in_post).alias("num_posts"), *more)
     )
 
 
-def _brand_tokens(posts: DataFrame) -> DataFrame:
-    return spread(posts.select("brand", "text")).select("brand", F.explode(topic_tokens("text")).alias("term"))
-
-
 def count_stems(posts: DataFrame) -> DataFrame:
-    """Per brand and stem: its tokens, the number of forms they take and the commonest form. Each form is stemmed once."""
+    """Per brand and stem: its tokens, the number of their forms and the commonest form. Each form is stemmed once."""
     forms = _brand_tokens(posts).groupBy("brand", "term").agg(F.count("*").alias("tokens"))
     return forms.groupBy("brand", porter_stem(F.col("term")).alias("stem")).agg(
-        F.expr("sum(tokens) AS occurrences"),
-        F.expr("count(*) AS num_forms"),
-        F.expr("min(struct(-tokens, term)).term AS top_form"),
+        F.sum("tokens").alias("occurrences"),
+        F.count("*").alias("num_forms"),
+        F.min(F.struct(-F.col("tokens"), "term"))["term"].alias("top_form"),
     )
 
 
@@ -50,33 +47,37 @@ def frequent_terms(posts: DataFrame, min_share: float = 0.0045) -> DataFrame:
 
     Each task keeps one sketch of fixed size per brand, so the long tail of rare words is never shuffled.
     """
-    commonest = f"approx_top_k(term, {ceil(2 / min_share)}, {TRACKED_TERMS}) AS commonest"
+    commonest = F.call_function("approx_top_k", F.col("term"), F.lit(ceil(2 / min_share)), F.lit(TRACKED_TERMS))
     return (
         _brand_tokens(posts)
         .groupBy("brand")
-        .agg(F.expr(commonest), F.count("*").alias("total_tokens"))
-        .selectExpr("brand", "inline(commonest) AS (term, est_occurrences)", "total_tokens")
+        .agg(commonest.alias("commonest"), F.count("*").alias("total_tokens"))
+        .select("brand", F.inline("commonest").alias("term", "est_occurrences"), "total_tokens")
         .where(F.col("est_occurrences") >= min_share * F.col("total_tokens"))
     )
 
 
 def complaint_words(posts: DataFrame, count: int = 20) -> DataFrame:
-    """Per brand: the terms with the greatest ``lift``, the smoothed ratio of their rates in negative and other posts."""
-    labelled = posts.where(has_label()).selectExpr("brand", "result = 'neg' AS is_neg", "text")
-    counts = [F.expr("count_if(is_neg) AS neg_count"), F.expr("count_if(NOT is_neg) AS other_count")]
+    """Per brand: the terms of greatest ``lift``, the smoothed ratio of their rates in negative and in other posts."""
+    labelled = posts.where(has_label()).select("brand", (F.col("result") == "neg").alias("is_neg"), "text")
+    counts = [F.count_if("is_neg").alias("neg_count"), F.count_if(~F.col("is_neg")).alias("other_count")]
     terms = (
-        spread(labelled)
-        .select("brand", "is_neg", F.explode(F.array_distinct(topic_tokens("text"))).alias("term"))
+        labelled.select("brand", "is_neg", F.explode(F.array_distinct(topic_tokens("text"))).alias("term"))
         .groupBy("brand", "term")
         .agg(*counts)
         .where("neg_count > 0")
     )
-    # One division of whole numbers gives equal fractions equal values, which the lift's three divisions wouldn't.
-    order = [F.expr("(neg_count + 1) / (other_count + 1)").desc(), F.desc("neg_count"), F.asc("term")]
     totals = labelled.groupBy("brand").agg(*counts).toDF("brand", "neg_posts", "other_posts")
-    lift = "((neg_count + 1) / (neg_posts + 2)) / ((other_count + 1) / (other_posts + 2)) AS lift"
+    in_negative, in_others = F.col("neg_count") + 1, F.col("other_count") + 1
+    lift = (in_negative / (F.col("neg_posts") + 2)) / (in_others / (F.col("other_posts") + 2))
+    # One division of whole numbers gives equal fractions equal values, which the lift's three divisions wouldn't.
+    order = [(in_negative / in_others).desc(), F.desc("neg_count"), F.asc("term")]
     return (
         top_rows(terms, ["brand"], order, count, "term_rank")
         .join(totals, "brand")
-        .selectExpr("brand", "term_rank", "term", "neg_count", "other_count", lift)
+        .select("brand", "term_rank", "term", "neg_count", "other_count", lift.alias("lift"))
     )
+
+
+def _brand_tokens(posts: DataFrame) -> DataFrame:
+    return posts.select("brand", F.explode(topic_tokens("text")).alias("term"))

@@ -2,32 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandmood.operators.lookup import Dictionary
 
-# Runs of ASCII and single other code points. Texts that are ASCII already, which most are, aren't cut up.
-PIECES = r"""
-    IF(octet_length(text) = length(text), array(), regexp_extract_all(text, r'\p{ASCII}++|\P{ASCII}', 0))
-"""
-ASCII_TEXT = """
-    IF(size(_pieces) > 0, array_join(zip_with(_pieces, _found, (old, new) -> IF(ascii(old) < 128, old, new)), ''), text)
-"""
-REPLACED = "size(array_compact(_found))"
-DROPPED = f"size(filter(_pieces, piece -> ascii(piece) > 127)) - {REPLACED}"
+ASCII_RUN_OR_OTHER_GLYPH = r"\p{ASCII}+|\P{ASCII}"
 
 
 class AsciiMap:
     """The table (``glyph``, ``replacement``) that says how code points above 127 are spelled in ASCII."""
 
     def __init__(self, ascii_map: DataFrame):
-        glyphs = ascii_map.where("ascii(glyph) > 127")
-        self._dictionary = Dictionary(glyphs.selectExpr("glyph AS key", "replacement AS value"))
+        glyphs = ascii_map.where(~_starts_in_ascii(F.col("glyph")))
+        self._dictionary = Dictionary(glyphs.select("glyph", "replacement").toDF("key", "value"))
 
     def transliterate(self, posts: DataFrame) -> DataFrame:
-        """Add ``ascii_text``, with the number of code points that were ``replaced`` and, being unlisted, ``dropped``."""
-        pieces = posts.withColumn("_pieces", F.expr(PIECES))
-        return self._dictionary.look_up(pieces, F.col("_pieces"), "_found").selectExpr(
-            "* EXCEPT (_pieces, _found)", f"{ASCII_TEXT} AS ascii_text", f"{REPLACED} AS replaced", f"{DROPPED} AS dropped"
+        """Add ``ascii_text``, and how many code points were ``replaced`` or, being unlisted, ``dropped``."""
+        # Texts that are ASCII already, as most are, aren't cut up.
+        cut_up = F.regexp_extract_all("text", F.lit(ASCII_RUN_OR_OTHER_GLYPH), 0)
+        pieces = F.when(F.octet_length("text") > F.length("text"), cut_up).otherwise(F.array())
+        found = self._dictionary.look_up(posts.withColumn("_pieces", pieces), F.col("_pieces"), "_found")
+
+        spelled = F.zip_with("_pieces", "_found", lambda old, new: F.when(_starts_in_ascii(old), old).otherwise(new))
+        ascii_text = F.when(F.size("_pieces") > 0, F.array_join(spelled, "")).otherwise(F.col("text"))
+        replaced = F.size(F.array_compact("_found"))
+        dropped = F.size(F.filter("_pieces", lambda piece: ~_starts_in_ascii(piece))) - replaced
+        return found.select(
+            *posts.columns, ascii_text.alias("ascii_text"), replaced.alias("replaced"), dropped.alias("dropped")
         )
+
+
+def _starts_in_ascii(piece: Column) -> Column:
+    return F.ascii(piece) < 128

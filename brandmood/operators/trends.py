@@ -17,14 +17,13 @@ def daily_trend(posts: DataFrame) -> DataFrame:
         *label_counts(), F.sum("sentiment_score").alias("score"), F.count("sentiment_score").alias("scored")
     )
     next_day = F.lead("day").over(Window.partitionBy("brand").orderBy("day"))
+    # Each day with posts also stands for the empty days up to the next one.
+    days_on = F.col("days_on")
+    figures = [F.when(days_on == 0, F.col(name)).otherwise(0).alias(name) for name in (*LABELS, "score", "scored")]
     calendar = (
-        daily.withColumn("until", F.coalesce(F.date_sub(next_day, 1), "day"))
-        .selectExpr("*", "explode(sequence(0, date_diff(until, day))) AS gap")
-        .selectExpr(
-            "brand",
-            "date_add(day, gap) AS created_date",
-            *(f"IF(gap = 0, {name}, 0) AS {name}" for name in (*LABELS, "score", "scored")),
-        )
+        daily.withColumn("empty_days", F.zeroifnull(F.date_diff(next_day, "day") - 1))
+        .withColumn("days_on", F.explode(F.sequence(F.lit(0), "empty_days")))
+        .select("brand", F.date_add("day", days_on).alias("created_date"), *figures)
     )
     last_week = Window.partitionBy("brand").orderBy("created_date").rowsBetween(1 - WEEK, 0)
     return calendar.select(
@@ -47,7 +46,7 @@ def weekly_voice(posts: DataFrame) -> DataFrame:
             "brand",
             "num_posts",
             (F.col("num_posts") / F.sum("num_posts").over(week)).alias("voice_share"),
-            F.expr("(pos - neg) / num_posts AS net_sentiment"),
+            ((F.col("pos") - F.col("neg")) / F.col("num_posts")).alias("net_sentiment"),
             F.rank().over(week.orderBy(F.desc("num_posts"))).alias("voice_rank"),
         )
     )
@@ -58,16 +57,17 @@ def complaint_surges(posts: DataFrame, min_posts: int = 5, factor: int = 2) -> D
 
     A brand's first week isn't judged. ``top_post_id`` is the day's most shared negative post.
     """
+    is_negative = F.col("result") == "neg"
+    by_shares = F.struct(F.zeroifnull("retweet_count"), "post_id")
     daily = posts.groupBy("brand", "created_date").agg(
-        F.expr("count_if(result = 'neg') AS neg"),
-        F.expr("max(struct(coalesce(retweet_count, 0), post_id)) FILTER (WHERE result = 'neg') AS most_shared"),
+        F.count_if(is_negative).alias("neg"), F.max(F.when(is_negative, by_shares))["post_id"].alias("top_post_id")
     )
     history = Window.partitionBy("brand").orderBy(F.unix_date("created_date"))
-    previous_neg = F.coalesce(F.sum("neg").over(history.rangeBetween(-WEEK, -1)), F.lit(0))
+    previous_neg = F.zeroifnull(F.sum("neg").over(history.rangeBetween(-WEEK, -1)))
     age = F.date_diff("created_date", F.min("created_date").over(history))
     neg = F.col("neg")
     return (
         daily.withColumns({"previous_neg": previous_neg, "age": age})
         .where((F.col("age") >= WEEK) & (neg >= min_posts) & (WEEK * neg >= factor * F.col("previous_neg")))
-        .selectExpr("brand", "created_date", "neg", "previous_neg", "most_shared.post_id AS top_post_id")
+        .select("brand", "created_date", "neg", "previous_neg", "top_post_id")
     )

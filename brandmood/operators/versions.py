@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COUNTERS = ("retweet_count", "fav_count")
+ARRIVAL = ("ingest_ts", "msg_id")
 
 
 def one_row_per_post(posts: DataFrame) -> DataFrame:
     """Each post's row with the highest counters, and the number of ``copies`` that there were."""
-    chosen = posts.groupBy("post_id").agg(F.max(_by_counters(posts)).alias("row"), F.count("*").alias("copies"))
+    chosen = posts.groupBy("post_id").agg(F.max(_row_by(COUNTERS, posts)).alias("row"), F.count("*").alias("copies"))
     return chosen.select("post_id", "row.*", "copies").select(*posts.columns, "copies")
 
 
@@ -20,25 +23,21 @@ def upsert_posts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     Of a post's deliveries the last to arrive counts. It updates only the counters of a stored post, and only those
     that it has.
     """
-    fields = [name for name in stored.columns if name != "post_id"]
-    by_arrival = F.struct("ingest_ts", "msg_id", *(name for name in fields if name not in ("ingest_ts", "msg_id")))
-    both = (
-        stored.select("post_id", _by_counters(stored).alias("old"))
-        .unionByName(incoming.select("post_id", by_arrival.alias("new")), allowMissingColumns=True)
+    old, new = F.col("old"), F.col("new")
+
+    def merged(name: str) -> Column:
+        return (F.coalesce(new[name], old[name]) if name in COUNTERS else F.nvl2(old, old[name], new[name])).alias(name)
+
+    action = F.when(old.isNull(), "inserted").when(new.isNull(), "kept").otherwise("updated")
+    return (
+        stored.select("post_id", _row_by(COUNTERS, stored).alias("old"))
+        .unionByName(incoming.select("post_id", _row_by(ARRIVAL, stored).alias("new")), allowMissingColumns=True)
         .groupBy("post_id")
-        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
-    )
-    merged = [
-        f"coalesce(new.{name}, old.{name})" if name in COUNTERS else f"IF(old IS NULL, new.{name}, old.{name})"
-        for name in fields
-    ]
-    return both.selectExpr(
-        "post_id",
-        *(f"{value} AS {name}" for value, name in zip(merged, fields)),
-        "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept' ELSE 'updated' END AS action",
+        .agg(F.max(old).alias("old"), F.max(new).alias("new"))
+        .select("post_id", *(merged(name) for name in stored.columns if name != "post_id"), action.alias("action"))
     )
 
 
-def _by_counters(posts: DataFrame) -> Column:
-    """A row as a struct that compares by its counters, then by its other columns, so that no tie is left to chance."""
-    return F.struct(*COUNTERS, *(name for name in posts.columns if name not in ("post_id", *COUNTERS)))
+def _row_by(leading: Sequence[str], posts: DataFrame) -> Column:
+    """A row as a struct that compares by some columns and then by all others, so that no tie is left to chance."""
+    return F.struct(*leading, *(name for name in posts.columns if name not in ("post_id", *leading)))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from brandmood.functions.holdout import is_held_out
 from brandmood.functions.labels import has_label
-from brandmood.operators.frames import spread
 from brandmood.operators.learned_sentiment import LearnedSentiment
 
 
@@ -20,6 +19,6 @@ def train_and_test(posts: DataFrame, path: str) -> DataFrame:
     training, held_out = labelled.where(~is_held_out()), labelled.where(is_held_out())
     if training.isEmpty():
         return held_out.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence").drop("text")
-    model = LearnedSentiment.train(spread(training))
+    model = LearnedSentiment.train(training)
     model.save(posts.sparkSession, path)
-    return model.predict(spread(held_out)).drop("text")
+    return model.predict(held_out).drop("text")

@@ -8,19 +8,14 @@ from pyspark.sql import functions as F
 from brandmood.config import TopicSettings
 from brandmood.functions.labels import sentiment_of_label, total
 from brandmood.functions.text import topic_tokens
-from brandmood.operators.frames import with_column_once
+from brandmood.operators.frames import compute_once
 from brandmood.operators.lookup import LookupTable
 from brandmood.sources.editions import current_edition, new_edition
 from brandmood.sources.files import Folder
 
 DOCUMENT = ("brand", "sentiment", "created_date")
-FOLDERS = (
-    "concat(sentiment, '_', url_encode(brand)) AS group",
-    "left(string(created_date), 7) AS month",
-    "string(created_date) AS day",
-)
+FOLDERS = ("group", "month", "day")
 MAX_FILE_BYTES = 32 * 2**20
-TASK_BYTES = 32 * 2**20
 
 
 def stage_documents(
@@ -32,23 +27,23 @@ def stage_documents(
     several of about ``max_file_bytes`` if the day is too large for one task to write and read whole. ``posts`` must
     be read straight from files, so that a retried task deals its rows out in the same way.
     """
+    spark, day = posts.sparkSession, F.col("created_date").cast("string")
     texts = posts.select("brand", sentiment_of_label(F.col("result")).alias("sentiment"), "created_date", "text")
-    sizes = LookupTable(
+    documents = LookupTable(
         texts.groupBy(*DOCUMENT)
         .agg(F.count("*").alias("posts"), F.sum(F.octet_length("text") + 1).alias("bytes"))
         .withColumn("brand_posts", F.sum("posts").over(Window.partitionBy("brand")))
         .where(F.col("brand_posts") >= settings.min_brand_posts)
-        .selectExpr(*DOCUMENT, "bytes", f"ceil(bytes / {max_file_bytes}) AS files", *FOLDERS),
+        .withColumn("group", F.concat_ws("_", "sentiment", F.url_encode("brand")))
+        .withColumns({"month": F.left(day, F.lit(7)), "day": day, "files": F.ceil(F.col("bytes") / max_file_bytes)}),
         DOCUMENT,
     )
-    spark = posts.sparkSession
-    all_bytes = sizes.rows.agg(total("bytes")).first()[0]
-    tasks = max(spark.sparkContext.defaultParallelism, all_bytes // TASK_BYTES)
+    all_bytes = documents.rows.agg(total("bytes")).first()[0]
+    tasks = max(spark.sparkContext.defaultParallelism, all_bytes // max_file_bytes)
     numbered = texts.where("text IS NOT NULL").withColumn("row", F.monotonically_increasing_id())
-    lines = sizes.join(numbered).selectExpr("group", "month", "day", "pmod(xxhash64(row), files) AS file", "text")
+    lines = documents.join(numbered).repartition(tasks, "group", "month", F.pmod(F.xxhash64("row"), "files"))
     with new_edition(spark, path) as folder:
-        by_file = lines.repartition(tasks, "group", "day", "file").drop("file")
-        by_file.write.partitionBy("group", "month", "day").text(folder)
+        lines.select(*FOLDERS, "text").write.partitionBy(*FOLDERS).text(folder)
 
 
 def read_staged_files(spark: SparkSession, path: str) -> DataFrame:
@@ -58,21 +53,22 @@ def read_staged_files(spark: SparkSession, path: str) -> DataFrame:
         files = spark.read.schema(schema).text(folder, wholetext=True)
     else:
         files = spark.createDataFrame([], schema)
-    return files.selectExpr("split(group, '_', 2) AS name", "day", "value").selectExpr(
-        "url_decode(name[1]) AS brand", "name[0] AS sentiment", "day AS created_date", "value AS text"
-    )
+    name = F.split("group", "_", 2)
+    return files.select(F.url_decode(name[1]), name[0], "day", "value").toDF(*DOCUMENT, "text")
 
 
 def measure_documents(files: DataFrame) -> DataFrame:
     """Each document's length in code points, its tokens and its distinct terms, over however many files it has."""
-    sizes = with_column_once(files, "tokens", topic_tokens("text"))
-    sizes = with_column_once(sizes, "size", F.expr("struct(length(text) AS chars, size(tokens) AS tokens)"))
+    tokenised = compute_once(files, tokens=topic_tokens("text"), chars=F.length("text"))
+    # A file has one row per term below, and its sizes are counted with the first of them.
+    is_first = F.zeroifnull("place") == 0
     return (
-        sizes.selectExpr(*DOCUMENT, "size", "posexplode_outer(array_distinct(tokens)) AS (place, term)")
+        tokenised.withColumn("length", F.size("tokens"))
+        .select(*DOCUMENT, "chars", "length", F.posexplode_outer(F.array_distinct("tokens")).alias("place", "term"))
         .groupBy(*DOCUMENT)
         .agg(
-            F.expr("sum(IF(place > 0, 0, size.chars)) AS num_chars"),
-            F.expr("sum(IF(place > 0, 0, size.tokens)) AS num_tokens"),
-            F.expr("count(DISTINCT term) AS num_terms"),
+            F.sum(F.when(is_first, F.col("chars"))).alias("num_chars"),
+            F.sum(F.when(is_first, F.col("length"))).alias("num_tokens"),
+            F.count_distinct("term").alias("num_terms"),
         )
     )

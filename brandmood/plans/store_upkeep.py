@@ -1,14 +1,12 @@
-"""Jobs that maintain the post store. Each can be stopped and run again: the store changes all at once or not at all."""
+"""Jobs that maintain the post store. Each can be stopped and rerun: the store changes at once or not at all."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandmood.operators.classifier import Classifier
-from brandmood.operators.frames import ROW_ID, materialize, spread, with_row_id
+from brandmood.operators.frames import ROW_ID, materialize, with_row_id
 from brandmood.operators.parsing import accepted, parse_messages, posts_as_messages, rejected
 from brandmood.operators.sentiment import Lexicon, rescore
 from brandmood.operators.versions import one_row_per_post, upsert_posts
@@ -16,14 +14,14 @@ from brandmood.sources.channels import Channel
 from brandmood.sources.tables import PostStore, Quarantine
 
 
-def compact(store: PostStore, importing: DataFrame | None = None) -> DataFrame:
+def compact(store: PostStore) -> DataFrame:
     """Rewrite the store by day with one row per post. Returns its rows with the ``copies`` that each post had."""
-    return store.rewrite(one_row_per_post, importing)
+    return store.rewrite_by_day(one_row_per_post)
 
 
-def rescore_store(store: PostStore, lexicon: Lexicon, importing: DataFrame | None = None) -> DataFrame:
+def rescore_store(store: PostStore, lexicon: Lexicon) -> DataFrame:
     """Score and label every stored post again. Returns the store's rows with their ``old_result``."""
-    return store.rewrite(lambda posts: rescore(posts, lexicon), importing)
+    return store.update_rows(lambda posts: rescore(posts, lexicon))
 
 
 def backfill(archive: DataFrame, classifier: Classifier, store: PostStore, quarantine: Quarantine) -> DataFrame:
@@ -31,18 +29,17 @@ def backfill(archive: DataFrame, classifier: Classifier, store: PostStore, quara
     parsed = materialize(parse_messages(archive))
     quarantine_messages(parsed, quarantine)
     incoming = classifier.classify(accepted(parsed))
-    return store.rewrite(lambda stored: upsert_posts(stored, incoming))
+    return store.rewrite_by_day(lambda stored: upsert_posts(stored, incoming))
 
 
 def quarantine_messages(parsed: DataFrame, quarantine: Quarantine) -> None:
     """Add the rejected ones of some parsed messages to the quarantine, except those that it has already."""
-    fresh = rejected(parsed).join(quarantine.read(), ["msg_id", "ingest_ts"], "anti")
-    quarantine.append(fresh, uuid.uuid4().hex)
+    quarantine.append(rejected(parsed).join(quarantine.read(), ["msg_id", "ingest_ts"], "anti"))
 
 
 def replay(posts: DataFrame, channel: Channel) -> DataFrame:
     """Publish stored posts as platform messages, for the classifier to go through them again. Returns what was sent."""
-    messages = with_row_id(posts_as_messages(spread(posts)))
+    messages = with_row_id(posts_as_messages(posts))
     envelope = {"msg_id": F.col(ROW_ID), "msg_key": F.lit(None).cast("string"), "ingest_ts": F.current_timestamp()}
     channel.publish(messages.withColumns(envelope))
     return messages.drop(ROW_ID)

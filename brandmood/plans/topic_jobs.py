@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from brandmood.config import TopicSettings
 from brandmood.functions.labels import LABELS, label_of_sentiment, total
 from brandmood.functions.topic_words import join_topic_words
-from brandmood.operators.clusters import CLUSTER, cluster_figures, one_list_per_topic, stored_words, union_cluster_tables
+from brandmood.operators.clusters import (
+    CLUSTER,
+    cluster_figures,
+    one_list_per_topic,
+    stored_words,
+    union_cluster_tables,
+)
 from brandmood.operators.frames import materialize
 from brandmood.operators.ranking import list_in_order
 from brandmood.plans.reporting import read_profiles
@@ -64,7 +70,7 @@ class TopicRun:
         ``with_profiles`` adds the table ``brand_profiles``, built from those written tables, to the same edition.
         """
         result = label_of_sentiment(F.col("sentiment")).alias("result")
-        inferred = self.models.infer(self.corpus.with_group_figures(self.corpus.documents, "vocab_size").where("vocab_size > 0"))
+        inferred = self.models.assign(self.corpus)
         assigned = materialize(inferred.select("brand", result, "topic", "topic_share", *COPIED_COLUMNS))
         with new_edition(self.posts.sparkSession, path) as folder:
             tables = Catalog(self.posts.sparkSession, folder)

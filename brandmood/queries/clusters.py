@@ -55,13 +55,13 @@ def topic_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_word_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each cluster's posts really use each of its words."""
     cluster_posts, tables = _clustered(spark, data_dir)
-    return cluster_words.word_usage(cluster_posts, tables.read("cluster_topics"), tables.read("posts"))
+    return cluster_words.word_usage(cluster_posts, tables.read("cluster_topics"), tables.read("posts", spread=True))
 
 
 def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the words of each stored topic occur together in the posts of its brand and label."""
     tables = Catalog(spark, data_dir)
-    return cluster_words.coherence(tables.read("cluster_topics"), tables.read("posts"))
+    return cluster_words.coherence(tables.read("cluster_topics"), tables.read("posts", spread=True))
 
 
 def brand_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,8 +27,10 @@ CLUSTER_STATS = f"""
 """
 
 CLUSTER_LISTING = f"""
-    WITH samples AS (
-        SELECT brand, result, topic, list(post_id ORDER BY post_id)[:3] AS sample_ids FROM ({CLUSTER_MEMBERS}) GROUP BY ALL
+    WITH listed_ids AS (
+        SELECT brand, result, topic, list(post_id ORDER BY post_id) AS ids FROM ({CLUSTER_MEMBERS}) GROUP BY ALL
+    ), samples AS (
+        SELECT brand, result, topic, IF(len(ids) > 3, [ids[1], ids[-2], ids[-1]], ids) AS sample_ids FROM listed_ids
     )
     SELECT brand, result, topic,
            (row_number() OVER (PARTITION BY brand ORDER BY result = 'neu', result, topic))::INTEGER AS cluster_id,

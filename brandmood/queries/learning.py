@@ -11,29 +11,33 @@ from brandmood.plans.classifier_training import train_and_test
 from brandmood.plans.topic_jobs import TopicRun, refresh_profiles
 from brandmood.session import work_folder
 from brandmood.sources.catalog import Catalog
-from brandmood.topics.corpus import Corpus, as_documents
+from brandmood.topics.corpus import Corpus
 from brandmood.topics.evaluation import compare_topic_counts, match_to_stored
 from brandmood.topics.model import TopicModels
 
 
+def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Catalog(spark, data_dir).read("posts", spread=True)
+
+
 def brand_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten heaviest terms of the three topics of each brand and sentiment."""
-    return TopicRun.train(Catalog(spark, data_dir).read("posts")).publish_terms(work_folder(spark, "topic-terms"))
+    return TopicRun.train(_posts(spark, data_dir)).publish_terms(work_folder(spark, "topic-terms"))
 
 
 def reproducible_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term's weight in every topic; the same on any cluster, since training starts from fixed shares."""
-    return TopicModels.train(Corpus(Catalog(spark, data_dir).read("posts"))).weights()
+    return TopicModels.train(Corpus(_posts(spark, data_dir))).weights()
 
 
 def topic_report_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the written plain-text topic report."""
-    return TopicRun.train(Catalog(spark, data_dir).read("posts")).publish_report(work_folder(spark, "topic-report"))
+    return TopicRun.train(_posts(spark, data_dir)).publish_report(work_folder(spark, "topic-report"))
 
 
 def publish_post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post of a fitted group with its main topic, as written to the three cluster tables."""
-    assigned = TopicRun.train(Catalog(spark, data_dir).read("posts")).publish_clusters(work_folder(spark, "clusters"))
+    assigned = TopicRun.train(_posts(spark, data_dir)).publish_clusters(work_folder(spark, "clusters"))
     topic = ("topic IS NOT NULL AS has_terms", "topic", "topic_share")
     return assigned.selectExpr(
         "post_id", "brand", "result", *topic, "user_id", "retweet_count", "fav_count", "sentiment_score"
@@ -43,7 +47,7 @@ def publish_post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_topic_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic-word table after freshly trained topics are merged into it."""
     tables = Catalog(spark, data_dir)
-    run = TopicRun.train(tables.read("posts"))
+    run = TopicRun.train(_posts(spark, data_dir))
     merged = run.publish_words(tables.read("cluster_topics"), work_folder(spark, "topic-words"))
     num_words = "coalesce(regexp_count(topic_words, '[|]'), 0) AS num_words"
     return merged.selectExpr("brand", "result", "topic", "topic_words", num_words, "refreshed")
@@ -51,30 +55,30 @@ def publish_topic_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_brand_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's clusters after retraining and publishing the cluster tables and the profiles."""
-    return refresh_profiles(Catalog(spark, data_dir).read("posts"), work_folder(spark, "clusters"))
+    return refresh_profiles(_posts(spark, data_dir), work_folder(spark, "clusters"))
 
 
 def new_post_topic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic mixture of each newly arrived post, under models that were saved and loaded again."""
     tables, folder = Catalog(spark, data_dir), work_folder(spark, "topic-models")
-    TopicModels.train(Corpus(tables.read("posts"))).save(folder)
-    arrived = Classifier(tables).classify(valid_posts(tables.read("messages")))
-    inferred = TopicModels.load(spark, folder).infer(as_documents(arrived, carry=["msg_id", "post_id"]))
+    TopicModels.train(Corpus(_posts(spark, data_dir))).save(folder)
+    arrived = Classifier(tables).classify(valid_posts(tables.read("messages", spread=True)))
+    inferred = TopicModels.load(spark, folder).infer(arrived, carry=["msg_id", "post_id"])
     return inferred.select("msg_id", "post_id", "brand", "sentiment", "known_tokens", "mixture", "topic")
 
 
 def topic_count_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well two to five topics predict each group's held-out posts."""
-    return compare_topic_counts(Catalog(spark, data_dir).read("posts"))
+    return compare_topic_counts(_posts(spark, data_dir))
 
 
 def topic_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each freshly learned topic with the stored topic that it most resembles."""
     tables, settings = Catalog(spark, data_dir), TopicSettings()
-    words = TopicModels.train(Corpus(tables.read("posts"), settings)).topic_words(settings.words_per_topic)
+    words = TopicModels.train(Corpus(_posts(spark, data_dir), settings)).topic_words(settings.words_per_topic)
     return match_to_stored(words, tables.read("cluster_topics"))
 
 
 def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions for the held-out posts of a classifier learned from the labels of the others."""
-    return train_and_test(Catalog(spark, data_dir).read("posts"), work_folder(spark, "sentiment-model"))
+    return train_and_test(_posts(spark, data_dir), work_folder(spark, "sentiment-model"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from brandmood.config import DEFAULT_CHANNEL, DRAIN
 from brandmood.operators.classifier import Classifier
+from brandmood.operators.cluster_words import TopicMatcher
 from brandmood.operators.lookup import join_lookup
 from brandmood.plans.feed_chain import run_feed_chain
 from brandmood.queries.store import copy_of_store
@@ -27,16 +28,16 @@ from brandmood.streaming.traffic import ArrivalLatency, MinuteTable, PostsPerMin
 def _ingest(tables: Catalog, store: PostStore, **options) -> None:
     spark = tables.spark
     job = IngestJob(Classifier(tables), store, Quarantine(spark, work_folder(spark, "quarantine")), **options)
-    job.start(tables.stream("messages"), work_folder(spark, "checkpoint"), DRAIN)
+    job.start(tables.stream("messages", spread=True), work_folder(spark, "checkpoint"), DRAIN)
 
 
 def _watch(tables: Catalog, table: MinuteTable) -> DataFrame:
-    table.start(tables.stream("messages"), work_folder(tables.spark, "checkpoint"), DRAIN)
+    table.start(tables.stream("messages", spread=True), work_folder(tables.spark, "checkpoint"), DRAIN)
     return table.read()
 
 
 def _follow(tables: Catalog, table: LiveTable | LiveTopics) -> DataFrame:
-    table.start(tables.stream("messages"), Classifier(tables), work_folder(tables.spark, "checkpoint"), DRAIN)
+    table.start(tables.stream("messages", spread=True), Classifier(tables), work_folder(tables.spark, "checkpoint"), DRAIN)
     return table.read()
 
 
@@ -44,7 +45,7 @@ def collect_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed lines that the collector publishes: English posts that mention a tracked brand."""
     tables, folder = Catalog(spark, data_dir), work_folder(spark, "collector")
     channel = FolderChannel(f"{folder}/{DEFAULT_CHANNEL}")
-    start_collector(tables.stream("feed_lines"), Classifier(tables).brands, channel, f"{folder}/checkpoint", pace=DRAIN)
+    start_collector(tables.stream("feed_lines", spread=True), Classifier(tables).brands, channel, f"{folder}/checkpoint", pace=DRAIN)
     return channel.read(spark).select(F.col("msg_id").alias("line_id"), F.lit(DEFAULT_CHANNEL).alias("channel"), "msg_value")
 
 
@@ -76,7 +77,7 @@ def stream_end_to_end_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_to_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid form's counts by label, from a store that was filled from the raw feed."""
     tables = Catalog(spark, data_dir)
-    feed, requests = tables.stream("feed_lines"), tables.read("report_requests")
+    feed, requests = tables.stream("feed_lines", spread=True), tables.read("report_requests")
     return run_feed_chain(feed, Classifier(tables), requests, work_folder(spark, "feed-chain")).drop("from_day", "to_day")
 
 
@@ -120,8 +121,8 @@ def stream_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_topic_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving post in the stored topic whose words it uses most."""
     tables, clusters = Catalog(spark, data_dir), LiveClusters(spark, work_folder(spark, "clusters"))
-    checkpoint = work_folder(spark, "checkpoint")
-    clusters.start(tables.stream("messages"), Classifier(tables), tables.read("cluster_topics"), checkpoint, DRAIN)
+    messages, topics = tables.stream("messages", spread=True), TopicMatcher(tables.read("cluster_topics"))
+    clusters.start(messages, Classifier(tables), topics, work_folder(spark, "checkpoint"), DRAIN)
     return clusters.read().select("msg_id", "post_id", "brand", "result", "topic", "hits")
 
 

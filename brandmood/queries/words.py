@@ -6,46 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brandmood.functions.text import topic_tokens
 from brandmood.operators import terms
-from brandmood.operators.frames import spread
 from brandmood.plans.corpus_staging import measure_documents, read_staged_files, stage_documents
 from brandmood.session import work_folder
 from brandmood.sources.catalog import Catalog
-from brandmood.topics.corpus import Corpus, group_sizes
+from brandmood.topics.corpus import Corpus, GroupTerms, as_documents, group_sizes
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Catalog(spark, data_dir).read("posts")
+    return Catalog(spark, data_dir).read("posts", spread=True)
 
 
 def topic_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand and sentiment groups of the store, and which are large enough for topics."""
-    return group_sizes(_posts(spark, data_dir))
+    return group_sizes(Catalog(spark, data_dir).read("posts"))
 
 
 def post_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's tokens, as the topic job sees them."""
-    return spread(_posts(spark, data_dir)).select("post_id", "brand", topic_tokens("text").alias("tokens"))
+    return _posts(spark, data_dir).select("post_id", "brand", topic_tokens("text").alias("tokens"))
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All terms of each group, counted and ranked."""
-    return Corpus(_posts(spark, data_dir), terms_only=True).ranked_terms()
+    return GroupTerms(as_documents(_posts(spark, data_dir))).ranked()
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commonest terms of each group, which the topic job removes."""
-    return Corpus(_posts(spark, data_dir), terms_only=True).stop_words()
+    return GroupTerms(as_documents(_posts(spark, data_dir))).stop_words()
 
 
 def group_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's indexed vocabulary."""
-    return Corpus(_posts(spark, data_dir), terms_only=True).vocabulary()
+    return GroupTerms(as_documents(_posts(spark, data_dir))).vocabulary()
 
 
 def post_term_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post as a sparse vector of counts over its group's vocabulary."""
-    vectors = Corpus(_posts(spark, data_dir), carry=["post_id"]).vectors()
-    return vectors.select("post_id", "brand", "sentiment", "vocab_size", "indices", "counts")
+    return Corpus(_posts(spark, data_dir), carry=["post_id"]).vectors()
 
 
 def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +54,7 @@ def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_corpus_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each group's daily text file, staged and read back whole."""
     folder = work_folder(spark, "staging")
-    stage_documents(_posts(spark, data_dir), folder)
+    stage_documents(Catalog(spark, data_dir).read("posts"), folder)
     return measure_documents(read_staged_files(spark, folder))
 
 

@@ -23,9 +23,9 @@ LEXICON = "term string, valence double, kind string"
 ASCII_MAP = "glyph string, replacement string"
 
 # The fields of a post's JSON that the jobs use.
-POST_JSON_FIELDS = (
-    "id_str: string, created_at: string, text: string, lang: string, retweet_count: bigint, favorite_count: bigint, "
-    "user: struct<id_str: string, location: string>, quoted_status: struct<id_str: string, text: string>"
+POST_JSON = (
+    "id_str string, created_at string, text string, lang string, retweet_count bigint, favorite_count bigint, "
+    "user struct<id_str string, location string>, quoted_status struct<id_str string, text string>"
 )
 
 

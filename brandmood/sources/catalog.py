@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from brandmood import schemas
 from brandmood.functions.labels import LABELS
 from brandmood.sources.channels import stream_parquet
+from brandmood.sources.files import Folder
 
 TABLE_SCHEMAS = {
     "feed_lines": schemas.FEED_LINES,
@@ -22,9 +23,17 @@ TABLE_SCHEMAS = {
     "ascii_map": schemas.ASCII_MAP,
 }
 
+# Spark reads a file below this size with four tasks at most.
+SMALL_FILE_BYTES = 16 * 2**20
+MAX_SPREAD_TASKS = 32
+
 
 class Catalog:
-    """A folder with one Parquet file or folder per table, named ``<table>.parquet``."""
+    """A folder with one Parquet file or folder per table, named ``<table>.parquet``.
+
+    Callers that do heavy work on every row ask for a table to be ``spread``: if it is one small file, its rows are
+    then dealt out to the cores first. Anything larger is split by the scan itself and never shuffled for this.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -33,11 +42,13 @@ class Catalog:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
+    def read(self, table: str, spread: bool = False) -> DataFrame:
+        rows = self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
+        return self._spread(table, rows) if spread else rows
 
-    def stream(self, table: str) -> DataFrame:
-        return stream_parquet(self.spark, self.path(table), TABLE_SCHEMAS[table])
+    def stream(self, table: str, spread: bool = False) -> DataFrame:
+        rows = stream_parquet(self.spark, self.path(table), TABLE_SCHEMAS[table])
+        return self._spread(table, rows) if spread else rows
 
     def write(self, table: str, rows: DataFrame) -> None:
         """Write a table that doesn't exist yet, with its declared columns."""
@@ -46,3 +57,9 @@ class Catalog:
     def cluster_tables(self) -> dict[str, DataFrame]:
         """The three tables of posts with a topic, by label."""
         return {label: self.read(f"{label}_posts") for label in LABELS}
+
+    def _spread(self, table: str, rows: DataFrame) -> DataFrame:
+        source = Folder(self.spark, self.path(table))
+        if source.is_file() and source.size() < SMALL_FILE_BYTES:
+            return rows.repartition(min(self.spark.sparkContext.defaultParallelism, MAX_SPREAD_TASKS))
+        return rows

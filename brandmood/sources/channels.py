@@ -5,7 +5,6 @@ Both carry rows of ``schemas.MESSAGES``.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from brandmood import schemas
 from brandmood.config import DEFAULT_CHANNEL
 from brandmood.sources.files import Folder
+from brandmood.sources.tables import Table
 
 KAFKA_SCHEME = "kafka://"
 KAFKA_PARTITION_BITS = 16
@@ -37,12 +37,8 @@ class FolderChannel:
 
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
         """Add messages all at once. Publishing a named ``batch`` a second time does nothing."""
-        folder = Folder(messages.sparkSession, self.path)
-        name = f"batch-{batch or uuid.uuid4().hex}"
-        if not Folder(messages.sparkSession, folder / name).exists():
-            draft = folder.draft()
-            messages.select(*schemas.column_names(schemas.MESSAGES)).write.parquet(folder / draft)
-            folder.publish(draft, name)
+        table = Table(messages.sparkSession, self.path, schemas.MESSAGES)
+        table.append(messages.select(*schemas.column_names(schemas.MESSAGES)), batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages published so far."""
@@ -98,7 +94,10 @@ def open_channel(address: str, batch_limit: int | None = None) -> Channel:
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as the key and value bytes that the Kafka sink takes."""
-    return messages.select(F.col("msg_key").cast("binary").alias("key"), F.col("msg_value").cast("binary").alias("value"))
+    return messages.select(
+        F.col("msg_key").cast("binary").alias("key"),
+        F.col("msg_value").cast("binary").alias("value"),
+    )
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -7,37 +7,41 @@ appears only when all of it is written, so a stop leaves the previous one in for
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from brandmood.sources.files import Folder
 
 _EDITION = re.compile(r"edition-(\d+)")
 
 
+def editions_among(names: Iterable[str]) -> list[str]:
+    """The names that are editions, oldest first."""
+    return sorted(filter(_EDITION.fullmatch, names), key=_number)
+
+
+def edition_after(edition: str | None) -> str:
+    """The name of the edition that follows one, or of the first."""
+    return f"edition-{_number(edition) + 1 if edition else 1:06d}"
+
+
 @contextmanager
 def new_edition(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a folder to write to, which becomes the current edition if the block ends without an error."""
     folder = Folder(spark, path)
-    name = _name(_latest_number(folder) + 1)
-    draft = folder.draft()
-    yield folder / draft
-    folder.publish(draft, name)
+    name = edition_after(_latest(folder))
+    with folder.draft() as draft:
+        yield folder / draft
+        folder.publish(draft, name)
 
 
 def current_edition(spark: SparkSession, path: str) -> str:
     """The folder of the current edition, or ``path`` itself if it holds plain files instead of editions."""
     folder = Folder(spark, path)
-    number = _latest_number(folder)
-    return folder / _name(number) if number else folder.path
-
-
-def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The current edition of a Parquet table."""
-    return spark.read.schema(schema).parquet(current_edition(spark, path))
+    latest = _latest(folder)
+    return folder / latest if latest else folder.path
 
 
 def publish_table(rows: DataFrame, path: str) -> DataFrame:
@@ -45,12 +49,13 @@ def publish_table(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     with new_edition(spark, path) as folder:
         rows.write.parquet(folder)
-    return read_table(spark, path, rows.schema)
+    return spark.read.schema(rows.schema).parquet(current_edition(spark, path))
 
 
-def _latest_number(folder: Folder) -> int:
-    return max((int(match[1]) for match in map(_EDITION.fullmatch, folder.names()) if match), default=0)
+def _latest(folder: Folder) -> str | None:
+    editions = editions_among(folder.names())
+    return editions[-1] if editions else None
 
 
-def _name(number: int) -> str:
-    return f"edition-{number:06d}"
+def _number(edition: str) -> int:
+    return int(_EDITION.fullmatch(edition)[1])

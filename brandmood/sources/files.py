@@ -3,63 +3,78 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder whose entries are written under a hidden name and then renamed, so that each appears whole."""
+    """A folder whose entries are written under a hidden name and then renamed, so that each appears whole.
+
+    Methods that take the ``name`` of an entry apply to the folder itself without one.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop
-        self._path_class = self._hadoop.fs.Path
-        self._root = self._path_class(self.path)
-        self._files = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._made: set[str] = set()
+        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._files = self._at().getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._published: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def exists(self) -> bool:
-        return self._files.exists(self._root)
+    def exists(self, name: str = "") -> bool:
+        return self._files.exists(self._at(name))
 
     def is_file(self) -> bool:
-        return self._files.isFile(self._root)
+        return self._files.isFile(self._at())
+
+    def create(self, name: str = "") -> None:
+        self._files.mkdirs(self._at(name))
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries, sorted; none if the folder doesn't exist."""
-        if not self._files.isDirectory(self._root):
+    def names(self, name: str = "") -> list[str]:
+        """The names of the entries, sorted; none if there is no such folder."""
+        if not self._files.isDirectory(self._at(name)):
             return []
-        paths = self._hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._root))
-        return sorted(path.getName() for path in paths)
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._at(name)))
 
-    def create(self) -> None:
-        """Make the folder and its parents."""
-        self._files.mkdirs(self._root)
+    def size(self, name: str = "") -> int:
+        """The bytes of all files in it."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
+    def read_lines(self, name: str) -> list[str]:
+        """The lines of a small text file; none if it doesn't exist."""
+        if not self.exists(name):
+            return []
+        with closing(self._files.open(self._at(name))) as file:
+            return bytes(file.readAllBytes()).decode().splitlines()
 
-    def draft(self) -> str:
-        """A new name that readers ignore, to write an entry under."""
+    def write_lines(self, name: str, lines: Iterable[str]) -> None:
+        """Write a small text file that doesn't exist yet."""
+        with closing(self._files.create(self._at(name), False)) as file:
+            file.write("".join(f"{line}\n" for line in lines).encode())
+
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """Yield a new name that readers ignore. What is written under it is removed again unless it is published."""
         name = f"_draft-{uuid.uuid4().hex}"
-        self._made.add(name)
-        return name
+        try:
+            yield name
+        finally:
+            self._files.delete(self._at(name), True)
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished draft its real name."""
-        target = self._path_class(self / name)
-        if self._files.exists(target) or not self._files.rename(self._path_class(self / draft), target):
-            raise OSError(f"Could not publish {self / name}: is another job writing to the same table?")
-        self._made.remove(draft)
-        self._made.add(name)
-
-    @property
-    def made(self) -> frozenset[str]:
-        """The entries that this object has drafted or published."""
-        return frozenset(self._made)
-
-    def discard(self, name: str) -> None:
-        """Remove one of the entries in ``made``. No other entry can be removed."""
-        if name not in self._made:
-            raise ValueError(f"{self / name} was not made in this run")
-        self._files.delete(self._path_class(self / name), True)
-        self._made.remove(name)
+        if self.exists(name) or not self._files.rename(self._at(draft), self._at(name)):
+            raise OSError(f"Could not publish {self / name}: has another job written it meanwhile?")
+        self._published.add(name)
+
+    def remove_own(self, names: Iterable[str]) -> None:
+        """Remove those of the entries that this very object has published, and leave all others."""
+        for name in self._published.intersection(names):
+            self._files.delete(self._at(name), True)
+            self._published.remove(name)
+
+    def _at(self, name: str = ""):
+        return self._hadoop_path(self / name)

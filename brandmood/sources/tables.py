@@ -1,194 +1,202 @@
-"""Parquet tables that streams add to exactly once and that batch jobs rewrite without ever leaving them unreadable.
+"""Parquet tables that streams add to exactly once, and that batch jobs rewrite without leaving them unreadable.
 
-A table is a folder of numbered parts, each written whole. A part's name says which appends it holds:
-``part-7-7-0-<batch>`` is the seventh append, and ``part-1-7-1`` is a rewrite that takes the place of the first seven.
-Readers leave out the parts that a later one covers. A table takes one appending and one rewriting job at a time.
+A table's folder holds one ``batch-*`` subfolder per append and one ``edition-*`` subfolder per rewrite. Its rows are
+those of the newest edition and of the batches that this edition doesn't list as taken in.
 """
 
 from __future__ import annotations
 
-import re
-import time
+import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brandmood import schemas
-from brandmood.operators.frames import union_all
-from brandmood.sources.editions import read_table
+from brandmood.operators.frames import observe_sums, union_all
+from brandmood.sources.editions import edition_after, editions_among
 from brandmood.sources.files import Folder
 
-FOLD_EVERY = 8
-READER_GRACE_SECONDS = 3600
+BATCH_PREFIX = "batch-"
+TAKEN_IN = "_batches_taken_in"
 
-_PART_NAME = re.compile(r"part-(\d+)-(\d+)-(\d+)-?(.*)")
+Change = Callable[[DataFrame], DataFrame]
 
 
-class Part(NamedTuple):
-    """One subfolder of a table. Parts sort in the order in which they take effect."""
+class Listing(NamedTuple):
+    """A table's subfolders at one moment."""
 
-    last: int
-    revision: int
-    first: int
-    batch: str = ""
+    edition: str | None
+    batches: list[str]
+    old_editions: list[str]
+    old_batches: list[str]
 
-    @property
-    def name(self) -> str:
-        return f"part-{self.first}-{self.last}-{self.revision}" + (f"-{self.batch}" if self.batch else "")
 
-
-class BatchTable:
+class Table:
     """A table that grows by named batches."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.schema = schema
         self._folder = Folder(spark, path)
-        self._covered_since: dict[str, float] = {}
 
     def read(self) -> DataFrame:
         """The rows that the table has now; later writes don't affect the returned frame."""
-        return self._read(self._live_parts())
+        return self._rows(self._list())
 
     def is_new(self) -> bool:
         """Whether nothing has been written to the table yet."""
-        return not self._parts()
+        listing = self._list()
+        return not listing.edition and not listing.batches
+
+    def start_with(self, rows: DataFrame) -> None:
+        """Fill a new table with its starting rows. A table that isn't new is left alone."""
+        if self.is_new():
+            self._write_edition(rows, Listing(None, [], [], []))
+
+    def append(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Add rows all at once. A ``batch`` that was added before is skipped, and an empty one leaves no trace."""
+        if batch and self.has_batch(batch):
+            return
+        counted, get_sums = observe_sums(rows, rows=F.lit(1))
+        with self._folder.draft() as draft:
+            counted.write.parquet(self._folder / draft)
+            if get_sums()["rows"]:
+                self._folder.publish(draft, BATCH_PREFIX + (batch or uuid.uuid4().hex))
 
     def has_batch(self, batch: str) -> bool:
-        """Whether a batch of this name has been appended."""
-        return any(part.batch == batch for part in self._parts())
+        return self._folder.exists(BATCH_PREFIX + batch)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that were appended as ``batch``."""
-        return self._read([part for part in self._parts() if part.batch == batch])
+        return self._scan([BATCH_PREFIX + batch] if self.has_batch(batch) else [])
 
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Add a batch, unless it was added before a restart. A batch without rows leaves nothing behind."""
-        parts = self._parts()
-        if any(part.batch == batch for part in parts):
-            return
-        draft = self._folder.draft()
-        rows.write.parquet(self._folder / draft)
-        if self.spark.read.schema(self.schema).parquet(self._folder / f"{draft}/*.parquet").isEmpty():
-            self._folder.discard(draft)
-            return
-        position = parts[-1].last + 1 if parts else 1
-        self._folder.publish(draft, Part(position, 0, position, batch).name)
-        self._discard_own_covered_parts(parts)
+    def unused_paths(self) -> list[str]:
+        """The subfolders that a rewrite has made redundant, for a retention job to remove.
 
-    def start_with(self, rows: DataFrame) -> None:
-        """Fill a new table with its starting rows; a table that has rows already is left alone."""
-        if self.is_new():
-            self.append(rows, "start")
-
-    def covered_paths(self) -> list[str]:
-        """The parts that readers no longer use, for a retention job to remove."""
-        parts = self._parts()
-        return [self._folder / part.name for part in sorted(set(parts) - set(_uncovered(parts)))]
-
-    def _replace(self, parts: list[Part], write: Callable[[str], None]) -> str:
-        """Put what ``write`` writes in the place of some consecutive parts, and return its path."""
-        part = Part(parts[-1].last, parts[-1].revision + 1, parts[0].first) if parts else Part(0, 1, 0)
-        draft = self._folder.draft()
-        write(self._folder / draft)
-        self._folder.publish(draft, part.name)
-        return self._folder / part.name
-
-    def _parts(self) -> list[Part]:
-        matches = filter(None, map(_PART_NAME.fullmatch, self._folder.names()))
-        return sorted(Part(int(match[2]), int(match[3]), int(match[1]), match[4]) for match in matches)
-
-    def _live_parts(self) -> list[Part]:
-        return _uncovered(self._parts())
-
-    def _read(self, parts: list[Part]) -> DataFrame:
-        # A rewritten part may have partition folders of its own, so it gets its own scan.
-        scans = [[self._folder / part.name] for part in parts if part.revision]
-        scans.append([self._folder / part.name for part in parts if not part.revision])
-        frames = [self.spark.read.schema(self.schema).parquet(*paths) for paths in scans if paths]
-        if not frames:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return union_all(frames).select(*schemas.column_names(self.schema))
-
-    def _discard_own_covered_parts(self, parts: list[Part]) -> None:
-        """Keep a long-running stream from piling up parts: remove those it wrote, once covered for long enough."""
-        covered = {part.name for part in parts} - {part.name for part in _uncovered(parts)}
-        now = time.monotonic()
-        for name in covered & self._folder.made:
-            if now - self._covered_since.setdefault(name, now) >= READER_GRACE_SECONDS:
-                self._folder.discard(name)
-                del self._covered_since[name]
-
-
-class UpsertTable(BatchTable):
+        Each stream's last batch is not among them: a restarted stream looks for it to see how far it got.
+        """
+        listing = self._list()
+        last_of_stream = {name.rpartition("-")[0]: name for name in sorted(listing.old_batches + listing.batches)}
+        unused = listing.old_editions + sorted(set(listing.old_batches) - set(last_of_stream.values()))
+        return [self._folder / name for name in unused]
+
+    def _list(self) -> Listing:
+        names = self._folder.names()
+        *old_editions, edition = editions_among(names) or [None]
+        batches = {name for name in names if name.startswith(BATCH_PREFIX)}
+        taken_in = batches.intersection(self._folder.read_lines(f"{edition}/{TAKEN_IN}") if edition else [])
+        return Listing(edition, sorted(batches - taken_in), old_editions, sorted(taken_in))
+
+    def _rows(self, listing: Listing) -> DataFrame:
+        # An edition may have partition folders, so it can't share a scan with the batches.
+        scans = [self._scan([listing.edition])] if listing.edition else []
+        if listing.batches or not scans:
+            scans.append(self._scan(listing.batches))
+        return union_all(scans)
+
+    def _scan(self, names: list[str]) -> DataFrame:
+        files = self.spark.read.schema(self.schema).parquet(*(self._folder / name for name in names))
+        return files.select(*schemas.column_names(self.schema))
+
+    def _write_edition(self, rows: DataFrame, replaced: Listing, *partition_by: str) -> DataFrame:
+        """Put ``rows`` in the place of all that a listing shows, and return them as written."""
+        name = edition_after(replaced.edition)
+        with self._folder.draft() as draft:
+            rows.write.parquet(self._folder / draft, partitionBy=partition_by or None)
+            self._folder.write_lines(f"{draft}/{TAKEN_IN}", replaced.old_batches + replaced.batches)
+            self._folder.publish(draft, name)
+        return self.spark.read.schema(rows.schema).parquet(self._folder / name).select(*rows.columns)
+
+
+class UpsertTable(Table):
     """A table with one row per key, into which batches are merged.
 
     ``merge`` reduces any rows of the table's schema to one per key, and must give the same result however the rows
-    are grouped. Upserting writes only the batch's own rows, which readers merge with the rest. Every eighth batch
-    folds the last 8 parts into one, every 64th the last 64, and so on: there are never many parts, and a row is
-    rewritten only a few times however large the table gets.
+    are grouped. An upsert writes only the batch's own rows, and readers merge them with the rest. The table is
+    rewritten when its batches have grown to a quarter of it, so the cost of an upsert doesn't grow with the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
+    batches_between_checks = 64
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Change):
         super().__init__(spark, path, schema)
         self._merge = merge
+        self._upserts = 0
 
     def read(self) -> DataFrame:
-        parts = self._live_parts()
-        return self._merge(self._read(parts)) if len(parts) > 1 else self._read(parts)
+        listing = self._list()
+        rows = self._rows(listing)
+        return self._merge(rows) if len(listing.batches) + bool(listing.edition) > 1 else rows
+
+    def read_unmerged(self) -> DataFrame:
+        """The rows as they were written, several per key, for callers that filter or add them up without a shuffle."""
+        return super().read()
+
+    def start_with(self, rows: DataFrame) -> None:
+        super().start_with(self._merge(rows))
 
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Merge a batch into the table, unless it was merged before a restart."""
+    def append(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Merge rows into the table. A ``batch`` that was merged before is skipped."""
         super().append(self._merge(rows), batch)
-        parts = self._live_parts()
-        newest, span = parts[-1].last if parts else 1, 1
-        while newest % (span * FOLD_EVERY) == 0:
-            span *= FOLD_EVERY
-        due = [part for part in parts if part.first > newest - span]
-        if len(due) > 1:
-            self._replace(due, self._merge(self._read(due)).write.parquet)
+        if self._upserts % self.batches_between_checks == 0:
+            self._compact_if_due()
+        self._upserts += 1
 
+    def _compact_if_due(self) -> None:
+        listing = self._list()
+        if len(listing.batches) < self.batches_between_checks:
+            return
+        if listing.edition and 4 * sum(map(self._folder.size, listing.batches)) < self._folder.size(listing.edition):
+            return
+        self._write_edition(self._merge(self._rows(listing)), listing)
+        # What this rewrite replaces stays until the next one, for readers that are still at work on it.
+        self._folder.remove_own(listing.old_editions + listing.old_batches)
 
-class PostStore(BatchTable):
-    """The store of classified posts: micro-batches as they came, and one folder per day for all that is rewritten."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schemas.STORED_POSTS)
+class PostStore(Table):
+    """The store of classified posts.
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], importing: DataFrame | None = None) -> DataFrame:
-        """Replace the stored posts by ``change(posts)``, and return the rows as written, added columns included.
+    Readers see the earlier posts until a rewrite is complete, and batches that arrive meanwhile are kept. A store
+    with an ``origin`` holds those posts from the start, and its first rewrite copies them in.
+    """
 
-        Readers see the earlier posts until the rewrite is complete, and batches that arrive meanwhile are kept.
-        Any posts that are given as ``importing`` are treated as if they had been stored before.
-        """
-        parts = self._live_parts()
-        stored = self._read(parts)
-        rows = change(stored if importing is None else stored.unionByName(importing, allowMissingColumns=True))
+    day = "created_date"
+
+    def __init__(self, spark: SparkSession, path: str, origin: DataFrame | None = None):
+        super().__init__(spark, path, schemas.STORED_POSTS)
+        self._origin = origin
+
+    def rewrite_by_day(self, change: Change) -> DataFrame:
+        """Replace the posts by ``change(posts)``, in one folder per day. Returns the written rows with all columns."""
+        listing = self._list()
         # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-        by_day = rows.hint("rebalance", "created_date").sortWithinPartitions("created_date", "post_id")
-        path = self._replace(parts, by_day.write.partitionBy("created_date").parquet)
-        return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+        rows = change(self._rows(listing)).hint("rebalance", self.day).sortWithinPartitions(self.day, "post_id")
+        return self._write_edition(rows, listing, self.day)
+
+    def update_rows(self, change: Change) -> DataFrame:
+        """Like ``rewrite_by_day`` for a ``change`` that works row by row: the layout stays and nothing is shuffled."""
+        listing = self._list()
+        names = self._folder.names(listing.edition) if listing.edition else []
+        partition_by = [self.day] if any(name.startswith(f"{self.day}=") for name in names) else []
+        return self._write_edition(change(self._rows(listing)), listing, *partition_by)
 
+    def _rows(self, listing: Listing) -> DataFrame:
+        rows = super()._rows(listing)
+        if self._origin is None or listing.edition:
+            return rows
+        return rows.unionByName(self._origin, allowMissingColumns=True)
 
-class Quarantine(BatchTable):
+
+class Quarantine(Table):
     """The messages that are no usable posts, each with the reason."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, schemas.QUARANTINE)
 
 
-def read_posts(spark: SparkSession, path: str) -> DataFrame:
-    """The posts of a store, or of a plain Parquet table with the store's columns."""
-    if any(map(_PART_NAME.fullmatch, (name for name in Folder(spark, path).names() if "." not in name))):
-        return PostStore(spark, path).read()
-    return read_table(spark, path, schemas.STORED_POSTS)
-
-
-def _uncovered(parts: list[Part]) -> list[Part]:
-    live: list[Part] = []
-    for part in parts:
-        while live and live[-1].first >= part.first:
-            live.pop()
-        live.append(part)
-    return live
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows under ``path``, be it a ``Table``, the editions of a published table or plain Parquet."""
+    table = Table(spark, path, schema)
+    return spark.read.schema(schema).parquet(path) if table.is_new() else table.read()

@@ -12,12 +12,13 @@ from brandmood.functions.labels import LABELS, sums
 from brandmood.operators.classifier import Classifier
 from brandmood.operators.cluster_words import TopicMatcher
 from brandmood.operators.frames import cached, materialize, union_all, with_row_id
+from brandmood.operators.lookup import LookupTable
 from brandmood.operators.parsing import valid_posts
-from brandmood.sources.tables import BatchTable, UpsertTable
+from brandmood.sources.tables import Table, UpsertTable
 from brandmood.streaming.runner import for_each_batch
-from brandmood.topics import lda
+from brandmood.topics import lda, tasks
+from brandmood.topics.blocks import Blocks, document_totals
 from brandmood.topics.corpus import GROUP, Corpus, as_documents
-from brandmood.topics.model import infer_topics, term_weights
 
 TERM = (*GROUP, "term")
 
@@ -28,16 +29,16 @@ class LiveClusters:
     schema = f"{schemas.CLUSTER_POSTS}, msg_id bigint, hits int"
 
     def __init__(self, spark: SparkSession, path: str):
-        self.tables = {label: BatchTable(spark, f"{path}/{label}_posts", self.schema) for label in LABELS}
+        self.tables = {label: Table(spark, f"{path}/{label}_posts", self.schema) for label in LABELS}
 
     def start(
-        self, messages: DataFrame, classifier: Classifier, cluster_topics: DataFrame, checkpoint: str, pace: Pace = Pace()
+        self, messages: DataFrame, classifier: Classifier, topics: TopicMatcher, checkpoint: str, pace: Pace = Pace()
     ) -> StreamingQuery:
         """Append each classified post to its label's table, in the stored topic whose words it uses most."""
-        matcher = TopicMatcher(cluster_topics)
 
         def append(rows: DataFrame, batch: str) -> None:
-            posts = matcher.assign(classifier.classify(valid_posts(rows))).withColumn("topic", F.expr("string(topic)"))
+            posts = topics.assign(classifier.classify(valid_posts(rows)))
+            posts = posts.withColumn("topic", F.col("topic").cast("string"))
             with cached(posts.select("result", *schemas.column_names(self.schema))) as assigned:
                 for label, table in self.tables.items():
                     table.append(assigned.where(F.col("result") == label).drop("result"), batch)
@@ -47,7 +48,7 @@ class LiveClusters:
     def read(self) -> DataFrame:
         """The rows of all three tables, with their label as ``result`` and ``topic`` as a number."""
         rows = union_all(table.read().withColumn("result", F.lit(label)) for label, table in self.tables.items())
-        return rows.withColumn("topic", F.expr("int(topic)"))
+        return rows.withColumn("topic", F.col("topic").cast("int"))
 
 
 class LiveTopics:
@@ -59,24 +60,28 @@ class LiveTopics:
     stay stop words, and a group that was too small for a model waits for the next full training.
     """
 
+    # ``counts`` is null for a stop word. ``admitted`` is 1 in the row that brought a term into the vocabulary.
     schema = (
         "brand string, sentiment string, term string, "
-        "counts array<double>, stream_tokens bigint, is_stop_word boolean, is_new boolean"
+        "counts array<double>, stream_tokens bigint, admitted bigint, is_new boolean"
     )
+    _block_counts = "brand string, sentiment string, term string, counts array<double>, tokens bigint"
 
     def __init__(self, spark: SparkSession, path: str, settings: TopicSettings = TopicSettings()):
         self._settings = settings
+        self._summed_counts = lda.sum_arrays("counts", settings.num_topics)
         self._table = UpsertTable(spark, path, self.schema, self._merge)
 
     def start_with(self, posts: DataFrame) -> None:
         """Train the first models on the stored posts, unless there are models already."""
-        if self._table.is_new():
-            corpus = Corpus(posts, self._settings)
-            terms = lda.fit(corpus, corpus.documents, [self._settings.num_topics])
-            terms = terms.select(*TERM, "counts").unionByName(corpus.stop_words().select(*TERM), allowMissingColumns=True)
-            self._table.start_with(
-                terms.selectExpr("*", "0L AS stream_tokens", "counts IS NULL AS is_stop_word", "false AS is_new")
-            )
+        if not self._table.is_new():
+            return
+        corpus = Corpus(posts, self._settings)
+        vocabulary = lda.fit(corpus, [self._settings.num_topics]).select(*TERM, "counts")
+        terms = vocabulary.unionByName(corpus.terms.stop_words().select(*TERM), allowMissingColumns=True)
+        self._table.start_with(
+            terms.selectExpr("*", "0L AS stream_tokens", "bigint(counts IS NOT NULL) AS admitted", "false AS is_new")
+        )
 
     def start(
         self, messages: DataFrame, classifier: Classifier, checkpoint: str, pace: Pace = Pace("1 minute")
@@ -85,42 +90,50 @@ class LiveTopics:
 
         def learn(rows: DataFrame, batch: str) -> None:
             if not self._table.has_batch(batch):
-                self._table.append(self._shares(as_documents(classifier.classify(valid_posts(rows)))), batch)
+                documents = with_row_id(as_documents(classifier.classify(valid_posts(rows))))
+                self._table.append(self._additions(documents), batch)
 
         return for_each_batch(messages, learn, checkpoint, pace)
 
     def read(self) -> DataFrame:
         """Each term's ``weight`` in each topic, its ``stream_tokens``, and whether it ``is_new`` since training."""
-        terms = lda.with_weights(self._table.read().where("NOT is_stop_word"), self._settings.num_topics)
-        by_topic = terms.selectExpr("*", "posexplode(weights) AS (topic, weight)")
+        rows = self._table.read_unmerged().where("counts IS NOT NULL")
+        terms = lda.with_weights(self._merge(rows), self._totals(rows))
+        by_topic = terms.select("*", F.posexplode("weights").alias("topic", "weight"))
         return by_topic.select(*GROUP, "topic", "term", "weight", "stream_tokens", "is_new")
 
-    def _shares(self, documents: DataFrame) -> DataFrame:
-        """One row per token of the documents, with its share of each topic."""
-        num_topics = self._settings.num_topics
-        model = self._table.read()
-        documents = with_row_id(documents)
-        tokens = F.explode("tokens").alias("term")
-        terms = (
-            documents.select(*GROUP, tokens)
-            .distinct()
-            .join(model, list(TERM), "left")
-            .where("is_stop_word IS NOT TRUE")
-            .selectExpr(*TERM, f"coalesce(counts, array_repeat(0D, {num_topics})) AS counts")
+    def _additions(self, documents: DataFrame) -> DataFrame:
+        """The rows that some documents add to the models."""
+        terms = materialize(self._weigh_terms(documents))
+        # A batch has no more terms than tokens.
+        sizes = LookupTable(document_totals(documents).withColumn("vocab_size", F.col("num_tokens")), GROUP)
+        counts = (
+            Blocks(documents, sizes, self._settings.block_tokens)
+            .apply(tasks.expected_counts, [], terms.select(*TERM, "weights"), self._block_counts)
+            .groupBy(*TERM)
+            .agg(self._summed_counts.alias("counts"), F.sum("tokens").alias("stream_tokens"))
         )
-        weights = term_weights(lda.with_weights(terms, num_topics, whole=model.where("NOT is_stop_word")))
-        mixtures = materialize(infer_topics(documents, weights).select(*GROUP, "tokens", "mixture"))
-        return (
-            weights.join(mixtures.select(*GROUP, tokens, "mixture"))
-            .withColumn("joint", F.expr("zip_with(mixture, weights, (share, weight) -> share * weight)"))
-            .withColumn("counts", F.expr("transform(joint, part -> part / aggregate(joint, 0D, (a, b) -> a + b))"))
-            .selectExpr(*TERM, "counts", "1L AS stream_tokens", "false AS is_stop_word", "true AS is_new")
+        admissions = terms.select(*TERM, (1 - F.col("admitted")).alias("admitted"), F.lit(True).alias("is_new"))
+        return counts.join(admissions, list(TERM))
+
+    def _weigh_terms(self, documents: DataFrame) -> DataFrame:
+        """The documents' terms but the stop words, with their ``weights``. Only these terms' rows are shuffled."""
+        model = self._table.read_unmerged()
+        used = LookupTable(documents.select(*GROUP, F.explode("tokens").alias("term")).distinct(), TERM)
+        terms = self._merge(used.join(model, "semi").unionByName(used.rows, allowMissingColumns=True))
+        no_counts = F.array_repeat(F.lit(0.0), self._settings.num_topics)
+        terms = terms.where("counts IS NOT NULL OR admitted IS NULL").select(
+            *TERM, F.coalesce("counts", no_counts).alias("counts"), F.zeroifnull("admitted").alias("admitted")
         )
+        return lda.with_weights(terms, self._totals(model))
+
+    def _totals(self, rows: DataFrame) -> DataFrame:
+        totals = [self._summed_counts.alias("topic_totals"), F.sum("admitted").alias("vocab_size")]
+        return rows.groupBy(*GROUP).agg(*totals).where("vocab_size > 0")
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*TERM).agg(
-            lda.sum_arrays("counts", self._settings.num_topics).alias("counts"),
-            *sums("stream_tokens"),
-            F.bool_or("is_stop_word").alias("is_stop_word"),
+            self._summed_counts.alias("counts"),
+            *sums("stream_tokens", "admitted"),
             F.bool_and("is_new").alias("is_new"),
         )

@@ -13,7 +13,11 @@ from brandmood.sources.files import Folder
 
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str, pace: Pace, output_mode: str = "append"
+    stream: DataFrame,
+    handle: Callable[[DataFrame, str], None],
+    checkpoint: str,
+    pace: Pace,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start calling ``handle(rows, batch_name)``; with ``pace.drain``, return only when the stream has caught up.
 
@@ -22,7 +26,7 @@ def for_each_batch(
     """
     stream_name = _stream_name(stream.sparkSession, checkpoint)
     query = (
-        stream.writeStream.foreachBatch(lambda rows, number: handle(rows, f"{stream_name}-{number}"))
+        stream.writeStream.foreachBatch(lambda rows, number: handle(rows, f"{stream_name}-{number:010d}"))
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**pace.trigger)
@@ -37,5 +41,5 @@ def _stream_name(spark: SparkSession, checkpoint: str) -> str:
     """A name that lives and dies with the checkpoint, since a new checkpoint numbers its batches from 0 again."""
     names = Folder(spark, f"{checkpoint}/name")
     if not names.names():
-        Folder(spark, names / uuid.uuid4().hex[:12]).create()
+        names.create(uuid.uuid4().hex[:12])
     return names.names()[0]

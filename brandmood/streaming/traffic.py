@@ -57,10 +57,11 @@ class PostsPerMinute(MinuteTable):
 
     @staticmethod
     def summarise(messages: DataFrame) -> DataFrame:
+        is_late = F.col("ingest_ts") > F.col("created_at") + F.expr("INTERVAL 60 SECONDS")
         return (
             valid_posts(messages)
             .groupBy(period_start("created_at", MINUTE).alias("minute_start"))
-            .agg(F.expr("count(*) AS deliveries"), F.expr("count_if(ingest_ts > created_at + INTERVAL 60 SECONDS) AS late"))
+            .agg(F.count("*").alias("deliveries"), F.count_if(is_late).alias("late"))
         )
 
 

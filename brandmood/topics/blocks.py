@@ -1,157 +1,79 @@
-"""The arithmetic that one task does on one block of documents; ``brandmood.topics.lda`` distributes it.
+"""Dealing the documents of every group into blocks that one task can hold, each with the terms that it needs."""
 
-Every token is shared among the topics. One pass sets its share of topic k in proportion to
+from __future__ import annotations
 
-    (its term's total in k + TERM_PRIOR) * (its document's total in k + TOPIC_PRIOR) / (all of k + TERM_PRIOR * terms)
+from collections.abc import Callable
 
-and adds the new shares up again by term and by document.
-"""
-
-import sys
-from typing import NamedTuple
-
-import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-
-TERM_PRIOR = 0.1
-TOPIC_PRIOR = 0.5
-INFERENCE_PASSES = 20
-
-# Tasks get this module's code with their closure, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-class Block(NamedTuple):
-    """Some whole documents of one model. Token i is of term ``terms[slots[i]]`` and in document ``docs[i]``."""
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-    model: int
-    block: int
-    blocks: int
-    num_topics: int
-    vocab_size: int
-    terms: np.ndarray
-    slots: np.ndarray
-    docs: np.ndarray
+from brandmood.operators.frames import ROW_ID
+from brandmood.operators.lookup import LookupTable
+from brandmood.topics.tasks import BLOCK, GROUP
 
-    def start(self) -> tuple[np.ndarray, np.ndarray]:
-        """The totals of the fixed start, in which each term leans two to one to the topic that its index picks."""
-        leaning = (self.terms % self.num_topics)[self.slots]
-        return self._totals([(1.0 + (leaning == k)) / (self.num_topics + 1) for k in range(self.num_topics)])
+Task = Callable[[pa.Table, pa.Table], pa.Table]
 
-    def update(self, by_term: np.ndarray, by_doc: np.ndarray, by_topic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """One pass: the block's new totals by term and by document, each with one row per topic."""
-        weights = (by_term + TERM_PRIOR) / (by_topic + TERM_PRIOR * self.vocab_size)[:, None]
-        return self._totals(_shares([row[self.slots] for row in weights], by_doc, self.docs))
 
-    def _totals(self, shares: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        return _add_by(self.slots, shares), _add_by(self.docs, shares)
+def document_totals(documents: DataFrame) -> DataFrame:
+    """Each group's ``num_docs`` and ``num_tokens``."""
+    return documents.groupBy(*GROUP).agg(F.count("*").alias("num_docs"), F.sum(F.size("tokens")).alias("num_tokens"))
 
 
-_SIZES = Block._fields[:5]
-_ARRAYS = Block._fields[5:]
+class Blocks:
+    """Documents in blocks of about ``block_tokens`` at most, however large their group or common their text.
 
+    Args:
+        documents: rows with the ``GROUP`` columns, ``tokens`` and a ``ROW_ID``, by which they are dealt.
+        groups: each group's ``num_docs``, ``num_tokens`` and ``vocab_size``. Other groups' documents are left out.
+        block_tokens: the size of a block, in which a document counts as one more token.
 
-def fit_alone(tokens: pa.Table, passes: int) -> pa.Table:
-    """All passes for a model that is one block, and so has nothing to exchange. Returns its totals by term."""
-    block = _block_of(tokens)
-    by_term, by_doc = block.start()
-    for _ in range(passes):
-        by_term, by_doc = block.update(by_term, by_doc, by_term.sum(axis=1))
-    counts = _lists(by_term.T.ravel(), np.arange(len(block.terms) + 1) * block.num_topics)
-    return pa.table({"model": np.full(len(block.terms), block.model), "term_idx": block.terms, "counts": counts})
-
-
-def pack(tokens: pa.Table) -> pa.Table:
-    """A block's token rows as one row of arrays."""
-    block = _block_of(tokens)
-    arrays = {name: [getattr(block, name).astype("<i4").tobytes()] for name in _ARRAYS}
-    return pa.table({name: tokens[name][:1] for name in _SIZES} | arrays)
-
-
-def advance(packed: pa.Table, inbox: pa.Table) -> pa.Table:
-    """One pass over a packed block, or its start if ``inbox`` is empty. Returns its totals, bundled by ``route``.
-
-    A term's route is the same in all blocks of a model. The totals by topic travel as one more term after the
-    vocabulary's last, and those by document on a negative route that only this block uses.
+    Attributes:
+        split_blocks: the number of blocks that share their group with another.
     """
-    arrays = (np.frombuffer(packed[name][0].as_buffer(), "<i4").astype(np.intp) for name in _ARRAYS)
-    block = Block(*(packed[name][0].as_py() for name in _SIZES), *arrays)
-    if inbox.num_rows:
-        is_shared = inbox["route"].to_numpy() >= 0
-        keys, shared = _unbundle(inbox.filter(is_shared))
-        shared = shared[:, np.argsort(keys)]
-        by_term, by_doc = block.update(shared[:, :-1], _unbundle(inbox.filter(~is_shared))[1], shared[:, -1])
-    else:
-        by_term, by_doc = block.start()
-
-    terms, docs = np.append(block.terms, block.vocab_size), np.arange(by_doc.shape[1])
-    routes = np.concatenate([terms % block.blocks, np.full(len(docs), -1 - block.block)])
-    order = np.argsort(routes, kind="stable")
-    routes, starts = np.unique(routes[order], return_index=True)
-    bounds = np.append(starts, len(order))
-    totals = np.hstack([by_term, by_term.sum(axis=1, keepdims=True), by_doc])
-    return pa.table(
-        {
-            "model": np.full(len(routes), block.model),
-            "block": np.full(len(routes), block.block, np.int32),
-            "route": routes.astype(np.int32),
-            "keys": _lists(np.concatenate([terms, docs]).astype(np.int32)[order], bounds),
-            "totals": _lists(totals.T[order].ravel(), bounds * block.num_topics),
-        }
-    )
-
-
-def add_up_route(bundles: pa.Table) -> pa.Table:
-    """The bundles of one route, each block's own totals replaced by the sums over all blocks."""
-    keys, totals = _unbundle(bundles)
-    slots = np.unique(keys, return_inverse=True)[1]
-    bounds = np.append(0, np.cumsum(bundles["totals"].combine_chunks().value_lengths()))
-    summed = _lists(_add_by(slots, totals).T[slots].ravel(), bounds)
-    return bundles.drop_columns("totals").append_column("totals", summed)
-
-
-def infer_mixtures(token_weights: pa.Array) -> pa.Array:
-    """Each document's topic shares, given its tokens' weights in every topic; null for a document without tokens."""
-    lengths = token_weights.value_lengths().to_numpy()
-    filled = lengths > 0
-    if not filled.any():
-        return pa.nulls(len(lengths), pa.list_(pa.float64()))
-    docs = np.repeat(np.arange(filled.sum()), lengths[filled])
-    weights = token_weights.flatten().flatten().to_numpy().reshape(len(docs), -1).T.copy()
-    by_doc = np.zeros((len(weights), filled.sum()))
-    for _ in range(INFERENCE_PASSES):
-        by_doc = _add_by(docs, _shares(weights, by_doc, docs))
-    mixtures = (by_doc + TOPIC_PRIOR) / sum(by_doc + TOPIC_PRIOR)
-    return _lists(mixtures.T.ravel(), np.append(0, np.cumsum(filled)) * len(weights), missing=pa.array(~filled))
-
-
-def _block_of(tokens: pa.Table) -> Block:
-    # Sorting makes the sums independent of the order in which the shuffle delivered the rows.
-    tokens = tokens.sort_by([("doc", "ascending"), ("term_idx", "ascending")])
-    terms, slots = np.unique(tokens["term_idx"].to_numpy(), return_inverse=True)
-    docs = np.append(0, np.cumsum(np.diff(tokens["doc"].to_numpy()) != 0))
-    return Block(*(tokens[name][0].as_py() for name in _SIZES), terms, slots, docs)
-
-
-def _shares(token_weights, by_doc: np.ndarray, docs: np.ndarray) -> list[np.ndarray]:
-    shares = [row[docs] for row in by_doc + TOPIC_PRIOR]
-    for share, weights in zip(shares, token_weights):
-        share *= weights
-    whole = sum(shares)
-    for share in shares:
-        share /= whole
-    return shares
-
-
-def _add_by(index: np.ndarray, rows) -> np.ndarray:
-    return np.array([np.bincount(index, row) for row in rows])
-
-
-def _lists(values: np.ndarray, bounds: np.ndarray, missing: pa.Array | None = None) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values, mask=missing)
-
-
-def _unbundle(bundles: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys, totals = (bundles[name].combine_chunks().flatten().to_numpy() for name in ("keys", "totals"))
-    return keys, totals.reshape(len(keys), -1).T
+
+    def __init__(self, documents: DataFrame, groups: LookupTable, block_tokens: int):
+        load = F.col("num_docs") + F.col("num_tokens")
+        self._groups = groups
+        self._per_group = F.ceil(load / block_tokens).cast("int")
+        self._has_few_terms = F.col("vocab_size") <= block_tokens // 4
+        block = F.pmod(F.xxhash64(ROW_ID), self._per_group).cast("int")
+        self._documents = groups.join(documents).withColumn("block", block)
+
+        total_load, split_blocks, self._has_large_vocabulary = groups.rows.agg(
+            F.sum(load), F.sum(F.when(self._per_group > 1, self._per_group)), F.bool_or(~self._has_few_terms)
+        ).first()
+        self.split_blocks = split_blocks or 0
+        cores = documents.sparkSession.sparkContext.defaultParallelism
+        self._partitions = max(cores, 8 * (total_load or 0) // block_tokens)
+
+    def apply(
+        self, task: Task, columns: list, terms: DataFrame, schema: StructType | str, split: bool | None = None
+    ) -> DataFrame:
+        """Call ``task(documents, terms)`` for every block, or only for those of groups that are or aren't ``split``.
+
+        The documents come with the ``BLOCK`` columns, ``tokens`` and any further ``columns``.
+        """
+        chosen = F.lit(True) if split is None else (self._per_group > 1) == split
+        documents = self._documents.where(chosen)
+        with_sizes = self._groups.join(terms).where(chosen)
+        # Every block gets a copy of a vocabulary that is small beside it, and only its own part of a larger one.
+        every_block = F.explode(F.sequence(F.lit(0), self._per_group - 1))
+        needed = with_sizes.where(self._has_few_terms).select(*terms.columns, every_block.alias("block"))
+        if self._has_large_vocabulary:
+            used = documents.where(~self._has_few_terms).select(*BLOCK, F.explode("tokens").alias("term")).distinct()
+            needed = needed.unionByName(used.join(terms.hint("merge"), [*GROUP, "term"]))
+        documents = partition_by_block(documents.select(*BLOCK, "tokens", *columns), self._partitions)
+        return for_each_block(task, documents, partition_by_block(needed, self._partitions), schema)
+
+
+def partition_by_block(rows: DataFrame, partitions: int) -> DataFrame:
+    """Rows shuffled by block. A fixed number of partitions keeps Spark from merging blocks for their few bytes."""
+    # Naming the columns anew lets two frames that stem from the same table be cogrouped.
+    return rows.toDF(*rows.columns).repartition(partitions, *BLOCK)
+
+
+def for_each_block(task: Task, left: DataFrame, right: DataFrame, schema: StructType | str) -> DataFrame:
+    """Call ``task`` with each block's rows of two frames."""
+    return left.groupBy(*BLOCK).cogroup(right.groupBy(*BLOCK)).applyInArrow(task, schema)

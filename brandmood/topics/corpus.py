@@ -12,18 +12,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandmood.config import TopicSettings
-from brandmood.functions.labels import sentiment_of_label
+from brandmood.functions.labels import sentiment_of_label, total
 from brandmood.functions.text import topic_tokens
-from brandmood.operators.frames import ROW_ID, materialize_and_add_up, spread, with_row_id
+from brandmood.operators.frames import ROW_ID, compute_once, materialize_with_sums, with_row_id
 from brandmood.operators.lookup import LookupTable, join_lookup
 from brandmood.operators.ranking import number_rows
 from brandmood.operators.terms import count_terms
+from brandmood.topics.blocks import Blocks
+from brandmood.topics.tasks import GROUP
 
-GROUP = ("brand", "sentiment")
-
-# Where each run of equal values starts in a sorted array, and how long the runs are.
-RUN_STARTS = "filter(transform(found, (idx, at) -> IF(idx <=> get(found, at - 1), -1, at)), at -> at >= 0)"
-RUN_LENGTHS = "transform(starts, (at, run) -> coalesce(get(starts, run + 1), size(found)) - at)"
+# Every document also counts this one term, so that the number of documents comes out of the same pass.
+DOCUMENT_MARK = ""
 
 
 def group_sizes(posts: DataFrame, settings: TopicSettings = TopicSettings()) -> DataFrame:
@@ -42,99 +41,112 @@ def as_documents(posts: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return posts.select("brand", sentiment, topic_tokens("text").alias("tokens"), *carry)
 
 
-class Corpus:
-    """The posts as documents, with the term statistics of the eligible groups.
+class GroupTerms:
+    """The terms of the eligible groups, counted in one pass over the documents.
 
     Attributes:
-        documents: those of all posts, tokenised once and checkpointed with a ``ROW_ID``. With ``terms_only`` they
-            aren't, which suits callers that want only the term statistics and so read the documents just once.
+        groups: per eligible group, its ``num_docs``, ``num_tokens`` and ``distinct_terms``, the ``threshold`` from
+            which a term is a stop word if there is one, and the ``vocab_size`` and ``kept_tokens`` below it.
     """
 
-    def __init__(
-        self,
-        posts: DataFrame,
-        settings: TopicSettings = TopicSettings(),
-        carry: Sequence[str] = (),
-        terms_only: bool = False,
-    ):
-        self.settings = settings
-        documents = as_documents(spread(posts), carry)
-        self.documents = documents if terms_only else with_row_id(documents)
-        self._eligible = group_sizes(posts, settings).where("eligible").select(*GROUP, "num_docs")
-        self._term_counts, (self._num_terms,) = materialize_and_add_up(count_terms(self.documents, GROUP), "1")
+    def __init__(self, documents: DataFrame, settings: TopicSettings = TopicSettings()):
+        marked = documents.select(*GROUP, F.array_append("tokens", DOCUMENT_MARK).alias("tokens"))
+        self._counts, sums = materialize_with_sums(count_terms(marked, GROUP), rows=F.lit(1))
+        self._num_rows = sums["rows"]
+        self.groups = LookupTable(self._cut_stop_words(settings), GROUP)
 
-    @property
-    def groups(self) -> DataFrame:
-        """Per eligible group: its documents, tokens and terms, its stop-word ``threshold`` if any, and what is kept."""
-        return self._groups.rows
+    def ranked(self) -> DataFrame:
+        """Each ``term`` with its ``occurrences``, the ``num_posts`` holding it, and its ``term_rank`` from 1."""
+        return self._by_frequency(self._terms().select(*GROUP, "term", "occurrences", "num_posts"))
 
-    @cached_property
-    def _groups(self) -> LookupTable:
-        # The cut is found on the histogram of the term counts, which stays small however many terms there are.
+    def stop_words(self) -> DataFrame:
+        """The commonest third of each group's terms, at most ``stop_word_limit``, and those that tie with them."""
+        return self._terms().where("occurrences >= threshold").select(*GROUP, "term", "occurrences", "threshold")
+
+    def vocabulary(self) -> DataFrame:
+        """All other terms, with ``term_idx`` from 0 in the order of ``ranked``. There is no size limit."""
+        kept = self._terms().where("threshold IS NULL OR occurrences < threshold").select(*GROUP, "term", "occurrences")
+        term_idx = (F.col("term_rank") - 1).cast("int")
+        return self._by_frequency(kept).select(*GROUP, "term", term_idx.alias("term_idx"), "occurrences")
+
+    def _terms(self) -> DataFrame:
+        return self.groups.join(self._counts.where(F.col("term") != DOCUMENT_MARK))
+
+    def _by_frequency(self, terms: DataFrame) -> DataFrame:
+        return number_rows(terms, GROUP, [F.desc("occurrences"), F.asc("term")], "term_rank", self._num_rows)
+
+    def _cut_stop_words(self, settings: TopicSettings) -> DataFrame:
+        """The rows of ``groups``, from the histogram of the counts: N tokens have under sqrt(2N) different counts."""
+        is_mark, terms, occurrences = F.col("term") == DOCUMENT_MARK, F.col("terms"), F.col("occurrences")
+        histogram = self._counts.groupBy(*GROUP, "occurrences").agg(
+            F.count_if(~is_mark).alias("terms"), F.sum(F.when(is_mark, occurrences)).alias("docs")
+        )
         group = Window.partitionBy(*GROUP)
-        commoner_terms = F.sum("terms").over(group.orderBy(F.desc("occurrences"))) - F.col("terms")
-        stop_words = F.least(F.floor(F.sum("terms").over(group) / 3), F.lit(self.settings.stop_word_limit))
-        cuts = (
-            self._term_counts.groupBy(*GROUP, "occurrences")
-            .agg(F.count("*").alias("terms"))
-            .withColumn("stopped", commoner_terms < stop_words)
+        commoner_terms = F.sum(terms).over(group.orderBy(occurrences.desc())) - terms
+        stop_words = F.least(F.floor(F.sum(terms).over(group) / 3), F.lit(settings.stop_word_limit))
+        is_kept = F.col("is_kept")
+        return (
+            histogram.withColumn("brand_posts", F.sum("docs").over(Window.partitionBy("brand")))
+            .where(F.col("brand_posts") >= settings.min_brand_posts)
+            .withColumn("is_kept", commoner_terms >= stop_words)
             .groupBy(*GROUP)
             .agg(
-                F.expr("sum(terms * occurrences) AS num_tokens"),
-                F.expr("sum(terms) AS distinct_terms"),
-                F.expr("sum(IF(stopped, 0, terms)) AS vocab_size"),
-                F.expr("sum(IF(stopped, 0, terms * occurrences)) AS kept_tokens"),
-                F.expr("min(IF(stopped, occurrences, NULL)) AS threshold"),
+                F.sum("docs").alias("num_docs"),
+                F.sum(terms * occurrences).alias("num_tokens"),
+                F.sum(terms).alias("distinct_terms"),
+                total(F.when(is_kept, terms)).alias("vocab_size"),
+                total(F.when(is_kept, terms * occurrences)).alias("kept_tokens"),
+                F.min(F.when(~is_kept & (terms > 0), occurrences)).alias("threshold"),
             )
         )
-        counts = ["num_tokens", "distinct_terms", "vocab_size", "kept_tokens"]
-        groups = self._eligible.join(cuts, list(GROUP), "left").fillna(0, counts)
-        return LookupTable(groups.withColumn("group_id", F.monotonically_increasing_id()), GROUP)
 
-    def with_group_figures(self, frame: DataFrame, *figures: str) -> DataFrame:
-        """The rows of eligible groups, with some columns of ``groups`` added."""
-        return self._groups.join(frame).select(*frame.columns, *figures)
 
-    def ranked_terms(self) -> DataFrame:
-        """Each ``term`` with its ``occurrences``, the ``num_posts`` holding it, and its ``term_rank`` from 1."""
-        return self._by_frequency(join_lookup(self._term_counts, self._eligible, GROUP, "semi"))
+class Corpus:
+    """The posts as documents, tokenised once for all that follows.
 
-    def stop_words(self) -> DataFrame:
-        """The commonest third of each group's terms, at most ``stop_word_limit`` of them, and those that tie with them."""
-        counts = self.with_group_figures(self._term_counts.drop("num_posts"), "threshold")
-        return counts.where("occurrences >= threshold")
+    Attributes:
+        documents: those of all posts, checkpointed with a ``ROW_ID`` and the columns in ``carry``.
+        terms: the term statistics of the eligible groups.
+    """
 
-    def vocabulary(self) -> DataFrame:
-        """All other terms, with ``term_idx`` from 0 in the order of ``ranked_terms``. There is no size limit."""
-        counts = self.with_group_figures(self._term_counts.drop("num_posts"), "threshold")
-        ranked = self._by_frequency(counts.where("threshold IS NULL OR occurrences < threshold").drop("threshold"))
-        return ranked.selectExpr(*GROUP, "term", "int(term_rank - 1) AS term_idx", "occurrences")
+    def __init__(self, posts: DataFrame, settings: TopicSettings = TopicSettings(), carry: Sequence[str] = ()):
+        self.settings = settings
+        self.carry = list(carry)
+        self.documents = with_row_id(as_documents(posts, carry))
+        self.terms = GroupTerms(self.documents, settings)
+
+    @cached_property
+    def blocks(self) -> Blocks:
+        """The documents of the eligible groups, dealt out for training."""
+        return Blocks(self.documents, self.terms.groups, self.settings.block_tokens)
 
     def vectors(self) -> DataFrame:
-        """Each document as a sparse vector: ``vocab_size``, its terms' ascending ``indices`` and their ``counts``."""
-        vocabulary = LookupTable(self.vocabulary().drop("occurrences"), [*GROUP, "term"])
-        found = vocabulary.gather(self.documents, "tokens", "term_idx", "found")
-        return (
-            self.with_group_figures(found, "vocab_size")
-            .withColumn("found", F.sort_array("found"))
-            .withColumn("starts", F.expr(RUN_STARTS))
-            .withColumns({"indices": F.expr("transform(starts, at -> found[at])"), "counts": F.expr(RUN_LENGTHS)})
-            .drop(ROW_ID, "tokens", "found", "starts")
+        """Each eligible document as a sparse vector: ``vocab_size``, ascending term ``indices`` and their ``counts``."""
+        document = [ROW_ID, *self.carry, *GROUP]
+        tokens = self.documents.select(*document, F.explode_outer("tokens").alias("term"))
+        found = (
+            join_lookup(tokens, self.terms.vocabulary().drop("occurrences"), [*GROUP, "term"], "left")
+            .groupBy(*document)
+            .agg(F.sort_array(F.collect_list("term_idx")).alias("found"))
         )
+        # Equal indices now form runs, and a run ends where the next one starts.
+        is_start = F.transform("found", lambda idx, at: F.when(~idx.eqNullSafe(F.get("found", at - 1)), at))
+        runs = compute_once(self.terms.groups.join(found), starts=F.array_compact(is_start))
+        indices = F.transform("starts", lambda at: F.get("found", at))
+        counts = F.transform("starts", lambda at, run: F.coalesce(F.get("starts", run + 1), F.size("found")) - at)
+        return runs.select(*self.carry, *GROUP, "vocab_size", indices.alias("indices"), counts.alias("counts"))
 
     def summary(self) -> DataFrame:
         """Each group's sizes, with its ``empty_docs`` that have no vocabulary term and the ``num_topics`` to fit."""
-        tokens = with_row_id(self.documents).select(*GROUP, ROW_ID, F.explode("tokens").alias("term"))
+        tokens = self.documents.select(*GROUP, ROW_ID, F.explode("tokens").alias("term"))
         filled = (
-            join_lookup(tokens, self.stop_words().select(*GROUP, "term"), [*GROUP, "term"], "anti")
+            join_lookup(tokens, self.terms.stop_words().select(*GROUP, "term"), [*GROUP, "term"], "anti")
             .groupBy(*GROUP)
             .agg(F.count_distinct(ROW_ID).alias("filled_docs"))
         )
-        return self.groups.join(filled, list(GROUP), "left").selectExpr(
-            "* EXCEPT (threshold, group_id, filled_docs)",
-            "num_docs - coalesce(filled_docs, 0) AS empty_docs",
-            f"IF(vocab_size > 0, {self.settings.num_topics}, 0) AS num_topics",
+        groups = self.terms.groups.rows.drop("threshold")
+        return groups.join(filled, list(GROUP), "left").select(
+            *groups.columns,
+            (F.col("num_docs") - F.zeroifnull("filled_docs")).alias("empty_docs"),
+            F.when(F.col("vocab_size") > 0, self.settings.num_topics).otherwise(0).alias("num_topics"),
         )
-
-    def _by_frequency(self, terms: DataFrame) -> DataFrame:
-        return number_rows(terms, GROUP, [F.desc("occurrences"), F.asc("term")], "term_rank", self._num_terms)

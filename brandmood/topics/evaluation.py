@@ -3,40 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandmood.config import TopicSettings
 from brandmood.functions.holdout import is_held_out
-from brandmood.operators.clusters import CLUSTER, stored_words
-from brandmood.operators.frames import ROW_ID
-from brandmood.operators.lookup import LookupTable
-from brandmood.operators.ranking import list_in_order
-from brandmood.topics import lda
-from brandmood.topics.blocks import TOPIC_PRIOR
+from brandmood.functions.labels import sums
+from brandmood.functions.topic_words import best_topic
+from brandmood.operators.clusters import CLUSTER, topics_by_group
+from brandmood.topics import lda, tasks
 from brandmood.topics.corpus import GROUP, Corpus
 
-# The recursive estimate of Scott and Baldridge (2013): each token is predicted from the topic totals of the tokens
-# before it and then added to them. No token helps to predict itself, so more topics win only if they predict better.
-_EVIDENCE = "aggregate(zip_with(seen.totals, token, (total, weight) -> total * weight), 0D, (a, b) -> a + b)"
-LOG_LIKELIHOOD = f"""
-    aggregate(
-        token_weights,
-        struct(array_repeat({TOPIC_PRIOR}D, num_topics) AS totals, {TOPIC_PRIOR}D * num_topics AS mass, 0D AS log_sum),
-        (seen, token) -> transform(array({_EVIDENCE}), evidence -> struct(
-            zip_with(seen.totals, token, (total, weight) -> total + total * weight / evidence) AS totals,
-            seen.mass + 1 AS mass,
-            seen.log_sum + ln(evidence / seen.mass) AS log_sum
-        ))[0]
-    ).log_sum
-"""
-CLOSEST_OLD_TOPIC = """
-    array_max(transform(old, topic -> struct(
-        size(array_intersect(words, topic.words)) / size(array_union(words, topic.words)) AS similarity,
-        -topic.topic AS lowest
-    )))
-"""
+_BLOCK_FIGURES = (
+    "brand string, sentiment string, num_topics bigint, "
+    "train_docs bigint, test_docs bigint, test_tokens bigint, log_likelihood double"
+)
 
 
 def compare_topic_counts(
@@ -46,50 +29,39 @@ def compare_topic_counts(
 
     Only documents with a vocabulary term count, and only groups that have them on both sides of the split.
     """
-    corpus = Corpus(posts, settings, carry=["post_id"])
-    model = [*GROUP, "num_topics"]
-    training, held_out = corpus.documents.where(~is_held_out()), corpus.documents.where(is_held_out())
-    terms = lda.with_weights(lda.fit(corpus, training, topic_counts), max(topic_counts), model)
-
-    vocabulary = LookupTable(terms.where(F.col("num_topics") == topic_counts[0]).select(*GROUP, "term"), [*GROUP, "term"])
-    trained = vocabulary.join(_tokens(training), "semi").groupBy(*GROUP).agg(F.count_distinct(ROW_ID).alias("train_docs"))
-    tested = (
-        LookupTable(terms.drop("counts"), [*GROUP, "term"])
-        .join(_tokens(held_out))
-        .groupBy(ROW_ID, *model)
-        .agg(list_in_order("place", F.col("weights")).alias("token_weights"))
-        .groupBy(*model)
-        .agg(
-            F.expr("count(*) AS test_docs"),
-            F.expr("sum(size(token_weights)) AS test_tokens"),
-            F.expr(f"exp(-sum({LOG_LIKELIHOOD}) / sum(size(token_weights))) AS perplexity"),
-        )
-        # Rounding can leave the perplexity of a one-word vocabulary a hair below 1.
-        .withColumn("perplexity", F.greatest("perplexity", F.lit(1.0)))
-    )
+    corpus, trains = Corpus(posts, settings, carry=["post_id"]), ~is_held_out()
+    terms = lda.fit(corpus, topic_counts, trains).drop("counts")
+    evaluate = partial(tasks.evaluate, topic_counts=topic_counts)
+    # Rounding can leave the perplexity of a one-word vocabulary a hair below 1.
+    perplexity = F.greatest(F.exp(-F.col("log_likelihood") / F.col("test_tokens")), F.lit(1.0))
     is_best = F.row_number().over(Window.partitionBy(*GROUP).orderBy("perplexity", "num_topics")) == 1
-    return tested.join(trained, list(GROUP)).select(
-        *model, "train_docs", "test_docs", "test_tokens", "perplexity", is_best.alias("is_best")
+    return (
+        corpus.blocks.apply(evaluate, [trains.alias("trains")], terms, _BLOCK_FIGURES)
+        .groupBy(*GROUP, F.col("num_topics").cast("int").alias("num_topics"))
+        .agg(*sums("train_docs", "test_docs", "test_tokens", "log_likelihood"))
+        .where("train_docs > 0 AND test_docs > 0")
+        .withColumn("perplexity", perplexity)
+        .withColumn("is_best", is_best)
+        .drop("log_likelihood")
     )
 
 
-def _tokens(documents: DataFrame) -> DataFrame:
-    return documents.selectExpr(ROW_ID, *GROUP, "posexplode(tokens) AS (place, term)")
-
-
 def match_to_stored(topic_words: DataFrame, cluster_topics: DataFrame) -> DataFrame:
     """Each new topic with the stored ``old_topic`` of its group whose words have the greatest Jaccard ``similarity``."""
-    old = F.struct("topic", F.array_remove("words", "").alias("words"))
-    old_topics = stored_words(cluster_topics).groupBy("brand", "result").agg(F.collect_list(old).alias("old"))
+
+    def similarity(stored: Column) -> Column:
+        old_words = F.array_remove(stored, "")
+        return F.size(F.array_intersect("words", old_words)) / F.size(F.array_union("words", old_words))
+
     return (
-        topic_words.join(old_topics, ["brand", "result"], "left")
-        .withColumn("closest", F.expr(CLOSEST_OLD_TOPIC))
-        .selectExpr(
+        topic_words.join(topics_by_group(cluster_topics), ["brand", "result"], "left")
+        .withColumn("closest", best_topic("topics", similarity))
+        .select(
             *CLUSTER,
             "words",
-            "size(words) AS num_words",
-            "coalesce(array_size(old), 0) AS old_topics",
-            "IF(closest.similarity > 0, -closest.lowest, NULL) AS old_topic",
-            "coalesce(closest.similarity, 0) AS similarity",
+            F.size("words").alias("num_words"),
+            F.zeroifnull(F.array_size("topics")).alias("old_topics"),
+            F.col("closest.topic").alias("old_topic"),
+            F.zeroifnull("closest.score").alias("similarity"),
         )
     )

@@ -1,115 +1,81 @@
-"""Latent Dirichlet allocation for many models at once, fitted by expectation maximisation (Asuncion et al., 2009).
+"""Latent Dirichlet allocation for many groups at once, fitted by expectation maximisation (Asuncion et al., 2009).
 
-Spark ML fits one model per call, from a random start, and gathers its topics on one machine. Here every model's
-documents are dealt into blocks of bounded size and all models advance together. Between passes the blocks of a
-model add up their term totals through a shuffle, so neither a large group nor a large vocabulary is ever held in
+Spark ML fits one model per call, from a random start, and gathers its topics on one machine. Here every group's
+documents are dealt into blocks of bounded size and all groups advance together. Between passes the blocks of a
+group add up their term counts through a shuffle, so neither a large group nor a large vocabulary is ever held in
 one place. The start is fixed, and how the documents are split changes nothing but rounding.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from brandmood.operators.frames import ROW_ID, materialize
-from brandmood.operators.lookup import LookupTable, join_lookup
-from brandmood.topics import blocks
+from brandmood.operators.frames import cached, materialize
+from brandmood.operators.lookup import join_lookup
+from brandmood.topics import tasks
+from brandmood.topics.blocks import for_each_block, partition_by_block
 from brandmood.topics.corpus import GROUP, Corpus
+from brandmood.topics.em import TERM_PRIOR
 
+TERMS_SCHEMA = "brand string, sentiment string, term string, counts array<double>, weights array<double>"
 PASSES_PER_CHECKPOINT = 6
 
-_COUNTS = "model bigint, term_idx int, counts array<double>"
-_PACKED = "model bigint, block int, blocks int, num_topics int, vocab_size bigint, terms binary, slots binary, docs binary"
-_BUNDLES = "model bigint, block int, route int, keys array<int>, totals array<double>"
 
+def fit(corpus: Corpus, topic_counts: Sequence[int], trains: Column | None = None) -> DataFrame:
+    """Fit one model per group and number of topics, on all documents or on those for which ``trains`` holds.
 
-def fit(corpus: Corpus, documents: DataFrame, topic_counts: Sequence[int]) -> DataFrame:
-    """Fit one model per group and number of topics on ``documents``, which are all or some of the corpus's.
-
-    Returns one row per group, ``num_topics`` and vocabulary ``term``. Its array ``counts`` says how many of the
-    term's tokens the model gives to each topic.
-    """
-    passes, max_topics = corpus.settings.iterations, max(topic_counts)
-    sizes = corpus.with_group_figures(corpus.vocabulary(), "group_id", "vocab_size", "kept_tokens")
-    blocks_per_model = f"int(ceil(kept_tokens / {corpus.settings.block_tokens}))"
-    terms = sizes.withColumn("num_topics", F.explode(F.lit(list(topic_counts)))).selectExpr(
-        *GROUP,
-        "term",
-        "term_idx",
-        f"group_id * {max_topics} + num_topics AS model",
-        f"{blocks_per_model} AS blocks",
-        "num_topics",
-        "vocab_size",
-    )
-    vocabularies = LookupTable(terms, [*GROUP, "term"])
-    tokens = vocabularies.join(documents.selectExpr(*GROUP, f"{ROW_ID} AS doc", "explode(tokens) AS term")).selectExpr(
-        "model", "int(pmod(xxhash64(doc), blocks)) AS block", "blocks", "num_topics", "vocab_size", "doc", "term_idx"
-    )
-
-    lone, shared = (
-        corpus.groups.selectExpr(f"{blocks_per_model} AS blocks")
-        .selectExpr("count_if(blocks = 1)", "sum(IF(blocks > 1, blocks, 0))")
-        .first()
-    )
-    fitted = _fit_lone_blocks(tokens.where("blocks = 1"), lone * len(topic_counts), passes)
-    if shared:
-        split = _fit_shared_blocks(tokens.where("blocks > 1"), shared * len(topic_counts), passes, max_topics)
-        fitted = fitted.unionByName(split)
-    return materialize(
-        vocabularies.rows.join(fitted.hint("merge"), ["model", "term_idx"], "left").selectExpr(
-            *GROUP, "num_topics", "term", "coalesce(counts, array_repeat(0D, num_topics)) AS counts"
-        )
-    )
-
-
-def with_weights(
-    terms: DataFrame, max_topics: int, model: Sequence[str] = GROUP, whole: DataFrame | None = None
-) -> DataFrame:
-    """Add ``weights`` to fitted terms: the term's probability in each topic of its ``model``.
-
-    If ``terms`` aren't the models' whole vocabularies, pass those as ``whole``.
+    Returns one row per group and vocabulary ``term``. Its arrays have one element per topic, model after model:
+    ``counts`` says how many of the term's tokens go to the topic, and ``weights`` is its probability there.
     """
-    whole = terms if whole is None else whole
-    totals = whole.groupBy(*model).agg(sum_arrays("counts", max_topics).alias("_totals"), F.count("*").alias("_terms"))
-    prior = f"{blocks.TERM_PRIOR}D"
-    weights = f"transform(counts, (count, k) -> (count + {prior}) / (_totals[k] + {prior} * _terms)) AS weights"
-    return join_lookup(terms, totals, model).selectExpr(*terms.columns, weights)
-
-
-def sum_arrays(column: str, max_length: int) -> Column:
-    """An aggregate that adds up equally long arrays element by element."""
-    return F.array_compact(F.array(*(F.sum(F.get(column, place)) for place in range(max_length))))
-
-
-def _fit_lone_blocks(tokens: DataFrame, num_blocks: int, passes: int) -> DataFrame:
-    def fit_block(rows: pa.Table) -> pa.Table:
-        return blocks.fit_alone(rows, passes)
-
-    cores = tokens.sparkSession.sparkContext.defaultParallelism
-    return tokens.repartition(max(1, min(num_blocks, cores)), "model").groupBy("model").applyInArrow(fit_block, _COUNTS)
-
-
-def _fit_shared_blocks(tokens: DataFrame, num_blocks: int, passes: int, max_topics: int) -> DataFrame:
-    def grouped(frame: DataFrame, key: str):
-        return frame.repartition(num_blocks, "model", key).groupBy("model", key)
-
-    packed = materialize(grouped(tokens, "block").applyInArrow(blocks.pack, _PACKED))
-
-    def advance(inbox: DataFrame) -> DataFrame:
-        return grouped(packed, "block").cogroup(grouped(inbox, "block")).applyInArrow(blocks.advance, _BUNDLES)
-
-    bundles = advance(tokens.sparkSession.createDataFrame([], _BUNDLES).limit(0))
-    for done in range(1, passes + 1):
-        if done % PASSES_PER_CHECKPOINT == 0:
-            bundles = materialize(bundles)
-        bundles = advance(grouped(bundles, "route").applyInArrow(blocks.add_up_route, _BUNDLES))
-    return (
-        bundles.where("route >= 0")
-        .selectExpr("model", "totals", "int(size(totals) / size(keys)) AS width", "posexplode(keys) AS (place, term_idx)")
-        .withColumn("counts", F.expr("slice(totals, place * width + 1, width)"))
-        .groupBy("model", "term_idx")
-        .agg(sum_arrays("counts", max_topics).alias("counts"))
+    trains = (F.lit(True) if trains is None else trains).alias("trains")
+    task = partial(tasks.fit, topic_counts=topic_counts, passes=corpus.settings.iterations)
+    vocabulary = corpus.terms.vocabulary().drop("occurrences")
+    fitted = corpus.blocks.apply(task, [trains], vocabulary, TERMS_SCHEMA, split=False)
+    if corpus.blocks.split_blocks:
+        fitted = fitted.unionByName(_fit_split_groups(corpus, vocabulary, topic_counts, trains))
+    return materialize(fitted)
+
+
+def with_weights(terms: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add ``weights`` to terms with ``counts``, given each group's ``topic_totals`` and ``vocab_size``."""
+    smoothing = TERM_PRIOR * F.col("vocab_size")
+    weights = F.zip_with("counts", "topic_totals", lambda count, total: (count + TERM_PRIOR) / (total + smoothing))
+    return join_lookup(terms, totals, GROUP).select(*terms.columns, weights.alias("weights"))
+
+
+def sum_arrays(column: str, length: int, window: WindowSpec | None = None) -> Column:
+    """An aggregate or window function that adds up arrays element by element; null where all of them are."""
+    sums = [F.sum(F.get(column, place)) for place in range(length)]
+    if window is not None:
+        sums = [total.over(window) for total in sums]
+    return F.when(sums[0].isNotNull(), F.array(*sums))
+
+
+def _fit_split_groups(corpus: Corpus, vocabulary: DataFrame, topic_counts: Sequence[int], trains: Column) -> DataFrame:
+    """The groups of several blocks. Their tokens stay cached in place, and each pass shuffles only the totals."""
+    width, partitions = sum(topic_counts), 2 * corpus.blocks.split_blocks
+    first_pass = partial(tasks.first_pass, topic_counts=topic_counts)
+    next_pass = partial(tasks.next_pass, topic_counts=topic_counts)
+    state = materialize(corpus.blocks.apply(first_pass, [trains, "vocab_size"], vocabulary, tasks.STATE, split=True))
+
+    # A term has one row per block that uses it. A block's own rows only pass through, each in a window of its own.
+    owner = F.when(F.col("key") < tasks.TOPIC_TOTALS, F.col("block"))
+    group_counts = sum_arrays("counts", width, Window.partitionBy(*GROUP, "key", owner))
+    chunks = state.where("chunk IS NOT NULL").select(*tasks.BLOCK, "key", "chunk")
+    with cached(partition_by_block(chunks, partitions)) as packed:
+        for passes_left in reversed(range(corpus.settings.iterations)):
+            summed = partition_by_block(state.drop("chunk").withColumn("counts", group_counts), partitions)
+            state = for_each_block(next_pass, packed, summed, tasks.STATE)
+            if passes_left % PASSES_PER_CHECKPOINT == 0:
+                state = materialize(state)
+
+    counts = state.groupBy(*GROUP, "vocab_size", F.col("key").alias("term_idx")).agg(
+        sum_arrays("counts", width).alias("counts")
     )
+    totals = counts.where(F.col("term_idx") == tasks.TOPIC_TOTALS).withColumnRenamed("counts", "topic_totals")
+    terms = vocabulary.join(counts.hint("merge"), [*GROUP, "term_idx"]).select(*GROUP, "term", "counts")
+    return with_weights(terms, totals)

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
+from brandmood.config import TopicSettings
 from brandmood.functions.labels import label_of_sentiment
+from brandmood.operators.frames import with_row_id
 from brandmood.operators.lookup import LookupTable
 from brandmood.operators.ranking import list_in_order, top_rows
 from brandmood.sources.editions import current_edition, new_edition
-from brandmood.topics import blocks, lda
-from brandmood.topics.corpus import GROUP, Corpus
+from brandmood.topics import lda, tasks
+from brandmood.topics.blocks import Blocks, document_totals
+from brandmood.topics.corpus import GROUP, Corpus, as_documents
 
-TERMS_SCHEMA = "brand string, sentiment string, term string, counts array<double>, weights array<double>"
 GROUPS_SCHEMA = "brand string, sentiment string, num_docs bigint, vocab_size bigint, num_topics int"
 
 
@@ -23,7 +28,7 @@ class TopicModels:
     """One model for each group that has a vocabulary.
 
     Attributes:
-        terms: every group's vocabulary, with each term's expected tokens and probability per topic.
+        terms: every group's vocabulary, with each term's expected ``counts`` and its ``weights`` per topic.
         groups: the size of every group's corpus and model.
     """
 
@@ -34,16 +39,15 @@ class TopicModels:
     def train(cls, corpus: Corpus) -> TopicModels:
         """Fit every group on all of its documents."""
         num_topics = corpus.settings.num_topics
-        terms = lda.fit(corpus, corpus.documents, [num_topics]).drop("num_topics")
-        groups = corpus.groups.where("vocab_size > 0").select(*GROUP, "num_docs", "vocab_size")
-        return cls(lda.with_weights(terms, num_topics), groups.withColumn("num_topics", F.lit(num_topics)))
+        groups = corpus.terms.groups.rows.where("vocab_size > 0").select(*GROUP, "num_docs", "vocab_size")
+        return cls(lda.fit(corpus, [num_topics]), groups.withColumn("num_topics", F.lit(num_topics)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TopicModels:
         """The models that were last saved under ``path``."""
         folder = current_edition(spark, path)
         return cls(
-            spark.read.schema(TERMS_SCHEMA).parquet(f"{folder}/terms"),
+            spark.read.schema(lda.TERMS_SCHEMA).parquet(f"{folder}/terms"),
             spark.read.schema(GROUPS_SCHEMA).parquet(f"{folder}/groups"),
         )
 
@@ -55,7 +59,7 @@ class TopicModels:
 
     def weights(self) -> DataFrame:
         """One row per group, ``topic`` and ``term``, with the term's probability in the topic as ``weight``."""
-        by_topic = self.terms.selectExpr(*GROUP, "term", "posexplode(weights) AS (topic, weight)")
+        by_topic = self.terms.select(*GROUP, "term", F.posexplode("weights").alias("topic", "weight"))
         return by_topic.select(*GROUP, "topic", "term", "weight")
 
     def top_terms(self, count: int) -> DataFrame:
@@ -69,27 +73,25 @@ class TopicModels:
         words = list_in_order("term_rank", F.col("term")).alias("words")
         return self.top_terms(count).groupBy("brand", result, "topic").agg(words)
 
-    def infer(self, documents: DataFrame) -> DataFrame:
-        """See ``infer_topics``. The models don't change."""
-        return infer_topics(documents, term_weights(self.terms))
-
-
-def term_weights(terms: DataFrame) -> LookupTable:
-    """The ``weights`` of each group's terms, ready for tokens to be looked up in."""
-    return LookupTable(terms.select(*GROUP, "term", "weights"), [*GROUP, "term"])
-
-
-def infer_topics(documents: DataFrame, weights: LookupTable) -> DataFrame:
-    """Add each document's ``known_tokens``, its topic ``mixture``, and its main ``topic`` with that ``topic_share``.
-
-    The last three are null for a document without known tokens.
-    """
-    infer_mixtures = F.arrow_udf(blocks.infer_mixtures, "array<double>")
-    return (
-        weights.gather(documents, "tokens", "weights", "_weights")
-        # Sorting gives documents with the same terms in any order the very same mixture.
-        .withColumns({"known_tokens": F.size("_weights"), "mixture": infer_mixtures(F.sort_array("_weights"))})
-        .withColumn("topic_share", F.array_max("mixture"))
-        .withColumn("topic", F.expr("int(array_position(mixture, topic_share) - 1)"))
-        .drop("_weights")
-    )
+    def infer(self, posts: DataFrame, carry: Sequence[str], settings: TopicSettings = TopicSettings()) -> DataFrame:
+        """Each post's group and ``carry`` columns, its ``known_tokens``, ``mixture``, main ``topic`` and ``topic_share``.
+
+        The last three are null for a post without known tokens. The models don't change.
+        """
+        documents = with_row_id(as_documents(posts, carry))
+        sizes = document_totals(documents).join(self.groups.select(*GROUP, "vocab_size"), list(GROUP), "left")
+        blocks = Blocks(documents, LookupTable(sizes.fillna(0), GROUP), settings.block_tokens)
+        return self._infer(blocks, documents.select(*GROUP, *carry).schema)
+
+    def assign(self, corpus: Corpus) -> DataFrame:
+        """``infer`` for those documents of a corpus whose group has a model, without tokenising them again."""
+        inferred = self._infer(corpus.blocks, corpus.documents.select(*GROUP, *corpus.carry).schema)
+        return corpus.terms.groups.join(inferred).where("vocab_size > 0").select(*inferred.columns)
+
+    def _infer(self, blocks: Blocks, kept: StructType) -> DataFrame:
+        schema = StructType(list(kept)).add("known_tokens", IntegerType()).add("mixture", ArrayType(DoubleType()))
+        carry = [name for name in kept.names if name not in GROUP]
+        inferred = blocks.apply(partial(tasks.infer, keep=kept.names), carry, self.terms, schema)
+        largest = F.array_max("mixture")
+        topic = (F.array_position("mixture", largest) - 1).cast("int")
+        return inferred.withColumns({"topic": topic, "topic_share": largest})

@@ -44,9 +44,9 @@ def write_report(lines: DataFrame, path: str) -> None:
     """Replace the report under ``path``. Its UTF-8 files, in name order, hold the title and then group after group."""
     spark = lines.sparkSession
     title = spark.range(1, numPartitions=1).select(F.lit(TITLE).alias("line"))
-    in_order = lines.unionByName(title, allowMissingColumns=True).orderBy(F.asc_nulls_first("brand"), "sentiment", "line_no")
+    report = lines.unionByName(title, allowMissingColumns=True)
     with new_edition(spark, path) as folder:
-        in_order.select("line").write.text(folder)
+        report.orderBy(F.asc_nulls_first("brand"), "sentiment", "line_no").select("line").write.text(folder)
 
 
 def _line(kind: str, layout: str, *values: Column | str) -> Column:
