@@ -14,6 +14,7 @@ from brandmood import schemas
 from brandmood.config import DEFAULT_LANGUAGE, Pace, TopicSettings
 from brandmood.operators.classifier import Classifier
 from brandmood.operators.cluster_words import TopicMatcher
+from brandmood.operators.learned_sentiment import LearnedSentiment
 from brandmood.operators.profiles import profile_documents
 from brandmood.plans import reporting, store_upkeep
 from brandmood.plans.classifier_training import train_and_test
@@ -30,8 +31,9 @@ from brandmood.sources.tables import PostStore, Quarantine, read_table
 from brandmood.streaming import live_tables, traffic
 from brandmood.streaming.clustering import LiveClusters, LiveTopics
 from brandmood.streaming.collector import start_collector
-from brandmood.streaming.delay import DelayLog
+from brandmood.streaming.delay import DelayLog, throughput
 from brandmood.streaming.ingest import IngestJob
+from brandmood.topics.model import TopicModels
 
 PASSWORD_VARIABLE = "BRANDMOOD_DB_PASSWORD"
 
@@ -42,6 +44,13 @@ LIVE_TABLES = {
     "latest-posts": live_tables.LatestPosts,
     "term-counts": live_tables.TermCounts,
 }
+STREAMED_TABLES = {
+    **TRAFFIC_TABLES,
+    **LIVE_TABLES,
+    "daily-sentiment": live_tables.DailySentiment,
+    "topics": LiveTopics,
+    "clusters": LiveClusters,
+}
 
 Option = tuple[str, dict]
 Job = Callable[[SparkSession, Namespace], None]
@@ -165,6 +174,23 @@ def assign_topics(spark: SparkSession, args: Namespace) -> None:
     clusters.start(messages, _classifier(spark, args), stored_topics, args.checkpoint, _pace(args)).awaitTermination()
 
 
+@job(
+    "snapshot",
+    required("--table", "what the stream keeps", choices=STREAMED_TABLES),
+    required("--folder", "folder that the stream writes to"),
+    OUT,
+)
+def snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Write a table that a stream keeps current, as it is now, as plain Parquet for other tools."""
+    publish_table(STREAMED_TABLES[args.table](spark, args.folder).read(), args.out)
+
+
+@job("throughput", required("--delay-log", "folder in which the ingest job records its delays"), OUT)
+def ingest_throughput(spark: SparkSession, args: Namespace) -> None:
+    """Write how many posts the ingest job stored in each minute, and how long they took from arrival."""
+    publish_table(throughput(DelayLog(spark, args.delay_log).delays()), args.out)
+
+
 @job("import-posts", POSTS, STORE)
 def import_posts(spark: SparkSession, args: Namespace) -> None:
     """Begin a new store with existing posts."""
@@ -225,6 +251,12 @@ def topics(spark: SparkSession, args: Namespace) -> None:
         run.publish_words(read_table(spark, args.words, schemas.CLUSTER_TOPICS), f"{args.out}/words")
 
 
+@job("infer-topics", POSTS, required("--models", "folder of the models that the topics job saved"), OUT)
+def infer_topics(spark: SparkSession, args: Namespace) -> None:
+    """Write the topic mixture of each post under saved models."""
+    publish_table(TopicModels.load(spark, args.models).infer(_posts(spark, args), carry=["post_id"]), args.out)
+
+
 @job("refresh-profiles", POSTS, OUT, *TOPIC_SETTINGS)
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Learn topics, publish the cluster tables with their words, and build the brand profiles from them."""
@@ -244,6 +276,13 @@ def train_classifier(spark: SparkSession, args: Namespace) -> None:
     _print_row(tested.selectExpr("count(*) AS held_out", "avg(int(predicted = result)) AS accuracy"))
 
 
+@job("predict-sentiment", POSTS, required("--model", "folder of the model that train-classifier saved"), OUT)
+def predict_sentiment(spark: SparkSession, args: Namespace) -> None:
+    """Write the label that a learned classifier gives each post."""
+    posts = _posts(spark, args).select("post_id", "brand", "result", "text")
+    publish_table(LearnedSentiment.load(spark, args.model).predict(posts).drop("text"), args.out)
+
+
 @job(
     "report",
     POSTS,
@@ -297,6 +336,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
     parser = argparse.ArgumentParser(prog="brandmood", description="Brand sentiment and topic analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, (run, options) in JOBS.items():

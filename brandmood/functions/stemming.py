@@ -89,7 +89,7 @@ STEPS: tuple[Callable[[Column], Column], ...] = (
 
 def porter_stem(token: Column) -> Column:
     """The stem of a lower-case token. A token with letters other than a to z is its own stem."""
-    # Handing the word from step to step in a one-element array evaluates each step once, however often the next uses it.
+    # Handing the word on in a one-element array evaluates each step once, however often the next one uses it.
     word = F.array(token)
     for step in STEPS:
         word = F.transform(word, step)

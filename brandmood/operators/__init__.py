@@ -1 +1,5 @@
-"""DataFrame-to-DataFrame building blocks of the ingest jobs and the reports."""
+"""DataFrame-to-DataFrame building blocks of the ingest jobs and the reports.
+
+Building a long column expression takes hundreds of calls into the JVM, which would use up much of a one-second
+micro-batch. Those that the streams need again and again are therefore built once, by functions marked ``@cache``.
+"""

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandmood.config import DEFAULT_LANGUAGE
-from brandmood.operators.frames import compute_once
-from brandmood.operators.lookup import Dictionary, rows_if_few
 from brandmood.operators.parsing import with_post
+from brandmood.scaling.frames import compute_once
+from brandmood.scaling.lookup import Dictionary, rows_if_few
 
 SEARCHED_BRANDS = 2_000
 

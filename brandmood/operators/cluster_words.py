@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from brandmood.functions.text import topic_tokens
 from brandmood.functions.topic_words import best_topic
 from brandmood.operators.clusters import CLUSTER, members, stored_words, topics_by_group
-from brandmood.operators.frames import compute_once, materialize
-from brandmood.operators.lookup import Dictionary, LookupTable, join_lookup
+from brandmood.scaling.frames import compute_once, materialize
+from brandmood.scaling.lookup import Dictionary, LookupTable, join_lookup
 
 
 def word_usage(cluster_posts: DataFrame, cluster_topics: DataFrame, posts: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from brandmood.functions.dates import week_start
 from brandmood.functions.labels import sums, total
 from brandmood.functions.sketches import distinct_estimate, distinct_sketch, merge_sketches
 from brandmood.functions.topic_words import split_topic_words, topic_number
-from brandmood.operators.frames import union_all
-from brandmood.operators.lookup import LookupTable
+from brandmood.scaling.frames import union_all
+from brandmood.scaling.lookup import LookupTable
 
 CLUSTER = ("brand", "result", "topic")
 FIGURES = ("num_posts", "num_users", "retweets", "favs", "avg_score")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandmood.functions.labels import has_label
-from brandmood.operators.frames import materialize
-from brandmood.operators.lookup import join_lookup
-from brandmood.operators.ranking import top_rows
+from brandmood.scaling.frames import materialize
+from brandmood.scaling.lookup import join_lookup
+from brandmood.scaling.ranking import top_rows
 
 GROUP = ("brand", "result")
 

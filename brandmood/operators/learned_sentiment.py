@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from brandmood.functions.labels import LABELS
 from brandmood.functions.text import sentiment_words
-from brandmood.operators.frames import compute_once
+from brandmood.scaling.frames import compute_once
 from brandmood.sources.editions import current_edition, new_edition
 
 # Hashing fixes the model's size however many different words there are.
@@ -49,7 +49,8 @@ class LearnedSentiment:
 
     def predict(self, posts: DataFrame) -> DataFrame:
         """Add the most probable label as ``predicted``, and its probability as ``confidence``."""
-        scored = compute_once(self.model.transform(_with_features(posts)), _chances=vector_to_array(F.col("probability")))
+        scored = self.model.transform(_with_features(posts))
+        scored = compute_once(scored, _chances=vector_to_array(F.col("probability")))
         confidence = F.array_max("_chances")
         predicted = F.element_at(F.lit(list(LABELS)), F.array_position("_chances", confidence).cast("int"))
         return scored.select(*posts.columns, predicted.alias("predicted"), confidence.alias("confidence"))

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from brandmood.functions.labels import label_counts
 from brandmood.operators.brands import BrandList
 from brandmood.operators.deliveries import first_deliveries
-from brandmood.operators.frames import materialize, materialize_with_sums
-from brandmood.operators.lookup import join_lookup
 from brandmood.operators.sentiment import Lexicon
+from brandmood.scaling.frames import materialize
+from brandmood.scaling.lookup import LookupTable
+
+# What is known of a post's chain of quotes: its brand, or else the post that it has reached, after so many hops.
+LINK = ("post_id", "brand", "hops", "next_id")
 
 
 def comentions(posts: DataFrame, brands: BrandList, lexicon: Lexicon) -> DataFrame:
@@ -48,23 +51,28 @@ def brands_through_quotes(posts: DataFrame, brands: BrandList) -> DataFrame:
     )
     links = materialize(first_deliveries(links).drop("msg_id"))
 
-    chains, branded_before = _jump(links.where(is_open), links.where(has_brand)), 0
+    chains, branded_before = _jump(links.where(is_open), _as_targets(links.where(has_brand))), 0
     while True:
-        chains, counts = materialize_with_sums(chains, branded=has_brand, open=is_open)
+        targets = _as_targets(chains)
+        chains = targets.rows.toDF(*LINK)
         # Once a jump finds no further brand, the chains that are still open end in loops or dead ends.
-        if not counts["open"] or counts["branded"] == branded_before:
+        if not targets.sums["open"] or targets.sums["branded"] == branded_before:
             break
-        chains, branded_before = _jump(chains, chains), counts["branded"]
+        chains, branded_before = _jump(chains, targets), targets.sums["branded"]
 
     everything = links.where(~is_open).unionByName(chains)
     return everything.select("post_id", "brand", F.when(has_brand, F.col("hops")).alias("hops"))
 
 
-def _jump(chains: DataFrame, known: DataFrame) -> DataFrame:
-    """Let each post that points to a ``known`` one take over its brand or its onward link, adding up the hops."""
-    targets = known.select("post_id", "brand", "hops", "next_id")
-    targets = targets.toDF("next_id", "onward_brand", "onward_hops", "onward_id")
-    return join_lookup(chains, targets, ["next_id"], "left").select(
+def _as_targets(links: DataFrame) -> LookupTable:
+    """Links keyed for the posts that point to them, with the number of ``branded`` and of ``open`` ones."""
+    targets = links.select(*LINK).toDF("next_id", "onward_brand", "onward_hops", "onward_id")
+    return LookupTable(targets, ["next_id"], branded=F.isnotnull("onward_brand"), open=F.isnotnull("onward_id"))
+
+
+def _jump(chains: DataFrame, targets: LookupTable) -> DataFrame:
+    """Let each post that points to one of the ``targets`` take over its brand or onward link, adding up the hops."""
+    return targets.join(chains, "left").select(
         "post_id",
         F.coalesce("brand", "onward_brand").alias("brand"),
         (F.col("hops") + F.zeroifnull("onward_hops")).alias("hops"),

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandmood import schemas
 from brandmood.functions.dates import platform_day, platform_instant, platform_time_text
 from brandmood.functions.text import NO_LOCATION, decimal_id
-from brandmood.operators.frames import compute_once
+from brandmood.scaling.frames import compute_once
 
 _ENVELOPE = f"_values array<struct<{schemas.POST_JSON}, _hash bigint>>, _flawed string"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_flawed"}
@@ -20,15 +22,8 @@ def with_post(frame: DataFrame, body: str) -> DataFrame:
     Spark's JSON reader stops after the first value and ignores what follows it. So the body is read as the first
     element of a list that ends with the body's own hash, which comes out second only if nothing stands in between.
     """
-    body_hash = F.xxhash64(body)
-    envelope = F.concat(F.lit('{"_values":['), body, F.lit(',{"_hash":'), body_hash.cast("string"), F.lit("}]}"))
-    read = frame.select("*", F.inline(F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON))))
-    is_one_value = (F.size("_values") == 2) & (F.get("_values", 1)["_hash"] == body_hash)
-    # The reader flags a field of the wrong type, such as a count of "100+", just like bad syntax. The first only makes
-    # that field null, so the few flagged bodies get a second reading that checks the syntax alone.
-    is_well_formed = F.col("_flawed").isNull() | F.try_parse_json("_flawed").isNotNull()
-    post = F.when(is_one_value & is_well_formed, F.get("_values", 0))
-    return compute_once(read, post=post).drop("_values", "_flawed")
+    read = frame.select("*", _read_as_list(body))
+    return compute_once(read, post=_only_value(body)).drop("_values", "_flawed")
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -37,35 +32,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     A usable post is one JSON object with a numeric id, a real time, a text and a user. JSON null counts as absent.
     An unreadable counter or user id becomes null and spoils nothing else. Only a rejected message keeps ``msg_value``.
     """
-    post, body = F.col("post"), F.col("msg_value")
-    parsed = compute_once(
-        with_post(messages, "msg_value"),
-        post_id=decimal_id(post["id_str"]),
-        created_at=platform_instant(post["created_at"]),
-    )
-    reason = (
-        F.when(post.isNull(), F.when(body.rlike(r"\S"), "not_json").otherwise("empty"))
-        .when(F.isnull("post_id"), "bad_id")
-        .when(F.isnull("created_at"), "bad_time")
-        .when(F.isnull("post.text"), "no_text")
-        .when(F.isnull("post.user"), "no_user")
-    )
-    return parsed.select(
-        "msg_id",
-        "ingest_ts",
-        F.when(reason.isNotNull(), body).alias("msg_value"),
-        reason.alias("reason"),
-        "post_id",
-        "created_at",
-        platform_day(post["created_at"], F.col("created_at")).alias("created_date"),
-        "post.text",
-        decimal_id(F.col("post.quoted_status.id_str")).alias("quoted_id"),
-        F.col("post.quoted_status.text").alias("quoted_text"),
-        decimal_id(F.col("post.user.id_str")).alias("user_id"),
-        F.coalesce("post.user.location", F.lit(NO_LOCATION)).alias("user_location"),
-        "post.retweet_count",
-        post["favorite_count"].alias("fav_count"),
-    )
+    return compute_once(with_post(messages, "msg_value"), **_id_and_time()).select(*_parsed_columns())
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -84,21 +51,71 @@ def valid_posts(messages: DataFrame) -> DataFrame:
 
 
 def posts_as_messages(posts: DataFrame) -> DataFrame:
-    """Stored posts that have a text and a time, written as the platform's JSON so that they can be parsed again."""
+    """Stored posts that have a text and a time, as messages in the platform's JSON that arrive now."""
     user = F.struct(
         F.col("user_id").cast("string").alias("id_str"),
         F.nullif("user_location", F.lit(NO_LOCATION)).alias("location"),
     )
     post = F.struct(
         F.col("post_id").cast("string").alias("id_str"),
-        F.col("created_text").alias("created_at"),
+        platform_time_text("created_at").alias("created_at"),
         "text",
         "retweet_count",
         F.col("fav_count").alias("favorite_count"),
         user.alias("user"),
     )
+    return posts.where("text IS NOT NULL AND created_at IS NOT NULL").select(
+        F.monotonically_increasing_id().alias("msg_id"),
+        F.lit(None).cast("string").alias("msg_key"),
+        F.to_json(post, {"ignoreNullFields": "true"}).alias("msg_value"),
+        F.current_timestamp().alias("ingest_ts"),
+    )
+
+
+@cache
+def _read_as_list(body: str) -> Column:
+    body_hash = F.xxhash64(body).cast("string")
+    envelope = F.concat(F.lit('{"_values":['), body, F.lit(',{"_hash":'), body_hash, F.lit("}]}"))
+    return F.inline(F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON)))
+
+
+@cache
+def _only_value(body: str) -> Column:
+    is_one_value = (F.size("_values") == 2) & (F.get("_values", 1)["_hash"] == F.xxhash64(body))
+    # The reader flags a field of the wrong type, such as a count of "100+", just like bad syntax. The first only makes
+    # that field null, so the few flagged bodies get a second reading that checks the syntax alone.
+    is_well_formed = F.col("_flawed").isNull() | F.try_parse_json("_flawed").isNotNull()
+    return F.when(is_one_value & is_well_formed, F.get("_values", 0))
+
+
+@cache
+def _id_and_time() -> dict[str, Column]:
+    return {"post_id": decimal_id(F.col("post.id_str")), "created_at": platform_instant(F.col("post.created_at"))}
+
+
+@cache
+def _parsed_columns() -> tuple[Column | str, ...]:
+    body = F.col("msg_value")
+    reason = (
+        F.when(F.isnull("post"), F.when(body.rlike(r"\S"), "not_json").otherwise("empty"))
+        .when(F.isnull("post_id"), "bad_id")
+        .when(F.isnull("created_at"), "bad_time")
+        .when(F.isnull("post.text"), "no_text")
+        .when(F.isnull("post.user"), "no_user")
+    )
     return (
-        posts.where("text IS NOT NULL AND created_at IS NOT NULL")
-        .withColumn("created_text", platform_time_text("created_at"))
-        .select("post_id", "created_text", F.to_json(post, {"ignoreNullFields": "true"}).alias("msg_value"))
+        "msg_id",
+        "ingest_ts",
+        F.when(reason.isNotNull(), body).alias("msg_value"),
+        reason.alias("reason"),
+        "post_id",
+        "created_at",
+        platform_day(F.col("post.created_at"), F.col("created_at")).alias("created_date"),
+        "post.text",
+        decimal_id(F.col("post.quoted_status.id_str")).alias("quoted_id"),
+        F.col("post.quoted_status.text").alias("quoted_text"),
+        decimal_id(F.col("post.user.id_str")).alias("user_id"),
+        F.coalesce("post.user.location", F.lit(NO_LOCATION)).alias("user_location"),
+        "post.retweet_count",
+        F.col("post.favorite_count").alias("fav_count"),
     )

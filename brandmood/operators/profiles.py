@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandmood.operators.clusters import list_clusters
-from brandmood.operators.ranking import list_in_order
 from brandmood.operators.summaries import brand_totals
+from brandmood.scaling.ranking import list_in_order
 
 CLUSTER_FIELDS = ("cluster_id", "num_posts", "num_users", "retweets", "favs", "avg_score", "words")
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from brandmood.functions.labels import LABELS, label_counts, sums
 from brandmood.functions.sketches import distinct_estimate, distinct_sketch, merge_sketches
 from brandmood.operators.leaders import latest_posts
-from brandmood.operators.lookup import join_lookup
-from brandmood.operators.ranking import list_in_order
 from brandmood.operators.requests import RANGE, add_up_ranges
+from brandmood.scaling.lookup import join_lookup
+from brandmood.scaling.ranking import list_in_order
 
 
 def range_counts(requests: DataFrame, posts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandmood.functions.dates import form_day
-from brandmood.operators.lookup import join_lookup
+from brandmood.scaling.lookup import join_lookup
 
 RANGE = ("brand", "from_day", "to_day")
 SPAN = ("brand", "length", "span")

@@ -7,14 +7,15 @@ and turned round if a negation is among them. The sum of a text's contributions
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandmood.functions.labels import label_of_score
 from brandmood.functions.text import sentiment_words
-from brandmood.operators.frames import compute_once
-from brandmood.operators.lookup import Dictionary
+from brandmood.scaling.frames import compute_once
+from brandmood.scaling.lookup import Dictionary
 
 # The model's constants: a booster's reach one, two and three words on, the effect of a negation, and the curve that
 # squashes a sum of valences into a score.
@@ -29,6 +30,7 @@ class Lexicon:
     """The table (``term``, ``valence``, ``kind``) of sentiment words, boosters and negations."""
 
     def __init__(self, lexicon: DataFrame):
+        self.table = lexicon
         entry = F.struct("term", "kind", "valence")
         self._dictionary = Dictionary(lexicon.select(F.col("term").alias("key"), entry.alias("value")))
 
@@ -39,7 +41,7 @@ class Lexicon:
     def score(self, posts: DataFrame) -> DataFrame:
         """Add each text's number of sentiment words (``hits``), its ``score`` and its label ``result``."""
         entries = self.with_entries(posts, sentiment_words("text"))
-        return with_score(entries, map_hits(Hit.contribution)).drop(ENTRIES)
+        return with_score(entries, _contributions()).drop(ENTRIES)
 
 
 class Hit:
@@ -68,6 +70,11 @@ def map_hits(value: Callable[[Hit], Column]) -> Column:
     return F.array_compact(per_word)
 
 
+@cache
+def _contributions() -> Column:
+    return map_hits(Hit.contribution)
+
+
 def with_score(posts: DataFrame, contributions: Column, emphasis: Column | None = None) -> DataFrame:
     """Add ``hits``, ``score`` and ``result`` from an array of contributions. ``emphasis`` strengthens their sum."""
     total = F.aggregate("_parts", F.lit(0.0), lambda so_far, part: so_far + part)
@@ -115,3 +122,25 @@ def word_contributions(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
             F.sum("hit.value").alias("contribution"),
         )
     )
+
+
+def missing_words(posts: DataFrame, lexicon: Lexicon, min_posts: int = 20, min_gap: float = 0.05) -> DataFrame:
+    """Candidates for the lexicon: unlisted words whose posts were stored with a higher or lower score than it gives.
+
+    ``avg_gap`` is the stored score less the lexicon's, over the posts that hold the word. A word is reported if it
+    is in at least ``min_posts`` and its gap lies beyond ``min_gap`` by three standard errors.
+    """
+    scored = lexicon.score(posts.where("sentiment_score IS NOT NULL").select("text", "sentiment_score"))
+    gap, avg_gap = F.col("sentiment_score") - F.col("score"), F.col("avg_gap")
+    return (
+        scored.select(gap.alias("gap"), F.explode(F.array_distinct(sentiment_words("text"))).alias("term"))
+        .groupBy("term")
+        .agg(
+            F.count("*").alias("num_posts"),
+            F.avg("gap").alias("avg_gap"),
+            F.sqrt(F.var_samp("gap") / F.count("*")).alias("std_error"),
+        )
+        .where((F.col("num_posts") >= min_posts) & (F.abs(avg_gap) - 3 * F.col("std_error") > min_gap))
+        .join(lexicon.table, "term", "anti")
+        .withColumn("leaning", F.when(avg_gap > 0, "pos").otherwise("neg"))
+    )

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandmood.functions.text import WORD_PATTERN
-from brandmood.operators.frames import compute_once
 from brandmood.operators.sentiment import ENTRIES, Hit, Lexicon, map_hits, with_score
+from brandmood.scaling.frames import compute_once
 
 # The model's constants for emphasis and for the two sides of a "but".
 CAPITALS_EMPHASIS = 0.733

@@ -92,3 +92,20 @@ def balanced_scores(posts: DataFrame) -> DataFrame:
         (F.sum("reached_score") / F.sum("reach")).alias("reach_avg"),
         (F.max("posts") / F.sum("posts")).alias("top_author_share"),
     )
+
+
+def coverage(posts: DataFrame, brands: DataFrame) -> DataFrame:
+    """Every brand that is tracked or stored, with its posts and the days that they cover.
+
+    ``list_rank`` is null for a brand that is no longer tracked, and ``silent_days`` counts the days without a post
+    between its first and its last.
+    """
+    stored = posts.groupBy("brand").agg(
+        F.count("*").alias("num_posts"),
+        F.min("created_date").alias("first_date"),
+        F.max("created_date").alias("last_date"),
+        F.count_distinct("created_date").alias("active_days"),
+    )
+    silent_days = F.date_diff("last_date", "first_date") + 1 - F.col("active_days")
+    every_brand = brands.join(stored.withColumn("silent_days", silent_days), "brand", "full")
+    return every_brand.fillna(0, ["num_posts", "active_days", "silent_days"])

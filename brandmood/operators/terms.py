@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from brandmood.functions.labels import has_label
 from brandmood.functions.stemming import porter_stem
 from brandmood.functions.text import topic_tokens
-from brandmood.operators.frames import compute_once
-from brandmood.operators.ranking import top_rows
+from brandmood.scaling.frames import compute_once
+from brandmood.scaling.ranking import top_rows
 
 # The frequent-items sketch errs by at most the number of tokens divided by a third of the terms that it tracks.
 TRACKED_TERMS = 10_000

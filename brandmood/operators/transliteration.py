@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brandmood.operators.lookup import Dictionary
+from brandmood.scaling.lookup import Dictionary
 
 ASCII_RUN_OR_OTHER_GLYPH = r"\p{ASCII}+|\P{ASCII}"
 
@@ -19,18 +21,26 @@ class AsciiMap:
 
     def transliterate(self, posts: DataFrame) -> DataFrame:
         """Add ``ascii_text``, and how many code points were ``replaced`` or, being unlisted, ``dropped``."""
-        # Texts that are ASCII already, as most are, aren't cut up.
-        cut_up = F.regexp_extract_all("text", F.lit(ASCII_RUN_OR_OTHER_GLYPH), 0)
-        pieces = F.when(F.octet_length("text") > F.length("text"), cut_up).otherwise(F.array())
-        found = self._dictionary.look_up(posts.withColumn("_pieces", pieces), F.col("_pieces"), "_found")
-
-        spelled = F.zip_with("_pieces", "_found", lambda old, new: F.when(_starts_in_ascii(old), old).otherwise(new))
-        ascii_text = F.when(F.size("_pieces") > 0, F.array_join(spelled, "")).otherwise(F.col("text"))
-        replaced = F.size(F.array_compact("_found"))
-        dropped = F.size(F.filter("_pieces", lambda piece: ~_starts_in_ascii(piece))) - replaced
-        return found.select(
-            *posts.columns, ascii_text.alias("ascii_text"), replaced.alias("replaced"), dropped.alias("dropped")
-        )
+        found = self._dictionary.look_up(posts.withColumn("_pieces", _pieces_of_text()), F.col("_pieces"), "_found")
+        return found.withColumns(_outcome()).drop("_pieces", "_found")
+
+
+@cache
+def _pieces_of_text() -> Column:
+    """A text's runs of ASCII and single other code points. One that is all ASCII, as most are, isn't cut up."""
+    cut_up = F.regexp_extract_all("text", F.lit(ASCII_RUN_OR_OTHER_GLYPH), 0)
+    return F.when(F.octet_length("text") > F.length("text"), cut_up).otherwise(F.array())
+
+
+@cache
+def _outcome() -> dict[str, Column]:
+    spelled = F.zip_with("_pieces", "_found", lambda old, new: F.when(_starts_in_ascii(old), old).otherwise(new))
+    replaced = F.size(F.array_compact("_found"))
+    return {
+        "ascii_text": F.when(F.size("_pieces") > 0, F.array_join(spelled, "")).otherwise(F.col("text")),
+        "replaced": replaced,
+        "dropped": F.size(F.filter("_pieces", lambda piece: ~_starts_in_ascii(piece))) - replaced,
+    }
 
 
 def _starts_in_ascii(piece: Column) -> Column:

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandmood.functions.dates import week_start
-from brandmood.functions.labels import LABELS, label_counts
+from brandmood.functions.labels import LABELS, has_label, label_counts
+from brandmood.functions.text import topic_tokens
+from brandmood.scaling.lookup import join_lookup
+from brandmood.scaling.ranking import top_rows
 
 WEEK = 7
 
@@ -71,3 +74,46 @@ def complaint_surges(posts: DataFrame, min_posts: int = 5, factor: int = 2) -> D
         .where((F.col("age") >= WEEK) & (neg >= min_posts) & (WEEK * neg >= factor * F.col("previous_neg")))
         .select("brand", "created_date", "neg", "previous_neg", "top_post_id")
     )
+
+
+def surge_words(posts: DataFrame, count: int = 5) -> DataFrame:
+    """Per day of ``complaint_surges``: the terms that say what the complaints were about, by ``term_rank``.
+
+    A term's ``excess`` is the number of the day's negative posts that hold it, less the number that would if it
+    were as common among them as in the week before. Only the negative posts of those eight days are tokenised.
+    """
+    surge, days_back = ("brand", "surge_date"), F.col("days_back")
+    days = (
+        complaint_surges(posts)
+        .withColumnRenamed("created_date", "surge_date")
+        .withColumn("days_back", F.explode(F.sequence(F.lit(0), F.lit(WEEK))))
+        .withColumn("created_date", F.date_sub("surge_date", days_back))
+    )
+    expected = F.zeroifnull(F.try_divide("previous_posts", "previous_neg")) * F.col("neg")
+    terms = (
+        join_lookup(posts.where("result = 'neg'"), days.drop("top_post_id"), ["brand", "created_date"])
+        .withColumn("term", F.explode(F.array_distinct(topic_tokens("text"))))
+        .groupBy(*surge, "neg", "previous_neg", "term")
+        .agg(F.count_if(days_back == 0).alias("num_posts"), F.count_if(days_back > 0).alias("previous_posts"))
+        .withColumn("excess", F.col("num_posts") - expected)
+    )
+    leading = top_rows(terms.where("excess > 0"), surge, [F.desc("excess"), F.asc("term")], count, "term_rank")
+    return leading.select(*surge, "term_rank", "term", "num_posts", "previous_posts", "excess")
+
+
+def mood_shifts(posts: DataFrame) -> DataFrame:
+    """Per brand and week: how many authors came to each ``mood`` from each ``previous_mood``, as fans turn critics.
+
+    An author's mood is ``pos`` or ``neg`` if they wrote more posts with that label than with the other, else
+    ``neu``. The previous mood is that of the last week in which they wrote about the brand, or ``new``.
+    """
+    mood = F.when(F.col("pos") > F.col("neg"), "pos").when(F.col("pos") < F.col("neg"), "neg").otherwise("neu")
+    previous_mood = F.lag(mood, default="new").over(Window.partitionBy("brand", "user_id").orderBy("week_start"))
+    return (
+        posts.where(has_label() & F.isnotnull("user_id"))
+        .groupBy("brand", "user_id", week_start("created_date").alias("week_start"))
+        .agg(*label_counts())
+        .withColumns({"previous_mood": previous_mood, "mood": mood})
+        .groupBy("brand", "week_start", "previous_mood", "mood")
+        .agg(F.count("*").alias("authors"))
+    )

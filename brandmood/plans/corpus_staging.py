@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brandmood.config import TopicSettings
-from brandmood.functions.labels import sentiment_of_label, total
+from brandmood.functions.labels import sentiment_of_label
 from brandmood.functions.text import topic_tokens
-from brandmood.operators.frames import compute_once
-from brandmood.operators.lookup import LookupTable
+from brandmood.scaling.frames import compute_once
+from brandmood.scaling.lookup import LookupTable
 from brandmood.sources.editions import current_edition, new_edition
 from brandmood.sources.files import Folder
 
 DOCUMENT = ("brand", "sentiment", "created_date")
 FOLDERS = ("group", "month", "day")
 MAX_FILE_BYTES = 32 * 2**20
+# On a mounted disk, Hadoop would double the number of these many files by putting a checksum file beside each.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def stage_documents(
@@ -37,13 +39,13 @@ def stage_documents(
         .withColumn("group", F.concat_ws("_", "sentiment", F.url_encode("brand")))
         .withColumns({"month": F.left(day, F.lit(7)), "day": day, "files": F.ceil(F.col("bytes") / max_file_bytes)}),
         DOCUMENT,
+        text_bytes=F.col("bytes"),
     )
-    all_bytes = documents.rows.agg(total("bytes")).first()[0]
-    tasks = max(spark.sparkContext.defaultParallelism, all_bytes // max_file_bytes)
+    tasks = max(spark.sparkContext.defaultParallelism, documents.sums["text_bytes"] // max_file_bytes)
     numbered = texts.where("text IS NOT NULL").withColumn("row", F.monotonically_increasing_id())
     lines = documents.join(numbered).repartition(tasks, "group", "month", F.pmod(F.xxhash64("row"), "files"))
     with new_edition(spark, path) as folder:
-        lines.select(*FOLDERS, "text").write.partitionBy(*FOLDERS).text(folder)
+        lines.select(*FOLDERS, "text").write.options(**NO_CHECKSUM_FILES).partitionBy(*FOLDERS).text(folder)
 
 
 def read_staged_files(spark: SparkSession, path: str) -> DataFrame:

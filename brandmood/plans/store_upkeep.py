@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from brandmood.operators.classifier import Classifier
-from brandmood.operators.frames import ROW_ID, materialize, with_row_id
 from brandmood.operators.parsing import accepted, parse_messages, posts_as_messages, rejected
 from brandmood.operators.sentiment import Lexicon, rescore
 from brandmood.operators.versions import one_row_per_post, upsert_posts
+from brandmood.scaling.frames import materialize
 from brandmood.sources.channels import Channel
 from brandmood.sources.tables import PostStore, Quarantine
 
@@ -37,9 +36,6 @@ def quarantine_messages(parsed: DataFrame, quarantine: Quarantine) -> None:
     quarantine.append(rejected(parsed).join(quarantine.read(), ["msg_id", "ingest_ts"], "anti"))
 
 
-def replay(posts: DataFrame, channel: Channel) -> DataFrame:
-    """Publish stored posts as platform messages, for the classifier to go through them again. Returns what was sent."""
-    messages = with_row_id(posts_as_messages(posts))
-    envelope = {"msg_id": F.col(ROW_ID), "msg_key": F.lit(None).cast("string"), "ingest_ts": F.current_timestamp()}
-    channel.publish(messages.withColumns(envelope))
-    return messages.drop(ROW_ID)
+def replay(posts: DataFrame, channel: Channel) -> None:
+    """Publish stored posts as platform messages, for the classifier to go through them again."""
+    channel.publish(posts_as_messages(posts))

@@ -17,9 +17,9 @@ from brandmood.operators.clusters import (
     stored_words,
     union_cluster_tables,
 )
-from brandmood.operators.frames import materialize
-from brandmood.operators.ranking import list_in_order
 from brandmood.plans.reporting import read_profiles
+from brandmood.scaling.frames import materialize
+from brandmood.scaling.ranking import list_in_order
 from brandmood.sources.catalog import Catalog
 from brandmood.sources.editions import current_edition, new_edition, publish_table
 from brandmood.topics.corpus import GROUP, Corpus
@@ -88,13 +88,13 @@ class TopicRun:
 
 
 def refresh_profiles(posts: DataFrame, path: str, settings: TopicSettings = TopicSettings()) -> DataFrame:
-    """The whole periodic chain: train, publish the cluster tables and the profiles, and summarise what was published."""
+    """The whole periodic chain: train, publish the cluster tables and the profiles, and summarise the clusters."""
     TopicRun.train(posts, settings).publish_clusters(path, with_profiles=True)
     return summarise_clusters(Catalog(posts.sparkSession, current_edition(posts.sparkSession, path)))
 
 
 def summarise_clusters(tables: Catalog) -> DataFrame:
-    """Per brand and label: the posts that got a topic and those that didn't, and the figures and words of its clusters."""
+    """Per brand and label: its posts with and without a topic, and the figures and words of its clusters."""
     cluster_posts = union_cluster_tables(tables.cluster_tables())
     cluster = F.struct("topic", "num_posts", "num_users", "retweets", "favs", "words")
     clusters = (

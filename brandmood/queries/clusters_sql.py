@@ -9,7 +9,8 @@ STORED_WORDS = """
 
 CLUSTER_UNION = r"""
     SELECT post_id, brand, result,
-           CASE WHEN regexp_full_match(topic, '[0-9]{1,9}(\.[0-9]+)?') THEN split_part(topic, '.', 1)::INTEGER END AS topic,
+           CASE WHEN regexp_full_match(topic, '[0-9]{1,9}(\.[0-9]+)?')
+                THEN split_part(topic, '.', 1)::INTEGER END AS topic,
            user_id, retweet_count, fav_count, sentiment_score
     FROM (
         SELECT *, 'neg' AS result FROM neg_posts UNION ALL SELECT *, 'neu' FROM neu_posts
@@ -94,7 +95,8 @@ TOPIC_WORD_USAGE = f"""
     ), texts AS (
         SELECT member.*, {TOKENS} AS tokens FROM ({CLUSTER_MEMBERS}) member JOIN posts USING (post_id)
     )
-    SELECT listed.*, count(DISTINCT post_id) AS members, count(DISTINCT post_id) FILTER (list_contains(tokens, word)) AS uses
+    SELECT listed.*, count(DISTINCT post_id) AS members,
+           count(DISTINCT post_id) FILTER (list_contains(tokens, word)) AS uses
     FROM listed LEFT JOIN texts USING (brand, result, topic) GROUP BY ALL
 """
 

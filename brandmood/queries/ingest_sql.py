@@ -51,7 +51,8 @@ WORD_CONTRIBUTIONS = r"""
         SELECT *, IF(kind = 'booster', valence, 0) AS boost FROM placed LEFT JOIN lexicon USING (term)
     ), in_context AS (
         SELECT id, term, kind, valence,
-               lag(boost, 1, 0) OVER post + 0.95 * lag(boost, 2, 0) OVER post + 0.9 * lag(boost, 3, 0) OVER post AS boosts,
+               lag(boost, 1, 0) OVER post + 0.95 * lag(boost, 2, 0) OVER post
+                   + 0.9 * lag(boost, 3, 0) OVER post AS boosts,
                count(*) FILTER (kind = 'negation') OVER (post ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) > 0 AS negated
         FROM known WINDOW post AS (PARTITION BY id ORDER BY place)
     )
@@ -70,7 +71,8 @@ TEXT_SCORES = f"""
 """
 
 PARSE_POSTS = f"""
-    SELECT msg_id, post_id, created_at, created_date, text, quoted_text, user_id, user_location, retweet_count, fav_count
+    SELECT msg_id, post_id, created_at, created_date, text, quoted_text, user_id, user_location,
+           retweet_count, fav_count
     FROM ({VALID_POSTS})
 """
 
@@ -108,7 +110,8 @@ BRAND_MATCH_LOSSES = f"""
 ASCII_TEXT = f"""
     WITH spelled AS (SELECT msg_id, string_split(text, '') AS glyphs FROM ({VALID_POSTS})),
     placed AS (SELECT msg_id, unnest(glyphs) AS glyph, generate_subscripts(glyphs, 1) AS place FROM spelled)
-    SELECT msg_id, coalesce(string_agg(IF(unicode(glyph) > 127, replacement, glyph), '' ORDER BY place), '') AS ascii_text,
+    SELECT msg_id,
+           coalesce(string_agg(IF(unicode(glyph) > 127, replacement, glyph), '' ORDER BY place), '') AS ascii_text,
            (count(replacement) FILTER (unicode(glyph) > 127))::INTEGER AS replaced,
            (count(*) FILTER (unicode(glyph) > 127 AND replacement IS NULL))::INTEGER AS dropped
     FROM spelled LEFT JOIN placed USING (msg_id) LEFT JOIN ascii_map USING (glyph) GROUP BY msg_id

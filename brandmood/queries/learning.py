@@ -79,6 +79,12 @@ def topic_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_to_stored(words, tables.read("cluster_topics"))
 
 
+def typical_topic_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three posts that best stand for each freshly learned topic, as samples to show beside its words."""
+    corpus = Corpus(_posts(spark, data_dir), carry=["post_id"])
+    return TopicModels.train(corpus).typical_posts(corpus)
+
+
 def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions for the held-out posts of a classifier learned from the labels of the others."""
     return train_and_test(_posts(spark, data_dir), work_folder(spark, "sentiment-model"))

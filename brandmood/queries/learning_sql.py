@@ -17,6 +17,7 @@ REPRODUCIBLE_TOPICS = f"""
         )
     )
     SELECT brand, sentiment, topic, term,
-           (sum(c * r) + 0.1) / (sum(sum(c * r)) OVER (PARTITION BY brand, sentiment, topic) + 0.1 * vocab_size) AS weight
+           (sum(c * r) + 0.1)
+               / (sum(sum(c * r)) OVER (PARTITION BY brand, sentiment, topic) + 0.1 * vocab_size) AS weight
     FROM shares WHERE pass = 35 GROUP BY brand, sentiment, topic, term, vocab_size
 """

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from brandmood.operators import leaders, summaries, trends
 from brandmood.operators.range_reports import range_audience
 from brandmood.operators.requests import check_requests, valid_requests
-from brandmood.operators.sentiment import Lexicon, word_contributions
+from brandmood.operators.sentiment import Lexicon, missing_words, word_contributions
 from brandmood.plans.reporting import answer_forms
 from brandmood.session import work_folder
 from brandmood.sources.catalog import Catalog
@@ -30,6 +30,12 @@ def approx_range_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return range_audience(valid_requests(tables.read("report_requests")), tables.read("posts"))
 
 
+def brand_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tracked brands held against the stored ones: which have no posts, have gaps, or are no longer tracked."""
+    tables = Catalog(spark, data_dir)
+    return summaries.coverage(tables.read("posts"), tables.read("brands"))
+
+
 def sentiment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's pie: each brand's counts and shares of the three labels."""
     return summaries.label_shares(Catalog(spark, data_dir).read("posts"))
@@ -56,6 +62,12 @@ def sentiment_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_contributions(tables.read("posts", spread=True), Lexicon(tables.read("lexicon")))
 
 
+def lexicon_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that the lexicon lacks although the stored scores show that they carry sentiment."""
+    tables = Catalog(spark, data_dir)
+    return missing_words(tables.read("posts", spread=True), Lexicon(tables.read("lexicon")))
+
+
 def latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three latest posts of each brand and label."""
     return leaders.latest_posts(Catalog(spark, data_dir).read("posts"))
@@ -84,3 +96,13 @@ def share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
 def negative_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which complaints about a brand surged, with the most shared one."""
     return trends.complaint_surges(Catalog(spark, data_dir).read("posts"))
+
+
+def spike_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five words that say what each surge of complaints was about."""
+    return trends.surge_words(Catalog(spark, data_dir).read("posts"))
+
+
+def author_mood_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each brand's authors turned from fans into critics, or back, week by week."""
+    return trends.mood_shifts(Catalog(spark, data_dir).read("posts"))

@@ -1,6 +1,7 @@
 """The results of ``brandmood.queries.reports`` in DuckDB SQL."""
 
-from brandmood.queries.ingest_sql import WORD_CONTRIBUTIONS
+from brandmood.queries.ingest_sql import TEXT_SCORES, WORD_CONTRIBUTIONS
+from brandmood.queries.words_sql import TOKENS
 
 LABEL_COUNTS = """
     count(*) FILTER (result = 'neg') AS neg, count(*) FILTER (result = 'neu') AS neu,
@@ -48,6 +49,13 @@ RANGE_REPORT = f"""
     FROM ({RANGE_COUNTS}) counts LEFT JOIN latest USING (brand)
 """
 
+BRAND_COVERAGE = """
+    SELECT brand, list_rank, count(post_id) AS num_posts, min(created_date) AS first_date,
+           max(created_date) AS last_date, count(DISTINCT created_date) AS active_days,
+           coalesce(last_date - first_date + 1 - active_days, 0) AS silent_days
+    FROM brands FULL JOIN posts USING (brand) GROUP BY brand, list_rank
+"""
+
 SENTIMENT_SHARES = f"""
     WITH counts AS (
         SELECT brand, {LABEL_COUNTS}, count(*) FILTER (coalesce(result, '') NOT IN ('neg', 'neu', 'pos')) AS other
@@ -60,7 +68,8 @@ SENTIMENT_SHARES = f"""
 
 LABEL_THRESHOLD_SWEEP = """
     SELECT brand, pct::INTEGER AS threshold_pct, count(*) FILTER (sentiment_score < -pct / 100) AS neg,
-           count(*) FILTER (abs(sentiment_score) <= pct / 100) AS neu, count(*) FILTER (sentiment_score > pct / 100) AS pos
+           count(*) FILTER (abs(sentiment_score) <= pct / 100) AS neu,
+           count(*) FILTER (sentiment_score > pct / 100) AS pos
     FROM (SELECT brand, sentiment_score, unnest(range(5, 55, 5)) AS pct FROM posts WHERE sentiment_score IS NOT NULL)
     GROUP BY ALL
 """
@@ -91,13 +100,28 @@ SENTIMENT_DRIVERS = f"""
     FROM texts JOIN ({WORD_CONTRIBUTIONS}) USING (id) GROUP BY brand, term
 """
 
+LEXICON_CANDIDATES = rf"""
+    WITH texts AS MATERIALIZED (
+        SELECT row_number() OVER () AS id, text, sentiment_score FROM posts WHERE sentiment_score IS NOT NULL
+    ), gaps AS (
+        SELECT unnest(list_distinct(regexp_extract_all(lower(text), '[\p{{L}}'']+'))) AS term,
+               sentiment_score - score AS gap
+        FROM texts JOIN ({TEXT_SCORES}) USING (id)
+    )
+    SELECT term, count(*) AS num_posts, avg(gap) AS avg_gap, sqrt(var_samp(gap) / count(*)) AS std_error,
+           IF(avg_gap > 0, 'pos', 'neg') AS leaning
+    FROM gaps ANTI JOIN lexicon USING (term)
+    GROUP BY term HAVING num_posts >= 20 AND abs(avg_gap) - 3 * std_error > 0.05
+"""
+
 TOP_ENGAGED_POSTS = f"""
     WITH best AS (
         SELECT *, coalesce(retweet_count, 0) + coalesce(fav_count, 0) AS engagement FROM ({LABELLED_POSTS})
         QUALIFY row_number() OVER (PARTITION BY brand, result, post_id ORDER BY engagement DESC, text NULLS LAST) = 1
     )
     SELECT brand, result,
-           (row_number() OVER (PARTITION BY brand, result ORDER BY engagement DESC, post_id DESC))::INTEGER AS post_rank,
+           (row_number() OVER (PARTITION BY brand, result ORDER BY engagement DESC, post_id DESC))::INTEGER
+               AS post_rank,
            post_id, engagement, text
     FROM best QUALIFY post_rank <= 10
 """
@@ -110,7 +134,8 @@ TOP_AUTHORS = f"""
     )
     SELECT brand, result,
            (row_number() OVER (PARTITION BY brand, result ORDER BY num_posts DESC, user_id))::INTEGER AS author_rank,
-           user_id, num_posts, num_posts / sum(num_posts) OVER (PARTITION BY brand, result) AS share, first_date, last_date
+           user_id, num_posts, num_posts / sum(num_posts) OVER (PARTITION BY brand, result) AS share,
+           first_date, last_date
     FROM authors QUALIFY author_rank <= 10
 """
 
@@ -154,3 +179,32 @@ NEGATIVE_SPIKES = """
     )
     SELECT * FROM compared WHERE neg >= 5 AND 7 * neg >= 2 * previous_neg
 """
+
+SPIKE_TERMS = f"""
+    WITH held AS (
+        SELECT brand, created_date AS day, unnest(list_distinct({TOKENS})) AS term FROM posts WHERE result = 'neg'
+    ), counts AS (
+        SELECT brand, created_date AS surge_date, term, count(*) FILTER (day = created_date) AS num_posts,
+               count(*) FILTER (day < created_date) AS previous_posts,
+               num_posts - previous_posts / greatest(previous_neg, 1) * neg AS excess
+        FROM ({NEGATIVE_SPIKES}) JOIN held USING (brand)
+        WHERE created_date - day BETWEEN 0 AND 7 GROUP BY brand, created_date, term, neg, previous_neg
+    )
+    SELECT brand, surge_date,
+           (row_number() OVER (PARTITION BY brand, surge_date ORDER BY excess DESC, term))::INTEGER AS term_rank,
+           term, num_posts, previous_posts, excess
+    FROM counts WHERE excess > 0 QUALIFY term_rank <= 5
+"""
+
+AUTHOR_MOOD_SHIFTS = f"""
+    WITH moods AS (
+        SELECT brand, user_id, date_trunc('week', created_date)::DATE AS week_start, {LABEL_COUNTS},
+               CASE WHEN pos > neg THEN 'pos' WHEN pos < neg THEN 'neg' ELSE 'neu' END AS mood
+        FROM ({LABELLED_POSTS}) WHERE user_id IS NOT NULL GROUP BY brand, user_id, week_start
+    )
+    SELECT moods.brand, moods.week_start, coalesce(earlier.mood, 'new') AS previous_mood, moods.mood,
+           count(*) AS authors
+    FROM moods ASOF LEFT JOIN moods earlier
+      ON moods.brand = earlier.brand AND moods.user_id = earlier.user_id AND moods.week_start > earlier.week_start
+    GROUP BY ALL
+"""

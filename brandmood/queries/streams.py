@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from brandmood.config import DEFAULT_CHANNEL, DRAIN
 from brandmood.operators.classifier import Classifier
 from brandmood.operators.cluster_words import TopicMatcher
-from brandmood.operators.lookup import join_lookup
 from brandmood.plans.feed_chain import run_feed_chain
 from brandmood.queries.store import copy_of_store
+from brandmood.scaling.lookup import join_lookup
 from brandmood.session import work_folder
 from brandmood.sources.catalog import Catalog
 from brandmood.sources.channels import FolderChannel
@@ -21,7 +21,14 @@ from brandmood.streaming.clustering import LiveClusters, LiveTopics
 from brandmood.streaming.collector import start_collector
 from brandmood.streaming.delay import DelayLog, throughput
 from brandmood.streaming.ingest import IngestJob
-from brandmood.streaming.live_tables import DailySentiment, Engagement, LatestPosts, LiveTable, SlidingSentiment, TermCounts
+from brandmood.streaming.live_tables import (
+    DailySentiment,
+    Engagement,
+    LatestPosts,
+    LiveTable,
+    SlidingSentiment,
+    TermCounts,
+)
 from brandmood.streaming.traffic import ArrivalLatency, MinuteTable, PostsPerMinute
 
 
@@ -37,16 +44,18 @@ def _watch(tables: Catalog, table: MinuteTable) -> DataFrame:
 
 
 def _follow(tables: Catalog, table: LiveTable | LiveTopics) -> DataFrame:
-    table.start(tables.stream("messages", spread=True), Classifier(tables), work_folder(tables.spark, "checkpoint"), DRAIN)
+    messages = tables.stream("messages", spread=True)
+    table.start(messages, Classifier(tables), work_folder(tables.spark, "checkpoint"), DRAIN)
     return table.read()
 
 
 def collect_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed lines that the collector publishes: English posts that mention a tracked brand."""
     tables, folder = Catalog(spark, data_dir), work_folder(spark, "collector")
-    channel = FolderChannel(f"{folder}/{DEFAULT_CHANNEL}")
-    start_collector(tables.stream("feed_lines", spread=True), Classifier(tables).brands, channel, f"{folder}/checkpoint", pace=DRAIN)
-    return channel.read(spark).select(F.col("msg_id").alias("line_id"), F.lit(DEFAULT_CHANNEL).alias("channel"), "msg_value")
+    feed, channel = tables.stream("feed_lines", spread=True), FolderChannel(f"{folder}/{DEFAULT_CHANNEL}")
+    start_collector(feed, Classifier(tables).brands, channel, f"{folder}/checkpoint", pace=DRAIN)
+    published = channel.read(spark).withColumnRenamed("msg_id", "line_id")
+    return published.select("line_id", F.lit(DEFAULT_CHANNEL).alias("channel"), "msg_value")
 
 
 def stream_classify_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +71,8 @@ def stream_dedup_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Catalog(spark, data_dir)
     store = copy_of_store(tables)
     _ingest(tables, store, skip_known_posts=True)
-    return store.read().where("msg_id IS NOT NULL").select("post_id", "msg_id", "brand", "text", "result", "created_date")
+    added = store.read().where("msg_id IS NOT NULL")
+    return added.select("post_id", "msg_id", "brand", "text", "result", "created_date")
 
 
 def stream_end_to_end_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +88,8 @@ def feed_to_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid form's counts by label, from a store that was filled from the raw feed."""
     tables = Catalog(spark, data_dir)
     feed, requests = tables.stream("feed_lines", spread=True), tables.read("report_requests")
-    return run_feed_chain(feed, Classifier(tables), requests, work_folder(spark, "feed-chain")).drop("from_day", "to_day")
+    counts = run_feed_chain(feed, Classifier(tables), requests, work_folder(spark, "feed-chain"))
+    return counts.drop("from_day", "to_day")
 
 
 def stream_posts_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,5 +140,5 @@ def stream_topic_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_topic_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of topic models that were trained on the store and then went on learning from the stream."""
     tables, topics = Catalog(spark, data_dir), LiveTopics(spark, work_folder(spark, "live-topics"))
-    topics.start_with(tables.read("posts"))
+    topics.start_with(tables.read("posts", spread=True))
     return _follow(tables, topics)

@@ -18,7 +18,8 @@ COLLECT_AND_PUBLISH = """
     FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS post FROM feed_lines)
     WHERE (post ->> '$.lang') = 'en' AND EXISTS (
         FROM brands
-        WHERE contains(lower(post ->> '$.text'), lower(brand)) OR contains(lower(post ->> '$.quoted_status.text'), lower(brand))
+        WHERE contains(lower(post ->> '$.text'), lower(brand))
+           OR contains(lower(post ->> '$.quoted_status.text'), lower(brand))
     )
 """
 
@@ -72,8 +73,8 @@ STREAM_DAILY_SENTIMENT = f"""
 """
 
 STREAM_SLIDING_SENTIMENT = f"""
-    SELECT brand, to_timestamp((floor(epoch(created_at) / 600) - steps_back) * 600) AS window_start, count(*) AS num_posts,
-           count(*) FILTER (result = 'neg') AS neg, count(*) FILTER (result = 'pos') AS pos,
+    SELECT brand, to_timestamp((floor(epoch(created_at) / 600) - steps_back) * 600) AS window_start,
+           count(*) AS num_posts, count(*) FILTER (result = 'neg') AS neg, count(*) FILTER (result = 'pos') AS pos,
            neg / num_posts AS neg_share, avg(score) AS avg_score
     FROM (SELECT *, unnest(range(6)) AS steps_back FROM ({LABELLED_MESSAGES})) GROUP BY brand, window_start
 """
@@ -85,7 +86,8 @@ STREAM_LATEST_POSTS = f"""
 """
 
 STREAM_TERM_COUNTS = f"""
-    SELECT brand, result, term, count(*) AS occurrences, count(DISTINCT msg_id) AS num_posts, min(ingest_ts) AS first_seen
+    SELECT brand, result, term, count(*) AS occurrences, count(DISTINCT msg_id) AS num_posts,
+           min(ingest_ts) AS first_seen
     FROM (SELECT *, unnest({TOKENS}) AS term FROM ({CLASSIFIED_MESSAGES})) GROUP BY ALL
 """
 

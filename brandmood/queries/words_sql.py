@@ -11,7 +11,8 @@ SENTIMENT = "CASE result WHEN 'pos' THEN 'POSITIVE' WHEN 'neu' THEN 'NEUTRAL' EL
 # Common table expressions for the corpus: documents, their tokens, ranked term counts and the vocabulary.
 CORPUS = f"""
     documents AS MATERIALIZED (
-        SELECT row_number() OVER () AS doc, post_id, brand, {SENTIMENT} AS sentiment, created_date, text, {TOKENS} AS tokens
+        SELECT row_number() OVER () AS doc, post_id, brand, {SENTIMENT} AS sentiment, created_date, text,
+               {TOKENS} AS tokens
         FROM posts QUALIFY count(*) OVER (PARTITION BY brand) >= 62
     ), doc_tokens AS (
         SELECT doc, brand, sentiment, unnest(tokens) AS term FROM documents
@@ -21,16 +22,19 @@ CORPUS = f"""
                least(50, count(*) OVER (PARTITION BY brand, sentiment) // 3) AS n
         FROM doc_tokens GROUP BY brand, sentiment, term
     ), cut AS (
-        SELECT *, max(IF(term_rank = n, occurrences, NULL)) OVER (PARTITION BY brand, sentiment) AS threshold FROM ranked
+        SELECT *, max(IF(term_rank = n, occurrences, NULL)) OVER (PARTITION BY brand, sentiment) AS threshold
+        FROM ranked
     ), vocabulary AS (
         SELECT brand, sentiment, term,
-               (row_number() OVER (PARTITION BY brand, sentiment ORDER BY term_rank) - 1)::INTEGER AS term_idx, occurrences
+               (row_number() OVER (PARTITION BY brand, sentiment ORDER BY term_rank) - 1)::INTEGER AS term_idx,
+               occurrences
         FROM cut WHERE n = 0 OR occurrences < threshold
     ), doc_terms AS (
         SELECT brand, sentiment, doc, term, term_idx, count(*)::INTEGER AS c
         FROM doc_tokens JOIN vocabulary USING (brand, sentiment, term) GROUP BY ALL
     ), vocab_sizes AS (
-        SELECT brand, sentiment, count(*) AS vocab_size, sum(occurrences)::BIGINT AS kept_tokens FROM vocabulary GROUP BY ALL
+        SELECT brand, sentiment, count(*) AS vocab_size, sum(occurrences)::BIGINT AS kept_tokens
+        FROM vocabulary GROUP BY ALL
     )
 """
 
@@ -43,7 +47,9 @@ POST_TOKENS = f"SELECT post_id, brand, {TOKENS} AS tokens FROM posts"
 
 TERM_COUNTS = f"WITH {CORPUS} SELECT * EXCLUDE (n) FROM ranked"
 
-STOP_WORDS = f"WITH {CORPUS} SELECT brand, sentiment, term, occurrences, threshold FROM cut WHERE occurrences >= threshold"
+STOP_WORDS = f"""
+    WITH {CORPUS} SELECT brand, sentiment, term, occurrences, threshold FROM cut WHERE occurrences >= threshold
+"""
 
 GROUP_VOCABULARY = f"WITH {CORPUS} SELECT * FROM vocabulary"
 

@@ -21,7 +21,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def observe_sums(frame: DataFrame, **amounts: Column) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
-    """A frame that adds up whole-number ``amounts`` during its first action, and a function to get the sums after it."""
+    """A frame that adds up whole-number ``amounts`` during its first action, and a function that gets the sums."""
     observation = Observation()
     observed = frame.observe(observation, *(F.sum(value.cast("bigint")).alias(name) for name, value in amounts.items()))
     return observed, lambda: {name: observation.get.get(name) or 0 for name in amounts}

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
-from brandmood.operators.frames import ROW_ID, materialize_with_sums, with_row_id
+from brandmood.scaling.frames import ROW_ID, materialize_with_sums, with_row_id
 
 BROADCAST_BYTES = 64 * 2**20
 HOT_KEYS = 50_000
@@ -32,12 +32,17 @@ def rows_if_few(table: DataFrame, limit: int) -> list[Row] | None:
 
 
 class LookupTable:
-    """A table with one or a few rows per key, computed and measured once, for large inputs to be joined to."""
+    """A table with one or a few rows per key, computed and measured once, for large inputs to be joined to.
 
-    def __init__(self, table: DataFrame, on: Sequence[str]):
+    Attributes:
+        rows: the checkpointed table.
+        sums: its ``bytes``, and the sums of any further whole-number ``amounts``.
+    """
+
+    def __init__(self, table: DataFrame, on: Sequence[str], **amounts: Column):
         self.on = list(on)
-        self.rows, sums = materialize_with_sums(table, size=_row_bytes(table))
-        self.is_small = sums["size"] <= BROADCAST_BYTES
+        self.rows, self.sums = materialize_with_sums(table, bytes=_row_bytes(table), **amounts)
+        self.is_small = self.sums["bytes"] <= BROADCAST_BYTES
 
     def join(self, frame: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``frame`` to the table (``inner``, ``left``, ``semi`` or ``anti``) without overloading any task.

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brandmood.operators.frames import materialize
-from brandmood.operators.lookup import join_lookup
+from brandmood.scaling.frames import materialize
+from brandmood.scaling.lookup import join_lookup
 
 WINDOW_ROWS = 2_000_000
 

@@ -18,12 +18,15 @@ from brandmood.sources.tables import Table
 KAFKA_SCHEME = "kafka://"
 KAFKA_PARTITION_BITS = 16
 
+# A backlog is worked off in micro-batches of at most this size, so that a failure repeats only one of them.
+MAX_BATCH_BYTES = 16 * 2**30
+MAX_BATCH_MESSAGES = 100_000_000
+
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files that appear anywhere under a folder, or a single file."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit)
     # The file source refuses the path of a file, but takes a pattern that matches only that file.
     return reader.parquet(f"{path[:-1]}[{path[-1]}]" if Folder(spark, path).is_file() else path)
 
@@ -77,8 +80,13 @@ class KafkaChannel:
 
     @property
     def source_options(self) -> dict[str, str]:
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic, "startingOffsets": "earliest"}
-        return options | ({"maxOffsetsPerTrigger": str(self.batch_limit)} if self.batch_limit else {})
+        """The options of Spark's Kafka source for this topic."""
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.topic,
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": str(self.batch_limit or MAX_BATCH_MESSAGES),
+        }
 
 
 Channel = FolderChannel | KafkaChannel

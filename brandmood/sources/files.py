@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -17,7 +18,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark.sparkContext._jvm
+        self._hadoop_path = self._java_class("org.apache.hadoop.fs.Path")
         self._files = self._at().getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._published: set[str] = set()
 
@@ -37,7 +39,10 @@ class Folder:
         """The names of the entries, sorted; none if there is no such folder."""
         if not self._files.isDirectory(self._at(name)):
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._at(name)))
+        # The paths cross into Python as one string, since a busy stream adds tens of thousands of entries a day.
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._at(name)))
+        lines = self._java_class("scala.collection.mutable.ArraySeq").make(paths).mkString("\n")
+        return sorted(line.rpartition("/")[2] for line in lines.splitlines())
 
     def size(self, name: str = "") -> int:
         """The bytes of all files in it."""
@@ -76,5 +81,8 @@ class Folder:
             self._files.delete(self._at(name), True)
             self._published.remove(name)
 
-    def _at(self, name: str = ""):
+    def _at(self, name: str = "") -> JavaObject:
         return self._hadoop_path(self / name)
+
+    def _java_class(self, name: str) -> JavaClass:
+        return getattr(self._jvm, name)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandmood import schemas
-from brandmood.operators.frames import observe_sums, union_all
+from brandmood.scaling.frames import observe_sums, union_all
 from brandmood.sources.editions import edition_after, editions_among
 from brandmood.sources.files import Folder
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,9 +13,9 @@ from brandmood.config import Pace, TopicSettings
 from brandmood.functions.labels import LABELS, sums
 from brandmood.operators.classifier import Classifier
 from brandmood.operators.cluster_words import TopicMatcher
-from brandmood.operators.frames import cached, materialize, union_all, with_row_id
-from brandmood.operators.lookup import LookupTable
 from brandmood.operators.parsing import valid_posts
+from brandmood.scaling.frames import cached, materialize, union_all, with_row_id
+from brandmood.scaling.lookup import LookupTable
 from brandmood.sources.tables import Table, UpsertTable
 from brandmood.streaming.runner import for_each_batch
 from brandmood.topics import lda, tasks
@@ -36,14 +38,13 @@ class LiveClusters:
     ) -> StreamingQuery:
         """Append each classified post to its label's table, in the stored topic whose words it uses most."""
 
-        def append(rows: DataFrame, batch: str) -> None:
-            posts = topics.assign(classifier.classify(valid_posts(rows)))
-            posts = posts.withColumn("topic", F.col("topic").cast("string"))
-            with cached(posts.select("result", *schemas.column_names(self.schema))) as assigned:
+        def append(posts: DataFrame, batch: str) -> None:
+            rows = topics.assign(classifier.classify(posts)).withColumn("topic", F.col("topic").cast("string"))
+            with cached(rows.select("result", *schemas.column_names(self.schema))) as assigned:
                 for label, table in self.tables.items():
                     table.append(assigned.where(F.col("result") == label).drop("result"), batch)
 
-        return for_each_batch(messages, append, checkpoint, pace)
+        return for_each_batch(valid_posts(messages), append, checkpoint, pace)
 
     def read(self) -> DataFrame:
         """The rows of all three tables, with their label as ``result`` and ``topic`` as a number."""
@@ -69,7 +70,6 @@ class LiveTopics:
 
     def __init__(self, spark: SparkSession, path: str, settings: TopicSettings = TopicSettings()):
         self._settings = settings
-        self._summed_counts = lda.sum_arrays("counts", settings.num_topics)
         self._table = UpsertTable(spark, path, self.schema, self._merge)
 
     def start_with(self, posts: DataFrame) -> None:
@@ -77,7 +77,7 @@ class LiveTopics:
         if not self._table.is_new():
             return
         corpus = Corpus(posts, self._settings)
-        vocabulary = lda.fit(corpus, [self._settings.num_topics]).select(*TERM, "counts")
+        vocabulary = lda.fit(corpus, [self._num_topics]).select(*TERM, "counts")
         terms = vocabulary.unionByName(corpus.terms.stop_words().select(*TERM), allowMissingColumns=True)
         self._table.start_with(
             terms.selectExpr("*", "0L AS stream_tokens", "bigint(counts IS NOT NULL) AS admitted", "false AS is_new")
@@ -88,12 +88,12 @@ class LiveTopics:
     ) -> StreamingQuery:
         """Learn from a stream of messages."""
 
-        def learn(rows: DataFrame, batch: str) -> None:
+        def learn(posts: DataFrame, batch: str) -> None:
             if not self._table.has_batch(batch):
-                documents = with_row_id(as_documents(classifier.classify(valid_posts(rows))))
+                documents = with_row_id(as_documents(classifier.classify(posts)))
                 self._table.append(self._additions(documents), batch)
 
-        return for_each_batch(messages, learn, checkpoint, pace)
+        return for_each_batch(valid_posts(messages), learn, checkpoint, pace)
 
     def read(self) -> DataFrame:
         """Each term's ``weight`` in each topic, its ``stream_tokens``, and whether it ``is_new`` since training."""
@@ -102,6 +102,16 @@ class LiveTopics:
         by_topic = terms.select("*", F.posexplode("weights").alias("topic", "weight"))
         return by_topic.select(*GROUP, "topic", "term", "weight", "stream_tokens", "is_new")
 
+    @cached_property
+    def _num_topics(self) -> int:
+        """As the settings say for new models. Models that are written already keep the number that they have."""
+        written = None if self._table.is_new() else self._table.read_unmerged().where("counts IS NOT NULL").first()
+        return len(written.counts) if written else self._settings.num_topics
+
+    @cached_property
+    def _summed_counts(self) -> Column:
+        return lda.sum_arrays("counts", self._num_topics)
+
     def _additions(self, documents: DataFrame) -> DataFrame:
         """The rows that some documents add to the models."""
         terms = materialize(self._weigh_terms(documents))
@@ -121,7 +131,7 @@ class LiveTopics:
         model = self._table.read_unmerged()
         used = LookupTable(documents.select(*GROUP, F.explode("tokens").alias("term")).distinct(), TERM)
         terms = self._merge(used.join(model, "semi").unionByName(used.rows, allowMissingColumns=True))
-        no_counts = F.array_repeat(F.lit(0.0), self._settings.num_topics)
+        no_counts = F.array_repeat(F.lit(0.0), self._num_topics)
         terms = terms.where("counts IS NOT NULL OR admitted IS NULL").select(
             *TERM, F.coalesce("counts", no_counts).alias("counts"), F.zeroifnull("admitted").alias("admitted")
         )

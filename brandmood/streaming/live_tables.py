@@ -18,8 +18,9 @@ from brandmood.functions.labels import has_label, sums
 from brandmood.functions.text import topic_tokens
 from brandmood.operators.classifier import Classifier
 from brandmood.operators.parsing import valid_posts
-from brandmood.operators.ranking import top_rows
 from brandmood.operators.terms import count_terms
+from brandmood.operators.versions import COUNTERS
+from brandmood.scaling.ranking import top_rows
 from brandmood.sources.tables import UpsertTable
 from brandmood.streaming.runner import for_each_batch
 
@@ -32,13 +33,15 @@ class LiveTable(ABC):
     def __init__(self, spark: SparkSession, path: str):
         self._table = UpsertTable(spark, path, self.schema, self._merge)
 
-    def start(self, messages: DataFrame, classifier: Classifier, checkpoint: str, pace: Pace = Pace()) -> StreamingQuery:
+    def start(
+        self, messages: DataFrame, classifier: Classifier, checkpoint: str, pace: Pace = Pace()
+    ) -> StreamingQuery:
         """Keep the table current from a stream of messages."""
 
-        def upsert(rows: DataFrame, batch: str) -> None:
-            self._table.append(self._rows(valid_posts(rows), classifier), batch)
+        def upsert(posts: DataFrame, batch: str) -> None:
+            self._table.append(self._rows(posts, classifier), batch)
 
-        return for_each_batch(messages, upsert, checkpoint, pace)
+        return for_each_batch(valid_posts(messages), upsert, checkpoint, pace)
 
     def read(self) -> DataFrame:
         """The summary as of the last finished batch."""
@@ -60,10 +63,10 @@ class Engagement(LiveTable):
         "post_id bigint, deliveries bigint, first_seen timestamp, "
         "last_seen timestamp, msg_id bigint, brand string, retweet_count bigint, fav_count bigint"
     )
-    _of_newest = ("last_seen", "msg_id", "brand", "retweet_count", "fav_count")
+    _of_newest = ("last_seen", "msg_id", "brand", *COUNTERS)
 
     def read(self) -> DataFrame:
-        return super().read().select("post_id", "brand", "retweet_count", "fav_count", "deliveries", "first_seen", "last_seen")
+        return super().read().select("post_id", "brand", *COUNTERS, "deliveries", "first_seen", "last_seen")
 
     def _rows(self, posts: DataFrame, classifier: Classifier) -> DataFrame:
         branded = classifier.brands.branded(posts).withColumnRenamed("ingest_ts", "last_seen")
@@ -90,10 +93,12 @@ class DailySentiment(LiveTable):
         self._table.start_with(posts.where(has_label()).selectExpr(*self._key, *counts, "sentiment_score AS score"))
 
     def read(self) -> DataFrame:
-        return super().read().selectExpr(*self._key, "num_posts", "from_stream", "try_divide(score, scored) AS avg_score")
+        avg_score = F.try_divide("score", "scored").alias("avg_score")
+        return super().read().select(*self._key, "num_posts", "from_stream", avg_score)
 
     def _rows(self, posts: DataFrame, classifier: Classifier) -> DataFrame:
-        return classifier.label(posts).selectExpr(*self._key, "1L AS num_posts", "1L AS from_stream", "1L AS scored", "score")
+        counts = ("1L AS num_posts", "1L AS from_stream", "1L AS scored")
+        return classifier.label(posts).selectExpr(*self._key, *counts, "score")
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self._key).agg(*sums("num_posts", "from_stream", "scored", "score"))
@@ -149,7 +154,7 @@ class TermCounts(LiveTable):
     schema = "brand string, result string, term string, occurrences bigint, num_posts bigint, first_seen timestamp"
 
     def _rows(self, posts: DataFrame, classifier: Classifier) -> DataFrame:
-        documents = classifier.classify(posts).select("brand", "result", "ingest_ts", topic_tokens("text").alias("tokens"))
+        documents = classifier.classify(posts).withColumn("tokens", topic_tokens("text"))
         return count_terms(documents, ["brand", "result"], F.min("ingest_ts").alias("first_seen"))
 
     def _merge(self, rows: DataFrame) -> DataFrame:

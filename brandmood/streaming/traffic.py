@@ -39,12 +39,19 @@ class MinuteTable(ABC):
 
     def start(self, messages: DataFrame, checkpoint: str, pace: Pace = Pace()) -> StreamingQuery:
         """Keep the table current from a stream of messages."""
-        return for_each_batch(self.summarise(messages), self._table.append, checkpoint, pace, output_mode="update")
+        return for_each_batch(self.summarise(messages), self._upsert, checkpoint, pace, output_mode="update")
 
     def read(self) -> DataFrame:
         """The figures as of the last finished batch."""
         return self._table.read()
 
+    def _upsert(self, minutes: DataFrame, batch: str) -> None:
+        if self._table.has_batch(batch):
+            # A stop came between writing and checkpointing. Spark saves its state only if the batch is computed.
+            minutes.write.format("noop").mode("append").save()
+        else:
+            self._table.append(minutes, batch)
+
     def _newest_rows(self, rows: DataFrame) -> DataFrame:
         minute, *figures = schemas.column_names(self.schema)
         return rows.groupBy(minute).agg(*(F.max_by(name, figures[0]).alias(name) for name in figures))

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from brandmood.operators.frames import ROW_ID
-from brandmood.operators.lookup import LookupTable
+from brandmood.scaling.frames import ROW_ID
+from brandmood.scaling.lookup import LookupTable
 from brandmood.topics.tasks import BLOCK, GROUP
 
 Task = Callable[[pa.Table, pa.Table], pa.Table]

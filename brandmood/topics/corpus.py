@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from brandmood.config import TopicSettings
 from brandmood.functions.labels import sentiment_of_label, total
 from brandmood.functions.text import topic_tokens
-from brandmood.operators.frames import ROW_ID, compute_once, materialize_with_sums, with_row_id
-from brandmood.operators.lookup import LookupTable, join_lookup
-from brandmood.operators.ranking import number_rows
 from brandmood.operators.terms import count_terms
+from brandmood.scaling.frames import ROW_ID, compute_once, materialize_with_sums, with_row_id
+from brandmood.scaling.lookup import LookupTable, join_lookup
+from brandmood.scaling.ranking import number_rows
 from brandmood.topics.blocks import Blocks
 from brandmood.topics.tasks import GROUP
 
@@ -121,7 +121,7 @@ class Corpus:
         return Blocks(self.documents, self.terms.groups, self.settings.block_tokens)
 
     def vectors(self) -> DataFrame:
-        """Each eligible document as a sparse vector: ``vocab_size``, ascending term ``indices`` and their ``counts``."""
+        """Each eligible document as a sparse vector: ``vocab_size``, ascending term ``indices`` and ``counts``."""
         document = [ROW_ID, *self.carry, *GROUP]
         tokens = self.documents.select(*document, F.explode_outer("tokens").alias("term"))
         found = (

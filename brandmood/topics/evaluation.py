@@ -47,7 +47,7 @@ def compare_topic_counts(
 
 
 def match_to_stored(topic_words: DataFrame, cluster_topics: DataFrame) -> DataFrame:
-    """Each new topic with the stored ``old_topic`` of its group whose words have the greatest Jaccard ``similarity``."""
+    """Each new topic with its group's ``old_topic`` whose words have the greatest Jaccard ``similarity``."""
 
     def similarity(stored: Column) -> Column:
         old_words = F.array_remove(stored, "")

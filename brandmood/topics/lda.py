@@ -14,8 +14,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from brandmood.operators.frames import cached, materialize
-from brandmood.operators.lookup import join_lookup
+from brandmood.scaling.frames import cached, materialize
+from brandmood.scaling.lookup import join_lookup
 from brandmood.topics import tasks
 from brandmood.topics.blocks import for_each_block, partition_by_block
 from brandmood.topics.corpus import GROUP, Corpus

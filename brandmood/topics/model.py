@@ -12,9 +12,10 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
 from brandmood.config import TopicSettings
 from brandmood.functions.labels import label_of_sentiment
-from brandmood.operators.frames import with_row_id
-from brandmood.operators.lookup import LookupTable
-from brandmood.operators.ranking import list_in_order, top_rows
+from brandmood.operators.clusters import CLUSTER
+from brandmood.scaling.frames import with_row_id
+from brandmood.scaling.lookup import LookupTable
+from brandmood.scaling.ranking import list_in_order, top_rows
 from brandmood.sources.editions import current_edition, new_edition
 from brandmood.topics import lda, tasks
 from brandmood.topics.blocks import Blocks, document_totals
@@ -74,7 +75,7 @@ class TopicModels:
         return self.top_terms(count).groupBy("brand", result, "topic").agg(words)
 
     def infer(self, posts: DataFrame, carry: Sequence[str], settings: TopicSettings = TopicSettings()) -> DataFrame:
-        """Each post's group and ``carry`` columns, its ``known_tokens``, ``mixture``, main ``topic`` and ``topic_share``.
+        """Each post's group, ``carry`` columns, ``known_tokens``, ``mixture``, main ``topic`` and ``topic_share``.
 
         The last three are null for a post without known tokens. The models don't change.
         """
@@ -88,6 +89,19 @@ class TopicModels:
         inferred = self._infer(corpus.blocks, corpus.documents.select(*GROUP, *corpus.carry).schema)
         return corpus.terms.groups.join(inferred).where("vocab_size > 0").select(*inferred.columns)
 
+    def typical_posts(self, corpus: Corpus, count: int = 3) -> DataFrame:
+        """Each topic's ``words`` and its distinct posts of greatest ``topic_share``. The corpus carries ``post_id``."""
+        result = label_of_sentiment(F.col("sentiment")).alias("result")
+        posts = (
+            self.assign(corpus)
+            .where("topic IS NOT NULL")
+            .groupBy("brand", result, "topic", "post_id")
+            .agg(F.max("topic_share").alias("topic_share"))
+        )
+        typical = top_rows(posts, CLUSTER, [F.desc("topic_share"), F.desc("post_id")], count, "post_rank")
+        with_words = typical.join(self.topic_words(corpus.settings.words_per_topic), list(CLUSTER))
+        return with_words.select(*CLUSTER, "post_rank", "post_id", "topic_share", "words")
+
     def _infer(self, blocks: Blocks, kept: StructType) -> DataFrame:
         schema = StructType(list(kept)).add("known_tokens", IntegerType()).add("mixture", ArrayType(DoubleType()))
         carry = [name for name in kept.names if name not in GROUP]

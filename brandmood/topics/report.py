@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brandmood.operators.ranking import list_in_order
+from brandmood.scaling.ranking import list_in_order
 from brandmood.sources.editions import new_edition
 from brandmood.topics.corpus import GROUP
 from brandmood.topics.model import TopicModels

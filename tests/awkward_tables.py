@@ -7,7 +7,7 @@ from tests.support import ABSENT, DAY, NOON, post_json
 
 WORDS = (
     "good bad fine meh very barely not isn't über GOOD battery Battery charger cable screen camera lens price "
-    "refund #parcel late;again @name great! http://x.example/a straße 𝐛𝐢𝐠𝐠 été été ぬもらぴ 😡 €20 a|b it's"
+    "refund #parcel late;again @name great! http://x.example/a straße 𝐛𝐢𝐠𝐠 été e\u0301te\u0301 ぬもらぴ 😡 €20 a|b it's"
 ).split() + [f"word{first}{second}" for first in "abcdef" for second in "uvwxyz"]
 NAMES = ["Acme", "Acme", "Acme", "acme", "Zed Go", "Zed", "Café+", "CAFÉ+", "Acmeville", "", "", ""]
 STORED_BRANDS = ["Acme"] * 4 + ["Zed Go", "Café+", "", "a/b_c=d%20 [*]"] * 2
@@ -88,6 +88,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
     posts += [(600, "Wordless", pick([None, "a b"]), "pos", DAY) + (None,) * 6] * 62
     posts += [(601, "All tied", "alpha beta gamma delta", None, DAY) + (None,) * 6] * 62
     posts += [(602, "Two words", "alpha alpha beta", "neu", DAY) + (None,) * 6] * 62
+    unlisted_praise = ["superb", "Superb but bad", "good good superb"]
+    posts += [(603, "Adored", pick(unlisted_praise), "pos", DAY, pick([0.8, 0.9])) + (None,) * 5 for _ in range(40)]
     typed = STORED_BRANDS + ["acme", " Acme", "x' OR '1'='1", "Zed", None]
     return {
         "feed_lines": [(line_id, body(), arrival()) for line_id in range(300)],

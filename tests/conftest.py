@@ -1,16 +1,29 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from brandmood.operators.classifier import Classifier
+from brandmood.queries.index import named_queries
 from brandmood.session import CHECKPOINT_SETTING, build_session
+from tests.awkward_tables import awkward_tables
+from tests.support import catalog_of, records
+
+# The tests run thousands of tiny jobs, for which a JVM that starts fast beats one that optimises well.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -XX:+UseParallelGC -Xmn1g"
+)
+QUERIES_AT_ONCE = 4
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "2",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -23,25 +36,60 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample tables at each size."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def far_spark(spark):
+    """A session whose time zone has daylight saving and is a half hour off UTC."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+    return session
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> Path:
+    """The sample tables of medium size."""
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> Path:
+    """The tables of ``awkward_tables``."""
+    folder = tmp_path_factory.mktemp("awkward")
+    catalog_of(spark, folder, **awkward_tables())
+    return folder
+
+
+@pytest.fixture(scope="session")
+def classifier(spark, tmp_path_factory) -> Classifier:
+    """A classifier with the small brand list, lexicon and ASCII map of ``support``."""
+    return Classifier(catalog_of(spark, tmp_path_factory.mktemp("tables")))
+
+
+@pytest.fixture(scope="module")
+def start_queries():
+    """Starts queries by name, several at a time to keep the cores busy, and gives each one's future rows."""
+    queries, pool = named_queries(), ThreadPoolExecutor(QUERIES_AT_ONCE)
+
+    def start(spark, data_dir, names) -> dict[str, Future]:
+        def rows_of(name):
+            return records(queries[name](spark, str(data_dir)))
+
+        return {name: pool.submit(rows_of, name) for name in names}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def far_time_zone(spark):
-    """Runs a test in a session zone that has daylight saving and is a half hour off UTC."""
-    spark.conf.set("spark.sql.session.timeZone", "America/St_Johns")
-    yield
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+def large_tables(monkeypatch):
+    """Sets the size limits so low that every table counts as large."""
+    monkeypatch.setattr("brandmood.scaling.lookup.BROADCAST_BYTES", 0)
+    monkeypatch.setattr("brandmood.scaling.lookup.HOT_KEYS", 2)
+    monkeypatch.setattr("brandmood.scaling.lookup.INLINE_ROWS", 0)
+    monkeypatch.setattr("brandmood.scaling.ranking.WINDOW_ROWS", 0)
+    monkeypatch.setattr("brandmood.operators.brands.SEARCHED_BRANDS", 0)
 
 
 @pytest.fixture(params=["small tables", "large tables"])
-def any_table_size(request, monkeypatch):
-    """Runs a test as it is, and again with size limits so low that every table counts as large."""
+def any_table_size(request):
+    """Runs a test as it is, and again with ``large_tables``."""
     if request.param == "large tables":
-        monkeypatch.setattr("brandmood.operators.lookup.BROADCAST_BYTES", 0)
-        monkeypatch.setattr("brandmood.operators.lookup.HOT_KEYS", 2)
-        monkeypatch.setattr("brandmood.operators.lookup.INLINE_ROWS", 0)
-        monkeypatch.setattr("brandmood.operators.ranking.WINDOW_ROWS", 0)
-        monkeypatch.setattr("brandmood.operators.brands.SEARCHED_BRANDS", 0)
+        request.getfixturevalue("large_tables")

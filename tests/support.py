@@ -1,8 +1,10 @@
 """Building small inputs and comparing results. All posts, brands and authors in the tests are made up."""
 
+import io
 import json
 import math
 import re
+from contextlib import redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -103,11 +105,24 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in records(picked)), key=_sort_key)
 
 
+def grouped(rows: list[dict], *key: str) -> dict[tuple, list[dict]]:
+    groups = {}
+    for row in rows:
+        groups.setdefault(tuple(row[name] for name in key), []).append(row)
+    return groups
+
+
 def by_id(rows: DataFrame, column: str, key: str = "id") -> list:
     """One column's values in the order of a key."""
     return [value for _, value in tuples(rows, key, column)]
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(data_dir: Path, statement: str) -> list[dict]:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:

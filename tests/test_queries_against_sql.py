@@ -5,44 +5,70 @@ import importlib
 import pytest
 
 from brandmood.queries.index import named_queries
-from tests.awkward_tables import awkward_tables
 from tests.support import assert_same_rows, catalog_of, run_sql
 
+STATEMENTS = {
+    name: statement
+    for name, query in named_queries().items()
+    if (statement := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
 
-def stated_queries():
-    for name, query in named_queries().items():
-        statement = getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None)
-        if statement:
-            yield pytest.param(query, statement, id=name)
+# Between them, these use every lookup, dictionary and ranking that has a second way for large tables.
+SIZE_DEPENDENT = (
+    "stream_topic_assign",
+    "stream_dedup_posts",
+    "quote_chain_brand",
+    "brand_match_losses",
+    "range_report",
+    "post_term_vectors",
+    "corpus_summary",
+    "topic_coherence",
+)
 
 
-@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_on_the_sample_tables(spark, data_root, query, statement):
-    data_dir = data_root / "sf0.01"
-    expected = run_sql(data_dir, statement)
-    assert expected
-    assert_same_rows(query(spark, str(data_dir)), expected)
+def chosen_queries(request) -> list[str]:
+    """The queries that the tests of a class were selected for."""
+    return [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("awkward")
-    catalog_of(spark, folder, **awkward_tables())
-    return folder
+class TestSampleTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(request, start_queries, spark, sample_dir):
+        return start_queries(spark, sample_dir, chosen_queries(request))
 
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_same_rows(self, results, sample_dir, name):
+        expected = run_sql(sample_dir, STATEMENTS[name])
+        assert expected
+        assert_same_rows(results[name].result(), expected)
 
-@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_on_awkward_tables_in_a_far_time_zone(spark, awkward_dir, far_time_zone, query, statement):
-    expected = run_sql(awkward_dir, statement)
-    assert expected
-    assert_same_rows(query(spark, str(awkward_dir)), expected)
 
+class TestAwkwardTablesInAFarTimeZone:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(request, start_queries, far_spark, awkward_dir):
+        return start_queries(far_spark, awkward_dir, chosen_queries(request))
 
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return catalog_of(spark, tmp_path_factory.mktemp("empty"), brands=[], lexicon=[], ascii_map=[]).folder
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_same_rows(self, results, awkward_dir, name):
+        expected = run_sql(awkward_dir, STATEMENTS[name])
+        assert expected
+        assert_same_rows(results[name].result(), expected)
 
 
-@pytest.mark.parametrize("name", named_queries())
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert named_queries()[name](spark, empty_dir).collect() == []
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(request, start_queries, spark, tmp_path_factory):
+        tables = catalog_of(spark, tmp_path_factory.mktemp("empty"), brands=[], lexicon=[], ascii_map=[])
+        return start_queries(spark, tables.folder, chosen_queries(request))
+
+    @pytest.mark.parametrize("name", named_queries())
+    def test_no_rows(self, results, name):
+        assert results[name].result() == []
+
+
+def test_same_rows_when_nothing_is_small_enough_to_broadcast(start_queries, spark, awkward_dir, large_tables):
+    for name, rows in start_queries(spark, awkward_dir, SIZE_DEPENDENT).items():
+        assert_same_rows(rows.result(), run_sql(awkward_dir, STATEMENTS[name]))
