@@ -25,7 +25,8 @@ class BrandList:
     def __init__(self, brands: DataFrame):
         self.table = brands
         rows = rows_if_few(brands.select("list_rank", "brand"), SEARCHED_BRANDS)
-        self._names = None if rows is None else F.lit([row.brand for row in sorted(rows)]).cast("array<string>")
+        self.is_inline = rows is not None
+        self._names = F.lit([row.brand for row in sorted(rows or [])]).cast("array<string>")
 
     def named_in(self, frame: DataFrame, ignore_case: bool = False, **texts: str) -> DataFrame:
         """Add one array per keyword with the brands that its text column names, in list order.
@@ -34,7 +35,7 @@ class BrandList:
         """
         fold = F.lower if ignore_case else lambda column: column
         searched = {into: F.coalesce(fold(F.col(text)), F.lit("")) for into, text in texts.items()}
-        if self._names is None:
+        if not self.is_inline:
             index = self._caseless_index if ignore_case else self._exact_index
             for into, text in searched.items():
                 frame = index.named_in(frame, text, into)

@@ -31,12 +31,32 @@ class Classifier:
     def ascii_map(self) -> AsciiMap:
         return AsciiMap(self._catalog.read("ascii_map"))
 
+    @property
+    def works_on_streams(self) -> bool:
+        """Whether all three travel in the plan. A table that is too large for this is joined, which needs a batch."""
+        return self.brands.is_inline and self.lexicon.dictionary.is_inline and self.ascii_map.dictionary.is_inline
+
     def label(self, posts: DataFrame) -> DataFrame:
         """The posts that name a brand, with their ``brand``, ``score`` and ``result``."""
         return self.lexicon.score(self.brands.branded(posts))
 
     def classify(self, posts: DataFrame) -> DataFrame:
         """The labelled posts as rows of the store. Their text turns ASCII only after matching and scoring."""
-        rows = self.ascii_map.transliterate(self.label(posts)).drop("text")
-        rows = rows.withColumnsRenamed({"ascii_text": "text", "score": "sentiment_score"})
-        return rows.select(*schemas.column_names(schemas.STORED_POSTS))
+        return as_stored(self._in_ascii(self.label(posts)))
+
+    def triage(self, parsed: DataFrame) -> DataFrame:
+        """``classify`` for parsed messages, in a pass that also keeps the rejected ones for the quarantine.
+
+        The two kinds of rows are then taken with ``as_stored(accepted(...))`` and ``rejected(...)``.
+        """
+        kept = self.brands.match(parsed).where("brand IS NOT NULL OR reason IS NOT NULL")
+        return self._in_ascii(self.lexicon.score(kept.drop("quoted_id", "quoted_text", "matched_in")))
+
+    def _in_ascii(self, posts: DataFrame) -> DataFrame:
+        spelled = self.ascii_map.transliterate(posts).drop("text", "replaced", "dropped")
+        return spelled.withColumnRenamed("ascii_text", "text")
+
+
+def as_stored(posts: DataFrame) -> DataFrame:
+    """Classified posts with just the columns of the store."""
+    return posts.withColumnRenamed("score", "sentiment_score").selectExpr(*schemas.column_names(schemas.STORED_POSTS))

@@ -9,7 +9,7 @@ from brandmood.functions.text import topic_tokens
 from brandmood.functions.topic_words import best_topic
 from brandmood.operators.clusters import CLUSTER, members, stored_words, topics_by_group
 from brandmood.scaling.frames import compute_once, materialize
-from brandmood.scaling.lookup import Dictionary, LookupTable, join_lookup
+from brandmood.scaling.lookup import Dictionary, LookupTable
 
 
 def word_usage(cluster_posts: DataFrame, cluster_topics: DataFrame, posts: DataFrame) -> DataFrame:
@@ -41,18 +41,20 @@ def coherence(cluster_topics: DataFrame, posts: DataFrame) -> DataFrame:
     meet are counted, and only once for each distinct set of the topic's words that posts hold.
     """
     topics = stored_words(cluster_topics).withColumn("words", F.array_distinct(F.array_remove("words", "")))
-    topics = topics.withColumn("num_words", F.size("words"))
+    topics = LookupTable(topics.withColumn("num_words", F.size("words")), ["brand", "result"])
     documents = compute_once(posts.select("brand", "result", "text"), tokens=topic_tokens("text"))
     word_sets = (
-        join_lookup(documents, topics, ["brand", "result"])
-        .groupBy(*CLUSTER, "num_words", _places_among("words", "tokens").alias("held"))
+        topics.join(documents)
+        .groupBy(*CLUSTER, F.array_intersect("words", "tokens").alias("held"))
         .agg(F.count("*").alias("posts"))
+        .join(topics.rows, list(CLUSTER))
+        .withColumn("places", F.transform("held", lambda word: F.array_position("words", word)))
     )
     a, b, posts_with_both = F.col("a"), F.col("b"), F.col("posts")
-    later_words = F.col("num_words") - 1 - a
+    later_words = F.col("num_words") - a
     scores = (
-        word_sets.withColumn("a", F.explode("held"))
-        .withColumn("b", F.explode(F.filter("held", lambda place: place >= a)))
+        word_sets.withColumn("a", F.explode("places"))
+        .withColumn("b", F.explode(F.filter("places", lambda place: place >= a)))
         .groupBy(*CLUSTER, "num_words", a, b)
         .agg(F.sum("posts").alias("posts"))
         .groupBy(*CLUSTER)
@@ -62,7 +64,7 @@ def coherence(cluster_topics: DataFrame, posts: DataFrame) -> DataFrame:
             F.sum(F.when(a == b, later_words * F.ln(posts_with_both))).alias("denominators"),
         )
     )
-    return topics.join(scores, list(CLUSTER), "left").select(
+    return topics.rows.join(scores, list(CLUSTER), "left").select(
         *CLUSTER,
         "num_words",
         F.zeroifnull("num_pairs").alias("num_pairs"),
@@ -70,11 +72,6 @@ def coherence(cluster_topics: DataFrame, posts: DataFrame) -> DataFrame:
     )
 
 
-def _places_among(words: str, tokens: str) -> Column:
-    """The positions of those ``words`` that are among the ``tokens``."""
-    return F.array_compact(F.transform(words, lambda word, place: F.when(F.array_contains(tokens, word), place)))
-
-
 class TopicMatcher:
     """Puts posts into stored topics by their words alone, which needs no trained model."""
 

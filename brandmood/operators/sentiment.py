@@ -32,11 +32,11 @@ class Lexicon:
     def __init__(self, lexicon: DataFrame):
         self.table = lexicon
         entry = F.struct("term", "kind", "valence")
-        self._dictionary = Dictionary(lexicon.select(F.col("term").alias("key"), entry.alias("value")))
+        self.dictionary = Dictionary(lexicon.select(F.col("term").alias("key"), entry.alias("value")))
 
     def with_entries(self, posts: DataFrame, words: Column) -> DataFrame:
         """Add the array ``ENTRIES``: the lexicon's row for each of the ``words``, null for an unknown one."""
-        return self._dictionary.look_up(posts, words, ENTRIES)
+        return self.dictionary.look_up(posts, words, ENTRIES)
 
     def score(self, posts: DataFrame) -> DataFrame:
         """Add each text's number of sentiment words (``hits``), its ``score`` and its label ``result``."""

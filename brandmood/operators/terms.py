@@ -18,8 +18,14 @@ from brandmood.scaling.ranking import top_rows
 TRACKED_TERMS = 10_000
 
 
-def count_terms(documents: DataFrame, group: Sequence[str], *more: Column) -> DataFrame:
-    """Per group and ``term`` of the arrays ``tokens``: ``occurrences``, the ``num_posts`` holding it, and ``more``.
+def count_terms(documents: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group and ``term`` of the arrays ``tokens``: its ``occurrences``."""
+    tokens = documents.select(*group, F.explode("tokens").alias("term"))
+    return tokens.groupBy(*group, "term").agg(F.count("*").alias("occurrences"))
+
+
+def count_terms_and_posts(documents: DataFrame, group: Sequence[str], *more: Column) -> DataFrame:
+    """``count_terms`` with the ``num_posts`` that hold each term, and any ``more`` aggregates.
 
     Sorting a post's tokens marks each term's first occurrence, so one aggregation gives both counts.
     """

@@ -17,11 +17,11 @@ class AsciiMap:
 
     def __init__(self, ascii_map: DataFrame):
         glyphs = ascii_map.where(~_starts_in_ascii(F.col("glyph")))
-        self._dictionary = Dictionary(glyphs.select("glyph", "replacement").toDF("key", "value"))
+        self.dictionary = Dictionary(glyphs.select("glyph", "replacement").toDF("key", "value"))
 
     def transliterate(self, posts: DataFrame) -> DataFrame:
         """Add ``ascii_text``, and how many code points were ``replaced`` or, being unlisted, ``dropped``."""
-        found = self._dictionary.look_up(posts.withColumn("_pieces", _pieces_of_text()), F.col("_pieces"), "_found")
+        found = self.dictionary.look_up(posts.withColumn("_pieces", _pieces_of_text()), F.col("_pieces"), "_found")
         return found.withColumns(_outcome()).drop("_pieces", "_found")
 
 

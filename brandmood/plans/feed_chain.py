@@ -9,7 +9,8 @@ from brandmood.operators.classifier import Classifier
 from brandmood.operators.range_reports import range_counts
 from brandmood.operators.requests import valid_requests
 from brandmood.sources.channels import FolderChannel
-from brandmood.sources.tables import PostStore, Quarantine
+from brandmood.sources.store import PostStore
+from brandmood.sources.tables import Quarantine
 from brandmood.streaming.collector import start_collector
 from brandmood.streaming.ingest import IngestJob
 

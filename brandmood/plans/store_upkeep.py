@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from brandmood.operators.classifier import Classifier
+from brandmood.operators.classifier import Classifier, as_stored
 from brandmood.operators.parsing import accepted, parse_messages, posts_as_messages, rejected
 from brandmood.operators.sentiment import Lexicon, rescore
 from brandmood.operators.versions import one_row_per_post, upsert_posts
 from brandmood.scaling.frames import materialize
 from brandmood.sources.channels import Channel
-from brandmood.sources.tables import PostStore, Quarantine
+from brandmood.sources.store import PostStore
+from brandmood.sources.tables import Quarantine
 
 
 def compact(store: PostStore) -> DataFrame:
@@ -25,10 +26,9 @@ def rescore_store(store: PostStore, lexicon: Lexicon) -> DataFrame:
 
 def backfill(archive: DataFrame, classifier: Classifier, store: PostStore, quarantine: Quarantine) -> DataFrame:
     """Classify archived messages and upsert them into the store. Returns its rows with the ``action`` taken."""
-    parsed = materialize(parse_messages(archive))
-    quarantine_messages(parsed, quarantine)
-    incoming = classifier.classify(accepted(parsed))
-    return store.rewrite_by_day(lambda stored: upsert_posts(stored, incoming))
+    triaged = materialize(classifier.triage(parse_messages(archive)))
+    quarantine_messages(triaged, quarantine)
+    return store.rewrite_by_day(lambda stored: upsert_posts(stored, as_stored(accepted(triaged))))
 
 
 def quarantine_messages(parsed: DataFrame, quarantine: Quarantine) -> None:

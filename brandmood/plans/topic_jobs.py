@@ -22,6 +22,7 @@ from brandmood.scaling.frames import materialize
 from brandmood.scaling.ranking import list_in_order
 from brandmood.sources.catalog import Catalog
 from brandmood.sources.editions import current_edition, new_edition, publish_table
+from brandmood.sources.tables import TopicWords
 from brandmood.topics.corpus import GROUP, Corpus
 from brandmood.topics.model import TopicModels
 from brandmood.topics.report import report_lines, write_report
@@ -57,12 +58,16 @@ class TopicRun:
         write_report(lines, path)
         return lines
 
-    def publish_words(self, cluster_topics: DataFrame, path: str) -> DataFrame:
-        """Write ``cluster_topics`` with the lists of the trained groups replaced and ``refreshed``, and return it."""
+    def merge_words(self, table: TopicWords) -> DataFrame:
+        """Replace the lists of the trained groups in a table of topic words, and return it with those ``refreshed``."""
         trained = self.models.groups.select("brand", label_of_sentiment(F.col("sentiment")).alias("result"))
-        kept = one_list_per_topic(cluster_topics).join(trained, ["brand", "result"], "anti")
         fresh = self._word_lists().withColumn("refreshed", F.lit(True))
-        return publish_table(fresh.unionByName(kept.withColumn("refreshed", F.lit(False))), path)
+
+        def merge(stored: DataFrame) -> DataFrame:
+            kept = one_list_per_topic(stored).join(trained, ["brand", "result"], "anti")
+            return fresh.unionByName(kept.withColumn("refreshed", F.lit(False)))
+
+        return table.rewrite(merge)
 
     def publish_clusters(self, path: str, with_profiles: bool = False) -> DataFrame:
         """Write the three cluster tables and their topic words, and return every post with its main topic.

@@ -11,6 +11,7 @@ from brandmood.plans.classifier_training import train_and_test
 from brandmood.plans.topic_jobs import TopicRun, refresh_profiles
 from brandmood.session import work_folder
 from brandmood.sources.catalog import Catalog
+from brandmood.sources.tables import TopicWords
 from brandmood.topics.corpus import Corpus
 from brandmood.topics.evaluation import compare_topic_counts, match_to_stored
 from brandmood.topics.model import TopicModels
@@ -45,10 +46,10 @@ def publish_post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_topic_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic-word table after freshly trained topics are merged into it."""
-    tables = Catalog(spark, data_dir)
-    run = TopicRun.train(_posts(spark, data_dir))
-    merged = run.publish_words(tables.read("cluster_topics"), work_folder(spark, "topic-words"))
+    """A copy of the topic-word table after freshly trained topics are merged into it."""
+    table = TopicWords(spark, work_folder(spark, "topic-words"))
+    table.start_with(Catalog(spark, data_dir).read("cluster_topics"))
+    merged = TopicRun.train(_posts(spark, data_dir)).merge_words(table)
     num_words = "coalesce(regexp_count(topic_words, '[|]'), 0) AS num_words"
     return merged.selectExpr("brand", "result", "topic", "topic_words", num_words, "refreshed")
 

@@ -16,7 +16,8 @@ from brandmood.scaling.lookup import join_lookup
 from brandmood.session import work_folder
 from brandmood.sources.catalog import Catalog
 from brandmood.sources.channels import FolderChannel
-from brandmood.sources.tables import PostStore, Quarantine
+from brandmood.sources.store import PostStore
+from brandmood.sources.tables import Quarantine
 from brandmood.streaming.clustering import LiveClusters, LiveTopics
 from brandmood.streaming.collector import start_collector
 from brandmood.streaming.delay import DelayLog, throughput

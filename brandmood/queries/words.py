@@ -28,7 +28,7 @@ def post_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All terms of each group, counted and ranked."""
-    return GroupTerms(as_documents(_posts(spark, data_dir))).ranked()
+    return GroupTerms(as_documents(_posts(spark, data_dir)), count_posts=True).ranked()
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:

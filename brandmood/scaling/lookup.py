@@ -6,7 +6,6 @@ Every broadcast that the library asks for is made here, after measuring what is
 from __future__ import annotations
 
 import json
-import zlib
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -79,16 +78,17 @@ class Dictionary:
 
     def __init__(self, entries: DataFrame):
         self._buckets = _inline_buckets(entries)
-        self._table = LookupTable(entries, ["key"]) if self._buckets is None else None
+        self.is_inline = self._buckets is not None
+        self._table = None if self.is_inline else LookupTable(entries, ["key"])
 
     def look_up(self, frame: DataFrame, keys: Column, into: str) -> DataFrame:
         """Add the array ``into`` with the value of each element of ``keys``, null where it has none."""
-        if self._table is not None:
+        if not self.is_inline:
             return self._join_and_gather(frame, keys, into)
         buckets, count = self._buckets
 
         def value_of(key: Column) -> Column:
-            return F.try_element_at(F.get(buckets, (F.crc32(key) % count).cast("int")), key)
+            return F.try_element_at(F.get(buckets, F.pmod(F.hash(key), count)), key)
 
         return frame.withColumn(into, F.transform(F.coalesce(keys, F.array()), value_of))
 
@@ -103,12 +103,12 @@ class Dictionary:
 
 def _inline_buckets(entries: DataFrame) -> tuple[Column, int] | None:
     """A small dictionary as a constant array of maps, indexed by key hash because Spark searches one map linearly."""
-    rows = rows_if_few(entries.select("key", "value"), INLINE_ROWS)
+    rows = rows_if_few(entries.select("key", "value", F.hash("key").alias("key_hash")), INLINE_ROWS)
     if rows is None:
         return None
     buckets: list[dict] = [{} for _ in range(len(rows) // 2 + 1)]
     for row in rows:
-        buckets[zlib.crc32(row.key.encode()) % len(buckets)][row.key] = row.asDict(recursive=True)["value"]
+        buckets[row.key_hash % len(buckets)][row.key] = row.asDict(recursive=True)["value"]
     document = json.dumps(buckets)
     if len(document) > INLINE_BYTES:
         return None

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from brandmood import schemas
 from brandmood.config import DEFAULT_CHANNEL
@@ -25,12 +26,31 @@ MAX_BATCH_MESSAGES = 100_000_000
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files that appear anywhere under a folder, or a single file."""
-    limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit)
+    reader = _file_stream(spark, max_files).schema(schema)
     # The file source refuses the path of a file, but takes a pattern that matches only that file.
     return reader.parquet(f"{path[:-1]}[{path[-1]}]" if Folder(spark, path).is_file() else path)
 
 
+def stream_feed(spark: SparkSession, path: str, as_text: bool = False, max_files: int | None = None) -> DataFrame:
+    """Stream the platform's feed from Parquet files, or ``as_text`` from files that have one post per line.
+
+    A line of text arrives when its file is written. Its id is a hash, which equal lines of one file share.
+    """
+    if not as_text:
+        return stream_parquet(spark, path, schemas.FEED_LINES, max_files)
+    lines = _file_stream(spark, max_files).text(path)
+    return lines.select(
+        F.xxhash64("_metadata.file_path", "value").alias("line_id"),
+        F.col("value").alias("body"),
+        F.col("_metadata.file_modification_time").alias("received_ts"),
+    )
+
+
+def _file_stream(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+    return spark.readStream.options(recursiveFileLookup=True, **limit)
+
+
 @dataclass(frozen=True)
 class FolderChannel:
     """A folder of Parquet files. ``batch_limit`` is the most files that a stream takes per micro-batch."""

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,8 @@ class Table:
         self.spark = spark
         self.schema = schema
         self._folder = Folder(spark, path)
+        # An edition never changes, so a stream that reads the table in every batch lists its files only once.
+        self._scan_edition = lru_cache(maxsize=1)(self._scan)
 
     def read(self) -> DataFrame:
         """The rows that the table has now; later writes don't affect the returned frame."""
@@ -65,12 +68,21 @@ class Table:
             if get_sums()["rows"]:
                 self._folder.publish(draft, BATCH_PREFIX + (batch or uuid.uuid4().hex))
 
+    def rewrite(self, change: Change, *partition_by: str) -> DataFrame:
+        """Replace the rows by ``change(rows)``, and return those as written, with any columns that it adds.
+
+        Readers see the earlier rows until the rewrite is complete, and batches that arrive meanwhile are kept.
+        """
+        listing = self._list()
+        return self._write_edition(change(self._rows(listing)), listing, *partition_by)
+
     def has_batch(self, batch: str) -> bool:
+        """Whether rows were appended as ``batch``."""
         return self._folder.exists(BATCH_PREFIX + batch)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that were appended as ``batch``."""
-        return self._scan([BATCH_PREFIX + batch] if self.has_batch(batch) else [])
+        return self._scan(BATCH_PREFIX + batch) if self.has_batch(batch) else self._scan()
 
     def unused_paths(self) -> list[str]:
         """The subfolders that a rewrite has made redundant, for a retention job to remove.
@@ -91,12 +103,12 @@ class Table:
 
     def _rows(self, listing: Listing) -> DataFrame:
         # An edition may have partition folders, so it can't share a scan with the batches.
-        scans = [self._scan([listing.edition])] if listing.edition else []
+        scans = [self._scan_edition(listing.edition)] if listing.edition else []
         if listing.batches or not scans:
-            scans.append(self._scan(listing.batches))
+            scans.append(self._scan(*listing.batches))
         return union_all(scans)
 
-    def _scan(self, names: list[str]) -> DataFrame:
+    def _scan(self, *names: str) -> DataFrame:
         files = self.spark.read.schema(self.schema).parquet(*(self._folder / name for name in names))
         return files.select(*schemas.column_names(self.schema))
 
@@ -155,40 +167,6 @@ class UpsertTable(Table):
         self._folder.remove_own(listing.old_editions + listing.old_batches)
 
 
-class PostStore(Table):
-    """The store of classified posts.
-
-    Readers see the earlier posts until a rewrite is complete, and batches that arrive meanwhile are kept. A store
-    with an ``origin`` holds those posts from the start, and its first rewrite copies them in.
-    """
-
-    day = "created_date"
-
-    def __init__(self, spark: SparkSession, path: str, origin: DataFrame | None = None):
-        super().__init__(spark, path, schemas.STORED_POSTS)
-        self._origin = origin
-
-    def rewrite_by_day(self, change: Change) -> DataFrame:
-        """Replace the posts by ``change(posts)``, in one folder per day. Returns the written rows with all columns."""
-        listing = self._list()
-        # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-        rows = change(self._rows(listing)).hint("rebalance", self.day).sortWithinPartitions(self.day, "post_id")
-        return self._write_edition(rows, listing, self.day)
-
-    def update_rows(self, change: Change) -> DataFrame:
-        """Like ``rewrite_by_day`` for a ``change`` that works row by row: the layout stays and nothing is shuffled."""
-        listing = self._list()
-        names = self._folder.names(listing.edition) if listing.edition else []
-        partition_by = [self.day] if any(name.startswith(f"{self.day}=") for name in names) else []
-        return self._write_edition(change(self._rows(listing)), listing, *partition_by)
-
-    def _rows(self, listing: Listing) -> DataFrame:
-        rows = super()._rows(listing)
-        if self._origin is None or listing.edition:
-            return rows
-        return rows.unionByName(self._origin, allowMissingColumns=True)
-
-
 class Quarantine(Table):
     """The messages that are no usable posts, each with the reason."""
 
@@ -196,6 +174,13 @@ class Quarantine(Table):
         super().__init__(spark, path, schemas.QUARANTINE)
 
 
+class TopicWords(Table):
+    """The word list of each stored topic."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, schemas.CLUSTER_TOPICS)
+
+
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows under ``path``, be it a ``Table``, the editions of a published table or plain Parquet."""
     table = Table(spark, path, schema)

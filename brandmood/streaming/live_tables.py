@@ -18,7 +18,7 @@ from brandmood.functions.labels import has_label, sums
 from brandmood.functions.text import topic_tokens
 from brandmood.operators.classifier import Classifier
 from brandmood.operators.parsing import valid_posts
-from brandmood.operators.terms import count_terms
+from brandmood.operators.terms import count_terms_and_posts
 from brandmood.operators.versions import COUNTERS
 from brandmood.scaling.ranking import top_rows
 from brandmood.sources.tables import UpsertTable
@@ -155,7 +155,7 @@ class TermCounts(LiveTable):
 
     def _rows(self, posts: DataFrame, classifier: Classifier) -> DataFrame:
         documents = classifier.classify(posts).withColumn("tokens", topic_tokens("text"))
-        return count_terms(documents, ["brand", "result"], F.min("ingest_ts").alias("first_seen"))
+        return count_terms_and_posts(documents, ["brand", "result"], F.min("ingest_ts").alias("first_seen"))
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         first_seen = F.min("first_seen").alias("first_seen")

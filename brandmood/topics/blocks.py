@@ -53,7 +53,8 @@ class Blocks:
     ) -> DataFrame:
         """Call ``task(documents, terms)`` for every block, or only for those of groups that are or aren't ``split``.
 
-        The documents come with the ``BLOCK`` columns, ``tokens`` and any further ``columns``.
+        The documents come with the ``BLOCK`` columns, any further ``columns``, and their ``tokens`` joined by spaces,
+        which takes half the bytes of an array.
         """
         chosen = F.lit(True) if split is None else (self._per_group > 1) == split
         documents = self._documents.where(chosen)
@@ -64,7 +65,8 @@ class Blocks:
         if self._has_large_vocabulary:
             used = documents.where(~self._has_few_terms).select(*BLOCK, F.explode("tokens").alias("term")).distinct()
             needed = needed.unionByName(used.join(terms.hint("merge"), [*GROUP, "term"]))
-        documents = partition_by_block(documents.select(*BLOCK, "tokens", *columns), self._partitions)
+        tokens = F.concat_ws(" ", "tokens").alias("tokens")
+        documents = partition_by_block(documents.select(*BLOCK, tokens, *columns), self._partitions)
         return for_each_block(task, documents, partition_by_block(needed, self._partitions), schema)
 
 

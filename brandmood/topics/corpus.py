@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from brandmood.config import TopicSettings
 from brandmood.functions.labels import sentiment_of_label, total
 from brandmood.functions.text import topic_tokens
-from brandmood.operators.terms import count_terms
+from brandmood.operators.terms import count_terms, count_terms_and_posts
 from brandmood.scaling.frames import ROW_ID, compute_once, materialize_with_sums, with_row_id
 from brandmood.scaling.lookup import LookupTable, join_lookup
 from brandmood.scaling.ranking import number_rows
@@ -44,20 +44,23 @@ def as_documents(posts: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 class GroupTerms:
     """The terms of the eligible groups, counted in one pass over the documents.
 
+    Only with ``count_posts`` does that pass also find the ``num_posts`` holding each term, which training doesn't need.
+
     Attributes:
         groups: per eligible group, its ``num_docs``, ``num_tokens`` and ``distinct_terms``, the ``threshold`` from
             which a term is a stop word if there is one, and the ``vocab_size`` and ``kept_tokens`` below it.
     """
 
-    def __init__(self, documents: DataFrame, settings: TopicSettings = TopicSettings()):
+    def __init__(self, documents: DataFrame, settings: TopicSettings = TopicSettings(), count_posts: bool = False):
         marked = documents.select(*GROUP, F.array_append("tokens", DOCUMENT_MARK).alias("tokens"))
-        self._counts, sums = materialize_with_sums(count_terms(marked, GROUP), rows=F.lit(1))
+        counts = count_terms_and_posts(marked, GROUP) if count_posts else count_terms(marked, GROUP)
+        self._counts, sums = materialize_with_sums(counts, rows=F.lit(1))
         self._num_rows = sums["rows"]
         self.groups = LookupTable(self._cut_stop_words(settings), GROUP)
 
     def ranked(self) -> DataFrame:
-        """Each ``term`` with its ``occurrences``, the ``num_posts`` holding it, and its ``term_rank`` from 1."""
-        return self._by_frequency(self._terms().select(*GROUP, "term", "occurrences", "num_posts"))
+        """Each ``term`` with its counts, and its ``term_rank`` from 1 by ``occurrences`` and then by spelling."""
+        return self._by_frequency(self._terms().select(*self._counts.columns))
 
     def stop_words(self) -> DataFrame:
         """The commonest third of each group's terms, at most ``stop_word_limit``, and those that tie with them."""

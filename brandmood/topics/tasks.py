@@ -1,7 +1,7 @@
 """What a Spark task does with one block: it gets two Arrow tables from a cogroup and returns a third.
 
-``documents`` have the ``BLOCK`` columns and ``tokens``. ``terms`` have ``term`` and whatever is known about it; a
-token that isn't among them is ignored.
+``documents`` have the ``BLOCK`` columns and ``tokens``, joined by spaces. ``terms`` have ``term`` and whatever is known
+about it; a token that isn't among them is ignored.
 """
 
 import sys
@@ -43,7 +43,7 @@ def fit(documents: pa.Table, terms: pa.Table, *, topic_counts: Sequence[int], pa
 
 def first_pass(documents: pa.Table, terms: pa.Table, *, topic_counts: Sequence[int]) -> pa.Table:
     """The ``STATE`` of a block of a split group at the fixed start. Only these rows have ``chunk`` filled."""
-    used = pc.is_in(terms["term"], pc.unique(pc.list_flatten(documents["tokens"])))
+    used = pc.is_in(terms["term"], pc.unique(_tokens(documents).flatten()))
     terms = terms.filter(used).sort_by("term_idx")
     term_idx = terms["term_idx"].to_numpy()
     chunks = [chunk for _, chunk in _chunks(documents, terms, _flags(documents, "trains"))]
@@ -106,9 +106,13 @@ def evaluate(documents: pa.Table, terms: pa.Table, *, topic_counts: Sequence[int
     )
 
 
+def _tokens(documents: pa.Table) -> pa.ListArray:
+    return pc.split_pattern(documents["tokens"].combine_chunks(), " ")
+
+
 def _encode(documents: pa.Table, terms: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The known tokens as row numbers in ``terms``, and how many of them each document has."""
-    tokens = documents["tokens"].combine_chunks()
+    tokens = _tokens(documents)
     places = pc.index_in(tokens.flatten(), terms["term"].combine_chunks())
     owners = pc.list_parent_indices(tokens).filter(places.is_valid())
     return places.drop_null().to_numpy().astype(np.intp), np.bincount(owners.to_numpy(), minlength=len(tokens))

@@ -6,10 +6,10 @@ import shlex
 import pytest
 
 from brandmood import schemas
-from brandmood.cli import JOBS, main
+from brandmood.cli import COMMANDS, main
 from brandmood.sources.database import in_process_database
 from brandmood.sources.editions import current_edition
-from brandmood.sources.tables import PostStore
+from brandmood.sources.store import PostStore
 from tests.support import NOON, catalog_of, message_rows, post_json, post_row, tuples, write_file
 
 BODIES = [post_json(11, "Acme has a bad battery"), post_json(12, "Acme is good"), "{", post_json(12, "Acme is good")]
@@ -39,10 +39,10 @@ def written(spark, tmp_path):
 
 
 def test_every_job_explains_itself(capsys):
-    for name in JOBS:
+    for command in COMMANDS:
         with pytest.raises(SystemExit, match="0"):
-            main([name, "--help"])
-        assert f"usage: brandmood {name}" in capsys.readouterr().out
+            main([command.name, "--help"])
+        assert f"usage: brandmood {command.name}" in capsys.readouterr().out
 
 
 def test_from_the_feed_to_a_report(run, written):
@@ -67,6 +67,19 @@ def test_the_whole_chain_in_one_job(run, written):
     assert written("chain/counts", "neg", "neu", "pos") == [(1, 0, 2)]
 
 
+def test_a_new_installation_starts_from_text_files(spark, run, tmp_path):
+    lines = [post_json(1, "Zed’s crème… very NICE ½ 😀"), "", post_json(2, "Acme isn't nice, Zed")]
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines" / "1.jsonl").write_text("\n".join(lines))
+    (tmp_path / "words.tsv").write_text("word\tvalence\nnice\t1.0\t0.5\t[1, 1]\nNice\t3.0\nvery\t0.2\n")
+    run("init-tables --brands Acme Zed Acme --word-list {0}/words.tsv --out {0}/new")
+    run("feed-to-report --feed {0}/lines --text --tables {0}/new --requests {0}/report_requests.parquet --out {0}/run")
+    assert tuples(PostStore(spark, f"{tmp_path}/run/store").read(), "brand", "text", "sentiment_score") == [
+        ("Acme", "Acme isn't nice, Zed", -0.357),
+        ("Zed", "Zed's creme... very NICE 1/2 ", 0.5095),
+    ]
+
+
 @pytest.mark.parametrize(
     ("job", "table", "column", "expected"),
     [

@@ -15,11 +15,12 @@ from brandmood.queries import ingest_sql, streams, streams_sql
 from brandmood.sources.catalog import TABLE_SCHEMAS, Catalog
 from brandmood.sources.channels import FolderChannel, stream_parquet
 from brandmood.sources.files import Folder
-from brandmood.sources.tables import PostStore, Quarantine
+from brandmood.sources.store import PostStore
+from brandmood.sources.tables import Quarantine
 from brandmood.streaming import live_tables, traffic
 from brandmood.streaming.clustering import LiveClusters
 from brandmood.streaming.delay import DelayLog, throughput
-from brandmood.streaming.ingest import IngestJob, unknown_posts
+from brandmood.streaming.ingest import IngestJob, first_unknown_deliveries
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_same_rows, message_rows, post_json, records, run_sql, tuples, write_file
 
@@ -77,10 +78,17 @@ def test_no_post_is_stored_twice(spark, run_with_stops, awkward_dir, tmp_path, c
     assert_same_rows(store.read().where("msg_id IS NULL").drop("msg_id", "ingest_ts"), tables.read("posts"))
 
 
-def test_known_posts_are_found_when_a_batch_spans_many_days(spark, awkward_dir, monkeypatch):
+def test_known_posts_are_found_when_a_batch_spans_many_days(spark, awkward_dir, store, monkeypatch):
     monkeypatch.setattr("brandmood.streaming.ingest.MAX_ID_RANGES", 2)
     posts = Catalog(spark, awkward_dir).read("posts")
-    assert_same_rows(unknown_posts(posts, posts.where("post_id > 100")), posts.where("post_id <= 100"))
+    store.start_with(posts.where("post_id > 100"))
+    unknown = first_unknown_deliveries(posts.selectExpr("*", "1L AS msg_id"), store)
+    assert tuples(unknown, "post_id") == tuples(posts.where("post_id <= 100").select("post_id").distinct())
+
+
+def test_tables_too_large_for_the_plan_are_joined_to_each_batch(spark, awkward_dir, large_tables):
+    expected = run_sql(awkward_dir, streams_sql.STREAM_CLASSIFY_STORE)
+    assert_same_rows(streams.stream_classify_store(spark, str(awkward_dir)), expected)
 
 
 @pytest.mark.parametrize(

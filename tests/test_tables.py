@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from brandmood import schemas
 from brandmood.plans import store_upkeep
 from brandmood.sources.editions import current_edition, new_edition, publish_table
-from brandmood.sources.tables import PostStore, Quarantine, Table, UpsertTable, read_table
+from brandmood.sources.store import PostStore
+from brandmood.sources.tables import Quarantine, Table, UpsertTable, read_table
 from tests.support import DAY, frame, messages_of, physical_plan, post_json, post_row, posts_of, tuples
 
 COUNTS = "key string, n bigint"
@@ -89,6 +90,17 @@ def test_a_compacted_store_is_read_by_day(store):
     assert [Path(path).name for path in store.unused_paths()] == ["edition-000001"]
 
 
+def test_ids_are_looked_for_only_in_the_days_that_can_have_them(spark, store, tmp_path):
+    store_upkeep.compact(store)
+    store.append(frame(spark, [post_row(3), post_row(9)], schemas.STORED_POSTS))
+    assert tuples(store.ids_within([(0, 1), (3, 5)])) == [(1,), (3,)]
+    assert store.ids_within([]).isEmpty()
+
+    for file in tmp_path.glob(f"store/*/created_date={DAY}/*.parquet"):
+        file.write_text("made unreadable for the test")
+    assert tuples(store.ids_within([(2, 3)])) == [(2,), (3,)]
+
+
 def test_a_stopped_rewrite_leaves_the_store_as_it_was(store):
     before = tuples(store.read())
     with pytest.raises(PySparkException):
