@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
@@ -12,8 +13,11 @@ from brandmood import schemas
 from brandmood.config import TopicSettings
 from brandmood.operators.classifier import Classifier
 from brandmood.sources.catalog import Catalog
+from brandmood.sources.database import Database, PostTable
 from brandmood.sources.tables import read_table
 
+PASSWORD_VARIABLE = "BRANDMOOD_DB_PASSWORD"
+
 # A flag and the keyword arguments for ``ArgumentParser.add_argument``.
 Option = tuple[str, dict]
 Job = Callable[[SparkSession, Namespace], None]
@@ -43,10 +47,12 @@ class Commands(list[Command]):
 
 
 def required(flag: str, description: str, **more) -> Option:
+    """An option that must be given."""
     return flag, {"required": True, "help": description, **more}
 
 
 def optional(flag: str, description: str, **more) -> Option:
+    """An option that may be left out."""
     return flag, {"help": description, **more}
 
 
@@ -63,19 +69,40 @@ TOPIC_SETTINGS = tuple(
 )
 
 
+def database_options(need: Callable[[str, str], Option]) -> tuple[Option, ...]:
+    """The options that name a relational table, for a job to which it is ``required`` or ``optional``."""
+    return (
+        need("--url", f"JDBC address of the database; the password is taken from ${PASSWORD_VARIABLE}"),
+        optional("--table", "name of the relational table (default %(default)s)", default="posts"),
+        optional("--user", "database user"),
+        optional("--jdbc-class", "entry class of the JDBC library, if Spark doesn't find it by the address"),
+        optional("--connections", "tasks that may use the database at once", type=int, default=Database.connections),
+    )
+
+
+def post_table_of(spark: SparkSession, args: Namespace) -> PostTable:
+    """The relational table that ``database_options`` name."""
+    database = Database(args.url, args.user, os.environ.get(PASSWORD_VARIABLE), args.jdbc_class, args.connections)
+    return PostTable(spark, database, args.table)
+
+
 def classifier_of(spark: SparkSession, args: Namespace) -> Classifier:
+    """The classifier with the ``--tables``."""
     return Classifier(Catalog(spark, args.tables))
 
 
 def posts_of(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The rows of ``--posts``."""
     return read_table(spark, args.posts, schemas.STORED_POSTS)
 
 
 def requests_of(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The rows of ``--requests``."""
     return read_table(spark, args.requests, schemas.REPORT_REQUESTS)
 
 
 def topic_settings_of(args: Namespace) -> TopicSettings:
+    """The values of the ``TOPIC_SETTINGS``."""
     return TopicSettings(**{setting.name: getattr(args, setting.name) for setting in fields(TopicSettings)})
 
 

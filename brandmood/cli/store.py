@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
@@ -16,7 +15,8 @@ from brandmood.cli.options import (
     TABLES,
     Commands,
     classifier_of,
-    optional,
+    database_options,
+    post_table_of,
     posts_of,
     required,
 )
@@ -24,20 +24,11 @@ from brandmood.plans import store_upkeep
 from brandmood.sources import starter_tables
 from brandmood.sources.catalog import Catalog
 from brandmood.sources.channels import open_channel
-from brandmood.sources.database import Database, PostTable
 from brandmood.sources.editions import publish_table
 from brandmood.sources.store import PostStore
 from brandmood.sources.tables import Quarantine
 
-PASSWORD_VARIABLE = "BRANDMOOD_DB_PASSWORD"
-
 ARCHIVE = required("--archive", "archived messages: a folder, or a Kafka topic")
-DATABASE = (
-    required("--url", f"JDBC address; the password is taken from ${PASSWORD_VARIABLE}"),
-    required("--table", "name of the relational table"),
-    optional("--user", "database user"),
-    optional("--connections", "tasks that may use the database at once", type=int, default=Database.connections),
-)
 
 commands = Commands()
 
@@ -93,18 +84,13 @@ def replay(spark: SparkSession, args: Namespace) -> None:
     store_upkeep.replay(posts_of(spark, args), open_channel(args.channel))
 
 
-@commands.add("to-database", POSTS, *DATABASE)
+@commands.add("to-database", POSTS, *database_options(required))
 def to_database(spark: SparkSession, args: Namespace) -> None:
     """Append posts to a relational table."""
-    _post_table(spark, args).append(posts_of(spark, args))
+    post_table_of(spark, args).append(posts_of(spark, args))
 
 
-@commands.add("from-database", OUT, *DATABASE)
+@commands.add("from-database", OUT, *database_options(required))
 def from_database(spark: SparkSession, args: Namespace) -> None:
     """Load a relational table of posts into a Parquet table that the batch jobs take as --posts."""
-    publish_table(_post_table(spark, args).load(), args.out)
-
-
-def _post_table(spark: SparkSession, args: Namespace) -> PostTable:
-    database = Database(args.url, args.user, os.environ.get(PASSWORD_VARIABLE), connections=args.connections)
-    return PostTable(spark, database, args.table)
+    publish_table(post_table_of(spark, args).load(), args.out)

@@ -18,7 +18,9 @@ from brandmood.cli.options import (
     TOPIC_SETTINGS,
     Commands,
     classifier_of,
+    database_options,
     optional,
+    post_table_of,
     posts_of,
     requests_of,
     required,
@@ -82,14 +84,20 @@ def collect(spark: SparkSession, args: Namespace) -> None:
     TABLES,
     optional("--skip-known-posts", "never store a post id twice", action="store_true"),
     optional("--delay-log", "folder in which to record when each post became readable"),
+    *database_options(optional),
     *STREAMING,
 )
 def ingest(spark: SparkSession, args: Namespace) -> None:
-    """Classify the messages of a channel and append them to the store."""
-    delay_log = DelayLog(spark, args.delay_log) if args.delay_log else None
-    store, quarantine = PostStore(spark, args.store), Quarantine(spark, args.quarantine)
-    ingest_job = IngestJob(classifier_of(spark, args), store, quarantine, args.skip_known_posts, delay_log)
-    ingest_job.start(_messages(spark, args), args.checkpoint, _pace(args)).awaitTermination()
+    """Classify the messages of a channel and append them to the store, and with --url to a database too."""
+    job = IngestJob(
+        classifier_of(spark, args),
+        PostStore(spark, args.store),
+        Quarantine(spark, args.quarantine),
+        args.skip_known_posts,
+        delay_log=DelayLog(spark, args.delay_log) if args.delay_log else None,
+        mirror=post_table_of(spark, args) if args.url else None,
+    )
+    job.start(_messages(spark, args), args.checkpoint, _pace(args)).awaitTermination()
 
 
 @commands.add("feed-to-report", *FEED, TABLES, REQUESTS, OUT)

@@ -21,14 +21,17 @@ class Classifier:
 
     @cached_property
     def brands(self) -> BrandList:
+        """The tracked brands."""
         return BrandList(self._catalog.read("brands"))
 
     @cached_property
     def lexicon(self) -> Lexicon:
+        """The sentiment lexicon."""
         return Lexicon(self._catalog.read("lexicon"))
 
     @cached_property
     def ascii_map(self) -> AsciiMap:
+        """The spellings for the store."""
         return AsciiMap(self._catalog.read("ascii_map"))
 
     @property

@@ -7,28 +7,32 @@ from pyspark.sql import functions as F
 
 from brandmood.functions.labels import has_label
 from brandmood.scaling.frames import materialize
-from brandmood.scaling.lookup import join_lookup
+from brandmood.scaling.lookup import LookupTable, rows_if_few
+from brandmood.scaling.pruning import covering_filter
 from brandmood.scaling.ranking import top_rows
 
 GROUP = ("brand", "result")
+MAX_FETCHED_IDS = 10_000
 
 
 def latest_posts(posts: DataFrame, count: int = 3) -> DataFrame:
     """The rows with the greatest post ids, numbered by ``recency``. A repeated row takes a place each time."""
     rows = posts.where(has_label()).select(*GROUP, "post_id", "text", "created_date")
+    winners = top_rows(rows, GROUP, [F.desc("post_id")], count, "recency")
     order = [F.desc("post_id"), F.asc_nulls_last("text"), F.asc("created_date")]
-    return top_rows(rows, GROUP, order, count, "recency").select(*GROUP, "recency", "post_id", "text", "created_date")
+    latest = top_rows(_narrowed_to(winners, rows), GROUP, order, count, "recency")
+    return latest.select(*GROUP, "recency", "post_id", "text", "created_date")
 
 
 def most_engaging_posts(posts: DataFrame, count: int = 10) -> DataFrame:
     """The distinct posts with the most shares plus likes, each shown by its most engaging row."""
     engagement = F.zeroifnull("retweet_count") + F.zeroifnull("fav_count")
     rows = posts.where(has_label()).select(*GROUP, "post_id", engagement.alias("engagement"), "text")
-    # Posts are ranked by their numbers alone, and only the winners' texts are fetched.
     best = rows.groupBy(*GROUP, "post_id").agg(F.max("engagement").alias("engagement"))
-    winners = top_rows(best, GROUP, [F.desc("engagement"), F.desc("post_id")], count, "post_rank")
+    ranked = top_rows(best, GROUP, [F.desc("engagement"), F.desc("post_id")], count, "post_rank")
+    winners = LookupTable(ranked, [*GROUP, "post_id", "engagement"])
     return (
-        join_lookup(rows, winners, [*GROUP, "post_id", "engagement"])
+        winners.join(_narrowed_to(winners.rows, rows))
         .groupBy(*GROUP, "post_rank", "post_id", "engagement")
         .agg(F.min("text").alias("text"))
     )
@@ -51,3 +55,12 @@ def most_active_authors(posts: DataFrame, count: int = 10) -> DataFrame:
     return leaders.join(totals, list(GROUP)).select(
         *GROUP, "author_rank", "user_id", "num_posts", share.alias("share"), "first_date", "last_date"
     )
+
+
+def _narrowed_to(winners: DataFrame, posts: DataFrame) -> DataFrame:
+    """The posts with or near a winner's id, or all of them if the winners are too many to name.
+
+    Posts are ranked by their numbers alone. Naming the winners then lets the scan skip most of the texts.
+    """
+    ids = rows_if_few(winners.select("post_id"), MAX_FETCHED_IDS)
+    return posts if ids is None else posts.where(covering_filter("post_id", [(one, one) for (one,) in ids]))

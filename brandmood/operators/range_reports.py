@@ -20,11 +20,11 @@ def range_counts(requests: DataFrame, posts: DataFrame) -> DataFrame:
     return counts.select("request_id", *RANGE, *LABELS).fillna(0, LABELS)
 
 
-def range_report(requests: DataFrame, posts: DataFrame) -> DataFrame:
-    """``range_counts`` with the texts of the brand's three latest posts of each label, whatever their date."""
+def with_latest_texts(counts: DataFrame, posts: DataFrame) -> DataFrame:
+    """Rows of ``range_counts`` with the texts of the brand's three latest posts of each label, whatever their date."""
     lists = {f"latest_{label}": list_in_order("recency", F.col("text"), F.col("result") == label) for label in LABELS}
     latest = latest_posts(posts).groupBy("brand").agg(*(texts.alias(name) for name, texts in lists.items()))
-    return join_lookup(range_counts(requests, posts), latest, ["brand"], "left").select(
+    return join_lookup(counts, latest, ["brand"], "left").select(
         "request_id", *RANGE, *LABELS, *(F.coalesce(name, F.array()).alias(name) for name in lists)
     )
 

@@ -1,7 +1,7 @@
 """Lexicon sentiment with boosters and negation, after Hutto and Gilbert's rule-based model for social text (2014).
 
 A sentiment word contributes its valence, strengthened or dampened by the boosters among the three words before it,
-and turned round if a negation is among them. The sum of a text's contributions is squashed into a score from -1 to 1.
+and reversed if a negation is among them. The sum of a text's contributions is squashed into a score from -1 to 1.
 """
 
 from __future__ import annotations
@@ -53,9 +53,11 @@ class Hit:
         self._before = [F.get(ENTRIES, place - back) for back in range(1, len(BOOSTER_REACH) + 1)]
 
     def is_negated(self) -> Column:
+        """Whether a negation is among the words before it."""
         return F.lit("negation").isin(*(word["kind"] for word in self._before)).eqNullSafe(True)
 
     def contribution(self) -> Column:
+        """Its valence after boosters and negation."""
         boosts = [
             F.when(word["kind"] == "booster", word["valence"] * reach).otherwise(0.0)
             for word, reach in zip(self._before, BOOSTER_REACH)

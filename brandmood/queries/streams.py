@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from brandmood.config import DEFAULT_CHANNEL, DRAIN
 from brandmood.operators.classifier import Classifier
 from brandmood.operators.cluster_words import TopicMatcher
 from brandmood.plans.feed_chain import run_feed_chain
+from brandmood.plans.load_trial import run_load_trial
 from brandmood.queries.store import copy_of_store
 from brandmood.scaling.lookup import join_lookup
 from brandmood.session import work_folder
@@ -20,7 +19,7 @@ from brandmood.sources.store import PostStore
 from brandmood.sources.tables import Quarantine
 from brandmood.streaming.clustering import LiveClusters, LiveTopics
 from brandmood.streaming.collector import start_collector
-from brandmood.streaming.delay import DelayLog, throughput
+from brandmood.streaming.delay import throughput
 from brandmood.streaming.ingest import IngestJob
 from brandmood.streaming.live_tables import (
     DailySentiment,
@@ -33,9 +32,9 @@ from brandmood.streaming.live_tables import (
 from brandmood.streaming.traffic import ArrivalLatency, MinuteTable, PostsPerMinute
 
 
-def _ingest(tables: Catalog, store: PostStore, **options) -> None:
+def _ingest(tables: Catalog, store: PostStore, skip_known_posts: bool = False) -> None:
     spark = tables.spark
-    job = IngestJob(Classifier(tables), store, Quarantine(spark, work_folder(spark, "quarantine")), **options)
+    job = IngestJob(Classifier(tables), store, Quarantine(spark, work_folder(spark, "quarantine")), skip_known_posts)
     job.start(tables.stream("messages", spread=True), work_folder(spark, "checkpoint"), DRAIN)
 
 
@@ -77,10 +76,9 @@ def stream_dedup_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_end_to_end_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long the ingest job took to make each replayed post readable, with the throughput of that minute."""
-    log, replayed_at = DelayLog(spark, work_folder(spark, "delays")), datetime.now(UTC)
-    _ingest(Catalog(spark, data_dir), PostStore(spark, work_folder(spark, "store")), delay_log=log)
-    delays = log.delays(replayed_at)
+    """How long the running ingest job took to make each replayed post readable, with the throughput of that minute."""
+    tables, folder = Catalog(spark, data_dir), work_folder(spark, "load-trial")
+    delays = run_load_trial(tables.read("messages", spread=True), Classifier(tables), folder).delays()
     with_minute = join_lookup(delays, throughput(delays), ["minute_start"])
     return with_minute.select(*delays.columns, "minute_posts", "minute_avg_ms", "minute_max_ms")
 

@@ -1 +1 @@
-"""Checkpoints, lookups and rankings that stay safe however large or skewed their input is."""
+"""Checkpoints, lookups, rankings and filters that stay safe however large or skewed their input is."""

@@ -40,13 +40,16 @@ class Catalog:
         self.folder = str(folder).rstrip("/")
 
     def path(self, table: str) -> str:
+        """Where a table lies."""
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str, spread: bool = False) -> DataFrame:
+        """A table with its declared columns."""
         rows = self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
         return self._spread(table, rows) if spread else rows
 
     def stream(self, table: str, spread: bool = False) -> DataFrame:
+        """A table as a stream of the files that it has and gets."""
         rows = stream_parquet(self.spark, self.path(table), TABLE_SCHEMAS[table])
         return self._spread(table, rows) if spread else rows
 

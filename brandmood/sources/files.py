@@ -27,12 +27,15 @@ class Folder:
         return f"{self.path}/{name}"
 
     def exists(self, name: str = "") -> bool:
+        """Whether there is such a file or folder."""
         return self._files.exists(self._at(name))
 
     def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
         return self._files.isFile(self._at())
 
     def create(self, name: str = "") -> None:
+        """Make the folder, and its parents."""
         self._files.mkdirs(self._at(name))
 
     def names(self, name: str = "") -> list[str]:

@@ -14,6 +14,7 @@ from tests.support import catalog_of, records
 JVM_OPTIONS = (
     "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -XX:+UseParallelGC -Xmn1g"
 )
+ATTEMPTS_PER_TASK = 2
 QUERIES_AT_ONCE = 4
 
 
@@ -27,7 +28,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("local[*]", settings)
+    session = build_session(f"local[*, {ATTEMPTS_PER_TASK}]", settings)
     if not session.conf.get(CHECKPOINT_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("OFF")

@@ -118,8 +118,9 @@ def test_store_upkeep(spark, run, tmp_path):
 def test_through_a_database(spark, run, written):
     with in_process_database(spark) as database:
         run(f"to-database --posts {{0}}/posts.parquet --url {database.url} --table posts")
+        run(f"ingest --store {{0}}/store --quarantine {{0}}/quarantine --tables {{0}} --url {database.url} {STREAM}")
         run(f"from-database --out {{0}}/loaded --url {database.url} --table posts")
-    assert written("loaded", "post_id") == [(1,), (1,), (5,)]
+    assert written("loaded", "post_id") == [(1,), (1,), (5,), (11,), (12,), (12,)]
 
 
 def test_topics_and_their_saved_models(run, written):

@@ -74,6 +74,12 @@ def test_a_retried_task_doubles_no_rows_in_the_database(spark, post_table, monke
     assert tuples(post_table.load(), "post_id") == [(1,), (2,)]
 
 
+def test_the_database_takes_a_named_batch_once(spark, post_table):
+    for batch, post_id in [("first", 1), ("first", 1), ("it's the second", 2)]:
+        post_table.append(posts_of(spark, [post_row(post_id)]), batch)
+    assert tuples(post_table.load(), "post_id") == [(1,), (2,)]
+
+
 def test_database_settings_hide_the_password_and_refuse_odd_table_names(spark):
     # The account is made up for the test.
     database = Database("jdbc:mysql://db.example/brands", "analyst", "made-up")

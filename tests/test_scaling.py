@@ -12,6 +12,7 @@ from brandmood.operators.parsing import valid_posts
 from brandmood.queries import reports
 from brandmood.scaling.frames import materialize_with_sums
 from brandmood.scaling.lookup import Dictionary, LookupTable
+from brandmood.scaling.pruning import covering_filter
 from brandmood.scaling.ranking import number_rows
 from brandmood.session import CHECKPOINT_SETTING, shared_folder, work_folder
 from brandmood.sources.catalog import Catalog
@@ -59,6 +60,16 @@ def test_rows_are_numbered_across_partitions_as_a_window_numbers_them(spark, lar
     assert_same_rows(number_rows(table, ["group"], order, "rank", len(rows)), table.withColumn("rank", expected))
 
 
+def test_a_covering_filter_keeps_every_range_and_drops_the_widest_gaps(spark, monkeypatch):
+    def kept():
+        ranges = [(30, 31), (-3, -3), (0, 4), (1, 2), (20, 20), (20, 20)]
+        return [number for (number,) in tuples(spark.range(-9, 40).where(covering_filter("id", ranges)))]
+
+    assert kept() == [-3, 0, 1, 2, 3, 4, 20, 30, 31]
+    monkeypatch.setattr("brandmood.scaling.pruning.MAX_GAPS", 1)
+    assert kept() == [*range(-3, 5), *range(20, 32)]
+
+
 def test_sums_come_with_the_checkpoint(spark):
     rows, sums = materialize_with_sums(spark.range(10), total=F.col("id"), small=F.col("id") < 3)
     assert (rows.count(), sums) == (10, {"total": 45, "small": 3})
@@ -91,3 +102,12 @@ def test_a_report_reads_only_its_columns(spark, awkward_dir):
 def test_the_latest_posts_are_cut_down_before_the_shuffle(spark, awkward_dir):
     plan = physical_plan(reports.latest_posts(spark, str(awkward_dir)))
     assert "row_number(), 3, Partial" in plan and "PushedFilters: [In(result" in plan
+
+
+@pytest.mark.parametrize("query", [reports.latest_posts, reports.top_engaged_posts])
+def test_the_scan_for_texts_is_told_the_winners_unless_they_are_many(spark, awkward_dir, monkeypatch, query):
+    told = query(spark, str(awkward_dir))
+    monkeypatch.setattr("brandmood.operators.leaders.MAX_FETCHED_IDS", 5)
+    untold = query(spark, str(awkward_dir))
+    assert "(post_id,603)" in physical_plan(told) and "(post_id,603)" not in physical_plan(untold)
+    assert_same_rows(told, untold)

@@ -173,5 +173,6 @@ def test_a_replay_has_one_delay_per_stored_post(spark, awkward_dir):
     rows = records(streams.stream_end_to_end_delay(spark, str(awkward_dir)))
     stored = run_sql(awkward_dir, streams_sql.STREAM_CLASSIFY_STORE)
     assert sorted(row["msg_id"] for row in rows) == sorted(row["msg_id"] for row in stored)
+    assert len({row["arrived_at"] for row in rows}) == 3
     per_minute = Counter(row["minute_start"] for row in rows)
     assert all(row["delay_ms"] > 0 and row["minute_posts"] == per_minute[row["minute_start"]] for row in rows)
