@@ -17,6 +17,8 @@ from brandmood.sources.editions import current_edition, new_edition
 
 # Hashing fixes the model's size however many different words there are.
 FEATURES = 2**17
+# Each training task sends its sums of all features to one task per label, so there must not be too many of them.
+MAX_TRAINING_TASKS = 10_000
 NEGATIONS = ("no", "not", "never", "nor", "hardly", "without", "cannot")
 
 
@@ -35,7 +37,7 @@ class LearnedSentiment:
         )
         label = F.array_position(F.lit(list(LABELS)), F.col("result")) - 1.0
         examples = _with_features(posts.select("text", "result").unionByName(blanks)).withColumn("label", label)
-        return cls(NaiveBayes(smoothing=0.5).fit(examples))
+        return cls(NaiveBayes(smoothing=0.5).fit(examples.coalesce(MAX_TRAINING_TASKS)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LearnedSentiment:

@@ -16,6 +16,7 @@ from brandmood.scaling.ranking import top_rows
 
 # The frequent-items sketch errs by at most the number of tokens divided by a third of the terms that it tracks.
 TRACKED_TERMS = 10_000
+SKETCHES_PER_MERGE = 1_000
 
 
 def count_terms(documents: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -51,13 +52,18 @@ def count_stems(posts: DataFrame) -> DataFrame:
 def frequent_terms(posts: DataFrame, min_share: float = 0.0045) -> DataFrame:
     """Per brand: the terms estimated to make up at least ``min_share`` of its tokens.
 
-    Each task keeps one sketch of fixed size per brand, so the long tail of rare words is never shuffled.
+    Each task keeps one sketch of fixed size per brand, so the long tail of rare words is never shuffled. They are
+    merged in two steps, since the sketches of a million tasks would be too much for one.
     """
-    commonest = F.call_function("approx_top_k", F.col("term"), F.lit(ceil(2 / min_share)), F.lit(TRACKED_TERMS))
+    sketch = F.expr(f"approx_top_k_accumulate(term, {TRACKED_TERMS})")
+    commonest = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_TERMS}), {ceil(2 / min_share)})")
     return (
         _brand_tokens(posts)
+        .withColumn("merge", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+        .groupBy("brand", "merge")
+        .agg(sketch.alias("sketch"), F.count("*").alias("tokens"))
         .groupBy("brand")
-        .agg(commonest.alias("commonest"), F.count("*").alias("total_tokens"))
+        .agg(commonest.alias("commonest"), F.sum("tokens").alias("total_tokens"))
         .select("brand", F.inline("commonest").alias("term", "est_occurrences"), "total_tokens")
         .where(F.col("est_occurrences") >= min_share * F.col("total_tokens"))
     )

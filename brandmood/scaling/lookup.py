@@ -46,13 +46,14 @@ class LookupTable:
     def join(self, frame: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``frame`` to the table (``inner``, ``left``, ``semi`` or ``anti``) without overloading any task.
 
-        A table within ``BROADCAST_BYTES`` is broadcast. Of a larger one, only the rows of the frame's commonest keys
-        are; each key that is left for the shuffle then has at most one in ``HOT_KEYS`` of the frame's rows.
+        A table within ``BROADCAST_BYTES`` is broadcast. Of a larger one, only the rows of the hot keys are: those
+        with more than one in ``HOT_KEYS`` of the frame's rows, of which there can't be that many. The rest is shuffled.
         """
         if self.is_small:
             return self._join(frame, how)
         key_counts = frame.groupBy(*self.on).agg(F.count("*").alias("_hot_rows"))
-        hot_keys = LookupTable(key_counts.orderBy(F.desc("_hot_rows")).limit(HOT_KEYS), self.on)
+        key_counts, sums = materialize_with_sums(key_counts, rows=F.col("_hot_rows"))
+        hot_keys = LookupTable(key_counts.where(F.col("_hot_rows") > sums["rows"] / HOT_KEYS), self.on)
         hot_part = LookupTable(hot_keys._join(self.rows, "semi"), self.on)
         marked = hot_keys._join(frame, "left")
         # Null keys match nothing, but a shuffle would send them all to one task.

@@ -83,7 +83,7 @@ def start_queries():
 def large_tables(monkeypatch):
     """Sets the size limits so low that every table counts as large."""
     monkeypatch.setattr("brandmood.scaling.lookup.BROADCAST_BYTES", 0)
-    monkeypatch.setattr("brandmood.scaling.lookup.HOT_KEYS", 2)
+    monkeypatch.setattr("brandmood.scaling.lookup.HOT_KEYS", 10)
     monkeypatch.setattr("brandmood.scaling.lookup.INLINE_ROWS", 0)
     monkeypatch.setattr("brandmood.scaling.ranking.WINDOW_ROWS", 0)
     monkeypatch.setattr("brandmood.operators.brands.SEARCHED_BRANDS", 0)

@@ -4,11 +4,12 @@ import math
 
 import pytest
 
+from brandmood.operators.terms import frequent_terms
 from brandmood.queries.clusters_sql import CLUSTER_UNION
 from brandmood.queries.ingest_sql import VALID_POSTS
 from brandmood.queries.reports_sql import REQUEST_VALIDATION
 from brandmood.queries.words_sql import TOKENS
-from tests.support import grouped, run_sql
+from tests.support import grouped, run_sql, tuples
 
 ESTIMATES = ("approx_cluster_users", "approx_range_authors", "approx_latency_percentiles", "approx_top_terms")
 
@@ -74,6 +75,16 @@ def test_latency_percentiles(results, data_dir):
             assert row[name] in latencies[max(first - 1, 0) : last]
 
 
+def test_frequent_terms_stand_out_of_a_tail_longer_than_the_sketch(spark, monkeypatch):
+    monkeypatch.setattr("brandmood.operators.terms.SKETCHES_PER_MERGE", 2)
+    text = (
+        "CASE WHEN id < 500 THEN 'early' WHEN id % 200 = 0 THEN 'steady' WHEN id % 260 = 1 THEN 'scarce' "
+        "ELSE 'rare' || translate(string(id), '0123456789', 'abcdefghij') END AS text"
+    )
+    found = frequent_terms(spark.range(100_000, numPartitions=5).selectExpr("'Acme' AS brand", text))
+    assert dict(tuples(found, "term", "est_occurrences")) == pytest.approx({"early": 500, "steady": 497}, abs=100)
+
+
 def test_frequent_terms(results, data_dir):
     exact = f"""
         SELECT brand, term, count(*) AS occurrences, (sum(count(*)) OVER (PARTITION BY brand))::BIGINT AS total
