@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from brandmood import schemas
 from brandmood.operators.brands import BrandList
+from brandmood.operators.parsing import parse_messages
 from brandmood.operators.sentiment import Lexicon
 from brandmood.operators.transliteration import AsciiMap
 from brandmood.sources.catalog import Catalog
@@ -34,11 +35,6 @@ class Classifier:
         """The spellings for the store."""
         return AsciiMap(self._catalog.read("ascii_map"))
 
-    @property
-    def works_on_streams(self) -> bool:
-        """Whether all three travel in the plan. A table that is too large for this is joined, which needs a batch."""
-        return self.brands.is_inline and self.lexicon.dictionary.is_inline and self.ascii_map.dictionary.is_inline
-
     def label(self, posts: DataFrame) -> DataFrame:
         """The posts that name a brand, with their ``brand``, ``score`` and ``result``."""
         return self.lexicon.score(self.brands.branded(posts))
@@ -47,12 +43,12 @@ class Classifier:
         """The labelled posts as rows of the store. Their text turns ASCII only after matching and scoring."""
         return as_stored(self._in_ascii(self.label(posts)))
 
-    def triage(self, parsed: DataFrame) -> DataFrame:
-        """``classify`` for parsed messages, in a pass that also keeps the rejected ones for the quarantine.
+    def triage(self, messages: DataFrame) -> DataFrame:
+        """Parse and ``classify`` messages, in a pass that also keeps the rejected ones for the quarantine.
 
         The two kinds of rows are then taken with ``as_stored(accepted(...))`` and ``rejected(...)``.
         """
-        kept = self.brands.match(parsed).where("brand IS NOT NULL OR reason IS NOT NULL")
+        kept = self.brands.match(parse_messages(messages)).where("brand IS NOT NULL OR reason IS NOT NULL")
         return self._in_ascii(self.lexicon.score(kept.drop("quoted_id", "quoted_text", "matched_in")))
 
     def _in_ascii(self, posts: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brandmood.functions.labels import has_label
@@ -25,17 +25,22 @@ def count_terms(documents: DataFrame, group: Sequence[str]) -> DataFrame:
     return tokens.groupBy(*group, "term").agg(F.count("*").alias("occurrences"))
 
 
-def count_terms_and_posts(documents: DataFrame, group: Sequence[str], *more: Column) -> DataFrame:
-    """``count_terms`` with the ``num_posts`` that hold each term, and any ``more`` aggregates.
+def count_terms_and_posts(documents: DataFrame, group: Sequence[str]) -> DataFrame:
+    """``count_terms`` with the ``num_posts`` that hold each term."""
+    counts = F.count("*").alias("occurrences"), F.count_if("is_first_in_post").alias("num_posts")
+    return token_rows(documents).groupBy(*group, "term").agg(*counts)
 
-    Sorting a post's tokens marks each term's first occurrence, so one aggregation gives both counts.
+
+def token_rows(documents: DataFrame) -> DataFrame:
+    """One row per element of ``tokens``, as ``term``. Of a document's rows with one term, one ``is_first_in_post``.
+
+    With that mark, the posts that hold a term are counted without shuffling their ids.
     """
     is_first_in_post = ~F.col("term").eqNullSafe(F.get("in_order", F.col("place") - 1))
     return (
         compute_once(documents, in_order=F.sort_array("tokens"))
         .select("*", F.posexplode("in_order").alias("place", "term"))
-        .groupBy(*group, "term")
-        .agg(F.count("*").alias("occurrences"), F.count_if(is_first_in_post).alias("num_posts"), *more)
+        .select(*documents.columns, "term", is_first_in_post.alias("is_first_in_post"))
     )
 
 

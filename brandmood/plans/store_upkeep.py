@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from brandmood.operators.classifier import Classifier, as_stored
-from brandmood.operators.parsing import accepted, parse_messages, posts_as_messages, rejected
+from brandmood.operators.parsing import accepted, posts_as_messages, rejected
 from brandmood.operators.sentiment import Lexicon, rescore
 from brandmood.operators.versions import one_row_per_post, upsert_posts
 from brandmood.scaling.frames import materialize
@@ -26,7 +26,7 @@ def rescore_store(store: PostStore, lexicon: Lexicon) -> DataFrame:
 
 def backfill(archive: DataFrame, classifier: Classifier, store: PostStore, quarantine: Quarantine) -> DataFrame:
     """Classify archived messages and upsert them into the store. Returns its rows with the ``action`` taken."""
-    triaged = materialize(classifier.triage(parse_messages(archive)))
+    triaged = materialize(classifier.triage(archive))
     quarantine_messages(triaged, quarantine)
     return store.rewrite_by_day(lambda stored: upsert_posts(stored, as_stored(accepted(triaged))))
 

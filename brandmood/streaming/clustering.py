@@ -17,7 +17,7 @@ from brandmood.operators.parsing import valid_posts
 from brandmood.scaling.frames import cached, materialize, union_all, with_row_id
 from brandmood.scaling.lookup import LookupTable
 from brandmood.sources.tables import Table, UpsertTable
-from brandmood.streaming.runner import for_each_batch
+from brandmood.streaming.runner import run_stream
 from brandmood.topics import lda, tasks
 from brandmood.topics.blocks import Blocks, document_totals
 from brandmood.topics.corpus import GROUP, Corpus, as_documents
@@ -38,19 +38,23 @@ class LiveClusters:
     ) -> StreamingQuery:
         """Append each classified post to its label's table, in the stored topic whose words it uses most."""
 
-        def append(posts: DataFrame, batch: str) -> None:
-            rows = topics.assign(classifier.classify(posts)).withColumn("topic", F.col("topic").cast("string"))
-            with cached(rows.select("result", *schemas.column_names(self.schema))) as assigned:
-                for label, table in self.tables.items():
-                    table.append(assigned.where(F.col("result") == label).drop("result"), batch)
+        def assign(arrived: DataFrame) -> DataFrame:
+            posts = topics.assign(classifier.classify(valid_posts(arrived)))
+            rows = posts.withColumn("topic", F.col("topic").cast("string"))
+            return rows.select("result", *schemas.column_names(self.schema))
 
-        return for_each_batch(valid_posts(messages), append, checkpoint, pace)
+        return run_stream(messages, assign, self._append, checkpoint, pace)
 
     def read(self) -> DataFrame:
         """The rows of all three tables, with their label as ``result`` and ``topic`` as a number."""
         rows = union_all(table.read().withColumn("result", F.lit(label)) for label, table in self.tables.items())
         return rows.withColumn("topic", F.col("topic").cast("int"))
 
+    def _append(self, assigned: DataFrame, batch: str) -> None:
+        with cached(assigned):
+            for label, table in self.tables.items():
+                table.append(assigned.where(F.col("result") == label).drop("result"), batch)
+
 
 class LiveTopics:
     """Topic models that go on learning from the stream, by incremental expectation maximisation.
@@ -88,12 +92,10 @@ class LiveTopics:
     ) -> StreamingQuery:
         """Learn from a stream of messages."""
 
-        def learn(posts: DataFrame, batch: str) -> None:
-            if not self._table.has_batch(batch):
-                documents = with_row_id(as_documents(classifier.classify(posts)))
-                self._table.append(self._additions(documents), batch)
+        def tokenise(arrived: DataFrame) -> DataFrame:
+            return as_documents(classifier.classify(valid_posts(arrived)))
 
-        return for_each_batch(valid_posts(messages), learn, checkpoint, pace)
+        return run_stream(messages, tokenise, self._learn, checkpoint, pace)
 
     def read(self) -> DataFrame:
         """Each term's ``weight`` in each topic, its ``stream_tokens``, and whether it ``is_new`` since training."""
@@ -112,6 +114,10 @@ class LiveTopics:
     def _summed_counts(self) -> Column:
         return lda.sum_arrays("counts", self._num_topics)
 
+    def _learn(self, documents: DataFrame, batch: str) -> None:
+        if not self._table.has_batch(batch):
+            self._table.append(self._additions(with_row_id(documents)), batch)
+
     def _additions(self, documents: DataFrame) -> DataFrame:
         """The rows that some documents add to the models."""
         terms = materialize(self._weigh_terms(documents))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from brandmood.config import DEFAULT_LANGUAGE, Pace
 from brandmood.operators.brands import BrandList, tracked_lines
 from brandmood.sources.channels import Channel
-from brandmood.streaming.runner import for_each_batch
+from brandmood.streaming.runner import run_stream
 
 
 def start_collector(
@@ -21,10 +21,9 @@ def start_collector(
 ) -> StreamingQuery:
     """Publish, unchanged, the lines of a feed stream that are posts in ``language`` and mention a tracked brand."""
 
-    def publish(lines: DataFrame, batch: str) -> None:
-        messages = tracked_lines(lines, brands, language).selectExpr(
+    def as_messages(lines: DataFrame) -> DataFrame:
+        return tracked_lines(lines, brands, language).selectExpr(
             "line_id AS msg_id", "string(NULL) AS msg_key", "body AS msg_value", "received_ts AS ingest_ts"
         )
-        channel.publish(messages, batch)
 
-    return for_each_batch(feed, publish, checkpoint, pace)
+    return run_stream(feed, as_messages, channel.publish, checkpoint, pace)

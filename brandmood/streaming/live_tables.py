@@ -18,11 +18,11 @@ from brandmood.functions.labels import has_label, sums
 from brandmood.functions.text import topic_tokens
 from brandmood.operators.classifier import Classifier
 from brandmood.operators.parsing import valid_posts
-from brandmood.operators.terms import count_terms_and_posts
+from brandmood.operators.terms import token_rows
 from brandmood.operators.versions import COUNTERS
 from brandmood.scaling.ranking import top_rows
 from brandmood.sources.tables import UpsertTable
-from brandmood.streaming.runner import for_each_batch
+from brandmood.streaming.runner import run_stream
 
 
 class LiveTable(ABC):
@@ -38,10 +38,10 @@ class LiveTable(ABC):
     ) -> StreamingQuery:
         """Keep the table current from a stream of messages."""
 
-        def upsert(posts: DataFrame, batch: str) -> None:
-            self._table.append(self._rows(posts, classifier), batch)
+        def as_rows(arrived: DataFrame) -> DataFrame:
+            return self._rows(valid_posts(arrived), classifier)
 
-        return for_each_batch(valid_posts(messages), upsert, checkpoint, pace)
+        return run_stream(messages, as_rows, self._table.append, checkpoint, pace)
 
     def read(self) -> DataFrame:
         """The summary as of the last finished batch."""
@@ -155,7 +155,8 @@ class TermCounts(LiveTable):
 
     def _rows(self, posts: DataFrame, classifier: Classifier) -> DataFrame:
         documents = classifier.classify(posts).withColumn("tokens", topic_tokens("text"))
-        return count_terms_and_posts(documents, ["brand", "result"], F.min("ingest_ts").alias("first_seen"))
+        counts = ("1L AS occurrences", "bigint(is_first_in_post) AS num_posts")
+        return token_rows(documents).selectExpr("brand", "result", "term", *counts, "ingest_ts AS first_seen")
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         first_seen = F.min("first_seen").alias("first_seen")

@@ -17,7 +17,7 @@ from brandmood.config import Pace
 from brandmood.functions.dates import MINUTE, millis_between, period_start
 from brandmood.operators.parsing import parse_messages, valid_posts
 from brandmood.sources.tables import UpsertTable
-from brandmood.streaming.runner import for_each_batch
+from brandmood.streaming.runner import run_stream
 
 
 class MinuteTable(ABC):
@@ -39,7 +39,7 @@ class MinuteTable(ABC):
 
     def start(self, messages: DataFrame, checkpoint: str, pace: Pace = Pace()) -> StreamingQuery:
         """Keep the table current from a stream of messages."""
-        return for_each_batch(self.summarise(messages), self._upsert, checkpoint, pace, output_mode="update")
+        return run_stream(messages, self.summarise, self._upsert, checkpoint, pace, output_mode="update")
 
     def read(self) -> DataFrame:
         """The figures as of the last finished batch."""

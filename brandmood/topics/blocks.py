@@ -13,6 +13,9 @@ from brandmood.scaling.frames import ROW_ID
 from brandmood.scaling.lookup import LookupTable
 from brandmood.topics.tasks import BLOCK, GROUP
 
+# Blocks are hashed to partitions, so spare ones keep many blocks from landing in the same.
+PARTITIONS_PER_BLOCK = 2
+
 Task = Callable[[pa.Table, pa.Table], pa.Table]
 
 
@@ -46,7 +49,7 @@ class Blocks:
         ).first()
         self.split_blocks = split_blocks or 0
         cores = documents.sparkSession.sparkContext.defaultParallelism
-        self._partitions = max(cores, 8 * (total_load or 0) // block_tokens)
+        self._partitions = max(cores, PARTITIONS_PER_BLOCK * (total_load or 0) // block_tokens)
 
     def apply(
         self, task: Task, columns: list, terms: DataFrame, schema: StructType | str, split: bool | None = None

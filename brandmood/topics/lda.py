@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from brandmood.scaling.frames import cached, materialize
 from brandmood.scaling.lookup import join_lookup
 from brandmood.topics import tasks
-from brandmood.topics.blocks import for_each_block, partition_by_block
+from brandmood.topics.blocks import PARTITIONS_PER_BLOCK, for_each_block, partition_by_block
 from brandmood.topics.corpus import GROUP, Corpus
 from brandmood.topics.em import TERM_PRIOR
 
@@ -34,10 +34,11 @@ def fit(corpus: Corpus, topic_counts: Sequence[int], trains: Column | None = Non
     trains = (F.lit(True) if trains is None else trains).alias("trains")
     task = partial(tasks.fit, topic_counts=topic_counts, passes=corpus.settings.iterations)
     vocabulary = corpus.terms.vocabulary().drop("occurrences")
-    fitted = corpus.blocks.apply(task, [trains], vocabulary, TERMS_SCHEMA, split=False)
-    if corpus.blocks.split_blocks:
-        fitted = fitted.unionByName(_fit_split_groups(corpus, vocabulary, topic_counts, trains))
-    return materialize(fitted)
+    if not corpus.blocks.split_blocks:
+        return materialize(corpus.blocks.apply(task, [trains], vocabulary, TERMS_SCHEMA))
+    vocabulary = materialize(vocabulary)
+    small_groups = corpus.blocks.apply(task, [trains], vocabulary, TERMS_SCHEMA, split=False)
+    return materialize(small_groups.unionByName(_fit_split_groups(corpus, vocabulary, topic_counts, trains)))
 
 
 def with_weights(terms: DataFrame, totals: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def sum_arrays(column: str, length: int, window: WindowSpec | None = None) -> Co
 
 def _fit_split_groups(corpus: Corpus, vocabulary: DataFrame, topic_counts: Sequence[int], trains: Column) -> DataFrame:
     """The groups of several blocks. Their tokens stay cached in place, and each pass shuffles only the totals."""
-    width, partitions = sum(topic_counts), 2 * corpus.blocks.split_blocks
+    width, partitions = sum(topic_counts), PARTITIONS_PER_BLOCK * corpus.blocks.split_blocks
     first_pass = partial(tasks.first_pass, topic_counts=topic_counts)
     next_pass = partial(tasks.next_pass, topic_counts=topic_counts)
     state = materialize(corpus.blocks.apply(first_pass, [trains, "vocab_size"], vocabulary, tasks.STATE, split=True))
@@ -67,6 +68,8 @@ def _fit_split_groups(corpus: Corpus, vocabulary: DataFrame, topic_counts: Seque
     group_counts = sum_arrays("counts", width, Window.partitionBy(*GROUP, "key", owner))
     chunks = state.where("chunk IS NOT NULL").select(*tasks.BLOCK, "key", "chunk")
     with cached(partition_by_block(chunks, partitions)) as packed:
+        # Fill the cache now, or all passes before the first checkpoint would set about it at once.
+        packed.count()
         for passes_left in reversed(range(corpus.settings.iterations)):
             summed = partition_by_block(state.drop("chunk").withColumn("counts", group_counts), partitions)
             state = for_each_block(next_pass, packed, summed, tasks.STATE)
