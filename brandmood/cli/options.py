@@ -56,7 +56,10 @@ def optional(flag: str, description: str, **more) -> Option:
     return flag, {"help": description, **more}
 
 
-TABLES = required("--tables", "folder with brands.parquet, lexicon.parquet and ascii_map.parquet")
+CLASSIFIER = (
+    required("--tables", "folder with brands.parquet, lexicon.parquet and ascii_map.parquet"),
+    optional("--social-rules", "also score capitals, punctuation, 'but', idioms and emoji", action="store_true"),
+)
 STORE = required("--store", "folder of the post store")
 POSTS = required("--posts", "the post store, or a plain Parquet table of posts")
 QUARANTINE = required("--quarantine", "folder of the table of unusable messages")
@@ -87,8 +90,8 @@ def post_table_of(spark: SparkSession, args: Namespace) -> PostTable:
 
 
 def classifier_of(spark: SparkSession, args: Namespace) -> Classifier:
-    """The classifier with the ``--tables``."""
-    return Classifier(Catalog(spark, args.tables))
+    """The classifier that the ``CLASSIFIER`` options describe."""
+    return Classifier(Catalog(spark, args.tables), args.social_rules)
 
 
 def posts_of(spark: SparkSession, args: Namespace) -> DataFrame:

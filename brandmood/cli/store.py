@@ -8,11 +8,11 @@ from pyspark.sql import SparkSession
 
 from brandmood.cli.options import (
     CHANNEL,
+    CLASSIFIER,
     OUT,
     POSTS,
     QUARANTINE,
     STORE,
-    TABLES,
     Commands,
     classifier_of,
     database_options,
@@ -56,7 +56,7 @@ def import_posts(spark: SparkSession, args: Namespace) -> None:
     store.rewrite_by_day()
 
 
-@commands.add("backfill", ARCHIVE, STORE, QUARANTINE, TABLES)
+@commands.add("backfill", ARCHIVE, STORE, QUARANTINE, *CLASSIFIER)
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Classify archived messages and upsert them into the store."""
     store, quarantine = PostStore(spark, args.store), Quarantine(spark, args.quarantine)
@@ -71,7 +71,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     print(*store.unused_paths(), sep="\n")
 
 
-@commands.add("rescore", STORE, TABLES)
+@commands.add("rescore", STORE, *CLASSIFIER)
 def rescore(spark: SparkSession, args: Namespace) -> None:
     """Score all stored posts again, and print how many went from each label to each."""
     rescored = store_upkeep.rescore_store(PostStore(spark, args.store), classifier_of(spark, args).lexicon)

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from brandmood import schemas
 from brandmood.cli.options import (
     CHANNEL,
+    CLASSIFIER,
     OUT,
     POSTS,
     QUARANTINE,
     REQUESTS,
     STORE,
-    TABLES,
     TOPIC_SETTINGS,
     Commands,
     classifier_of,
@@ -27,8 +27,10 @@ from brandmood.cli.options import (
     topic_settings_of,
 )
 from brandmood.config import DEFAULT_LANGUAGE, Pace
+from brandmood.operators.brands import BrandList
 from brandmood.operators.cluster_words import TopicMatcher
 from brandmood.plans.feed_chain import run_feed_chain
+from brandmood.sources.catalog import Catalog
 from brandmood.sources.channels import open_channel, stream_feed
 from brandmood.sources.editions import publish_table
 from brandmood.sources.store import PostStore
@@ -68,11 +70,11 @@ STREAMED_TABLES = {
 commands = Commands()
 
 
-@commands.add("collect", *FEED, CHANNEL, TABLES, *STREAMING)
+@commands.add("collect", *FEED, CHANNEL, required("--tables", "folder with brands.parquet"), *STREAMING)
 def collect(spark: SparkSession, args: Namespace) -> None:
     """Publish the feed's posts that mention a tracked brand."""
     feed = stream_feed(spark, args.feed, args.text, args.batch_limit)
-    brands, channel = classifier_of(spark, args).brands, open_channel(args.channel)
+    brands, channel = BrandList(Catalog(spark, args.tables).read("brands")), open_channel(args.channel)
     start_collector(feed, brands, channel, args.checkpoint, args.language, _pace(args)).awaitTermination()
 
 
@@ -81,7 +83,7 @@ def collect(spark: SparkSession, args: Namespace) -> None:
     CHANNEL,
     STORE,
     QUARANTINE,
-    TABLES,
+    *CLASSIFIER,
     optional("--skip-known-posts", "never store a post id twice", action="store_true"),
     optional("--delay-log", "folder in which to record when each post became readable"),
     *database_options(optional),
@@ -100,7 +102,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     job.start(_messages(spark, args), args.checkpoint, _pace(args)).awaitTermination()
 
 
-@commands.add("feed-to-report", *FEED, TABLES, REQUESTS, OUT)
+@commands.add("feed-to-report", *FEED, *CLASSIFIER, REQUESTS, OUT)
 def feed_to_report(spark: SparkSession, args: Namespace) -> None:
     """Collect, classify and store what the feed has brought, then count the posts for each report form."""
     feed = stream_feed(spark, args.feed, args.text)
@@ -121,13 +123,13 @@ def watch(spark: SparkSession, args: Namespace) -> None:
     table.start(_messages(spark, args), args.checkpoint, _pace(args)).awaitTermination()
 
 
-@commands.add("follow", required("--table", "what to keep", choices=LIVE_TABLES), CHANNEL, TABLES, OUT, *STREAMING)
+@commands.add("follow", required("--table", "what to keep", choices=LIVE_TABLES), CHANNEL, *CLASSIFIER, OUT, *STREAMING)
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a dashboard table current from the channel."""
     _follow(LIVE_TABLES[args.table](spark, args.out), spark, args)
 
 
-@commands.add("follow-daily", POSTS, CHANNEL, TABLES, OUT, *STREAMING)
+@commands.add("follow-daily", POSTS, CHANNEL, *CLASSIFIER, OUT, *STREAMING)
 def follow_daily(spark: SparkSession, args: Namespace) -> None:
     """Summarise the stored posts by day once, then keep that summary current from the channel."""
     daily = live_tables.DailySentiment(spark, args.out)
@@ -135,7 +137,7 @@ def follow_daily(spark: SparkSession, args: Namespace) -> None:
     _follow(daily, spark, args)
 
 
-@commands.add("follow-topics", POSTS, CHANNEL, TABLES, OUT, *STREAMING, *TOPIC_SETTINGS)
+@commands.add("follow-topics", POSTS, CHANNEL, *CLASSIFIER, OUT, *STREAMING, *TOPIC_SETTINGS)
 def follow_topics(spark: SparkSession, args: Namespace) -> None:
     """Train topic models on the stored posts once, then let them learn from the channel."""
     topics = LiveTopics(spark, args.out, topic_settings_of(args))
@@ -143,7 +145,7 @@ def follow_topics(spark: SparkSession, args: Namespace) -> None:
     _follow(topics, spark, args)
 
 
-@commands.add("assign-topics", required("--words", "Parquet table of topic words"), CHANNEL, TABLES, OUT, *STREAMING)
+@commands.add("assign-topics", required("--words", "table of topic words"), CHANNEL, *CLASSIFIER, OUT, *STREAMING)
 def assign_topics(spark: SparkSession, args: Namespace) -> None:
     """Put arriving posts into the stored topics whose words they use."""
     stored_topics = TopicMatcher(read_table(spark, args.words, schemas.CLUSTER_TOPICS))

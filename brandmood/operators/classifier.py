@@ -10,15 +10,20 @@ from brandmood import schemas
 from brandmood.operators.brands import BrandList
 from brandmood.operators.parsing import parse_messages
 from brandmood.operators.sentiment import Lexicon
+from brandmood.operators.social_rules import SocialLexicon
 from brandmood.operators.transliteration import AsciiMap
 from brandmood.sources.catalog import Catalog
 
 
 class Classifier:
-    """A catalog's brand list, lexicon and ASCII map, each loaded when first needed and then used for every batch."""
+    """A catalog's brand list, lexicon and ASCII map, each loaded when first needed and then used for every batch.
 
-    def __init__(self, catalog: Catalog):
+    With ``social_rules``, capitals, punctuation, "but", idioms, emoticons and emoji count towards a score too.
+    """
+
+    def __init__(self, catalog: Catalog, social_rules: bool = False):
         self._catalog = catalog
+        self._lexicon_kind = SocialLexicon if social_rules else Lexicon
 
     @cached_property
     def brands(self) -> BrandList:
@@ -28,7 +33,7 @@ class Classifier:
     @cached_property
     def lexicon(self) -> Lexicon:
         """The sentiment lexicon."""
-        return Lexicon(self._catalog.read("lexicon"))
+        return self._lexicon_kind(self._catalog.read("lexicon"))
 
     @cached_property
     def ascii_map(self) -> AsciiMap:

@@ -27,7 +27,12 @@ IDIOMS = {
     "fed up": -2.1, "rip off": -2.6, "waste of money": -2.7, "waste of time": -2.5, "last straw": -2.3,
     "an arm and a leg": -1.8,
 }
-HEDGES = {"kind of": -0.293, "sort of": -0.293, "a bit": -0.293}
+# Hedges, and phrases whose negating word doesn't negate.
+BOOSTING_PHRASES = {
+    "kind of": -0.293, "sort of": -0.293, "a bit": -0.293, "never so": 0.293, "never this": 0.293,
+    "without doubt": 0.293, "without a doubt": 0.293, "not only": 0.0, "at least": 0.0, "very least": 0.0,
+}
+NEGATING_WORDS = {"least": 0.0}
 EMOTICONS = {
     ":)": 2.0, ":-)": 2.0, "=)": 2.0, ":d": 2.3, ":-d": 2.3, ";)": 1.0, ";-)": 1.0, ":p": 1.0, "<3": 1.9, "^_^": 2.0,
     ":(": -1.9, ":-(": -1.9, "=(": -1.9, ":'(": -2.2, ":/": -1.4, ":-/": -1.4, ">:(": -2.7, "</3": -2.5, "-_-": -1.2,
@@ -37,31 +42,35 @@ EMOJI = {
     "😞": -2.0, "😢": -2.1, "😭": -2.2, "😠": -2.5, "😡": -2.9, "🤬": -3.2, "🤮": -2.9, "🙄": -1.3, "👎": -1.9, "💔": -2.6,
 }
 
-_PHRASE = "(?i:" + "|".join([*IDIOMS, *HEDGES]) + r")(?![\p{L}'])"
+_PHRASE = "(?i:" + "|".join([*IDIOMS, *BOOSTING_PHRASES]) + r")(?![\p{L}'])"
 _EMOTICON = r"(?=\S)(?<!\S)(?i:" + "|".join(rf"\Q{face}\E" for face in EMOTICONS) + r")(?![^\s.,;!?])"
 TOKEN_PATTERN = rf"(?=[\p{{L}}'])(?:{_PHRASE}|{WORD_PATTERN})|{_EMOTICON}|\p{{So}}"
 
 
-def with_built_in_terms(lexicon: DataFrame) -> DataFrame:
-    """A lexicon plus the idioms, hedges, emoticons and emoji that it doesn't list itself."""
-    rows = [
-        {"term": term, "valence": valence, "kind": "booster" if term in HEDGES else "word"}
-        for term, valence in (IDIOMS | HEDGES | EMOTICONS | EMOJI).items()
-    ]
-    built_in = lexicon.sparkSession.createDataFrame(pa.Table.from_pylist(rows))
-    return lexicon.unionByName(built_in.join(lexicon, "term", "anti"))
-
-
-def score_with_all_rules(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Add each text's number of sentiment words and symbols (``hits``), its ``score`` and its label ``result``."""
-    tokens = F.regexp_extract_all(F.replace("text", F.lit("’"), F.lit("'")), F.lit(TOKEN_PATTERN), 0)
-    rows = compute_once(posts, _tokens=F.coalesce(tokens, F.array()), _has_lower_case=F.col("text").rlike(r"\p{Ll}"))
-    rows = rows.withColumn("_words", F.transform("_tokens", lambda token: F.lower(token)))
-    rows = compute_once(rows, _but_at=F.array_position("_words", "but") - 1)
-    rows = Lexicon(with_built_in_terms(lexicon)).with_entries(rows, F.col("_words"))
-    rows = rows.withColumn(ENTRIES, F.zip_with(ENTRIES, "_tokens", _stress_capitals))
-    contributions = map_hits(lambda hit: hit.contribution() * _contrast(hit))
-    return with_score(rows, contributions, _punctuation_emphasis()).select(*posts.columns, "hits", "score", "result")
+class SocialLexicon(Lexicon):
+    """A lexicon that scores by all the rules, and knows the built-in terms that its table doesn't list."""
+
+    def __init__(self, lexicon: DataFrame):
+        kinds = {"word": IDIOMS | EMOTICONS | EMOJI, "booster": BOOSTING_PHRASES, "negation": NEGATING_WORDS}
+        rows = [
+            {"term": term, "valence": valence, "kind": kind}
+            for kind, terms in kinds.items()
+            for term, valence in terms.items()
+        ]
+        built_in = lexicon.sparkSession.createDataFrame(pa.Table.from_pylist(rows))
+        super().__init__(lexicon.unionByName(built_in.join(lexicon, "term", "anti")))
+
+    def score(self, posts: DataFrame) -> DataFrame:
+        """Add each text's number of sentiment words and symbols (``hits``), its ``score`` and its label ``result``."""
+        tokens = F.regexp_extract_all(F.replace("text", F.lit("’"), F.lit("'")), F.lit(TOKEN_PATTERN), 0)
+        has_lower_case = F.col("text").rlike(r"\p{Ll}")
+        rows = compute_once(posts, _tokens=F.coalesce(tokens, F.array()), _has_lower_case=has_lower_case)
+        rows = rows.withColumn("_words", F.transform("_tokens", lambda token: F.lower(token)))
+        rows = compute_once(rows, _but_at=F.array_position("_words", "but") - 1)
+        rows = self.with_entries(rows, F.col("_words"))
+        rows = rows.withColumn(ENTRIES, F.zip_with(ENTRIES, "_tokens", _stress_capitals))
+        scored = with_score(rows, map_hits(lambda hit: hit.contribution() * _contrast(hit)), _punctuation_emphasis())
+        return scored.select(*posts.columns, "hits", "score", "result")
 
 
 def _stress_capitals(entry: Column, token: Column) -> Column:

@@ -8,7 +8,7 @@ from brandmood.operators import deliveries, mentions
 from brandmood.operators.brands import match_losses
 from brandmood.operators.classifier import Classifier
 from brandmood.operators.parsing import parse_messages, valid_posts
-from brandmood.operators.social_rules import score_with_all_rules
+from brandmood.operators.social_rules import SocialLexicon
 from brandmood.plans.store_upkeep import quarantine_messages
 from brandmood.session import work_folder
 from brandmood.sources.catalog import Catalog
@@ -59,7 +59,7 @@ def post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's score and label when capitals, punctuation, "but", idioms, emoticons and emoji count as well."""
     tables = Catalog(spark, data_dir)
-    scored = score_with_all_rules(valid_posts(tables.read("messages", spread=True)), tables.read("lexicon"))
+    scored = SocialLexicon(tables.read("lexicon")).score(valid_posts(tables.read("messages", spread=True)))
     return scored.select("msg_id", "post_id", "hits", "score", "result")
 
 

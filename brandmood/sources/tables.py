@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from functools import lru_cache
+from statistics import mean
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from brandmood.sources.files import Folder
 
 BATCH_PREFIX = "batch-"
 TAKEN_IN = "_batches_taken_in"
+# Opening a batch costs a reader about as much as this many bytes, however few it has.
+MIN_BATCH_BYTES = 4 * 2**20
 
 Change = Callable[[DataFrame], DataFrame]
 
@@ -84,6 +87,11 @@ class Table:
         """The rows that were appended as ``batch``."""
         return self._scan(BATCH_PREFIX + batch) if self.has_batch(batch) else self._scan()
 
+    def foreign_names(self) -> list[str]:
+        """The visible entries of the folder that are no part of the table."""
+        names = [name for name in self._folder.names() if not name.startswith(("_", ".", BATCH_PREFIX))]
+        return sorted(set(names) - set(editions_among(names)))
+
     def unused_paths(self) -> list[str]:
         """The subfolders that a rewrite has made redundant, for a retention job to remove.
 
@@ -160,7 +168,9 @@ class UpsertTable(Table):
         listing = self._list()
         if len(listing.batches) < self.batches_between_checks:
             return
-        if listing.edition and 4 * sum(map(self._folder.size, listing.batches)) < self._folder.size(listing.edition):
+        recent = listing.batches[-self.batches_between_checks :]
+        batch_bytes = max(mean(map(self._folder.size, recent)), MIN_BATCH_BYTES)
+        if listing.edition and 4 * batch_bytes * len(listing.batches) < self._folder.size(listing.edition):
             return
         self._write_edition(self._merge(self._rows(listing)), listing)
         # What this rewrite replaces stays until the next one, for readers that are still at work on it.

@@ -10,7 +10,7 @@ from brandmood import schemas
 from brandmood.functions.labels import label_of_score
 from brandmood.operators.learned_sentiment import LearnedSentiment
 from brandmood.operators.sentiment import Lexicon
-from brandmood.operators.social_rules import score_with_all_rules
+from brandmood.operators.social_rules import SocialLexicon
 from brandmood.plans.classifier_training import train_and_test
 from brandmood.queries import ingest, ingest_sql, learning
 from tests.support import LEXICON, by_id, frame, post_row, posts_of, records, run_sql, texts_of, tuples
@@ -47,6 +47,10 @@ SOCIAL_SUMS = {
     "the bombastic one": 0,
     "not top notch": 2.7 * -0.74,
     "kind of good": 2 - 0.293,
+    "not only good": 2,
+    "never so good": 2 + 0.293,
+    "the least good": 2 * -0.74,
+    "At least good": 2,
     "new phone :)": 2.0,
     "see http://x.example/:(a": 0,
     "phone😡😡": 2 * -2.9,
@@ -71,14 +75,14 @@ def test_a_score_on_the_threshold_is_neutral(spark):
 
 def test_the_social_rules_add_to_the_plain_ones(spark, any_table_size):
     sums = PLAIN_SUMS | SOCIAL_SUMS
-    scored = score_with_all_rules(texts_of(spark, sums), frame(spark, LEXICON, schemas.LEXICON))
+    scored = SocialLexicon(frame(spark, LEXICON, schemas.LEXICON)).score(texts_of(spark, sums))
     assert dict(zip(sums, by_id(scored, "score"))) == dict(zip(sums, squashed(sums)))
 
 
 def test_the_lexicon_overrides_a_built_in_symbol(spark):
     lexicon = frame(spark, [(":)", -1.0, "word"), ("🍋", -2.0, "word")], schemas.LEXICON)
     sums = {":) 🍋": -3.0}
-    assert by_id(score_with_all_rules(texts_of(spark, sums), lexicon), "score") == squashed(sums)
+    assert by_id(SocialLexicon(lexicon).score(texts_of(spark, sums)), "score") == squashed(sums)
 
 
 def test_the_social_rules_score_every_valid_message(spark, sample_dir):

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from brandmood import schemas
 from brandmood.config import DRAIN, Pace
+from brandmood.operators.classifier import Classifier
 from brandmood.operators.cluster_words import TopicMatcher
 from brandmood.plans.feed_chain import run_feed_chain
 from brandmood.queries import ingest_sql, streams, streams_sql
@@ -22,7 +23,7 @@ from brandmood.streaming.clustering import LiveClusters
 from brandmood.streaming.delay import DelayLog, throughput
 from brandmood.streaming.ingest import IngestJob, first_unknown_deliveries
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, message_rows, post_json, records, run_sql, tuples, write_file
+from tests.support import assert_same_rows, catalog_of, message_rows, post_json, records, run_sql, tuples, write_file
 
 
 @pytest.fixture
@@ -150,6 +151,13 @@ def test_a_batch_without_a_branded_post_writes_nothing(spark, tmp_path, classifi
     assert store.is_new() and quarantine.is_new()
 
 
+def test_the_ingest_job_can_score_by_the_social_rules(spark, tmp_path, store, quarantine):
+    tables = catalog_of(spark, tmp_path, messages=message_rows([post_json(text="Acme is good but 😡"), "{"]))
+    job = IngestJob(Classifier(tables, social_rules=True), store, quarantine)
+    job.start(tables.stream("messages"), str(tmp_path / "checkpoint"), DRAIN)
+    assert tuples(store.read(), "text", "result") == [("Acme is good but ", "neg")]
+
+
 def test_a_running_job_makes_a_post_readable_and_logs_the_delay(spark, tmp_path, classifier, store, quarantine):
     log, messages = DelayLog(spark, str(tmp_path / "delays")), FolderChannel(str(tmp_path / "channel")).stream(spark)
     job = IngestJob(classifier, store, quarantine, delay_log=log)

@@ -12,7 +12,7 @@ from brandmood.plans import store_upkeep
 from brandmood.sources.editions import current_edition, new_edition, publish_table
 from brandmood.sources.store import PostStore
 from brandmood.sources.tables import Quarantine, Table, UpsertTable, read_table
-from tests.support import DAY, frame, messages_of, physical_plan, post_json, post_row, posts_of, tuples
+from tests.support import DAY, frame, messages_of, physical_plan, post_json, post_row, posts_of, tuples, write_file
 
 COUNTS = "key string, n bigint"
 
@@ -82,6 +82,13 @@ def test_of_two_runs_at_once_the_later_one_fails(spark, tmp_path):
     assert tuples(read_table(spark, str(tmp_path), COUNTS)) == [("quick", 2)]
 
 
+def test_a_plain_table_is_not_mistaken_for_an_empty_store(spark, tmp_path):
+    write_file(tmp_path / "part-0.parquet", [post_row()], schemas.POSTS)
+    with pytest.raises(ValueError, match="import them"):
+        PostStore(spark, str(tmp_path))
+    assert tuples(read_table(spark, str(tmp_path), schemas.STORED_POSTS), "post_id") == [(1,)]
+
+
 def test_a_compacted_store_is_read_by_day(store):
     assert tuples(store_upkeep.compact(store), "post_id", "retweet_count", "copies") == [(1, 9, 3), (2, None, 1)]
     one_day = store.read().where(F.col("created_date") == DAY)
