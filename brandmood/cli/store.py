@@ -50,10 +50,10 @@ def init_tables(spark: SparkSession, args: Namespace) -> None:
 @commands.add("import-posts", POSTS, STORE)
 def import_posts(spark: SparkSession, args: Namespace) -> None:
     """Begin a new store with existing posts."""
-    store = PostStore(spark, args.store, origin=posts_of(spark, args))
+    store = PostStore(spark, args.store)
     if not store.is_new():
         raise SystemExit(f"{args.store} holds posts already")
-    store.rewrite_by_day()
+    store.start_with(posts_of(spark, args))
 
 
 @commands.add("backfill", ARCHIVE, STORE, QUARANTINE, *CLASSIFIER)
@@ -65,7 +65,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 @commands.add("compact", STORE)
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the store by day with one row per post, and print the folders that are no longer needed."""
+    """Lay the store out by day with one row per post, and print the folders that are no longer needed."""
     store = PostStore(spark, args.store)
     store_upkeep.compact(store)
     print(*store.unused_paths(), sep="\n")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from brandmood.functions.labels import has_label
 from brandmood.scaling.frames import materialize
 from brandmood.scaling.lookup import LookupTable, rows_if_few
-from brandmood.scaling.pruning import covering_filter
+from brandmood.scaling.pruning import IdRange, covering_filter
 from brandmood.scaling.ranking import top_rows
 
 GROUP = ("brand", "result")
@@ -63,4 +63,4 @@ def _narrowed_to(winners: DataFrame, posts: DataFrame) -> DataFrame:
     Posts are ranked by their numbers alone. Naming the winners then lets the scan skip most of the texts.
     """
     ids = rows_if_few(winners.select("post_id"), MAX_FETCHED_IDS)
-    return posts if ids is None else posts.where(covering_filter("post_id", [(one, one) for (one,) in ids]))
+    return posts if ids is None else posts.where(covering_filter("post_id", [IdRange(one, one) for (one,) in ids]))

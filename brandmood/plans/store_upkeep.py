@@ -15,8 +15,8 @@ from brandmood.sources.tables import Quarantine
 
 
 def compact(store: PostStore) -> DataFrame:
-    """Rewrite the store by day with one row per post. Returns its rows with the ``copies`` that each post had."""
-    return store.rewrite_by_day(one_row_per_post)
+    """Lay the store out by day with one row per post. Returns the rewritten rows with the ``copies`` they had."""
+    return store.merge_posts(one_row_per_post)
 
 
 def rescore_store(store: PostStore, lexicon: Lexicon) -> DataFrame:
@@ -25,10 +25,11 @@ def rescore_store(store: PostStore, lexicon: Lexicon) -> DataFrame:
 
 
 def backfill(archive: DataFrame, classifier: Classifier, store: PostStore, quarantine: Quarantine) -> DataFrame:
-    """Classify archived messages and upsert them into the store. Returns its rows with the ``action`` taken."""
+    """Classify archived messages and upsert them into the store. Returns the rewritten rows with the ``action``."""
     triaged = materialize(classifier.triage(archive))
     quarantine_messages(triaged, quarantine)
-    return store.rewrite_by_day(lambda stored: upsert_posts(stored, as_stored(accepted(triaged))))
+    incoming = as_stored(accepted(triaged))
+    return store.merge_posts(lambda stored: upsert_posts(stored, incoming), incoming)
 
 
 def quarantine_messages(parsed: DataFrame, quarantine: Quarantine) -> None:

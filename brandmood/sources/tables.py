@@ -7,7 +7,8 @@ those of the newest edition and of the batches that this edition doesn't list as
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from statistics import mean
 from typing import NamedTuple
@@ -71,13 +72,13 @@ class Table:
             if get_sums()["rows"]:
                 self._folder.publish(draft, BATCH_PREFIX + (batch or uuid.uuid4().hex))
 
-    def rewrite(self, change: Change, *partition_by: str) -> DataFrame:
+    def rewrite(self, change: Change) -> DataFrame:
         """Replace the rows by ``change(rows)``, and return those as written, with any columns that it adds.
 
         Readers see the earlier rows until the rewrite is complete, and batches that arrive meanwhile are kept.
         """
         listing = self._list()
-        return self._write_edition(change(self._rows(listing)), listing, *partition_by)
+        return self._write_edition(change(self._rows(listing)), listing)
 
     def has_batch(self, batch: str) -> bool:
         """Whether rows were appended as ``batch``."""
@@ -93,14 +94,13 @@ class Table:
         return sorted(set(names) - set(editions_among(names)))
 
     def unused_paths(self) -> list[str]:
-        """The subfolders that a rewrite has made redundant, for a retention job to remove.
+        """The subfolders that a rewrite has made redundant, for a retention job to remove."""
+        return [self._folder / name for name in sorted(self._unused_names(self._list()))]
 
-        Each stream's last batch is not among them: a restarted stream looks for it to see how far it got.
-        """
-        listing = self._list()
+    def _unused_names(self, listing: Listing) -> set[str]:
+        # A restarted stream looks for its last batch to see how far it got.
         last_of_stream = {name.rpartition("-")[0]: name for name in sorted(listing.old_batches + listing.batches)}
-        unused = listing.old_editions + sorted(set(listing.old_batches) - set(last_of_stream.values()))
-        return [self._folder / name for name in unused]
+        return {*listing.old_editions, *listing.old_batches} - {*last_of_stream.values()}
 
     def _list(self) -> Listing:
         names = self._folder.names()
@@ -116,18 +116,25 @@ class Table:
             scans.append(self._scan(*listing.batches))
         return union_all(scans)
 
-    def _scan(self, *names: str) -> DataFrame:
-        files = self.spark.read.schema(self.schema).parquet(*(self._folder / name for name in names))
-        return files.select(*schemas.column_names(self.schema))
+    def _scan(self, *names: str, **options: str) -> DataFrame:
+        files = self.spark.read.schema(self.schema).options(**options).parquet(*(self._folder / name for name in names))
+        return files.selectExpr(*schemas.column_names(self.schema))
 
-    def _write_edition(self, rows: DataFrame, replaced: Listing, *partition_by: str) -> DataFrame:
-        """Put ``rows`` in the place of all that a listing shows, and return them as written."""
-        name = edition_after(replaced.edition)
+    def _write_edition(self, rows: DataFrame, replaced: Listing, partition_by: str | None = None) -> DataFrame:
+        with self._new_edition(replaced) as draft:
+            rows.write.parquet(self._folder / draft, partitionBy=partition_by)
+        return self._as_written(rows, edition_after(replaced.edition))
+
+    @contextmanager
+    def _new_edition(self, replaced: Listing) -> Iterator[str]:
+        """Yield the name of a draft that takes the place of all that a listing shows, once it is written."""
         with self._folder.draft() as draft:
-            rows.write.parquet(self._folder / draft, partitionBy=partition_by or None)
+            yield draft
             self._folder.write_lines(f"{draft}/{TAKEN_IN}", replaced.old_batches + replaced.batches)
-            self._folder.publish(draft, name)
-        return self.spark.read.schema(rows.schema).parquet(self._folder / name).select(*rows.columns)
+            self._folder.publish(draft, edition_after(replaced.edition))
+
+    def _as_written(self, rows: DataFrame, edition: str) -> DataFrame:
+        return self.spark.read.schema(rows.schema).parquet(self._folder / edition).selectExpr(*rows.columns)
 
 
 class UpsertTable(Table):

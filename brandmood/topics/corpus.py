@@ -126,9 +126,11 @@ class Corpus:
     def vectors(self) -> DataFrame:
         """Each eligible document as a sparse vector: ``vocab_size``, ascending term ``indices`` and ``counts``."""
         document = [ROW_ID, *self.carry, *GROUP]
-        tokens = self.documents.select(*document, F.explode_outer("tokens").alias("term"))
+        tokens = self.documents.select(*document, F.posexplode_outer("tokens").alias("place", "term"))
+        # Of the tokens outside the vocabulary only a first one goes on, so that its document isn't lost.
         found = (
             join_lookup(tokens, self.terms.vocabulary().drop("occurrences"), [*GROUP, "term"], "left")
+            .where("term_idx IS NOT NULL OR coalesce(place, 0) = 0")
             .groupBy(*document)
             .agg(F.sort_array(F.collect_list("term_idx")).alias("found"))
         )

@@ -80,7 +80,7 @@ def test_no_post_is_stored_twice(spark, run_with_stops, awkward_dir, tmp_path, c
 
 
 def test_known_posts_are_found_when_a_batch_spans_many_days(spark, awkward_dir, store, monkeypatch):
-    monkeypatch.setattr("brandmood.streaming.ingest.MAX_ID_RANGES", 2)
+    monkeypatch.setattr("brandmood.scaling.pruning.MAX_GAPS", 2)
     posts = Catalog(spark, awkward_dir).read("posts")
     store.start_with(posts.where("post_id > 100"))
     unknown = first_unknown_deliveries(posts.selectExpr("*", "1L AS msg_id"), store)

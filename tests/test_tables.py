@@ -1,5 +1,7 @@
 """Written tables change as a whole or not at all, whenever a job stops."""
 
+import random
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -8,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from brandmood import schemas
+from brandmood.operators.versions import one_row_per_post
 from brandmood.plans import store_upkeep
 from brandmood.sources.editions import current_edition, new_edition, publish_table
 from brandmood.sources.store import PostStore
@@ -98,14 +101,47 @@ def test_a_compacted_store_is_read_by_day(store):
 
 
 def test_ids_are_looked_for_only_in_the_days_that_can_have_them(spark, store, tmp_path):
+    def found(*ids):
+        return tuples(store.find(posts_of(spark, [post_row(post_id) for post_id in ids])), "post_id")
+
     store_upkeep.compact(store)
     store.append(frame(spark, [post_row(3), post_row(9)], schemas.STORED_POSTS))
-    assert tuples(store.ids_within([(0, 1), (3, 5)])) == [(1,), (3,)]
-    assert store.ids_within([]).isEmpty()
+    assert found(0, 1, 3, 5) == [(1,), (3,)]
+    assert found() == []
 
     for file in tmp_path.glob(f"store/*/created_date={DAY}/*.parquet"):
         file.write_text("made unreadable for the test")
-    assert tuples(store.ids_within([(2, 3)])) == [(2,), (3,)]
+    assert found(2, 3) == [(2,), (3,)]
+
+
+def test_a_later_compaction_rewrites_only_the_days_that_new_posts_touch(spark, store):
+    store_upkeep.compact(store)
+    store.append(frame(spark, [post_row(3), post_row(3)], schemas.STORED_POSTS))
+    assert tuples(store_upkeep.compact(store), "post_id", "copies") == [(1, 1), (3, 2)]
+    assert store_upkeep.compact(store).isEmpty()
+    assert tuples(store.read(), "post_id", "created_date") == [(1, DAY), (2, DAY - timedelta(days=1)), (3, DAY)]
+
+
+def test_compacting_and_tidying_step_by_step_equals_compacting_once(spark, tmp_path):
+    rng, store, everything = random.Random(6), PostStore(spark, str(tmp_path)), []
+
+    def post(post_id):
+        # Some copies of a post have another day, or none.
+        day = rng.choice([DAY + timedelta(days=post_id // 3)] * 6 + [DAY + timedelta(days=rng.randrange(15)), None])
+        return post_row(post_id, created_date=day, retweet_count=rng.randrange(5))
+
+    for size in (30, 4, 4, 4):
+        posts = [post(rng.randrange(40)) for _ in range(size)]
+        everything += posts
+        store.append(frame(spark, posts, schemas.STORED_POSTS))
+        store_upkeep.compact(store)
+        for path in store.unused_paths():
+            shutil.rmtree(path)
+
+    expected = one_row_per_post(frame(spark, everything, schemas.STORED_POSTS)).drop("copies")
+    assert tuples(store.read()) == tuples(expected)
+    assert len(list(tmp_path.glob("edition-*/created_date=*"))) == expected.select("created_date").distinct().count()
+    assert len(list(tmp_path.glob("edition-*"))) > 1
 
 
 def test_a_stopped_rewrite_leaves_the_store_as_it_was(store):
@@ -121,7 +157,7 @@ def test_a_batch_that_arrives_during_a_rewrite_is_kept(spark, store):
         return rows.where("post_id > 1")
 
     store.append(frame(spark, [post_row(3)], schemas.STORED_POSTS), "before")
-    store.rewrite_by_day(meanwhile)
+    store.merge_posts(meanwhile)
     assert tuples(store.read(), "post_id") == [(2,), (3,), (4,)]
 
 
@@ -134,6 +170,16 @@ def test_rescoring_changes_only_score_and_label_and_only_once(store, classifier)
     assert store_upkeep.rescore_store(store, classifier.lexicon).where("result != old_result").isEmpty()
 
 
+def test_posts_that_a_rescoring_took_in_are_still_found_and_compacted(spark, store, classifier):
+    store_upkeep.compact(store)
+    arrived = [post_row(7), post_row(7), post_row(8, created_date=DAY + timedelta(days=1))]
+    store.append(frame(spark, arrived, schemas.STORED_POSTS))
+    store_upkeep.rescore_store(store, classifier.lexicon)
+    assert tuples(store.find(posts_of(spark, arrived)), "post_id") == [(7,), (7,), (8,)]
+    store_upkeep.compact(store)
+    assert tuples(store.read(), "post_id") == [(1,), (2,), (7,), (8,)]
+
+
 def test_a_backfill_can_be_run_again(spark, tmp_path, store, classifier):
     bodies = [post_json(1, retweet_count=50), post_json(1, retweet_count=4), post_json(3), "{", post_json(4, "no one")]
     archive, quarantine = messages_of(spark, bodies), Quarantine(spark, str(tmp_path / "quarantine"))
