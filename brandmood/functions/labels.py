@@ -19,14 +19,16 @@ def has_label() -> Column:
     return F.col("result").isin(*LABELS)
 
 
-def sentiment_of_label(result: Column) -> Column:
-    """The topic group of a label. Whatever is neither ``pos`` nor ``neu``, null included, counts as negative."""
-    return F.when(result == "pos", "POSITIVE").when(result == "neu", "NEUTRAL").otherwise("NEGATIVE")
+def sentiment_of_label() -> Column:
+    """The ``sentiment`` under which a ``result`` is grouped for topics. Any but ``pos`` and ``neu`` is negative."""
+    result = F.col("result")
+    return F.when(result == "pos", "POSITIVE").when(result == "neu", "NEUTRAL").otherwise("NEGATIVE").alias("sentiment")
 
 
-def label_of_sentiment(sentiment: Column) -> Column:
-    """The label that stands for a topic group in the published tables."""
-    return F.when(sentiment == "POSITIVE", "pos").when(sentiment == "NEUTRAL", "neu").otherwise("neg")
+def label_of_sentiment() -> Column:
+    """The ``result`` that stands for a ``sentiment`` in the published tables."""
+    sentiment = F.col("sentiment")
+    return F.when(sentiment == "POSITIVE", "pos").when(sentiment == "NEUTRAL", "neu").otherwise("neg").alias("result")
 
 
 def label_counts() -> list[Column]:

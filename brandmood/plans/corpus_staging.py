@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from brandmood.config import TopicSettings
 from brandmood.functions.labels import sentiment_of_label
 from brandmood.functions.text import topic_tokens
-from brandmood.scaling.frames import compute_once
+from brandmood.scaling.frames import compute_once, empty_frame
 from brandmood.scaling.lookup import LookupTable
 from brandmood.sources.editions import current_edition, new_edition
 from brandmood.sources.files import Folder
@@ -30,7 +30,7 @@ def stage_documents(
     be read straight from files, so that a retried task deals its rows out in the same way.
     """
     spark, day = posts.sparkSession, F.col("created_date").cast("string")
-    texts = posts.select("brand", sentiment_of_label(F.col("result")).alias("sentiment"), "created_date", "text")
+    texts = posts.select("brand", sentiment_of_label(), "created_date", "text")
     documents = LookupTable(
         texts.groupBy(*DOCUMENT)
         .agg(F.count("*").alias("posts"), F.sum(F.octet_length("text") + 1).alias("bytes"))
@@ -54,7 +54,7 @@ def read_staged_files(spark: SparkSession, path: str) -> DataFrame:
     if any(name.startswith("group=") for name in Folder(spark, folder).names()):
         files = spark.read.schema(schema).text(folder, wholetext=True)
     else:
-        files = spark.createDataFrame([], schema)
+        files = empty_frame(spark, schema)
     name = F.split("group", "_", 2)
     return files.select(F.url_decode(name[1]), name[0], "day", "value").toDF(*DOCUMENT, "text")
 

@@ -32,36 +32,34 @@ COPIED_COLUMNS = ("post_id", "user_id", "retweet_count", "fav_count", "sentiment
 
 @dataclass(frozen=True)
 class TopicRun:
-    """One training on the stored posts, from which any of the outputs can be published.
+    """One training on the stored posts, whose topics can be published in several forms.
 
     Each output replaces its predecessor as a whole, so a stop never leaves topics of two trainings mixed.
     """
 
-    posts: DataFrame
-    corpus: Corpus
     models: TopicModels
+    words_per_topic: int
 
     @classmethod
     def train(cls, posts: DataFrame, settings: TopicSettings = TopicSettings()) -> TopicRun:
         """Learn the topics of every group; small brands and groups without a vocabulary are passed over."""
-        corpus = Corpus(posts, settings, carry=COPIED_COLUMNS)
-        return cls(posts, corpus, TopicModels.train(corpus))
+        return cls(TopicModels.train(Corpus(posts, settings)), settings.words_per_topic)
 
     def publish_terms(self, path: str) -> DataFrame:
         """Write each topic's heaviest terms and their weights, with the size of its group, and return the table."""
-        terms = self.models.top_terms(self.corpus.settings.words_per_topic)
+        terms = self.models.top_terms(self.words_per_topic)
         return publish_table(terms.join(self.models.groups.drop("num_topics"), list(GROUP)), path)
 
     def publish_report(self, path: str) -> DataFrame:
         """Write the plain-text report, and return its lines."""
-        lines = materialize(report_lines(self.models, self.corpus.settings.words_per_topic))
+        lines = materialize(report_lines(self.models, self.words_per_topic))
         write_report(lines, path)
         return lines
 
     def merge_words(self, table: TopicWords) -> DataFrame:
         """Replace the lists of the trained groups in a table of topic words, and return it with those ``refreshed``."""
-        trained = self.models.groups.select("brand", label_of_sentiment(F.col("sentiment")).alias("result"))
-        fresh = self._word_lists().withColumn("refreshed", F.lit(True))
+        trained = self.models.groups.select("brand", label_of_sentiment())
+        fresh = _word_lists(self.models, self.words_per_topic).withColumn("refreshed", F.lit(True))
 
         def merge(stored: DataFrame) -> DataFrame:
             kept = one_list_per_topic(stored).join(trained, ["brand", "result"], "anti")
@@ -69,32 +67,33 @@ class TopicRun:
 
         return table.rewrite(merge)
 
-    def publish_clusters(self, path: str, with_profiles: bool = False) -> DataFrame:
-        """Write the three cluster tables and their topic words, and return every post with its main topic.
-
-        ``with_profiles`` adds the table ``brand_profiles``, built from those written tables, to the same edition.
-        """
-        result = label_of_sentiment(F.col("sentiment")).alias("result")
-        inferred = self.models.assign(self.corpus)
-        assigned = materialize(inferred.select("brand", result, "topic", "topic_share", *COPIED_COLUMNS))
-        with new_edition(self.posts.sparkSession, path) as folder:
-            tables = Catalog(self.posts.sparkSession, folder)
-            rows = assigned.withColumn("topic", F.col("topic").cast("string"))
-            for label in LABELS:
-                tables.write(f"{label}_posts", rows.where(F.col("result") == label))
-            tables.write("cluster_topics", self._word_lists())
-            if with_profiles:
-                read_profiles(self.posts, tables).write.parquet(tables.path("brand_profiles"))
-        return assigned
-
-    def _word_lists(self) -> DataFrame:
-        words = self.models.topic_words(self.corpus.settings.words_per_topic)
-        return words.select(*CLUSTER, join_topic_words("words").alias("topic_words"))
+
+def publish_clusters(
+    posts: DataFrame, path: str, settings: TopicSettings = TopicSettings(), with_profiles: bool = False
+) -> DataFrame:
+    """Train, write the three cluster tables and their topic words, and return every post with its main topic.
+
+    ``with_profiles`` adds the table ``brand_profiles``, built from those written tables. All of them are one edition,
+    so whenever the job stops, the current tables come from the same models.
+    """
+    corpus = Corpus(posts, settings, carry=COPIED_COLUMNS)
+    models = TopicModels.train(corpus)
+    inferred = models.assign(corpus)
+    assigned = materialize(inferred.select("brand", label_of_sentiment(), "topic", "topic_share", *COPIED_COLUMNS))
+    with new_edition(posts.sparkSession, path) as folder:
+        tables = Catalog(posts.sparkSession, folder)
+        rows = assigned.withColumn("topic", F.col("topic").cast("string"))
+        for label in LABELS:
+            tables.write(f"{label}_posts", rows.where(F.col("result") == label))
+        tables.write("cluster_topics", _word_lists(models, settings.words_per_topic))
+        if with_profiles:
+            read_profiles(posts, tables).write.parquet(tables.path("brand_profiles"))
+    return assigned
 
 
 def refresh_profiles(posts: DataFrame, path: str, settings: TopicSettings = TopicSettings()) -> DataFrame:
     """The whole periodic chain: train, publish the cluster tables and the profiles, and summarise the clusters."""
-    TopicRun.train(posts, settings).publish_clusters(path, with_profiles=True)
+    publish_clusters(posts, path, settings, with_profiles=True)
     return summarise_clusters(Catalog(posts.sparkSession, current_edition(posts.sparkSession, path)))
 
 
@@ -117,3 +116,7 @@ def summarise_clusters(tables: Catalog) -> DataFrame:
         total(F.when(has_topic, F.col("fav_count"))).alias("favs"),
     )
     return groups.join(clusters, ["brand", "result"], "left").withColumn("clusters", F.coalesce("clusters", F.array()))
+
+
+def _word_lists(models: TopicModels, words_per_topic: int) -> DataFrame:
+    return models.topic_words(words_per_topic).select(*CLUSTER, join_topic_words("words").alias("topic_words"))

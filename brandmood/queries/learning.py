@@ -8,7 +8,7 @@ from brandmood.config import TopicSettings
 from brandmood.operators.classifier import Classifier
 from brandmood.operators.parsing import valid_posts
 from brandmood.plans.classifier_training import train_and_test
-from brandmood.plans.topic_jobs import TopicRun, refresh_profiles
+from brandmood.plans.topic_jobs import TopicRun, publish_clusters, refresh_profiles
 from brandmood.session import work_folder
 from brandmood.sources.catalog import Catalog
 from brandmood.sources.tables import TopicWords
@@ -38,7 +38,7 @@ def topic_report_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post of a fitted group with its main topic, as written to the three cluster tables."""
-    assigned = TopicRun.train(_posts(spark, data_dir)).publish_clusters(work_folder(spark, "clusters"))
+    assigned = publish_clusters(_posts(spark, data_dir), work_folder(spark, "clusters"))
     topic = ("topic IS NOT NULL AS has_terms", "topic", "topic_share")
     return assigned.selectExpr(
         "post_id", "brand", "result", *topic, "user_id", "retweet_count", "fav_count", "sentiment_score"

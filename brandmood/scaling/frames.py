@@ -1,4 +1,4 @@
-"""Small helpers that decide how often a DataFrame, or one of its columns, is computed."""
+"""Small helpers on DataFrames, most of which decide how often a frame or one of its columns is computed."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from brandmood.session import shared_folder
@@ -70,6 +70,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame without rows, which the optimiser drops from any union or join."""
+    return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
+
+
 def _require_batch(frame: DataFrame) -> None:
     if frame.isStreaming:
         raise BatchOnlyError("This step can't be part of a streaming plan; apply it to each micro-batch")

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from brandmood import schemas
 from brandmood.config import DEFAULT_CHANNEL
+from brandmood.scaling.frames import empty_frame
 from brandmood.sources.files import Folder
 from brandmood.sources.tables import Table
 
@@ -66,7 +67,7 @@ class FolderChannel:
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages published so far."""
         if not Folder(spark, self.path).exists():
-            return spark.createDataFrame([], schemas.MESSAGES)
+            return empty_frame(spark, schemas.MESSAGES)
         return spark.read.schema(schemas.MESSAGES).option("recursiveFileLookup", True).parquet(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandmood import schemas
-from brandmood.scaling.frames import observe_sums, union_all
+from brandmood.scaling.frames import empty_frame, observe_sums, union_all
 from brandmood.sources.editions import edition_after, editions_among
 from brandmood.sources.files import Folder
 
@@ -117,6 +117,8 @@ class Table:
         return union_all(scans)
 
     def _scan(self, *names: str, **options: str) -> DataFrame:
+        if not names:
+            return empty_frame(self.spark, self.schema)
         files = self.spark.read.schema(self.schema).options(**options).parquet(*(self._folder / name for name in names))
         return files.selectExpr(*schemas.column_names(self.schema))
 

@@ -28,7 +28,7 @@ DOCUMENT_MARK = ""
 def group_sizes(posts: DataFrame, settings: TopicSettings = TopicSettings()) -> DataFrame:
     """Each group's ``num_docs``, its brand's ``brand_posts``, and whether those make it ``eligible`` for topics."""
     return (
-        posts.groupBy("brand", sentiment_of_label(F.col("result")).alias("sentiment"))
+        posts.groupBy("brand", sentiment_of_label())
         .agg(F.count("*").alias("num_docs"))
         .withColumn("brand_posts", F.sum("num_docs").over(Window.partitionBy("brand")))
         .withColumn("eligible", F.col("brand_posts") >= settings.min_brand_posts)
@@ -37,8 +37,7 @@ def group_sizes(posts: DataFrame, settings: TopicSettings = TopicSettings()) ->
 
 def as_documents(posts: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One document per row: its group, its ``tokens`` and the columns in ``carry``."""
-    sentiment = sentiment_of_label(F.col("result")).alias("sentiment")
-    return posts.select("brand", sentiment, topic_tokens("text").alias("tokens"), *carry)
+    return posts.select("brand", sentiment_of_label(), topic_tokens("text").alias("tokens"), *carry)
 
 
 class GroupTerms:

@@ -70,9 +70,8 @@ class TopicModels:
 
     def topic_words(self, count: int) -> DataFrame:
         """Each topic's heaviest ``words`` as an array, keyed like a cluster: by ``brand``, ``result`` and ``topic``."""
-        result = label_of_sentiment(F.col("sentiment")).alias("result")
         words = list_in_order("term_rank", F.col("term")).alias("words")
-        return self.top_terms(count).groupBy("brand", result, "topic").agg(words)
+        return self.top_terms(count).groupBy("brand", label_of_sentiment(), "topic").agg(words)
 
     def infer(self, posts: DataFrame, carry: Sequence[str], settings: TopicSettings = TopicSettings()) -> DataFrame:
         """Each post's group, ``carry`` columns, ``known_tokens``, ``mixture``, main ``topic`` and ``topic_share``.
@@ -91,11 +90,10 @@ class TopicModels:
 
     def typical_posts(self, corpus: Corpus, count: int = 3) -> DataFrame:
         """Each topic's ``words`` and its distinct posts of greatest ``topic_share``. The corpus carries ``post_id``."""
-        result = label_of_sentiment(F.col("sentiment")).alias("result")
         posts = (
             self.assign(corpus)
             .where("topic IS NOT NULL")
-            .groupBy("brand", result, "topic", "post_id")
+            .groupBy("brand", label_of_sentiment(), "topic", "post_id")
             .agg(F.max("topic_share").alias("topic_share"))
         )
         typical = top_rows(posts, CLUSTER, [F.desc("topic_share"), F.desc("post_id")], count, "post_rank")
