@@ -23,7 +23,8 @@ from brandmood.plans.classifier_training import train_and_test
 from brandmood.plans.corpus_staging import stage_documents
 from brandmood.plans.topic_jobs import TopicRun, refresh_profiles
 from brandmood.sources.editions import publish_table
-from brandmood.sources.tables import TopicWords, read_table
+from brandmood.sources.reading import read_table
+from brandmood.sources.tables import TopicWords
 from brandmood.topics.model import TopicModels
 
 EARLIER_WORDS = optional("--words", "earlier topic words to begin the word table with")

@@ -14,7 +14,7 @@ from brandmood.config import TopicSettings
 from brandmood.operators.classifier import Classifier
 from brandmood.sources.catalog import Catalog
 from brandmood.sources.database import Database, PostTable
-from brandmood.sources.tables import read_table
+from brandmood.sources.reading import read_table
 
 PASSWORD_VARIABLE = "BRANDMOOD_DB_PASSWORD"
 

@@ -33,8 +33,9 @@ from brandmood.plans.feed_chain import run_feed_chain
 from brandmood.sources.catalog import Catalog
 from brandmood.sources.channels import open_channel, stream_feed
 from brandmood.sources.editions import publish_table
+from brandmood.sources.reading import read_table
 from brandmood.sources.store import PostStore
-from brandmood.sources.tables import Quarantine, read_table
+from brandmood.sources.tables import Quarantine
 from brandmood.streaming import live_tables, traffic
 from brandmood.streaming.clustering import LiveClusters, LiveTopics
 from brandmood.streaming.collector import start_collector

@@ -198,9 +198,3 @@ class TopicWords(Table):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, schemas.CLUSTER_TOPICS)
-
-
-def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The rows under ``path``, be it a ``Table``, the editions of a published table or plain Parquet."""
-    table = Table(spark, path, schema)
-    return spark.read.schema(schema).parquet(path) if table.is_new() else table.read()

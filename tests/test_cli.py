@@ -2,6 +2,7 @@
 
 import json
 import shlex
+from datetime import date
 
 import pytest
 
@@ -115,6 +116,15 @@ def test_store_upkeep(spark, run, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/again/*").count() == 2
 
 
+def test_reports_see_the_days_that_a_backfill_left_alone(run, tmp_path):
+    write_file(tmp_path / "old.parquet", [post_row(1, created_date=date(2024, 1, 5))], schemas.POSTS)
+    run("import-posts --posts {0}/old.parquet --store {0}/store")
+    run("compact --store {0}/store")
+    run("backfill --archive {0}/channel --store {0}/store --quarantine {0}/quarantine --tables {0}")
+    report = json.loads(run("report --posts {0}/store --brand Acme --from-date 01/01/2024 --to-date 02/29/2024"))
+    assert (report["neg"], report["pos"]) == (2, 1)
+
+
 def test_through_a_database(spark, run, written):
     with in_process_database(spark) as database:
         run(f"to-database --posts {{0}}/posts.parquet --url {database.url} --table posts")

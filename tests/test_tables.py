@@ -13,8 +13,9 @@ from brandmood import schemas
 from brandmood.operators.versions import one_row_per_post
 from brandmood.plans import store_upkeep
 from brandmood.sources.editions import current_edition, new_edition, publish_table
+from brandmood.sources.reading import read_table
 from brandmood.sources.store import PostStore
-from brandmood.sources.tables import Quarantine, Table, UpsertTable, read_table
+from brandmood.sources.tables import Quarantine, Table, UpsertTable
 from tests.support import DAY, frame, messages_of, physical_plan, post_json, post_row, posts_of, tuples, write_file
 
 COUNTS = "key string, n bigint"
@@ -114,12 +115,13 @@ def test_ids_are_looked_for_only_in_the_days_that_can_have_them(spark, store, tm
     assert found(2, 3) == [(2,), (3,)]
 
 
-def test_a_later_compaction_rewrites_only_the_days_that_new_posts_touch(spark, store):
+def test_a_later_compaction_rewrites_only_the_days_that_new_posts_touch(spark, store, tmp_path):
     store_upkeep.compact(store)
     store.append(frame(spark, [post_row(3), post_row(3)], schemas.STORED_POSTS))
     assert tuples(store_upkeep.compact(store), "post_id", "copies") == [(1, 1), (3, 2)]
     assert store_upkeep.compact(store).isEmpty()
     assert tuples(store.read(), "post_id", "created_date") == [(1, DAY), (2, DAY - timedelta(days=1)), (3, DAY)]
+    assert tuples(read_table(spark, str(tmp_path / "store"), schemas.STORED_POSTS)) == tuples(store.read())
 
 
 def test_compacting_and_tidying_step_by_step_equals_compacting_once(spark, tmp_path):
