@@ -26,6 +26,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The full address, which means the same on every machine."""
+        return self._files.makeQualified(self._at()).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         """Whether there is such a file or folder."""
         return self._files.exists(self._at(name))
@@ -72,6 +77,13 @@ class Folder:
         finally:
             self._files.delete(self._at(name), True)
 
+    def temporary(self, purpose: str) -> str:
+        """The path of a new, empty folder in this one, which is removed when the Spark application ends."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        self.create(name)
+        self._files.deleteOnExit(self._at(name))
+        return self / name
+
     def publish(self, draft: str, name: str) -> None:
         """Give a finished draft its real name."""
         if self.exists(name) or not self._files.rename(self._at(draft), self._at(name)):
