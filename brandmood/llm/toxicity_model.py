@@ -38,19 +38,22 @@ class ToxicitySettings:
         max_toxic_examples, max_clean_examples: the bounds of the training sample, which is chosen by hash.
         max_example_bytes: longer documents are scored like any other, but aren't taken into the sample.
         steps, batch_size, learning_rate, seed: those of the optimiser; a batch is counted in documents.
+        shrinkage: the share of a step by which every embedding falls towards 0, so that only features which help
+            again and again keep theirs, and single examples aren't learned by heart.
     """
 
-    window_words: int = 32
-    stride_words: int = 24
+    window_words: int = 64
+    stride_words: int = 48
     embedding_size: int = 6
     hidden_size: int = 8
     vocabulary_size: int = 8192
     max_toxic_examples: int = 2000
     max_clean_examples: int = 4000
     max_example_bytes: int = 16_000
-    steps: int = 400
+    steps: int = 250
     batch_size: int = 32
-    learning_rate: float = 0.02
+    learning_rate: float = 0.015
+    shrinkage: float = 0.15
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -163,7 +166,10 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, toxic_share: float, settings: Tox
         slopes, input_slopes = gru.backward(model.weights, run, errors)
         for kind, part in zip(INPUTS, np.hsplit(input_slopes[is_word], len(INPUTS))):
             slopes[kind] = bags[kind].unpool(model.weights[kind], codes[is_word], part)
-        optimiser.step(slopes, settings.learning_rate * min(1, 2 * (1 - step / settings.steps)))
+        rate = settings.learning_rate * min(1, 2 * (1 - step / settings.steps))
+        optimiser.step(slopes, rate)
+        for kind in INPUTS:
+            np.maximum(model.weights[kind] - rate * settings.shrinkage, 0, out=model.weights[kind])
     return model
 
 
