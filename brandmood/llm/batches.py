@@ -11,17 +11,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 * 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Tool = TypeVar("Tool")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send about one slice at a time to Python, unless the session has chosen a size itself.
+
+    A batch is held several times over outside the heap, which at Spark's default takes hundreds of megabytes a task.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, SLICE_BYTES * 7 // 8)
+
+
 def text_bytes(text: Column | str = "text") -> Column:
     """A string column as valid UTF-8 bytes; null gives none."""
     return F.make_valid_utf8(F.coalesce(text, F.lit(""))).cast("binary")
 
 
 def id_and_bytes(docs: DataFrame) -> DataFrame:
-    """Just the ``doc_id`` of each document, and its ``text`` as bytes."""
+    """Just the ``doc_id`` of each document, and its ``text`` as bytes, for tasks in Python."""
+    use_small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_bytes().alias("text"))
 
 
@@ -49,6 +60,7 @@ def map_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, text: C
             for first, end in bounded_ranges(flatten(texts)[1], SLICE_BYTES):
                 yield compute(texts[first:end])
 
+    use_small_batches(SparkSession.active())
     # Catalyst would copy a deterministic function into every filter on its result, and so run it twice.
     return F.arrow_udf(compute_all, result_type).asNondeterministic()(text_bytes(text))
 

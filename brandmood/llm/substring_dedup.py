@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from brandmood.llm.anchors import AnchorRuns, anchor_runs, scramble
 from brandmood.llm.batches import (
+    SLICE_BYTES,
     bounded_ranges,
     flatten,
     id_and_bytes,
@@ -74,8 +75,8 @@ class RepeatSettings:
     min_bytes: int = 50
     anchor_share: float = 0.6
     section_bytes: int = 4096
-    block_bytes: int = 8 * 2**20
-    bucket_bytes: int = 16 * 2**20
+    block_bytes: int = SLICE_BYTES
+    bucket_bytes: int = 8 * 2**20
     merge_bytes: int = 2**18
     shard_bytes: int = SHARD_BYTES
 
@@ -108,13 +109,17 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
 
 
 def _write_blocks(docs: DataFrame, folder: str, block_bytes: int) -> DataFrame:
+    """Write one Arrow file per task and list its blocks. The low half of a block's number is its place in the file."""
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-        for number, rows in enumerate(text_slices(batches, block_bytes), TaskContext.get().partitionId() << 32):
-            name = new_file_name(".arrows")
-            with create_file(folder, name) as file, pa.ipc.new_stream(file, rows.schema, options=options) as writer:
+        slices = text_slices(batches, block_bytes)
+        if (first := next(slices, None)) is None:
+            return
+        name, options = new_file_name(".arrow"), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        with create_file(folder, name) as file, pa.ipc.new_file(file, first.schema, options=options) as writer:
+            for number, rows in enumerate(chain([first], slices), TaskContext.get().partitionId() << 32):
                 writer.write(rows)
-            yield pa.record_batch({"block": [number], "file": [name], "bytes": [rows.nbytes]})
+                yield pa.record_batch({"block": [number], "file": [name], "bytes": [rows.nbytes]})
 
     return stored(id_and_bytes(docs).mapInArrow(write, "block bigint, file string, bytes bigint"))
 
@@ -171,7 +176,7 @@ class _Steps:
     def list_anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each block and bucket, the anchors with their least section, and a second entry if they have several."""
         for block in chain.from_iterable(batch.to_pylist() for batch in batches):
-            runs = self._runs(*flatten(self._read(block["file"])["text"]))
+            runs = self._runs(*flatten(self._read(block)["text"]))
             keys = self._keys(runs)
             order = np.argsort(keys)
             bounds = run_bounds(keys[order])[:-1]
@@ -185,7 +190,7 @@ class _Steps:
 
     def cut_out(self, block: dict, answers: pa.Table) -> pa.Table:
         """The passages of one block. ``holder`` is the id of a passage's document."""
-        rows = self._read(block["file"])
+        rows = self._read(block)
         data, offsets = flatten(rows["text"])
         runs = self._runs(data, offsets)
         answers = answers.sort_by("bucket")
@@ -246,7 +251,7 @@ class _Steps:
 
     def remove(self, block: dict, repeats: pa.Table) -> pa.Table:
         """The documents of one block without the repeated ranges."""
-        rows = self._read(block["file"])
+        rows = self._read(block)
         data, offsets = flatten(rows["text"])
         starts, ends = np.sort(repeats["start"].to_numpy()), np.sort(repeats["end"].to_numpy())
         documents = np.searchsorted(offsets, starts, "right") - 1
@@ -266,9 +271,10 @@ class _Steps:
             }
         )
 
-    def _read(self, name: str) -> pa.RecordBatch:
-        with open_file(self.folder, name) as file:
-            return pa.ipc.open_stream(file, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+    def _read(self, block: dict) -> pa.RecordBatch:
+        with open_file(self.folder, block["file"]) as file:
+            reader = pa.ipc.open_file(file, options=pa.ipc.IpcReadOptions(use_threads=False))
+            return reader.get_batch(block["block"] & LOW_HALF)
 
     def _runs(self, data: np.ndarray, offsets: np.ndarray) -> AnchorRuns:
         window = self.settings.min_bytes

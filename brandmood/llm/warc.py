@@ -13,10 +13,10 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brandmood.llm.batches import text_bytes
+from brandmood.llm.batches import text_bytes, use_small_batches
 from brandmood.llm.groups import LARGEST_ID, join_salted, numbered
 from brandmood.llm.storage import (
     create_file,
@@ -71,6 +71,7 @@ def write_archives(pages: DataFrame, path: str, settings: ArchiveSettings = Arch
     control and non-ASCII characters are percent-encoded, and a null or empty one becomes ``about:blank``. Other
     columns aren't stored, and no rows give a folder without archives.
     """
+    use_small_batches(pages.sparkSession)
     folder = output_folder(pages.sparkSession, path)
     fetched = F.unix_seconds(F.col(settings.time_column).cast("timestamp")) if settings.time_column else F.lit(None)
     captures = pages.select(
@@ -135,7 +136,7 @@ def read_payloads(captures: DataFrame, path: str) -> DataFrame:
 
 def _with_originals(captures: DataFrame, min_bytes: int) -> DataFrame:
     """Add ``original``, the capture that a row revisits, or null. Originals are chosen without moving any payload."""
-    rank: Column = F.coalesce("page_id", F.lit(LARGEST_ID)).alias("rank")
+    rank = F.coalesce("page_id", F.lit(LARGEST_ID)).alias("rank")
     rows = numbered(captures.where(F.length("payload") >= min_bytes).drop("payload"))
     originals = rows.groupBy("digest").agg(
         F.min(F.struct(rank, "seconds", "url", "page_id")).alias("original"), F.max(rank).alias("last")
