@@ -23,6 +23,8 @@ KAFKA_PARTITION_BITS = 16
 # A backlog is worked off in micro-batches of at most this size, so that a failure repeats only one of them.
 MAX_BATCH_BYTES = 16 * 2**30
 MAX_BATCH_MESSAGES = 100_000_000
+# By default Spark never reads a file that is dated a week before the newest, such as one of an archive that is moved in.
+ANY_FILE_AGE = "3650000d"
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
@@ -49,7 +51,7 @@ def stream_feed(spark: SparkSession, path: str, as_text: bool = False, max_files
 
 def _file_stream(spark: SparkSession, max_files: int | None) -> DataStreamReader:
     limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
-    return spark.readStream.options(recursiveFileLookup=True, **limit)
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, **limit)
 
 
 @dataclass(frozen=True)
