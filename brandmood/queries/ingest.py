@@ -17,18 +17,18 @@ from brandmood.sources.tables import Quarantine
 
 def _incoming(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Classifier]:
     tables = Catalog(spark, data_dir)
-    return valid_posts(tables.read("messages", spread=True)), Classifier(tables)
+    return valid_posts(tables.read("messages")), Classifier(tables)
 
 
 def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message that holds a usable post, as a typed row."""
-    return valid_posts(Catalog(spark, data_dir).read("messages", spread=True)).drop("ingest_ts", "quoted_id")
+    return valid_posts(Catalog(spark, data_dir).read("messages")).drop("ingest_ts", "quoted_id")
 
 
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of every other message, with the reason."""
     quarantine = Quarantine(spark, work_folder(spark, "quarantine"))
-    quarantine_messages(parse_messages(Catalog(spark, data_dir).read("messages", spread=True)), quarantine)
+    quarantine_messages(parse_messages(Catalog(spark, data_dir).read("messages")), quarantine)
     return quarantine.read()
 
 
@@ -59,19 +59,19 @@ def post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's score and label when capitals, punctuation, "but", idioms, emoticons and emoji count as well."""
     tables = Catalog(spark, data_dir)
-    scored = SocialLexicon(tables.read("lexicon")).score(valid_posts(tables.read("messages", spread=True)))
+    scored = SocialLexicon(tables.read("lexicon")).score(valid_posts(tables.read("messages")))
     return scored.select("msg_id", "post_id", "hits", "score", "result")
 
 
 def ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each hour's messages: rejected, without a brand, kept, or kept again."""
     tables = Catalog(spark, data_dir)
-    return deliveries.hourly_outcomes(parse_messages(tables.read("messages", spread=True)), Classifier(tables).brands)
+    return deliveries.hourly_outcomes(parse_messages(tables.read("messages")), Classifier(tables).brands)
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of the delay from posting to arrival, hour by hour."""
-    return deliveries.hourly_latency_percentiles(valid_posts(Catalog(spark, data_dir).read("messages", spread=True)))
+    return deliveries.hourly_latency_percentiles(valid_posts(Catalog(spark, data_dir).read("messages")))
 
 
 def brand_comentions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,13 +59,13 @@ def author_balanced_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which lexicon words push each brand's posts up or down, and by how much."""
     tables = Catalog(spark, data_dir)
-    return word_contributions(tables.read("posts", spread=True), Lexicon(tables.read("lexicon")))
+    return word_contributions(tables.read("posts"), Lexicon(tables.read("lexicon")))
 
 
 def lexicon_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the lexicon lacks although the stored scores show that they carry sentiment."""
     tables = Catalog(spark, data_dir)
-    return missing_words(tables.read("posts", spread=True), Lexicon(tables.read("lexicon")))
+    return missing_words(tables.read("posts"), Lexicon(tables.read("lexicon")))
 
 
 def latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:

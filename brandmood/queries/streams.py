@@ -35,16 +35,16 @@ from brandmood.streaming.traffic import ArrivalLatency, MinuteTable, PostsPerMin
 def _ingest(tables: Catalog, store: PostStore, skip_known_posts: bool = False) -> None:
     spark = tables.spark
     job = IngestJob(Classifier(tables), store, Quarantine(spark, work_folder(spark, "quarantine")), skip_known_posts)
-    job.start(tables.stream("messages", spread=True), work_folder(spark, "checkpoint"), DRAIN)
+    job.start(tables.stream("messages"), work_folder(spark, "checkpoint"), DRAIN)
 
 
 def _watch(tables: Catalog, table: MinuteTable) -> DataFrame:
-    table.start(tables.stream("messages", spread=True), work_folder(tables.spark, "checkpoint"), DRAIN)
+    table.start(tables.stream("messages"), work_folder(tables.spark, "checkpoint"), DRAIN)
     return table.read()
 
 
 def _follow(tables: Catalog, table: LiveTable | LiveTopics) -> DataFrame:
-    messages = tables.stream("messages", spread=True)
+    messages = tables.stream("messages")
     table.start(messages, Classifier(tables), work_folder(tables.spark, "checkpoint"), DRAIN)
     return table.read()
 
@@ -52,7 +52,7 @@ def _follow(tables: Catalog, table: LiveTable | LiveTopics) -> DataFrame:
 def collect_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed lines that the collector publishes: English posts that mention a tracked brand."""
     tables, folder = Catalog(spark, data_dir), work_folder(spark, "collector")
-    feed, channel = tables.stream("feed_lines", spread=True), FolderChannel(f"{folder}/{DEFAULT_CHANNEL}")
+    feed, channel = tables.stream("feed_lines"), FolderChannel(f"{folder}/{DEFAULT_CHANNEL}")
     start_collector(feed, Classifier(tables).brands, channel, f"{folder}/checkpoint", pace=DRAIN)
     published = channel.read(spark).withColumnRenamed("msg_id", "line_id")
     return published.select("line_id", F.lit(DEFAULT_CHANNEL).alias("channel"), "msg_value")
@@ -78,7 +78,7 @@ def stream_dedup_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_end_to_end_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long the running ingest job took to make each replayed post readable, with the throughput of that minute."""
     tables, folder = Catalog(spark, data_dir), work_folder(spark, "load-trial")
-    delays = run_load_trial(tables.read("messages", spread=True), Classifier(tables), folder).delays()
+    delays = run_load_trial(tables.read("messages"), Classifier(tables), folder).delays()
     with_minute = join_lookup(delays, throughput(delays), ["minute_start"])
     return with_minute.select(*delays.columns, "minute_posts", "minute_avg_ms", "minute_max_ms")
 
@@ -86,7 +86,7 @@ def stream_end_to_end_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_to_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid form's counts by label, from a store that was filled from the raw feed."""
     tables = Catalog(spark, data_dir)
-    feed, requests = tables.stream("feed_lines", spread=True), tables.read("report_requests")
+    feed, requests = tables.stream("feed_lines"), tables.read("report_requests")
     counts = run_feed_chain(feed, Classifier(tables), requests, work_folder(spark, "feed-chain"))
     return counts.drop("from_day", "to_day")
 
@@ -131,7 +131,7 @@ def stream_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_topic_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving post in the stored topic whose words it uses most."""
     tables, clusters = Catalog(spark, data_dir), LiveClusters(spark, work_folder(spark, "clusters"))
-    messages, topics = tables.stream("messages", spread=True), TopicMatcher(tables.read("cluster_topics"))
+    messages, topics = tables.stream("messages"), TopicMatcher(tables.read("cluster_topics"))
     clusters.start(messages, Classifier(tables), topics, work_folder(spark, "checkpoint"), DRAIN)
     return clusters.read().select("msg_id", "post_id", "brand", "result", "topic", "hits")
 
@@ -139,5 +139,5 @@ def stream_topic_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_topic_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of topic models that were trained on the store and then went on learning from the stream."""
     tables, topics = Catalog(spark, data_dir), LiveTopics(spark, work_folder(spark, "live-topics"))
-    topics.start_with(tables.read("posts", spread=True))
+    topics.start_with(tables.read("posts"))
     return _follow(tables, topics)

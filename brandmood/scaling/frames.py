@@ -14,20 +14,14 @@ from brandmood.session import shared_folder
 ROW_ID = "_row_id"
 
 
-class BatchOnlyError(TypeError):
-    """A step that checkpoints its input was given a stream."""
-
-
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared checkpoint folder, where it outlives any executor."""
-    _require_batch(frame)
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
 def observe_sums(frame: DataFrame, **amounts: Column) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
     """A frame that adds up whole-number ``amounts`` during its first action, and a function that gets the sums."""
-    _require_batch(frame)
     observation = Observation()
     observed = frame.observe(observation, *(F.sum(value.cast("bigint")).alias(name) for name, value in amounts.items()))
     return observed, lambda: {name: observation.get.get(name) or 0 for name in amounts}
@@ -41,7 +35,6 @@ def materialize_with_sums(frame: DataFrame, **amounts: Column) -> tuple[DataFram
 
 def with_row_id(frame: DataFrame) -> DataFrame:
     """Give rows that have no key a unique ``ROW_ID``, checkpointed so that a retried task can't renumber them."""
-    _require_batch(frame)
     if ROW_ID in frame.columns:
         return frame
     return materialize(frame.withColumn(ROW_ID, F.monotonically_increasing_id()))
@@ -73,8 +66,3 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame without rows, which the optimiser drops from any union or join."""
     return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
-
-
-def _require_batch(frame: DataFrame) -> None:
-    if frame.isStreaming:
-        raise BatchOnlyError("This step can't be part of a streaming plan; apply it to each micro-batch")

@@ -23,17 +23,9 @@ TABLE_SCHEMAS = {
     "ascii_map": schemas.ASCII_MAP,
 }
 
-# Spark reads a file below this size with four tasks at most.
-SMALL_FILE_BYTES = 16 * 2**20
-MAX_SPREAD_TASKS = 32
-
 
 class Catalog:
-    """A folder with one Parquet file or folder per table, named ``<table>.parquet``.
-
-    Callers that do heavy work on every row ask for a table to be ``spread``: if it is one small file, its rows are
-    then dealt out to the cores first. Anything larger is split by the scan itself and never shuffled for this.
-    """
+    """A folder with one Parquet file or folder per table, named ``<table>.parquet``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -43,15 +35,17 @@ class Catalog:
         """Where a table lies."""
         return f"{self.folder}/{table}.parquet"
 
-    def read(self, table: str, spread: bool = False) -> DataFrame:
+    def has(self, table: str) -> bool:
+        """Whether the folder holds a table."""
+        return Folder(self.spark, self.path(table)).exists()
+
+    def read(self, table: str) -> DataFrame:
         """A table with its declared columns."""
-        rows = self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
-        return self._spread(table, rows) if spread else rows
+        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
 
-    def stream(self, table: str, spread: bool = False) -> DataFrame:
+    def stream(self, table: str) -> DataFrame:
         """A table as a stream of the files that it has and gets."""
-        rows = stream_parquet(self.spark, self.path(table), TABLE_SCHEMAS[table])
-        return self._spread(table, rows) if spread else rows
+        return stream_parquet(self.spark, self.path(table), TABLE_SCHEMAS[table])
 
     def write(self, table: str, rows: DataFrame) -> None:
         """Write a table that doesn't exist yet, with its declared columns."""
@@ -61,8 +55,6 @@ class Catalog:
         """The three tables of posts with a topic, by label."""
         return {label: self.read(f"{label}_posts") for label in LABELS}
 
-    def _spread(self, table: str, rows: DataFrame) -> DataFrame:
-        source = Folder(self.spark, self.path(table))
-        if source.is_file() and source.size() < SMALL_FILE_BYTES:
-            return rows.repartition(min(self.spark.sparkContext.defaultParallelism, MAX_SPREAD_TASKS))
-        return rows
+    def topic_words(self) -> DataFrame:
+        """The word lists of those topics."""
+        return self.read("cluster_topics")

@@ -43,7 +43,7 @@ class LiveClusters:
             rows = posts.withColumn("topic", F.col("topic").cast("string"))
             return rows.select("result", *schemas.column_names(self.schema))
 
-        return run_stream(messages, assign, self._append, checkpoint, pace)
+        return run_stream(messages, lambda arrived, batch: self._append(assign(arrived), batch), checkpoint, pace)
 
     def read(self) -> DataFrame:
         """The rows of all three tables, with their label as ``result`` and ``topic`` as a number."""
@@ -95,7 +95,7 @@ class LiveTopics:
         def tokenise(arrived: DataFrame) -> DataFrame:
             return as_documents(classifier.classify(valid_posts(arrived)))
 
-        return run_stream(messages, tokenise, self._learn, checkpoint, pace)
+        return run_stream(messages, lambda arrived, batch: self._learn(tokenise(arrived), batch), checkpoint, pace)
 
     def read(self) -> DataFrame:
         """Each term's ``weight`` in each topic, its ``stream_tokens``, and whether it ``is_new`` since training."""

@@ -21,9 +21,10 @@ def start_collector(
 ) -> StreamingQuery:
     """Publish, unchanged, the lines of a feed stream that are posts in ``language`` and mention a tracked brand."""
 
-    def as_messages(lines: DataFrame) -> DataFrame:
-        return tracked_lines(lines, brands, language).selectExpr(
+    def publish(lines: DataFrame, batch: str) -> None:
+        messages = tracked_lines(lines, brands, language).selectExpr(
             "line_id AS msg_id", "string(NULL) AS msg_key", "body AS msg_value", "received_ts AS ingest_ts"
         )
+        channel.publish(messages, batch)
 
-    return run_stream(feed, as_messages, channel.publish, checkpoint, pace)
+    return run_stream(feed, publish, checkpoint, pace)

@@ -38,10 +38,10 @@ class LiveTable(ABC):
     ) -> StreamingQuery:
         """Keep the table current from a stream of messages."""
 
-        def as_rows(arrived: DataFrame) -> DataFrame:
-            return self._rows(valid_posts(arrived), classifier)
+        def add(arrived: DataFrame, batch: str) -> None:
+            self._table.append(self._rows(valid_posts(arrived), classifier), batch)
 
-        return run_stream(messages, as_rows, self._table.append, checkpoint, pace)
+        return run_stream(messages, add, checkpoint, pace)
 
     def read(self) -> DataFrame:
         """The summary as of the last finished batch."""

@@ -9,37 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from brandmood.config import Pace
-from brandmood.scaling.frames import BatchOnlyError
 from brandmood.sources.files import Folder
 
 
 def run_stream(
-    source: DataFrame,
-    transform: Callable[[DataFrame], DataFrame],
-    write: Callable[[DataFrame, str], None],
-    checkpoint: str,
-    pace: Pace,
-    output_mode: str = "append",
+    source: DataFrame, write: Callable[[DataFrame, str], None], checkpoint: str, pace: Pace, output_mode: str = "append"
 ) -> StreamingQuery:
-    """Start calling ``write(rows, batch_name)`` on the transformed stream; with ``pace.drain``, wait until it is done.
+    """Start calling ``write(rows, batch_name)`` for each micro-batch; with ``pace.drain``, wait until it is done.
 
     After a stop, Spark hands the unfinished batch over again. It then has the same name, by which the tables
     recognise whatever they have already taken from it.
-
-    ``transform`` becomes part of the streaming plan, which is built once. Only if it has to join a table too large
-    for that is it applied to each batch instead.
     """
     stream_name = _stream_name(source.sparkSession, checkpoint)
-    try:
-        stream, is_transformed = transform(source), True
-    except BatchOnlyError:
-        stream, is_transformed = source, False
-
-    def handle(rows: DataFrame, number: int) -> None:
-        write(rows if is_transformed else transform(rows), f"{stream_name}-{number:010d}")
-
     query = (
-        stream.writeStream.foreachBatch(handle)
+        source.writeStream.foreachBatch(lambda rows, number: write(rows, f"{stream_name}-{number:010d}"))
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**pace.trigger)

@@ -39,7 +39,7 @@ class MinuteTable(ABC):
 
     def start(self, messages: DataFrame, checkpoint: str, pace: Pace = Pace()) -> StreamingQuery:
         """Keep the table current from a stream of messages."""
-        return run_stream(messages, self.summarise, self._upsert, checkpoint, pace, output_mode="update")
+        return run_stream(self.summarise(messages), self._upsert, checkpoint, pace, output_mode="update")
 
     def read(self) -> DataFrame:
         """The figures as of the last finished batch."""

@@ -18,7 +18,7 @@ from tests.support import assert_same_rows, run_sql, tuples
 
 @pytest.fixture(scope="module")
 def posts(spark, awkward_dir):
-    return Catalog(spark, awkward_dir).read("posts", spread=True)
+    return Catalog(spark, awkward_dir).read("posts")
 
 
 @pytest.fixture(scope="module")
