@@ -57,10 +57,10 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     refresh_profiles(posts_of(spark, args), args.out, topic_settings_of(args))
 
 
-@commands.add("stage-corpus", POSTS, OUT)
+@commands.add("stage-corpus", POSTS, OUT, optional("--max-file-bytes", "split days that are larger", type=int))
 def stage_corpus(spark: SparkSession, args: Namespace) -> None:
     """Write the posts as text files, one per brand, sentiment and day."""
-    stage_documents(posts_of(spark, args), args.out)
+    stage_documents(posts_of(spark, args), args.out, max_file_bytes=args.max_file_bytes)
 
 
 @commands.add("train-classifier", POSTS, OUT)

@@ -8,26 +8,32 @@ from pyspark.sql import functions as F
 from brandmood.config import TopicSettings
 from brandmood.functions.labels import sentiment_of_label
 from brandmood.functions.text import topic_tokens
-from brandmood.scaling.frames import compute_once, empty_frame
+from brandmood.scaling.frames import compute_once
 from brandmood.scaling.lookup import LookupTable
 from brandmood.sources.editions import current_edition, new_edition
-from brandmood.sources.files import Folder
 
 DOCUMENT = ("brand", "sentiment", "created_date")
-FOLDERS = ("group", "month", "day")
-MAX_FILE_BYTES = 32 * 2**20
+DOCUMENT_PATH = r".*/sentiment=(\w+)(/.*)/month=[^/]*/day=([^/]*)/[^/]*$"
+# A folder's name has at most 255 bytes, so a long brand takes several folders, one within the other.
+NAME_LENGTH = 200
+# Spark can't hold a longer text as one value, with its lower-case copy and its tokens.
+READABLE_BYTES = 2**29
+TASK_BYTES = 128 * 2**20
 # On a mounted disk, Hadoop would double the number of these many files by putting a checksum file beside each.
 NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def stage_documents(
-    posts: DataFrame, path: str, settings: TopicSettings = TopicSettings(), max_file_bytes: int = MAX_FILE_BYTES
+    posts: DataFrame, path: str, settings: TopicSettings = TopicSettings(), max_file_bytes: int | None = None
 ) -> None:
     """Replace the staging under ``path`` with the texts of the eligible brands, each followed by a line feed.
 
-    A document's folder is ``group=<sentiment>_<URL-encoded brand>/month=<month>/day=<day>``. It holds one file, or
-    several of about ``max_file_bytes`` if the day is too large for one task to write and read whole. ``posts`` must
-    be read straight from files, so that a retried task deals its rows out in the same way.
+    A document is one file in ``sentiment=<sentiment>/brand0=_<brand>/month=<month>/day=<day>``. The brand is
+    URL-encoded with ``~`` for ``%``. Given ``max_file_bytes``, a larger day becomes several files of about that size;
+    ``posts`` must then be read straight from files, so that a retried task deals its rows out in the same way.
+
+    Raises:
+        ValueError: if a file would be too large to be read whole.
     """
     spark, day = posts.sparkSession, F.col("created_date").cast("string")
     texts = posts.select("brand", sentiment_of_label(), "created_date", "text")
@@ -36,27 +42,32 @@ def stage_documents(
         .agg(F.count("*").alias("posts"), F.sum(F.octet_length("text") + 1).alias("bytes"))
         .withColumn("brand_posts", F.sum("posts").over(Window.partitionBy("brand")))
         .where(F.col("brand_posts") >= settings.min_brand_posts)
-        .withColumn("group", F.concat_ws("_", "sentiment", F.url_encode("brand")))
-        .withColumns({"month": F.left(day, F.lit(7)), "day": day, "files": F.ceil(F.col("bytes") / max_file_bytes)}),
+        .withColumn("name", F.translate(F.replace(F.url_encode("brand"), F.lit("*"), F.lit("%2A")), "%", "~"))
+        .withColumn("files", F.ceil(F.col("bytes") / max_file_bytes) if max_file_bytes else F.lit(1)),
         DOCUMENT,
-        text_bytes=F.col("bytes"),
     )
-    tasks = max(spark.sparkContext.defaultParallelism, documents.sums["text_bytes"] // max_file_bytes)
+    sizes = documents.rows.agg(F.sum("bytes"), F.max(F.col("bytes") / F.col("files")), F.max(F.length("name"))).first()
+    total_bytes, largest_file, longest_name = (size or 0 for size in sizes)
+    if largest_file > READABLE_BYTES:
+        raise ValueError(f"A file of {largest_file:.0f} bytes couldn't be read whole; split days with max_file_bytes")
+
+    starts = enumerate(range(1, longest_name + 2, NAME_LENGTH))
+    folders = {f"brand{depth}": F.concat(F.lit("_"), F.substring("name", at, NAME_LENGTH)) for depth, at in starts}
+    folders |= {"month": F.left(day, F.lit(7)), "day": day}
+    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // TASK_BYTES)
     numbered = texts.where("text IS NOT NULL").withColumn("row", F.monotonically_increasing_id())
-    lines = documents.join(numbered).repartition(tasks, "group", "month", F.pmod(F.xxhash64("row"), "files"))
+    dealt = documents.join(numbered).repartition(tasks, *DOCUMENT, F.pmod(F.xxhash64("row"), "files"))
+    lines = dealt.withColumns(folders).select("sentiment", *folders, "text")
     with new_edition(spark, path) as folder:
-        lines.select(*FOLDERS, "text").write.options(**NO_CHECKSUM_FILES).partitionBy(*FOLDERS).text(folder)
+        lines.write.options(**NO_CHECKSUM_FILES).partitionBy("sentiment", *folders).text(folder)
 
 
 def read_staged_files(spark: SparkSession, path: str) -> DataFrame:
     """Each staged file whole as ``text``, with the brand, sentiment and day that its path gives."""
-    folder, schema = current_edition(spark, path), "value string, group string, month string, day date"
-    if any(name.startswith("group=") for name in Folder(spark, folder).names()):
-        files = spark.read.schema(schema).text(folder, wholetext=True)
-    else:
-        files = empty_frame(spark, schema)
-    name = F.split("group", "_", 2)
-    return files.select(F.url_decode(name[1]), name[0], "day", "value").toDF(*DOCUMENT, "text")
+    files = spark.read.text(current_edition(spark, path), wholetext=True, recursiveFileLookup=True)
+    sentiment, folders, day = (F.regexp_extract("_metadata.file_path", DOCUMENT_PATH, group) for group in (1, 2, 3))
+    brand = F.url_decode(F.translate(F.regexp_replace(folders, r"/brand\d+=_", ""), "~", "%"))
+    return files.select(brand, sentiment, day.try_cast("date"), "value").toDF(*DOCUMENT, "text")
 
 
 def measure_documents(files: DataFrame) -> DataFrame:

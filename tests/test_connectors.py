@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from brandmood.config import TopicSettings
 from brandmood.plans.corpus_staging import measure_documents, read_staged_files, stage_documents
@@ -95,7 +96,21 @@ def test_staging_gives_one_file_per_day_and_replaces_the_last(spark, tmp_path):
     assert tuples(read_staged_files(spark, str(tmp_path))) == [("a/b=c é+", "POSITIVE", DAY, "été\r\nété\n" * 2)]
 
 
-def test_a_day_too_large_for_one_task_is_still_one_document(spark, tmp_path):
+def test_a_large_day_is_one_file_and_a_long_brand_comes_back(spark, tmp_path):
+    brand = "Ж" * 100
+    posts = posts_of(spark, [post_row(brand=brand)] * 40).withColumn("text", F.repeat(F.lit("x"), 2**20))
+    stage_documents(posts, str(tmp_path), ANY_BRAND)
+    files = read_staged_files(spark, str(tmp_path))
+    assert tuples(files.select("brand", F.length("text"))) == [(brand, 40 * 2**20 + 40)]
+
+
+def test_a_day_that_could_not_be_read_whole_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("brandmood.plans.corpus_staging.READABLE_BYTES", 15)
+    with pytest.raises(ValueError, match="max_file_bytes"):
+        stage_documents(posts_of(spark, [post_row()] * 2), str(tmp_path), ANY_BRAND)
+
+
+def test_a_day_that_is_split_on_request_is_still_one_document(spark, tmp_path):
     posts = [post_row(text="same text again")] * 300 + [post_row(text="something else")]
     stage_documents(posts_of(spark, posts), str(tmp_path), ANY_BRAND, max_file_bytes=1_000)
     assert len(list(Path(current_edition(spark, str(tmp_path))).rglob("*.txt"))) > 1
