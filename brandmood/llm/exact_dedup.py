@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandmood.llm.groups import elect_keepers, keep_elected, numbered, text_key
+from brandmood.llm.sieve import SIEVE_BITS, sift
 from brandmood.llm.storage import stored
 
 PREFIX_BYTES = 128
-SIEVE_BITS = 2**27
 
 
 def find_copies(
@@ -36,8 +36,8 @@ def find_copies(
     ).withColumns({"length": F.length("content"), "prefix": F.xxhash64(F.substring("content", 1, prefix_bytes))})
 
     outlines = stored(texts.select("length", "prefix"))
-    same_length = _mark_survivors(outlines, outlines, ["length"], sieve_bits).where("survives")
-    marked = _mark_survivors(texts, same_length, ["length", "prefix"], sieve_bits)
+    same_length = sift(outlines, _shared(outlines, "length"), sieve_bits).where("survives")
+    marked = sift(texts, _shared(same_length, "length", "prefix"), sieve_bits)
     hashed = marked.withColumn("digest", F.when(F.col("survives"), F.unhex(F.sha2("content", 256))))
 
     rows = numbered(hashed.drop("content", "length", "prefix", "survives"))
@@ -51,14 +51,6 @@ def drop_copies(docs: DataFrame, prefix_bytes: int = PREFIX_BYTES) -> DataFrame:
     return keep_elected(docs, find_copies(docs, prefix_bytes, text_key=text_key()))
 
 
-def _mark_survivors(rows: DataFrame, candidates: DataFrame, keys: list[str], sieve_bits: int) -> DataFrame:
-    """Add ``survives``: true for every row whose keys several candidates share, and by chance for a few others."""
-    slot = F.pmod(F.xxhash64(*keys), F.lit(sieve_bits))
-    word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
-    shared = candidates.groupBy(*keys).count().where(F.col("count") > 1)
-    # The bitmap has at most sieve_bits / 64 rows, however many groups survive.
-    bitmap = shared.groupBy(word.alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("bits")
-    )
-    joined = rows.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
-    return joined.withColumn("survives", F.bit_get(F.coalesce("bits", F.lit(0)), bit) == 1).drop("word", "bits")
+def _shared(rows: DataFrame, *keys: str) -> DataFrame:
+    """The keys that several rows have."""
+    return rows.groupBy(*keys).count().where(F.col("count") > 1).drop("count")

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from brandmood.llm.batches import map_texts
 from brandmood.llm.components import component_roots
 from brandmood.llm.groups import elect_keepers, join_salted, keep_elected, numbered, text_key
-from brandmood.llm.storage import stored
+from brandmood.llm.sieve import sift
+from brandmood.llm.storage import shuffle_partitions, stored
 
 BITS = 64
 HASH_SEED = 42
@@ -102,13 +103,19 @@ def fingerprint(text: Column | str, shingle_words: int) -> Column:
 
 def link_fingerprints(rows: DataFrame, settings: SimHashSettings) -> DataFrame:
     """Links ``(a, b)`` between close values of ``fingerprint``: enough of them to connect every close pair."""
-    variants = _variants(stored(rows.select("fingerprint").distinct()), settings.max_distance)
+    variants = _variants(_distinct(rows), settings.max_distance)
     buckets = stored(variants.groupBy("wildcard", "variant").count().where(F.col("count") > 1))
-    members = stored(variants.join(buckets, ["wildcard", "variant"]))
+    # Nearly all variants are alone in their bucket, and needn't be shuffled a second time.
+    candidates = sift(variants, buckets.drop("count")).where("survives")
+    members = stored(candidates.join(buckets, ["wildcard", "variant"]))
     is_crowded = F.col("count") > settings.bucket_limit
-    crowded = members.where(is_crowded).select("fingerprint").distinct()
     joined = _verified_links(members.where(~is_crowded), settings.max_distance)
-    return joined.union(_midpoint_links(crowded, settings.max_distance))
+    return joined.union(_midpoint_links(_distinct(members.where(is_crowded)), settings.max_distance))
+
+
+def _distinct(rows: DataFrame) -> DataFrame:
+    """Each fingerprint once, spread over all tasks: Spark can't see that each is about to become dozens of rows."""
+    return rows.select("fingerprint").distinct().repartition(shuffle_partitions(rows.sparkSession))
 
 
 def _segments(max_distance: int) -> list[range]:
