@@ -52,17 +52,25 @@ def per_worker(spark: SparkSession, build: Callable[..., Tool], *arguments: obje
     return get
 
 
-def map_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str = "text") -> Column:
-    """A column with one value per text, which ``compute`` gives for a slice of texts as UTF-8 bytes."""
+def release_memory() -> None:
+    """In a task: return freed memory to the system. NumPy's allocator and Arrow's would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def map_texts(
+    compute: Callable[..., pa.Array], result_type: str, text: Column | str = "text", **others: Column
+) -> Column:
+    """A column with one value per text, which ``compute`` gives for a slice of UTF-8 texts and of any ``others``."""
 
     def compute_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for first, end in bounded_ranges(flatten(texts)[1], SLICE_BYTES):
-                yield compute(texts[first:end])
+        for rows in text_slices(map(pa.RecordBatch.from_struct_array, batches)):
+            yield compute(*rows.columns)
 
     use_small_batches(SparkSession.active())
+    rows = F.struct(text_bytes(text).alias("text"), *(column.alias(name) for name, column in others.items()))
     # Catalyst would copy a deterministic function into every filter on its result, and so run it twice.
-    return F.arrow_udf(compute_all, result_type).asNondeterministic()(text_bytes(text))
+    return F.arrow_udf(compute_all, result_type).asNondeterministic()(rows)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -70,6 +78,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES)
     for batch in batches:
         for first, end in bounded_ranges(flatten(batch["text"])[1], max_bytes):
             yield batch[first:end]
+    release_memory()
 
 
 def bounded_ranges(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

@@ -34,6 +34,7 @@ from brandmood.llm.batches import (
     flatten,
     id_and_bytes,
     offsets_of,
+    release_memory,
     run_bounds,
     text_slices,
     unflatten,
@@ -132,6 +133,7 @@ def _per_block(blocks: DataFrame, rows: DataFrame, step: Callable[[dict, pa.Tabl
 
 def _choose_homes(lists: pa.Table) -> pa.Table:
     """Answer each block's list for one bucket with the anchors that several sections have, and their homes."""
+    release_memory()
     data, offsets = flatten(lists["entries"])
     entries = data.view(np.uint64)
     ordered = np.sort(entries)
@@ -219,6 +221,7 @@ class _Steps:
     def merge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The repeated ranges of the passages and, for parts of a home, the other ranges with their bytes."""
         for passages in _whole_homes(batches, 8 * self.settings.merge_bytes):
+            release_memory()
             holders = passages["holder"].to_numpy()
             kinds = passages["text"].dictionary_encode().indices.to_numpy()
             earliest = np.full(len(kinds), LARGEST_ID)
@@ -272,6 +275,7 @@ class _Steps:
         )
 
     def _read(self, block: dict) -> pa.RecordBatch:
+        release_memory()
         with open_file(self.folder, block["file"]) as file:
             reader = pa.ipc.open_file(file, options=pa.ipc.IpcReadOptions(use_threads=False))
             return reader.get_batch(block["block"] & LOW_HALF)
