@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Hashable, Iterable, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 ROOT = 0
 
@@ -22,6 +23,13 @@ class Matches:
     items: set[Hashable]
     longest: int
 
+    def united(self, other: Matches) -> Matches:
+        """What the text has in common with the items of both."""
+        spans: list[tuple[int, int]] = []
+        for start, end in sorted(self.spans + other.spans, key=itemgetter(1)):
+            _add_span(spans, start, end)
+        return Matches(spans, self.items | other.items, max(self.longest, other.longest))
+
 
 class SuffixAutomaton:
     """Accepts every run of consecutive words of any item, with at most two states per word.
@@ -61,7 +69,7 @@ class SuffixAutomaton:
                     if window[1] <= length:
                         windows.add(window)
                         longest = max(longest, length)
-                        add_span(spans, end - window[1], end)
+                        _add_span(spans, end - window[1], end)
         return Matches(spans, set().union(*map(self._window_items.get, windows)), longest)
 
     def _extend(self, last: int, word: bytes) -> int:
@@ -119,7 +127,7 @@ class SuffixAutomaton:
         return endings
 
 
-def add_span(spans: list[tuple[int, int]], start: int, end: int) -> None:
+def _add_span(spans: list[tuple[int, int]], start: int, end: int) -> None:
     """Append a span that ends no earlier than any other, merging it with those that it overlaps or touches."""
     while spans and spans[-1][1] >= start:
         start = min(start, spans.pop()[0])

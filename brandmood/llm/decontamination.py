@@ -9,20 +9,26 @@ from __future__ import annotations
 import math
 import re
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from brandmood.llm.automaton import SuffixAutomaton
+from brandmood.llm.automaton import Matches, SuffixAutomaton
 from brandmood.llm.batches import map_texts, per_worker, text_bytes
 from brandmood.llm.storage import stored
 
 WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(128, 256))
 NORMAL_FORM = bytes(byte if byte in WORD_BYTES else ord(" ") for byte in range(256)).lower()
-SPANS = "array<struct<start: bigint, end: bigint>>"
-MATCHES = f"struct<n_words: bigint, longest_match: bigint, spans: {SPANS}, item_ids: array<string>>"
+# ``rest`` is the text without its long spans, and null if it has none.
+FINDINGS = (
+    "struct<n_words: bigint, n_hit: bigint, spans: array<struct<start: bigint, end: bigint>>, "
+    "longest_match: bigint, item_ids: array<string>, rest: string>"
+)
 
 
 @dataclass(frozen=True)
@@ -59,7 +65,7 @@ def find_contamination(
     without an id hits words but isn't listed. Each document is judged by itself, whatever its id.
     """
     matched = _match(docs, benchmark, rule)
-    added = [name for name in matched.columns if name != "doc"]
+    added = matched.drop("doc", "rest").columns
     return matched.select(*(F.col("doc")[name].alias(name) for name in docs.drop(*added).columns), *added)
 
 
@@ -71,85 +77,62 @@ def decontaminate(
     If the documents have the ``length_column``, that of a shortened text becomes its new number of characters.
     Everything else stays as it is, null texts included.
     """
-    long_spans = F.filter("spans", lambda span: span["end"] - span["start"] >= rule.cut_words)
-    kept = _match(docs, benchmark, rule).where(~F.col("contaminated")).select("doc", long_spans.alias("spans"))
-    # Only the few texts that lose something go to Python a second time.
-    affected = F.when(F.size("spans") > 0, text_bytes("doc.text"))
-    shortened = kept.select("doc", F.arrow_udf(_cut_spans, "string")(affected, "spans").alias("rest"))
     doc = F.col("doc").withField("text", F.coalesce("rest", "doc.text"))
     if length_column in docs.columns:
         doc = doc.withField(length_column, F.coalesce(F.length("rest"), F.col("doc")[length_column]))
-    return shortened.select(doc.alias("doc")).select("doc.*")
+    return _match(docs, benchmark, rule).where(~F.col("contaminated")).select(doc.alias("doc")).select("doc.*")
 
 
 def _match(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
-    """Each row of ``docs`` as the struct ``doc``, with the columns that ``find_contamination`` adds."""
+    """Each row of ``docs`` as the struct ``doc``, with the fields of ``FINDINGS`` and ``contaminated``."""
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text")).distinct()
     size = items.agg(F.sum(F.length("text") + F.coalesce(F.length("item_id"), F.lit(0)))).first()[0]
     parts = max(1, math.ceil((size or 0) / rule.automaton_bytes))
 
-    def matches_in(part: int) -> Column:
+    matched = docs.select(F.struct("*").alias("doc"), F.lit(None).cast(FINDINGS).alias("found"))
+    for part in range(parts):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        return _matches(docs.sparkSession, [(item_id, bytes(text)) for item_id, text in chosen], rule.window_words)
-
-    matched = docs.select(F.struct("*").alias("doc")).withColumn("found", F.array(matches_in(0)))
-    for part in range(1, parts):
-        matched = stored(matched).withColumn("found", F.array_append("found", matches_in(part)))
-
-    n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+        words = [(item_id, _words(bytes(text))) for item_id, text in chosen]
+        automaton = per_worker(docs.sparkSession, SuffixAutomaton, words, rule.window_words)
+        matched = (stored(matched) if part else matched).withColumn("found", _add_findings(automaton, rule.cut_words))
     is_covered = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= rule.coverage_percent * F.col("n_words"))
-    combined = matched.select(
-        "doc",
-        F.col("found")[0]["n_words"].alias("n_words"),
-        _united(F.flatten("found.spans")).alias("spans"),
-        F.array_max("found.longest_match").alias("longest_match"),
-        F.sort_array(F.array_distinct(F.flatten("found.item_ids"))).alias("item_ids"),
-    )
-    return combined.withColumn("n_hit", n_hit).withColumn("contaminated", is_covered)
-
-
-def _matches(spark: SparkSession, items: list[tuple[str | None, bytes]], window_words: int) -> Column:
-    automaton = per_worker(spark, SuffixAutomaton, [(item, _words(text)) for item, text in items], window_words)
-
-    def match_all(texts: pa.Array) -> pa.Array:
-        n_words, found = [], []
-        for words in map(_words, texts.to_pylist()):
-            n_words.append(len(words))
-            found.append(automaton().match(words))
-        span_type = pa.struct({"start": pa.int64(), "end": pa.int64()})
-        columns = {
-            "n_words": pa.array(n_words, pa.int64()),
-            "longest_match": pa.array([matches.longest for matches in found], pa.int64()),
-            "spans": pa.array([matches.spans for matches in found], pa.list_(span_type)),
-            "item_ids": pa.array([list(matches.items - {None}) for matches in found], pa.list_(pa.string())),
+    return matched.select("doc", "found.*").withColumn("contaminated", is_covered)
+
+
+def _add_findings(automaton: Callable[[], SuffixAutomaton], cut_words: int) -> Column:
+    """What earlier passes have ``found``, united with what one more automaton finds."""
+    arrow_type = to_arrow_type(DataType.fromDDL(FINDINGS))
+
+    def of_text(text: bytes, earlier: dict | None) -> dict:
+        words = _words(text)
+        found = automaton().match(words)
+        if earlier:
+            spans = [(span["start"], span["end"]) for span in earlier["spans"]]
+            found = found.united(Matches(spans, set(earlier["item_ids"]), earlier["longest_match"]))
+        return {
+            "n_words": len(words),
+            "n_hit": sum(end - start for start, end in found.spans),
+            "spans": found.spans,
+            "longest_match": found.longest,
+            "item_ids": sorted(found.items - {None}),
+            "rest": _without(text, [(start, end) for start, end in found.spans if end - start >= cut_words]),
         }
-        return pa.record_batch(columns).to_struct_array()
 
-    return map_texts(match_all, MATCHES, "doc.text")
+    def of_slice(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+        return pa.array(list(map(of_text, texts.to_pylist(), earlier.to_pylist())), arrow_type)
+
+    return map_texts(of_slice, FINDINGS, "doc.text", earlier=F.col("found"))
 
 
 def _words(text: bytes) -> list[bytes]:
     return text.translate(NORMAL_FORM).split()
 
 
-def _united(spans: Column) -> Column:
-    """The spans in order, with those that overlap or touch made one."""
-
-    def add(united: Column, span: Column) -> Column:
-        last = F.try_element_at(united, F.lit(-1))
-        widened = last.withField("end", F.greatest(last["end"], span["end"]))
-        merged = F.array_append(F.slice(united, 1, F.size(united) - 1), widened)
-        return F.when(last["end"] >= span["start"], merged).otherwise(F.array_append(united, span))
-
-    return F.when(F.size("found") == 1, spans).otherwise(F.aggregate(F.sort_array(spans), F.array().cast(SPANS), add))
-
-
-def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    def without(text: bytes, cuts: list[dict[str, int]]) -> str:
-        words = [word.span() for word in re.finditer(rb"[^ ]+", text.translate(NORMAL_FORM))]
-        starts = [0, *(words[cut["end"] - 1][1] for cut in cuts)]
-        ends = [*(words[cut["start"]][0] for cut in cuts), len(text)]
-        return b"".join(text[start:end] for start, end in zip(starts, ends)).decode()
-
-    pairs = zip(texts.to_pylist(), spans.to_pylist())
-    return pa.array([without(text, cuts) if cuts else None for text, cuts in pairs], pa.string())
+def _without(text: bytes, spans: list[tuple[int, int]]) -> str | None:
+    """The text less some spans of its words, or None if there are none."""
+    if not spans:
+        return None
+    words = [word.span() for word in re.finditer(rb"[^ ]+", text.translate(NORMAL_FORM))]
+    starts = [0, *(words[end - 1][1] for _, end in spans)]
+    ends = [*(words[start][0] for start, _ in spans), len(text)]
+    return b"".join(text[start:end] for start, end in zip(starts, ends)).decode()
