@@ -302,8 +302,9 @@ def _find(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    view = memoryview(data)
-    return pa.array([view[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
+    # Not slices of a memoryview: pyarrow never lets go of those, nor therefore of all the data.
+    content = data.tobytes()
+    return pa.array([content[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
 
 
 def _home_bounds(passages: pa.RecordBatch) -> np.ndarray:
