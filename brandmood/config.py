@@ -18,7 +18,7 @@ class TopicSettings:
         iterations: training passes over the documents.
         stop_word_limit: at most this many of a group's commonest words (and their ties) are dropped as stop words.
         min_brand_posts: brands with fewer posts get no topics.
-        block_tokens: tokens (stop words included) that one task holds; larger groups are split into such blocks.
+        block_tokens: the most tokens, stop words included, in one of the blocks that a group is dealt into.
     """
 
     num_topics: int = 3
@@ -26,7 +26,7 @@ class TopicSettings:
     iterations: int = 35
     stop_word_limit: int = 50
     min_brand_posts: int = 62
-    block_tokens: int = 8_000_000
+    block_tokens: int = 4_000_000
 
     def __post_init__(self) -> None:
         for name in ("num_topics", "words_per_topic", "iterations", "block_tokens"):

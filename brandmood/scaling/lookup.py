@@ -1,6 +1,6 @@
 """Looking up many rows in a table, whatever the table's size and however skewed the rows' keys are.
 
-Every broadcast that the library asks for is made here, after measuring what is to be broadcast.
+A table is broadcast only after it has been measured.
 """
 
 from __future__ import annotations
@@ -33,14 +33,21 @@ def rows_if_few(table: DataFrame, limit: int) -> list[Row] | None:
 class LookupTable:
     """A table with one or a few rows per key, computed and measured once, for large inputs to be joined to.
 
+    Without ``checkpoint`` the table is only measured. That is for a cached or written one, and leaves no file behind.
+
     Attributes:
-        rows: the checkpointed table.
+        rows: the table.
         sums: its ``bytes``, and the sums of any further whole-number ``amounts``.
     """
 
-    def __init__(self, table: DataFrame, on: Sequence[str], **amounts: Column):
+    def __init__(self, table: DataFrame, on: Sequence[str], checkpoint: bool = True, **amounts: Column):
         self.on = list(on)
-        self.rows, self.sums = materialize_with_sums(table, bytes=_row_bytes(table), **amounts)
+        amounts = {"bytes": _row_bytes(table), **amounts}
+        if checkpoint:
+            self.rows, self.sums = materialize_with_sums(table, **amounts)
+        else:
+            totals = (F.zeroifnull(F.sum(amount)).alias(name) for name, amount in amounts.items())
+            self.rows, self.sums = table, table.agg(*totals).first().asDict()
         self.is_small = self.sums["bytes"] <= BROADCAST_BYTES
 
     def join(self, frame: DataFrame, how: str = "inner") -> DataFrame:

@@ -15,6 +15,8 @@ from brandmood.topics.tasks import BLOCK, GROUP
 
 # Blocks are hashed to partitions, so spare ones keep many blocks from landing in the same.
 PARTITIONS_PER_BLOCK = 2
+# A pass over fewer tokens takes less time than starting its task.
+MIN_TASK_TOKENS = 250_000
 
 Task = Callable[[pa.Table, pa.Table], pa.Table]
 
@@ -29,56 +31,33 @@ class Blocks:
 
     Args:
         documents: rows with the ``GROUP`` columns, ``tokens`` and a ``ROW_ID``, by which they are dealt.
-        groups: each group's ``num_docs``, ``num_tokens`` and ``vocab_size``. Other groups' documents are left out.
+        groups: each group's ``num_docs`` and ``num_tokens``. Other groups' documents are left out.
         block_tokens: the size of a block, in which a document counts as one more token.
 
     Attributes:
-        split_blocks: the number of blocks that share their group with another.
+        partitions: how many tasks share the blocks. Fixing it keeps Spark from merging blocks for their few bytes.
     """
 
     def __init__(self, documents: DataFrame, groups: LookupTable, block_tokens: int):
         load = F.col("num_docs") + F.col("num_tokens")
-        self._groups = groups
-        self._per_group = F.ceil(load / block_tokens).cast("int")
-        self._has_few_terms = F.col("vocab_size") <= block_tokens // 4
-        block = F.pmod(F.xxhash64(ROW_ID), self._per_group).cast("int")
-        self._documents = groups.join(documents).withColumn("block", block)
-
-        total_load, split_blocks, self._has_large_vocabulary = groups.rows.agg(
-            F.sum(load), F.sum(F.when(self._per_group > 1, self._per_group)), F.bool_or(~self._has_few_terms)
-        ).first()
-        self.split_blocks = split_blocks or 0
+        sized = groups.join(documents).withColumn("num_blocks", F.ceil(load / block_tokens).cast("int"))
+        self._documents = sized.withColumn("block", F.pmod(F.xxhash64(ROW_ID), "num_blocks").cast("int"))
+        total_load = groups.rows.agg(F.sum(load)).first()[0] or 0
         cores = documents.sparkSession.sparkContext.defaultParallelism
-        self._partitions = max(cores, PARTITIONS_PER_BLOCK * (total_load or 0) // block_tokens)
+        wanted = max(cores, PARTITIONS_PER_BLOCK * total_load // block_tokens)
+        self.partitions = min(wanted, 1 + total_load // MIN_TASK_TOKENS)
 
-    def apply(
-        self, task: Task, columns: list, terms: DataFrame, schema: StructType | str, split: bool | None = None
-    ) -> DataFrame:
-        """Call ``task(documents, terms)`` for every block, or only for those of groups that are or aren't ``split``.
+    def apply(self, task: Task, columns: list, terms: DataFrame, schema: StructType | str) -> DataFrame:
+        """Call ``task(documents, terms)`` for every block that has a document, with the terms that occur in it.
 
         The documents come with the ``BLOCK`` columns, any further ``columns``, and their ``tokens`` joined by spaces,
         which takes half the bytes of an array.
         """
-        chosen = F.lit(True) if split is None else (self._per_group > 1) == split
-        documents = self._documents.where(chosen)
-        with_sizes = self._groups.join(terms).where(chosen)
-        # Every block gets a copy of a vocabulary that is small beside it, and only its own part of a larger one.
-        every_block = F.explode(F.sequence(F.lit(0), self._per_group - 1))
-        needed = with_sizes.where(self._has_few_terms).select(*terms.columns, every_block.alias("block"))
-        if self._has_large_vocabulary:
-            used = documents.where(~self._has_few_terms).select(*BLOCK, F.explode("tokens").alias("term")).distinct()
-            needed = needed.unionByName(used.join(terms.hint("merge"), [*GROUP, "term"]))
-        tokens = F.concat_ws(" ", "tokens").alias("tokens")
-        documents = partition_by_block(documents.select(*BLOCK, tokens, *columns), self._partitions)
-        return for_each_block(task, documents, partition_by_block(needed, self._partitions), schema)
-
-
-def partition_by_block(rows: DataFrame, partitions: int) -> DataFrame:
-    """Rows shuffled by block. A fixed number of partitions keeps Spark from merging blocks for their few bytes."""
-    # Naming the columns anew lets two frames that stem from the same table be cogrouped.
-    return rows.toDF(*rows.columns).repartition(partitions, *BLOCK)
-
-
-def for_each_block(task: Task, left: DataFrame, right: DataFrame, schema: StructType | str) -> DataFrame:
-    """Call ``task`` with each block's rows of two frames."""
-    return left.groupBy(*BLOCK).cogroup(right.groupBy(*BLOCK)).applyInArrow(task, schema)
+        used = self._documents.select(*BLOCK, F.explode("tokens").alias("term")).distinct()
+        documents = self._documents.select(*BLOCK, F.concat_ws(" ", "tokens").alias("tokens"), *columns)
+        # Naming the columns anew lets two frames that stem from the same table be cogrouped.
+        left, right = (
+            rows.toDF(*rows.columns).repartition(self.partitions, *BLOCK).groupBy(*BLOCK)
+            for rows in (documents, used.join(terms.hint("merge"), [*GROUP, "term"]))
+        )
+        return left.cogroup(right).applyInArrow(task, schema)

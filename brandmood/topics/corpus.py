@@ -46,8 +46,8 @@ class GroupTerms:
     Only with ``count_posts`` does that pass also find the ``num_posts`` holding each term, which training doesn't need.
 
     Attributes:
-        groups: per eligible group, its ``num_docs``, ``num_tokens`` and ``distinct_terms``, the ``threshold`` from
-            which a term is a stop word if there is one, and the ``vocab_size`` and ``kept_tokens`` below it.
+        groups: per eligible group, a ``group_id``, its ``num_docs``, ``num_tokens`` and ``distinct_terms``, any
+            ``threshold`` from which a term is a stop word, and the ``vocab_size`` and ``kept_tokens`` below it.
     """
 
     def __init__(self, documents: DataFrame, settings: TopicSettings = TopicSettings(), count_posts: bool = False):
@@ -55,7 +55,8 @@ class GroupTerms:
         counts = count_terms_and_posts(marked, GROUP) if count_posts else count_terms(marked, GROUP)
         self._counts, sums = materialize_with_sums(counts, rows=F.lit(1))
         self._num_rows = sums["rows"]
-        self.groups = LookupTable(self._cut_stop_words(settings), GROUP)
+        groups = self._cut_stop_words(settings).withColumn("group_id", F.monotonically_increasing_id())
+        self.groups = LookupTable(groups, GROUP)
 
     def ranked(self) -> DataFrame:
         """Each ``term`` with its counts, and its ``term_rank`` from 1 by ``occurrences`` and then by spelling."""
@@ -148,7 +149,7 @@ class Corpus:
             .groupBy(*GROUP)
             .agg(F.count_distinct(ROW_ID).alias("filled_docs"))
         )
-        groups = self.terms.groups.rows.drop("threshold")
+        groups = self.terms.groups.rows.drop("threshold", "group_id")
         return groups.join(filled, list(GROUP), "left").select(
             *groups.columns,
             (F.col("num_docs") - F.zeroifnull("filled_docs")).alias("empty_docs"),

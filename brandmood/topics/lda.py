@@ -1,9 +1,10 @@
 """Latent Dirichlet allocation for many groups at once, fitted by expectation maximisation (Asuncion et al., 2009).
 
 Spark ML fits one model per call, from a random start, and gathers its topics on one machine. Here every group's
-documents are dealt into blocks of bounded size and all groups advance together. Between passes the blocks of a
-group add up their term counts through a shuffle, so neither a large group nor a large vocabulary is ever held in
-one place. The start is fixed, and how the documents are split changes nothing but rounding.
+documents are dealt into blocks of bounded size, which stay cached, and all groups advance together. A pass is two
+shuffles. Each block sends its term counts to the shards of its group's vocabulary, of which there are as many as
+blocks; each shard adds them up and sends every block the sums for its own terms. So neither a large group, a large
+vocabulary nor a common term overloads a task. The start is fixed, and the split changes nothing but rounding.
 """
 
 from __future__ import annotations
@@ -11,18 +12,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brandmood.scaling.frames import cached, materialize
-from brandmood.scaling.lookup import join_lookup
-from brandmood.topics import tasks
-from brandmood.topics.blocks import PARTITIONS_PER_BLOCK, for_each_block, partition_by_block
+from brandmood.scaling.frames import cached, empty_frame, materialize
+from brandmood.scaling.lookup import LookupTable
+from brandmood.topics import passes
 from brandmood.topics.corpus import GROUP, Corpus
 from brandmood.topics.em import TERM_PRIOR
 
 TERMS_SCHEMA = "brand string, sentiment string, term string, counts array<double>, weights array<double>"
-PASSES_PER_CHECKPOINT = 6
+BLOCK, SHARD = ("group_id", "block"), ("group_id", "shard")
+PASSES_PER_CHECKPOINT = 4
 
 
 def fit(corpus: Corpus, topic_counts: Sequence[int], trains: Column | None = None) -> DataFrame:
@@ -31,54 +32,43 @@ def fit(corpus: Corpus, topic_counts: Sequence[int], trains: Column | None = Non
     Returns one row per group and vocabulary ``term``. Its arrays have one element per topic, model after model:
     ``counts`` says how many of the term's tokens go to the topic, and ``weights`` is its probability there.
     """
-    trains = (F.lit(True) if trains is None else trains).alias("trains")
-    task = partial(tasks.fit, topic_counts=topic_counts, passes=corpus.settings.iterations)
-    vocabulary = corpus.terms.vocabulary().drop("occurrences")
-    if not corpus.blocks.split_blocks:
-        return materialize(corpus.blocks.apply(task, [trains], vocabulary, TERMS_SCHEMA))
-    vocabulary = materialize(vocabulary)
-    small_groups = corpus.blocks.apply(task, [trains], vocabulary, TERMS_SCHEMA, split=False)
-    return materialize(small_groups.unionByName(_fit_split_groups(corpus, vocabulary, topic_counts, trains)))
+    vocabulary = materialize(corpus.terms.vocabulary().drop("occurrences"))
+    if vocabulary.isEmpty():
+        return empty_frame(vocabulary.sparkSession, TERMS_SCHEMA)
+
+    def by_block(rows: DataFrame) -> DataFrame:
+        return rows.repartition(corpus.blocks.partitions, *BLOCK)
+
+    first_pass, next_pass = (partial(task, topic_counts=topic_counts) for task in (passes.first_pass, passes.next_pass))
+    columns = [(F.lit(True) if trains is None else trains).alias("trains"), "group_id", "num_blocks", "vocab_size"]
+    start = materialize(corpus.blocks.apply(first_pass, columns, vocabulary, f"{passes.STATE}, {passes.PACKED}"))
+    state = start.select(*passes.STATE_COLUMNS)
+    packed = start.where("tokens IS NOT NULL").drop("shard", "terms", "counts")
+    with cached(by_block(packed.toDF(*packed.columns))) as packed:
+        # Fill the cache now, or all passes before the first checkpoint would set about it at once.
+        packed.count()
+        for passes_left in reversed(range(corpus.settings.iterations)):
+            sums = state.groupBy(*SHARD).applyInArrow(passes.add_up, passes.STATE)
+            state = packed.groupBy(*BLOCK).cogroup(by_block(sums).groupBy(*BLOCK)).applyInArrow(next_pass, passes.STATE)
+            if passes_left % PASSES_PER_CHECKPOINT == 0:
+                state = materialize(state)
+
+    shards = state.where(F.col("shard") >= 0).groupBy(*SHARD)
+    counts = materialize(shards.applyInArrow(passes.term_totals, passes.TERM_TOTALS))
+    by_topic = counts.where(F.col("term_idx") == passes.ALL_TERMS).selectExpr("group_id", "counts AS topic_totals")
+    totals = LookupTable(corpus.terms.groups.rows.join(by_topic, "group_id"), GROUP)
+    terms = corpus.terms.groups.join(vocabulary).join(counts.hint("merge"), ["group_id", "term_idx"])
+    return materialize(with_weights(terms.select(*GROUP, "term", "counts"), totals))
 
 
-def with_weights(terms: DataFrame, totals: DataFrame) -> DataFrame:
+def with_weights(terms: DataFrame, totals: LookupTable) -> DataFrame:
     """Add ``weights`` to terms with ``counts``, given each group's ``topic_totals`` and ``vocab_size``."""
     smoothing = TERM_PRIOR * F.col("vocab_size")
     weights = F.zip_with("counts", "topic_totals", lambda count, total: (count + TERM_PRIOR) / (total + smoothing))
-    return join_lookup(terms, totals, GROUP).select(*terms.columns, weights.alias("weights"))
+    return totals.join(terms).select(*terms.columns, weights.alias("weights"))
 
 
-def sum_arrays(column: str, length: int, window: WindowSpec | None = None) -> Column:
-    """An aggregate or window function that adds up arrays element by element; null where all of them are."""
+def sum_arrays(column: str, length: int) -> Column:
+    """An aggregate that adds up arrays element by element; null where all of them are."""
     sums = [F.sum(F.get(column, place)) for place in range(length)]
-    if window is not None:
-        sums = [total.over(window) for total in sums]
     return F.when(sums[0].isNotNull(), F.array(*sums))
-
-
-def _fit_split_groups(corpus: Corpus, vocabulary: DataFrame, topic_counts: Sequence[int], trains: Column) -> DataFrame:
-    """The groups of several blocks. Their tokens stay cached in place, and each pass shuffles only the totals."""
-    width, partitions = sum(topic_counts), PARTITIONS_PER_BLOCK * corpus.blocks.split_blocks
-    first_pass = partial(tasks.first_pass, topic_counts=topic_counts)
-    next_pass = partial(tasks.next_pass, topic_counts=topic_counts)
-    state = materialize(corpus.blocks.apply(first_pass, [trains, "vocab_size"], vocabulary, tasks.STATE, split=True))
-
-    # A term has one row per block that uses it. A block's own rows only pass through, each in a window of its own.
-    owner = F.when(F.col("key") < tasks.TOPIC_TOTALS, F.col("block"))
-    group_counts = sum_arrays("counts", width, Window.partitionBy(*GROUP, "key", owner))
-    chunks = state.where("chunk IS NOT NULL").select(*tasks.BLOCK, "key", "chunk")
-    with cached(partition_by_block(chunks, partitions)) as packed:
-        # Fill the cache now, or all passes before the first checkpoint would set about it at once.
-        packed.count()
-        for passes_left in reversed(range(corpus.settings.iterations)):
-            summed = partition_by_block(state.drop("chunk").withColumn("counts", group_counts), partitions)
-            state = for_each_block(next_pass, packed, summed, tasks.STATE)
-            if passes_left % PASSES_PER_CHECKPOINT == 0:
-                state = materialize(state)
-
-    counts = state.groupBy(*GROUP, "vocab_size", F.col("key").alias("term_idx")).agg(
-        sum_arrays("counts", width).alias("counts")
-    )
-    totals = counts.where(F.col("term_idx") == tasks.TOPIC_TOTALS).withColumnRenamed("counts", "topic_totals")
-    terms = vocabulary.join(counts.hint("merge"), [*GROUP, "term_idx"]).select(*GROUP, "term", "counts")
-    return with_weights(terms, totals)

@@ -79,8 +79,7 @@ class TopicModels:
         The last three are null for a post without known tokens. The models don't change.
         """
         documents = with_row_id(as_documents(posts, carry))
-        sizes = document_totals(documents).join(self.groups.select(*GROUP, "vocab_size"), list(GROUP), "left")
-        blocks = Blocks(documents, LookupTable(sizes.fillna(0), GROUP), settings.block_tokens)
+        blocks = Blocks(documents, LookupTable(document_totals(documents), GROUP), settings.block_tokens)
         return self._infer(blocks, documents.select(*GROUP, *carry).schema)
 
     def assign(self, corpus: Corpus) -> DataFrame:

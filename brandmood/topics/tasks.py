@@ -17,54 +17,11 @@ from brandmood.topics import em
 GROUP = ("brand", "sentiment")
 BLOCK = (*GROUP, "block")
 
-# Between two passes, a block of a split group is one row per key: a term's index for its ``counts``, TOPIC_TOTALS for
-# their sums, and the keys below that for the block's own chunks and their totals by document.
-STATE = (
-    "brand string, sentiment string, block int, vocab_size bigint, "
-    "key bigint, counts array<double>, by_doc binary, chunk binary"
-)
-TOPIC_TOTALS = -1
-
 # Tasks get this code with their closure, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(em)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def fit(documents: pa.Table, terms: pa.Table, *, topic_counts: Sequence[int], passes: int) -> pa.Table:
-    """All passes for a group that is a single block, and so has nothing to exchange between them."""
-    chunks = [chunk for _, chunk in _chunks(documents, terms, _flags(documents, "trains"))]
-    weights, by_doc = em.starting_weights(terms["term_idx"].to_numpy(), topic_counts), None
-    for _ in range(passes + 1):
-        by_term, by_doc = em.one_pass(chunks, by_doc, weights, topic_counts)
-        weights = em.term_weights(by_term, by_term.sum(axis=1), terms.num_rows)
-    fitted = terms.select([*GROUP, "term"]).append_column("counts", _lists(by_term.T))
-    return fitted.append_column("weights", _lists(weights.T))
-
-
-def first_pass(documents: pa.Table, terms: pa.Table, *, topic_counts: Sequence[int]) -> pa.Table:
-    """The ``STATE`` of a block of a split group at the fixed start. Only these rows have ``chunk`` filled."""
-    used = pc.is_in(terms["term"], pc.unique(_tokens(documents).flatten()))
-    terms = terms.filter(used).sort_by("term_idx")
-    term_idx = terms["term_idx"].to_numpy()
-    chunks = [chunk for _, chunk in _chunks(documents, terms, _flags(documents, "trains"))]
-    by_term, by_doc = em.one_pass(chunks, None, em.starting_weights(term_idx, topic_counts), topic_counts)
-    return _state(documents, term_idx, by_term, by_doc, [chunk.astype("<i4").tobytes() for chunk in chunks])
-
-
-def next_pass(packed: pa.Table, state: pa.Table, *, topic_counts: Sequence[int]) -> pa.Table:
-    """A block's next ``STATE``, given its chunks and its last state with ``counts`` summed over all its group."""
-    state, num_chunks, width = state.sort_by("key"), packed.num_rows, sum(topic_counts)
-    by_doc = [np.frombuffer(row.as_buffer(), "<f8").reshape(width, -1) for row in state["by_doc"][:num_chunks]]
-    chunks = [
-        np.frombuffer(row.as_buffer(), "<i4").astype(np.intp).reshape(-1, totals.shape[1])
-        for row, totals in zip(packed.sort_by("key")["chunk"], by_doc)
-    ]
-    counts = _matrix(state["counts"][num_chunks:])
-    weights = em.term_weights(counts[:, 1:], counts[:, 0], state["vocab_size"][0].as_py())
-    by_term, by_doc = em.one_pass(chunks, by_doc, weights, topic_counts)
-    return _state(state, state["key"][num_chunks + 1 :].to_numpy(), by_term, by_doc, [None] * num_chunks)
-
-
 def infer(documents: pa.Table, terms: pa.Table, *, keep: Sequence[str]) -> pa.Table:
     """The columns ``keep`` of each document, its ``known_tokens`` and its ``mixture`` under the terms' ``weights``."""
     tokens, lengths = _encode(documents, terms)
@@ -80,7 +37,7 @@ def expected_counts(documents: pa.Table, terms: pa.Table) -> pa.Table:
     """Per term that the documents use: its ``tokens``, and the ``counts`` that its ``weights`` give each topic."""
     weights = _matrix(terms["weights"])
     by_term, tokens = np.zeros(weights.shape), np.zeros(terms.num_rows, np.int64)
-    for _, chunk in _chunks(documents, terms, np.True_):
+    for _, chunk in chunks_of(documents, terms, np.True_):
         np.add.at(tokens, chunk.ravel(), 1)
         for totals, shares in zip(by_term, em.infer_shares(chunk, weights).swapaxes(0, 1)):
             np.add.at(totals, chunk.ravel(), shares.ravel())
@@ -106,38 +63,19 @@ def evaluate(documents: pa.Table, terms: pa.Table, *, topic_counts: Sequence[int
     )
 
 
-def _tokens(documents: pa.Table) -> pa.ListArray:
-    return pc.split_pattern(documents["tokens"].combine_chunks(), " ")
+def chunks_of(documents: pa.Table, terms: pa.Table, wanted: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """``em.make_chunks`` of the ``wanted`` documents, with each term numbered by its row."""
+    return em.make_chunks(*_encode(documents, terms), wanted)
 
 
 def _encode(documents: pa.Table, terms: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The known tokens as row numbers in ``terms``, and how many of them each document has."""
-    tokens = _tokens(documents)
+    tokens = pc.split_pattern(documents["tokens"].combine_chunks(), " ")
     places = pc.index_in(tokens.flatten(), terms["term"].combine_chunks())
     owners = pc.list_parent_indices(tokens).filter(places.is_valid())
     return places.drop_null().to_numpy().astype(np.intp), np.bincount(owners.to_numpy(), minlength=len(tokens))
 
 
-def _chunks(documents: pa.Table, terms: pa.Table, wanted: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    return em.make_chunks(*_encode(documents, terms), wanted)
-
-
-def _state(block: pa.Table, term_idx: np.ndarray, by_term: np.ndarray, by_doc: list, chunks: list) -> pa.Table:
-    counts = np.vstack([by_term.sum(axis=1), by_term.T])
-    shared = pa.table({"key": np.append(TOPIC_TOTALS, term_idx).astype(np.int64), "counts": _lists(counts)})
-    own = pa.table(
-        {
-            "key": np.arange(TOPIC_TOTALS - len(by_doc), TOPIC_TOTALS),
-            "by_doc": pa.array([totals.astype("<f8").tobytes() for totals in by_doc], pa.binary()),
-            "chunk": pa.array(chunks, pa.binary()),
-        }
-    )
-    state = pa.concat_tables([shared, own], promote_options="default")
-    for name in (*BLOCK, "vocab_size"):
-        state = state.append_column(name, pa.repeat(block[name][0], state.num_rows))
-    return state
-
-
 def _flags(documents: pa.Table, column: str) -> np.ndarray:
     return documents[column].to_numpy(zero_copy_only=False)
 
