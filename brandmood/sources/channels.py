@@ -64,6 +64,8 @@ class FolderChannel:
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
         """Add messages all at once. Publishing a named ``batch`` a second time does nothing."""
         table = Table(messages.sparkSession, self.path, schemas.MESSAGES)
+        # A stream that reads the folder would take folded files for new messages.
+        table.max_small_batches = None
         table.append(messages.select(*schemas.column_names(schemas.MESSAGES)), batch)
 
     def read(self, spark: SparkSession) -> DataFrame:

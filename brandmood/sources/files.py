@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
+from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -85,11 +87,16 @@ class Folder:
         return self / name
 
     def publish(self, draft: str, name: str) -> None:
-        """Give a finished draft its real name."""
+        """Give a finished draft its real name, and the present time as its date."""
+        self._files.setTimes(self._at(draft), time.time_ns() // 10**6, -1)
         if self.exists(name) or not self._files.rename(self._at(draft), self._at(name)):
             raise OSError(f"Could not publish {self / name}: has another job written it meanwhile?")
         self._published.add(name)
 
+    def published_at(self, name: str) -> datetime:
+        """When an entry became visible to readers."""
+        return datetime.fromtimestamp(self._files.getFileStatus(self._at(name)).getModificationTime() / 1000, UTC)
+
     def remove_own(self, names: Iterable[str]) -> None:
         """Remove those of the entries that this very object has published, and leave all others."""
         for name in self._published.intersection(names):

@@ -1,14 +1,17 @@
 """Parquet tables that streams add to exactly once, and that batch jobs rewrite without leaving them unreadable.
 
 A table's folder holds one ``batch-*`` subfolder per append and one ``edition-*`` subfolder per rewrite. Its rows are
-those of the newest edition and of the batches that this edition doesn't list as taken in.
+those of the newest edition and of the batches that this edition doesn't list as taken in. A stream folds its
+older batches together as it goes, so readers open a bounded number of small folders however long it runs.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import datetime
 from functools import lru_cache
 from statistics import mean
 from typing import NamedTuple
@@ -18,11 +21,14 @@ from pyspark.sql import functions as F
 
 from brandmood import schemas
 from brandmood.scaling.frames import empty_frame, observe_sums, union_all
+from brandmood.sources import folds
 from brandmood.sources.editions import edition_after, editions_among
 from brandmood.sources.files import Folder
 
 BATCH_PREFIX = "batch-"
 TAKEN_IN = "_batches_taken_in"
+# The rows of a fold keep the number of their batch in this column.
+BATCH_NUMBER = "_batch"
 # Opening a batch costs a reader about as much as this many bytes, however few it has.
 MIN_BATCH_BYTES = 4 * 2**20
 
@@ -30,16 +36,25 @@ Change = Callable[[DataFrame], DataFrame]
 
 
 class Listing(NamedTuple):
-    """A table's subfolders at one moment."""
+    """A table's subfolders at one moment, and the number of the last batch ``taken_in`` from each stream."""
 
     edition: str | None
     batches: list[str]
     old_editions: list[str]
     old_batches: list[str]
+    taken_in: dict[str, int]
 
 
 class Table:
-    """A table that grows by named batches."""
+    """A table that grows by named batches.
+
+    Attributes:
+        max_small_batches: a stream folds its folders when it has this many small ones in a row; None never folds.
+        grace_seconds: how long what a stream wrote and has replaced stays, for readers that are still at work on it.
+    """
+
+    max_small_batches: int | None = 16
+    grace_seconds = 3600.0
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
@@ -47,6 +62,7 @@ class Table:
         self._folder = Folder(spark, path)
         # An edition never changes, so a stream that reads the table in every batch lists its files only once.
         self._scan_edition = lru_cache(maxsize=1)(self._scan)
+        self._unused_since: dict[str, float] = {}
 
     def read(self) -> DataFrame:
         """The rows that the table has now; later writes don't affect the returned frame."""
@@ -60,12 +76,14 @@ class Table:
     def start_with(self, rows: DataFrame) -> None:
         """Fill a new table with its starting rows. A table that isn't new is left alone."""
         if self.is_new():
-            self._write_edition(rows, Listing(None, [], [], []))
+            self._write_edition(rows, Listing(None, [], [], [], {}))
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows all at once. A ``batch`` that was added before is skipped, and an empty one leaves no trace."""
         if batch and self.has_batch(batch):
             return
+        if batch and self.max_small_batches:
+            self._fold_if_due(BATCH_PREFIX + batch.rpartition("-")[0])
         counted, get_sums = observe_sums(rows, rows=F.lit(1))
         with self._folder.draft() as draft:
             counted.write.parquet(self._folder / draft)
@@ -81,13 +99,17 @@ class Table:
         return self._write_edition(change(self._rows(listing)), listing)
 
     def has_batch(self, batch: str) -> bool:
-        """Whether rows were appended as ``batch``."""
+        """Whether rows were appended as ``batch``. Of a stream, which repeats only its last batch, ask for that."""
         return self._folder.exists(BATCH_PREFIX + batch)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that were appended as ``batch``."""
         return self._scan(BATCH_PREFIX + batch) if self.has_batch(batch) else self._scan()
 
+    def appended_at(self, batch: str) -> datetime:
+        """When the rows of a batch became readable."""
+        return self._folder.published_at(BATCH_PREFIX + batch)
+
     def foreign_names(self) -> list[str]:
         """The visible entries of the folder that are no part of the table."""
         names = [name for name in self._folder.names() if not name.startswith(("_", ".", BATCH_PREFIX))]
@@ -106,15 +128,51 @@ class Table:
         names = self._folder.names()
         *old_editions, edition = editions_among(names) or [None]
         batches = {name for name in names if name.startswith(BATCH_PREFIX)}
-        taken_in = batches.intersection(self._folder.read_lines(f"{edition}/{TAKEN_IN}") if edition else [])
-        return Listing(edition, sorted(batches - taken_in), old_editions, sorted(taken_in))
+        listed = self._folder.read_lines(f"{edition}/{TAKEN_IN}") if edition else []
+        taken_in = folds.last_batches(listed)
+        old = batches.intersection(listed) | folds.replaced_among(batches, taken_in)
+        return Listing(edition, sorted(batches - old), old_editions, sorted(old), taken_in)
 
     def _rows(self, listing: Listing) -> DataFrame:
         # An edition may have partition folders, so it can't share a scan with the batches.
-        scans = [self._scan_edition(listing.edition)] if listing.edition else []
-        if listing.batches or not scans:
-            scans.append(self._scan(*listing.batches))
-        return union_all(scans)
+        batches = self._scan_batches(listing)
+        return self._scan_edition(listing.edition).unionByName(batches) if listing.edition else batches
+
+    def _scan_batches(self, listing: Listing) -> DataFrame:
+        """The rows that the edition lacks. It has some batches of a fold that was made while it was being written."""
+        partly_taken = {
+            span.name: self._scan_numbered(span.name).where(F.col(BATCH_NUMBER) > last).drop(BATCH_NUMBER)
+            for span in folds.spans_among(listing.batches)
+            if span.first <= (last := listing.taken_in.get(span.stream, -1))
+        }
+        whole = self._scan(*(name for name in listing.batches if name not in partly_taken))
+        return union_all([whole, *partly_taken.values()])
+
+    def _scan_numbered(self, *names: str) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, {BATCH_NUMBER} bigint")
+        in_name = F.regexp_extract("_metadata.file_path", r"(\d+)/[^/]*$", 1).cast("bigint")
+        rows = reader.parquet(*(self._folder / name for name in names))
+        return rows.withColumn(BATCH_NUMBER, F.coalesce(BATCH_NUMBER, in_name))
+
+    def _fold_if_due(self, stream: str) -> None:
+        listing = self._list()
+        spans = [span for span in folds.spans_among(listing.batches) if span.stream == stream]
+        if len(spans) < self.max_small_batches:
+            return
+        sizes = [self._folder.size(span.name) for span in spans[-self.max_small_batches :]]
+        if max(sizes) >= folds.FULL_BYTES:
+            return
+        newest = spans[-folds.count_to_fold(sizes) :]
+        with self._folder.draft() as draft:
+            self._laid_out(self._scan_numbered(*(span.name for span in newest))).write.parquet(self._folder / draft)
+            self._folder.publish(draft, folds.fold_name(newest))
+        now = time.monotonic()
+        self._unused_since = {name: self._unused_since.get(name, now) for name in self._unused_names(listing)}
+        self._folder.remove_own(name for name, since in self._unused_since.items() if now - since >= self.grace_seconds)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Rows arranged for files of a good size."""
+        return rows.hint("rebalance")
 
     def _scan(self, *names: str, **options: str) -> DataFrame:
         if not names:
@@ -122,9 +180,9 @@ class Table:
         files = self.spark.read.schema(self.schema).options(**options).parquet(*(self._folder / name for name in names))
         return files.selectExpr(*schemas.column_names(self.schema))
 
-    def _write_edition(self, rows: DataFrame, replaced: Listing, partition_by: str | None = None) -> DataFrame:
+    def _write_edition(self, rows: DataFrame, replaced: Listing) -> DataFrame:
         with self._new_edition(replaced) as draft:
-            rows.write.parquet(self._folder / draft, partitionBy=partition_by)
+            rows.write.parquet(self._folder / draft)
         return self._as_written(rows, edition_after(replaced.edition))
 
     @contextmanager
@@ -147,6 +205,7 @@ class UpsertTable(Table):
     rewritten when its batches have grown to a quarter of it, so the cost of an upsert doesn't grow with the table.
     """
 
+    max_small_batches = None
     batches_between_checks = 64
 
     def __init__(self, spark: SparkSession, path: str, schema: str, merge: Change):

@@ -13,9 +13,11 @@ from brandmood import schemas
 from brandmood.operators.versions import one_row_per_post
 from brandmood.plans import store_upkeep
 from brandmood.sources.editions import current_edition, new_edition, publish_table
+from brandmood.sources.folds import count_to_fold
 from brandmood.sources.reading import read_table
 from brandmood.sources.store import PostStore
 from brandmood.sources.tables import Quarantine, Table, UpsertTable
+from brandmood.streaming.ingest import first_unknown_deliveries
 from tests.support import DAY, frame, messages_of, physical_plan, post_json, post_row, posts_of, tuples, write_file
 
 COUNTS = "key string, n bigint"
@@ -55,6 +57,62 @@ def test_a_batch_is_taken_once_and_an_empty_or_failed_one_leaves_nothing(spark,
     assert tuples(table.read()) == [("a", 1), ("a", 1)]
 
 
+def test_a_long_stream_keeps_few_folders_open_and_no_post_twice(spark, tmp_path):
+    def delivered(number):
+        ids = spark.range(number, number + 2, numPartitions=1).selectExpr("id AS post_id", f"date'{DAY}' created_date")
+        return ids.selectExpr("*", f"{number}L AS msg_id")
+
+    most_files = 0
+    for number in range(200):
+        if number % 150 == 0:
+            store = PostStore(spark, str(tmp_path))
+            store.grace_seconds = 0
+        store.append(delivered(number).where(f"post_id = {number}"), f"run-{number:010d}")
+        if number % 10 == 0:
+            most_files = max(most_files, len(store.read().inputFiles()))
+    for _ in range(2):
+        store.append(first_unknown_deliveries(delivered(0).union(delivered(199)), store), "run-0000000200")
+
+    assert tuples(store.read(), "post_id") == [(post_id,) for post_id in range(201)]
+    assert most_files <= store.max_small_batches
+    assert len(entries(tmp_path)) <= 4 * store.max_small_batches
+    assert len(entries(tmp_path)) - len(store.unused_paths()) <= store.max_small_batches
+
+
+def test_a_fold_during_a_rewrite_doubles_and_revives_nothing(spark, tmp_path):
+    table = Table(spark, str(tmp_path), COUNTS)
+    table.max_small_batches = 3
+
+    def stream(*numbers):
+        for number in numbers:
+            table.append(frame(spark, [("row", number)], COUNTS), f"run-{number:010d}")
+
+    def drop_first_while_streaming(rows):
+        stream(2, 3, 4)
+        return rows.where("n > 0")
+
+    stream(0, 1)
+    table.rewrite(drop_first_while_streaming)
+    stream(5, 6)
+    assert tuples(table.read(), "n") == [(n,) for n in range(1, 7)]
+    table.rewrite(lambda rows: rows)
+    for path in table.unused_paths():
+        shutil.rmtree(path)
+    stream(6, 7)
+    assert tuples(table.read(), "n") == [(n,) for n in range(1, 8)]
+
+
+def test_folding_rewrites_each_row_only_a_few_times_in_a_day_of_batches():
+    sizes, rewritten = [], 0
+    for _ in range(86_400):
+        if len(sizes) == Table.max_small_batches:
+            count = count_to_fold(sizes)
+            sizes[-count:] = [sum(sizes[-count:])]
+            rewritten += sizes[-1]
+        sizes.append(1)
+    assert rewritten < 10 * sum(sizes)
+
+
 def test_upserts_add_up_while_the_table_compacts_itself(spark, tmp_path):
     UpsertTable(spark, str(tmp_path), COUNTS, add_up).append(frame(spark, [("all", 100)], COUNTS), "earlier-run")
     table = UpsertTable(spark, str(tmp_path), COUNTS, add_up)
@@ -178,7 +236,7 @@ def test_posts_that_a_rescoring_took_in_are_still_found_and_compacted(spark, sto
     store.append(frame(spark, arrived, schemas.STORED_POSTS))
     store_upkeep.rescore_store(store, classifier.lexicon)
     assert tuples(store.find(posts_of(spark, arrived)), "post_id") == [(7,), (7,), (8,)]
-    store_upkeep.compact(store)
+    assert tuples(store_upkeep.compact(store), "post_id") == [(1,), (7,), (8,)]
     assert tuples(store.read(), "post_id") == [(1,), (2,), (7,), (8,)]
 
 
