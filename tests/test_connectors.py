@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brandmood.config import TopicSettings
+from brandmood.functions.labels import LABELS
 from brandmood.plans.corpus_staging import measure_documents, read_staged_files, stage_documents
 from brandmood.sources.channels import FolderChannel, KafkaChannel, from_kafka_records, open_channel, to_kafka_records
 from brandmood.sources.database import Database, PostTable, in_process_database
@@ -61,13 +62,24 @@ def test_every_value_comes_back_from_the_database(spark, post_table):
     assert "numPartitions=8" in plan and "*GreaterThan(post_id,5)" in plan
 
 
+def test_the_database_selects_a_brand_and_nothing_like_it(spark, post_table):
+    brands = ["Zed", "Zed ", "zed", "Zed Go", "Z%", "it's é", ""]
+    post_table.append(posts_of(spark, [post_row(brand=brand, result=result) for brand in brands for result in LABELS]))
+    assert "*EqualTo(brand,Zed)" in physical_plan(post_table.load().where(F.col("brand") == "Zed"))
+    assert "*EqualTo(result,neg)" in physical_plan(post_table.select(["Zed"], "neg"))
+    for brand in brands:
+        assert tuples(post_table.select([brand], "neg"), "brand", "result") == [(brand, "neg")]
+    with pytest.raises(ValueError, match="longer"):
+        post_table.append(posts_of(spark, [post_row(brand="Zed" + " " * 4000)]))
+
+
 def test_a_retried_task_doubles_no_rows_in_the_database(spark, post_table, monkeypatch):
     insert, retries = PostTable._insert, [True]
 
-    def insert_with_one_retry(self, rows, table):
-        insert(self, rows, table)
+    def insert_with_one_retry(self, rows):
+        insert(self, rows)
         if not rows.isEmpty() and retries and retries.pop():
-            insert(self, rows, table)
+            insert(self, rows.where("post_id = 1"))
 
     monkeypatch.setattr(PostTable, "_insert", insert_with_one_retry)
     post_table.append(posts_of(spark, [post_row(1), post_row(2)]))
@@ -75,6 +87,21 @@ def test_a_retried_task_doubles_no_rows_in_the_database(spark, post_table, monke
     assert tuples(post_table.load(), "post_id") == [(1,), (2,)]
 
 
+def test_an_interrupted_batch_is_completed_in_the_database(spark, post_table, monkeypatch):
+    insert, posts = PostTable._insert, posts_of(spark, [post_row(post_id // 2) for post_id in range(40)])
+
+    def insert_half_and_stop(self, rows):
+        insert(self, rows.where("part % 2 = 0"))
+        raise InterruptedError
+
+    post_table.create()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PostTable, "_insert", insert_half_and_stop)
+        post_table.append(posts, "only")
+    post_table.append(posts, "only")
+    assert tuples(post_table.load(), "post_id") == tuples(posts, "post_id")
+
+
 def test_the_database_takes_a_named_batch_once(spark, post_table):
     for batch, post_id in [("first", 1), ("first", 1), ("it's the second", 2)]:
         post_table.append(posts_of(spark, [post_row(post_id)]), batch)
