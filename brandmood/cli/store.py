@@ -16,6 +16,7 @@ from brandmood.cli.options import (
     Commands,
     classifier_of,
     database_options,
+    optional,
     post_table_of,
     posts_of,
     required,
@@ -36,7 +37,7 @@ commands = Commands()
 @commands.add(
     "init-tables",
     required("--brands", "the brands to track; one named earlier wins a post that names several", nargs="+"),
-    required("--word-list", "text file with a sentiment word, a tab and its valence from -4 to 4 on each line"),
+    optional("--word-list", "text file of sentiment words, each with a tab and its valence (default: a short list)"),
     OUT,
 )
 def init_tables(spark: SparkSession, args: Namespace) -> None:

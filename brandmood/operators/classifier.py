@@ -18,12 +18,13 @@ from brandmood.sources.catalog import Catalog
 class Classifier:
     """A catalog's brand list, lexicon and ASCII map, each loaded when first needed and then used for every batch.
 
-    With ``social_rules``, capitals, punctuation, "but", idioms, emoticons and emoji count towards a score too.
+    With ``social_rules``, capitals, punctuation, "but", idioms, emoticons and emoji count towards a score too,
+    among them those of the catalog's ``social_lexicon`` if it has one.
     """
 
     def __init__(self, catalog: Catalog, social_rules: bool = False):
         self._catalog = catalog
-        self._lexicon_kind = SocialLexicon if social_rules else Lexicon
+        self._social_rules = social_rules
 
     @cached_property
     def brands(self) -> BrandList:
@@ -33,7 +34,10 @@ class Classifier:
     @cached_property
     def lexicon(self) -> Lexicon:
         """The sentiment lexicon."""
-        return self._lexicon_kind(self._catalog.read("lexicon"))
+        tables, words = self._catalog, self._catalog.read("lexicon")
+        if not self._social_rules:
+            return Lexicon(words)
+        return SocialLexicon(words, tables.read("social_lexicon") if tables.has("social_lexicon") else None)
 
     @cached_property
     def ascii_map(self) -> AsciiMap:

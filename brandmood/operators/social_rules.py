@@ -5,6 +5,9 @@ A text that gives none of these rules anything to work on scores exactly as with
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 from brandmood.functions.text import WORD_PATTERN
 from brandmood.operators.sentiment import ENTRIES, Hit, Lexicon, map_hits, with_score
 from brandmood.scaling.frames import compute_once
+from brandmood.scaling.lookup import rows_if_few
 
 # The model's constants for emphasis and for the two sides of a "but".
 CAPITALS_EMPHASIS = 0.733
@@ -42,27 +46,38 @@ EMOJI = {
     "😞": -2.0, "😢": -2.1, "😭": -2.2, "😠": -2.5, "😡": -2.9, "🤬": -3.2, "🤮": -2.9, "🙄": -1.3, "👎": -1.9, "💔": -2.6,
 }
 
-_PHRASE = "(?i:" + "|".join([*IDIOMS, *BOOSTING_PHRASES]) + r")(?![\p{L}'])"
-_EMOTICON = r"(?=\S)(?<!\S)(?i:" + "|".join(rf"\Q{face}\E" for face in EMOTICONS) + r")(?![^\s.,;!?])"
-TOKEN_PATTERN = rf"(?=[\p{{L}}'])(?:{_PHRASE}|{WORD_PATTERN})|{_EMOTICON}|\p{{So}}"
+# Phrases and emoticons are found by one regular expression, which can't grow without limit.
+MAX_SOCIAL_TERMS = 5_000
 
 
 class SocialLexicon(Lexicon):
-    """A lexicon that scores by all the rules, and knows the built-in terms that its table doesn't list."""
-
-    def __init__(self, lexicon: DataFrame):
-        kinds = {"word": IDIOMS | EMOTICONS | EMOJI, "booster": BOOSTING_PHRASES, "negation": NEGATING_WORDS}
-        rows = [
-            {"term": term, "valence": valence, "kind": kind}
+    """A lexicon that scores by all the rules.
+
+    ``social`` is a table of further idioms, emoticons and emoji, with those words as ``kind``. For a term in several
+    places, the lexicon counts first, then that table, then the built-in lists. Letter case doesn't matter.
+    """
+
+    def __init__(self, lexicon: DataFrame, social: DataFrame | None = None):
+        listed = [] if social is None else rows_if_few(social, MAX_SOCIAL_TERMS)
+        if listed is None:
+            raise ValueError(f"A social lexicon may have {MAX_SOCIAL_TERMS} terms; put words and emoji in the lexicon")
+        idioms, emoticons, emoji = (
+            known | {row.term.lower(): row.valence for row in sorted(listed) if row.kind == kind}
+            for kind, known in {"idiom": IDIOMS, "emoticon": EMOTICONS, "emoji": EMOJI}.items()
+        )
+        kinds = {"booster": BOOSTING_PHRASES, "negation": NEGATING_WORDS, "word": idioms | emoticons | emoji}
+        rows = {
+            term: {"term": term, "valence": valence, "kind": kind}
             for kind, terms in kinds.items()
             for term, valence in terms.items()
-        ]
-        built_in = lexicon.sparkSession.createDataFrame(pa.Table.from_pylist(rows))
-        super().__init__(lexicon.unionByName(built_in.join(lexicon, "term", "anti")))
+        }
+        further = lexicon.sparkSession.createDataFrame(pa.Table.from_pylist(list(rows.values())))
+        super().__init__(lexicon.unionByName(further.join(lexicon, "term", "anti")))
+        self._token_pattern = _token_pattern([*idioms, *BOOSTING_PHRASES], emoticons)
 
     def score(self, posts: DataFrame) -> DataFrame:
         """Add each text's number of sentiment words and symbols (``hits``), its ``score`` and its label ``result``."""
-        tokens = F.regexp_extract_all(F.replace("text", F.lit("’"), F.lit("'")), F.lit(TOKEN_PATTERN), 0)
+        tokens = F.regexp_extract_all(F.replace("text", F.lit("’"), F.lit("'")), F.lit(self._token_pattern), 0)
         has_lower_case = F.col("text").rlike(r"\p{Ll}")
         rows = compute_once(posts, _tokens=F.coalesce(tokens, F.array()), _has_lower_case=has_lower_case)
         rows = rows.withColumn("_words", F.transform("_tokens", lambda token: F.lower(token)))
@@ -73,6 +88,17 @@ class SocialLexicon(Lexicon):
         return scored.select(*posts.columns, "hits", "score", "result")
 
 
+def _token_pattern(phrases: Iterable[str], emoticons: Iterable[str]) -> str:
+    """Matches the longest phrase or else a word, the longest emoticon that stands by itself, or a symbol."""
+
+    def any_of(terms: Iterable[str]) -> str:
+        return "(?iu:" + "|".join(map(re.escape, sorted(terms, key=len, reverse=True))) + ")"
+
+    phrase = any_of(phrases) + r"(?![\p{L}'])"
+    emoticon = r"(?=\S)(?<!\S)" + any_of(emoticons) + r"(?![^\s.,;!?])"
+    return rf"{emoticon}|(?=[\p{{L}}'])(?:{phrase}|{WORD_PATTERN})|\p{{So}}"
+
+
 def _stress_capitals(entry: Column, token: Column) -> Column:
     """A word or booster in capitals is stronger, but only in a text that has small letters too."""
     stands_out = entry.isNotNull() & F.col("_has_lower_case") & token.rlike(r"\A[\p{Lu}' ]+\z")

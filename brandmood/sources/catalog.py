@@ -20,6 +20,7 @@ TABLE_SCHEMAS = {
     "report_requests": schemas.REPORT_REQUESTS,
     "brands": schemas.BRANDS,
     "lexicon": schemas.LEXICON,
+    "social_lexicon": schemas.LEXICON,
     "ascii_map": schemas.ASCII_MAP,
 }
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from brandmood import schemas
 
+WORD_LIST = "term string, valence double"
+
 # Common English words that strengthen, dampen or negate the next ones, and the published strength of a booster.
 STRENGTHENERS = "absolutely completely deeply especially extremely highly incredibly really so totally truly very"
 DAMPENERS = "almost barely hardly kinda marginally partly scarcely slightly somewhat sorta"
@@ -20,6 +22,18 @@ NEGATIONS = (
 )
 BOOST = 0.293
 
+# A small English word list for talk about products and services, by valence.
+STARTER_WORDS = {
+    3.0: "amazing awesome best brilliant excellent fantastic love loved loves outstanding perfect superb wonderful",
+    2.0: "beautiful delighted enjoy enjoyed excited favorite favourite friendly fun glad good great happy helpful "
+    "impressed impressive lovely nice pleased recommend reliable satisfied thank thanks",
+    1.0: "affordable better comfortable cool decent easy fair fast fine fixed improved quick smooth solid useful worth",
+    -1.0: "bug confusing delay delayed expensive glitch issue issues late meh missing noisy slow waiting",
+    -2.0: "angry annoyed annoying bad broke broken buggy crash crashed crashes disappointed disappointing fail failed "
+    "faulty frustrated frustrating overpriced poor problem problems rude sad ugly unhappy unreliable useless worse",
+    -3.0: "awful disaster disgusting fraud furious garbage hate hated hates horrible nightmare scam terrible worst",
+}
+
 # Letters and signs that Unicode doesn't decompose into ASCII.
 SPELLINGS = {
     "ß": "ss", "Æ": "AE", "æ": "ae", "Œ": "OE", "œ": "oe", "Ø": "O", "ø": "o", "Đ": "D", "đ": "d", "Ð": "D", "ð": "d",
@@ -33,8 +47,8 @@ def brand_list(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     return spark.createDataFrame([(name, rank) for rank, name in enumerate(dict.fromkeys(names), 1)], schemas.BRANDS)
 
 
-def lexicon_from_word_list(spark: SparkSession, path: str) -> DataFrame:
-    """A lexicon of the English boosters and negations and the words of a published list.
+def lexicon_from_word_list(spark: SparkSession, path: str | None = None) -> DataFrame:
+    """A lexicon of the English boosters and negations, and the words of a published list or else ``STARTER_WORDS``.
 
     Each line of the list starts with a word, a tab and its valence from -4 to 4. Other lines and further fields are
     ignored, and a word that is listed several times, in whatever case, gets the mean of its valences.
@@ -42,9 +56,13 @@ def lexicon_from_word_list(spark: SparkSession, path: str) -> DataFrame:
     kinds = [(STRENGTHENERS, BOOST, "booster"), (DAMPENERS, -BOOST, "booster"), (NEGATIONS, 0.0, "negation")]
     rows = [(term, valence, kind) for terms, valence, kind in kinds for term in terms.split()]
     modifiers = spark.createDataFrame(rows, schemas.LEXICON)
+    if path:
+        listed = spark.read.csv(path, schema=WORD_LIST, sep="\t", quote="")
+    else:
+        starters = [(term, valence) for valence, terms in STARTER_WORDS.items() for term in terms.split()]
+        listed = spark.createDataFrame(starters, WORD_LIST)
     words = (
-        spark.read.csv(path, schema="term string, valence double", sep="\t", quote="")
-        .dropna()
+        listed.dropna()
         .groupBy(F.lower("term").alias("term"))
         .agg(F.avg("valence").alias("valence"), F.lit("word").alias("kind"))
     )

@@ -47,6 +47,8 @@ def far_spark(spark):
 @pytest.fixture(scope="session")
 def sample_dir() -> Path:
     """The sample tables of medium size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder of the sample tables")
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
 
 

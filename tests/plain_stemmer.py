@@ -1,6 +1,13 @@
 """Porter's 1980 algorithm letter by letter, to check the regular expressions of the library against."""
 
-from brandmood.functions.stemming import DERIVING_SUFFIXES, DOUBLE_SUFFIXES, FINAL_SUFFIXES
+# The rules of the paper's steps 2, 3 and 4, stated here so that a wrong entry in the library shows.
+STEP_2 = """
+    ational>ate tional>tion enci>ence anci>ance izer>ize abli>able alli>al entli>ent eli>e ousli>ous ization>ize
+    ation>ate ator>ate alism>al iveness>ive fulness>ful ousness>ous aliti>al iviti>ive biliti>ble
+"""
+STEP_3 = "icate>ic ative> alize>al iciti>ic ical>ic ful> ness>"
+DOUBLE_SUFFIXES, DERIVING_SUFFIXES = (dict(rule.split(">") for rule in step.split()) for step in (STEP_2, STEP_3))
+FINAL_SUFFIXES = "al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ous ive ize".split()
 
 
 def plain_stem(word: str) -> str:

@@ -85,6 +85,14 @@ def test_the_lexicon_overrides_a_built_in_symbol(spark):
     assert by_id(SocialLexicon(lexicon).score(texts_of(spark, sums)), "score") == squashed(sums)
 
 
+def test_a_social_lexicon_adds_its_longest_idioms_and_its_emoticons(spark):
+    idioms = [("isn't bad", 1.0, "idiom"), ("isn't bad either", 1.5, "idiom"), ("nothing but déjà vu", -2.0, "idiom")]
+    social = frame(spark, [*idioms, ("xD", 2.0, "emoticon"), (":\\", -1.0, "emoticon")], schemas.LEXICON)
+    sums = {"isn't bad": 1.0, "Isn't bad either": 1.5, "good, nothing but DÉJÀ vu": 0, "xD :\\": 1.0, "xDx": 0}
+    lexicon = SocialLexicon(frame(spark, LEXICON, schemas.LEXICON), social)
+    assert by_id(lexicon.score(texts_of(spark, sums)), "score") == squashed(sums)
+
+
 def test_the_social_rules_score_every_valid_message(spark, sample_dir):
     plain = {row["msg_id"]: row["result"] for row in run_sql(sample_dir, ingest_sql.POST_SENTIMENT)}
     rows = records(ingest.sentiment_full_rules(spark, str(sample_dir)))
