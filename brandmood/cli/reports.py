@@ -6,22 +6,43 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brandmood.cli.options import OUT, POSTS, REQUESTS, Commands, optional, posts_of, print_row, requests_of, required
+from brandmood.cli.options import (
+    OUT,
+    POSTS,
+    REQUESTS,
+    Commands,
+    database_options,
+    optional,
+    post_table_of,
+    posts_of,
+    print_row,
+    requests_of,
+    required,
+)
+from brandmood.functions.labels import LABELS
 from brandmood.operators.profiles import profile_documents
+from brandmood.operators.range_reports import Summaries
 from brandmood.plans import reporting
 from brandmood.queries.index import named_queries
 from brandmood.sources.catalog import Catalog
 from brandmood.sources.editions import current_edition, publish_table
+from brandmood.sources.starter_tables import brand_list
+from brandmood.streaming.clustering import LiveClusters
+from brandmood.streaming.dashboard import LiveDashboard
 
 BRAND = required("--brand", "the brand, exactly as stored")
-CLUSTERS = required("--clusters", "folder with the three cluster tables and cluster_topics.parquet")
+CLUSTERS = required("--clusters", "folder with the three cluster tables and their topic words, published or live")
+FORM_SOURCE = (
+    optional("--posts", "the post store, or a plain Parquet table of posts"),
+    optional("--dashboard", "instead, the folder of the summaries that follow-dashboard keeps"),
+)
 
 commands = Commands()
 
 
 @commands.add(
     "report",
-    POSTS,
+    *FORM_SOURCE,
     BRAND,
     required("--from-date", "first day, as MM/DD/YYYY"),
     required("--to-date", "last day, as MM/DD/YYYY"),
@@ -29,16 +50,25 @@ commands = Commands()
 def report(spark: SparkSession, args: Namespace) -> None:
     """Print one brand's posts by label in a date range, with its latest posts, as JSON."""
     try:
-        answer = reporting.answer_form(posts_of(spark, args), args.brand, args.from_date, args.to_date)
+        answer = reporting.answer_form(_form_source(spark, args), args.brand, args.from_date, args.to_date)
     except ValueError as error:
         raise SystemExit(str(error)) from error
     print_row(answer)
 
 
-@commands.add("answer-forms", POSTS, REQUESTS, OUT)
+@commands.add("answer-forms", *FORM_SOURCE, REQUESTS, OUT)
 def answer_forms(spark: SparkSession, args: Namespace) -> None:
     """Answer a table of report forms, setting the invalid ones aside."""
-    reporting.answer_forms(requests_of(spark, args), posts_of(spark, args), args.out)
+    reporting.answer_forms(requests_of(spark, args), _form_source(spark, args), args.out)
+
+
+@commands.add(
+    "database-report", BRAND, optional("--result", "only this label", choices=LABELS), *database_options(required)
+)
+def database_report(spark: SparkSession, args: Namespace) -> None:
+    """Print a brand's figures in a relational table, one line of JSON for each label."""
+    figures = reporting.database_report(post_table_of(spark, args), brand_list(spark, [args.brand]), args.result)
+    print(*(line for (line,) in figures.orderBy("result").selectExpr("to_json(struct(*))").collect()), sep="\n")
 
 
 @commands.add("profile", POSTS, CLUSTERS, BRAND)
@@ -72,6 +102,13 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
+def _form_source(spark: SparkSession, args: Namespace) -> DataFrame | Summaries:
+    if bool(args.posts) == bool(args.dashboard):
+        raise SystemExit("Give either --posts or --dashboard")
+    return posts_of(spark, args) if args.posts else LiveDashboard(spark, args.dashboard).summaries()
+
+
 def _profiles(spark: SparkSession, args: Namespace, brand: str | None = None) -> DataFrame:
-    clusters = Catalog(spark, current_edition(spark, args.clusters))
+    live = LiveClusters(spark, args.clusters)
+    clusters = Catalog(spark, current_edition(spark, args.clusters)) if live.is_new() else live
     return reporting.read_profiles(posts_of(spark, args), clusters, brand)

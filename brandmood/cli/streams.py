@@ -28,19 +28,21 @@ from brandmood.cli.options import (
 )
 from brandmood.config import DEFAULT_LANGUAGE, Pace
 from brandmood.operators.brands import BrandList
-from brandmood.operators.cluster_words import TopicMatcher
 from brandmood.plans.feed_chain import run_feed_chain
 from brandmood.sources.catalog import Catalog
 from brandmood.sources.channels import open_channel, stream_feed
-from brandmood.sources.editions import publish_table
+from brandmood.sources.editions import current_edition, publish_table
 from brandmood.sources.reading import read_table
 from brandmood.sources.store import PostStore
 from brandmood.sources.tables import Quarantine
 from brandmood.streaming import live_tables, traffic
-from brandmood.streaming.clustering import LiveClusters, LiveTopics
+from brandmood.streaming.clustering import LiveClusters
 from brandmood.streaming.collector import start_collector
+from brandmood.streaming.dashboard import LiveDashboard
 from brandmood.streaming.delay import DelayLog, throughput
 from brandmood.streaming.ingest import IngestJob
+from brandmood.streaming.live_topics import LiveTopics
+from brandmood.streaming.withdrawals import Withdrawals
 
 FEED = (
     required("--feed", "folder in which the feed's files appear"),
@@ -68,6 +70,8 @@ STREAMED_TABLES = {
     "clusters": LiveClusters,
 }
 
+Follower = live_tables.LiveTable | LiveClusters | LiveDashboard | LiveTopics
+
 commands = Commands()
 
 
@@ -87,11 +91,16 @@ def collect(spark: SparkSession, args: Namespace) -> None:
     *CLASSIFIER,
     optional("--skip-known-posts", "never store a post id twice", action="store_true"),
     optional("--delay-log", "folder in which to record when each post became readable"),
+    optional("--clusters", "folder of cluster tables that get each stored post with its topic"),
+    optional("--earlier-clusters", "output of refresh-profiles, whose topics and posts new --clusters begin with"),
+    optional("--withdrawals", "folder in which to keep delete notices; their posts then leave the tables"),
     *database_options(optional),
     *STREAMING,
 )
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Classify the messages of a channel and append them to the store, and with --url to a database too."""
+    clusters = _clusters_to_fill(spark, args) if args.clusters else None
+    cluster_tables = list(clusters.tables.values()) if clusters else []
     job = IngestJob(
         classifier_of(spark, args),
         PostStore(spark, args.store),
@@ -99,6 +108,8 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
         args.skip_known_posts,
         delay_log=DelayLog(spark, args.delay_log) if args.delay_log else None,
         mirror=post_table_of(spark, args) if args.url else None,
+        clusters=clusters,
+        withdrawals=Withdrawals(spark, args.withdrawals, cluster_tables) if args.withdrawals else None,
     )
     job.start(_messages(spark, args), args.checkpoint, _pace(args)).awaitTermination()
 
@@ -138,6 +149,14 @@ def follow_daily(spark: SparkSession, args: Namespace) -> None:
     _follow(daily, spark, args)
 
 
+@commands.add("follow-dashboard", POSTS, CHANNEL, *CLASSIFIER, OUT, *STREAMING)
+def follow_dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Summarise the stored posts for the report form once, then keep those summaries current from the channel."""
+    dashboard = LiveDashboard(spark, args.out)
+    dashboard.start_with(posts_of(spark, args))
+    _follow(dashboard, spark, args)
+
+
 @commands.add("follow-topics", POSTS, CHANNEL, *CLASSIFIER, OUT, *STREAMING, *TOPIC_SETTINGS)
 def follow_topics(spark: SparkSession, args: Namespace) -> None:
     """Train topic models on the stored posts once, then let them learn from the channel."""
@@ -148,10 +167,10 @@ def follow_topics(spark: SparkSession, args: Namespace) -> None:
 
 @commands.add("assign-topics", required("--words", "table of topic words"), CHANNEL, *CLASSIFIER, OUT, *STREAMING)
 def assign_topics(spark: SparkSession, args: Namespace) -> None:
-    """Put arriving posts into the stored topics whose words they use."""
-    stored_topics = TopicMatcher(read_table(spark, args.words, schemas.CLUSTER_TOPICS))
-    messages, clusters = _messages(spark, args), LiveClusters(spark, args.out)
-    clusters.start(messages, classifier_of(spark, args), stored_topics, args.checkpoint, _pace(args)).awaitTermination()
+    """Put arriving posts into the stored topics whose words they use. Other topics need another --out."""
+    clusters = LiveClusters(spark, args.out)
+    clusters.start_with(read_table(spark, args.words, schemas.CLUSTER_TOPICS))
+    _follow(clusters, spark, args)
 
 
 @commands.add(
@@ -173,5 +192,15 @@ def _pace(args: Namespace) -> Pace:
     return Pace(args.interval, args.drain)
 
 
-def _follow(table: live_tables.LiveTable | LiveTopics, spark: SparkSession, args: Namespace) -> None:
+def _clusters_to_fill(spark: SparkSession, args: Namespace) -> LiveClusters:
+    clusters = LiveClusters(spark, args.clusters)
+    if args.earlier_clusters:
+        earlier = Catalog(spark, current_edition(spark, args.earlier_clusters))
+        clusters.start_with(earlier.topic_words(), earlier.cluster_tables())
+    if clusters.is_new():
+        raise SystemExit(f"{args.clusters} has no topics yet; give --earlier-clusters")
+    return clusters
+
+
+def _follow(table: Follower, spark: SparkSession, args: Namespace) -> None:
     table.start(_messages(spark, args), classifier_of(spark, args), args.checkpoint, _pace(args)).awaitTermination()

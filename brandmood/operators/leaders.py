@@ -19,8 +19,13 @@ def latest_posts(posts: DataFrame, count: int = 3) -> DataFrame:
     """The rows with the greatest post ids, numbered by ``recency``. A repeated row takes a place each time."""
     rows = posts.where(has_label()).select(*GROUP, "post_id", "text", "created_date")
     winners = top_rows(rows, GROUP, [F.desc("post_id")], count, "recency")
+    return rank_by_recency(_narrowed_to(winners, rows), count)
+
+
+def rank_by_recency(labelled: DataFrame, count: int = 3) -> DataFrame:
+    """``latest_posts`` in one pass that reads every text, for rows that are few or at hand anyway."""
     order = [F.desc("post_id"), F.asc_nulls_last("text"), F.asc("created_date")]
-    latest = top_rows(_narrowed_to(winners, rows), GROUP, order, count, "recency")
+    latest = top_rows(labelled, GROUP, order, count, "recency")
     return latest.select(*GROUP, "recency", "post_id", "text", "created_date")
 
 

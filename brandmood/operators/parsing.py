@@ -50,6 +50,13 @@ def valid_posts(messages: DataFrame) -> DataFrame:
     return accepted(parse_messages(messages))
 
 
+def withdrawn_id() -> Column:
+    """Of a ``rejected`` message: the id of the post that it withdraws, or null if it is no delete notice."""
+    written = F.try_variant_get(F.try_parse_json("msg_value"), "$.delete.status.id_str", "variant")
+    is_notice = (F.col("reason") != "not_json") & (F.schema_of_variant(written) == "STRING")
+    return F.when(is_notice, decimal_id(written.cast("string")))
+
+
 def posts_as_messages(posts: DataFrame) -> DataFrame:
     """Stored posts that have a text and a time, as messages in the platform's JSON that arrive now."""
     user = F.struct(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,20 +15,34 @@ from brandmood.scaling.lookup import join_lookup
 from brandmood.scaling.ranking import list_in_order
 
 
-def range_counts(requests: DataFrame, posts: DataFrame) -> DataFrame:
-    """Each request with its brand's number of ``neg``, ``neu`` and ``pos`` posts in its range."""
-    daily = posts.groupBy("brand", "created_date").agg(*label_counts())
-    counts = add_up_ranges(requests, daily, sums(*LABELS), LABELS)
-    return counts.select("request_id", *RANGE, *LABELS).fillna(0, LABELS)
+class Summaries(NamedTuple):
+    """All that report forms are answered from.
 
+    Attributes:
+        daily: per ``brand`` and ``created_date``, the counts ``neg``, ``neu`` and ``pos``, and any others.
+        latest: the ``text`` of the latest posts of each ``brand`` and ``result``, numbered by ``recency``.
+    """
+
+    daily: DataFrame
+    latest: DataFrame
+
+    @classmethod
+    def of(cls, posts: DataFrame) -> Summaries:
+        """The summaries of stored posts."""
+        return cls(_daily_counts(posts), latest_posts(posts))
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """Each request with its counts, and the texts of the brand's latest posts by label, whatever their date."""
+        counts, text = _counts_in_range(requests, self.daily), F.col("text")
+        lists = {f"latest_{label}": list_in_order("recency", text, F.col("result") == label) for label in LABELS}
+        latest = self.latest.groupBy("brand").agg(*(texts.alias(name) for name, texts in lists.items()))
+        with_texts = join_lookup(counts, latest, ["brand"], "left")
+        return with_texts.select(*counts.columns, *(F.coalesce(name, F.array()).alias(name) for name in lists))
 
-def with_latest_texts(counts: DataFrame, posts: DataFrame) -> DataFrame:
-    """Rows of ``range_counts`` with the texts of the brand's three latest posts of each label, whatever their date."""
-    lists = {f"latest_{label}": list_in_order("recency", F.col("text"), F.col("result") == label) for label in LABELS}
-    latest = latest_posts(posts).groupBy("brand").agg(*(texts.alias(name) for name, texts in lists.items()))
-    return join_lookup(counts, latest, ["brand"], "left").select(
-        "request_id", *RANGE, *LABELS, *(F.coalesce(name, F.array()).alias(name) for name in lists)
-    )
+
+def range_counts(requests: DataFrame, posts: DataFrame) -> DataFrame:
+    """Each request with its brand's number of ``neg``, ``neu`` and ``pos`` posts in its range."""
+    return _counts_in_range(requests, _daily_counts(posts))
 
 
 def range_audience(requests: DataFrame, posts: DataFrame) -> DataFrame:
@@ -44,3 +60,12 @@ def range_audience(requests: DataFrame, posts: DataFrame) -> DataFrame:
         finish=["num_posts", *(distinct_estimate(name).alias(name) for name in people)],
     )
     return audience.select("request_id", "num_posts", *people).fillna(0)
+
+
+def _daily_counts(posts: DataFrame) -> DataFrame:
+    return posts.groupBy("brand", "created_date").agg(*label_counts())
+
+
+def _counts_in_range(requests: DataFrame, daily: DataFrame) -> DataFrame:
+    counts = daily.drop("brand", "created_date").columns
+    return add_up_ranges(requests, daily, sums(*counts), counts).select("request_id", *RANGE, *counts).fillna(0, counts)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from brandmood.operators import deliveries, mentions
 from brandmood.operators.brands import match_losses
 from brandmood.operators.classifier import Classifier
+from brandmood.operators.outages import find_outages
 from brandmood.operators.parsing import parse_messages, valid_posts
-from brandmood.operators.social_rules import SocialLexicon
 from brandmood.plans.store_upkeep import quarantine_messages
 from brandmood.session import work_folder
 from brandmood.sources.catalog import Catalog
@@ -59,7 +59,7 @@ def post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's score and label when capitals, punctuation, "but", idioms, emoticons and emoji count as well."""
     tables = Catalog(spark, data_dir)
-    scored = SocialLexicon(tables.read("lexicon")).score(valid_posts(tables.read("messages")))
+    scored = Classifier(tables, social_rules=True).lexicon.score(valid_posts(tables.read("messages")))
     return scored.select("msg_id", "post_id", "hits", "score", "result")
 
 
@@ -74,6 +74,11 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.hourly_latency_percentiles(valid_posts(Catalog(spark, data_dir).read("messages")))
 
 
+def channel_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pauses of over a minute in the arrival of new posts, and how large and late the backlog after each was."""
+    return find_outages(parse_messages(Catalog(spark, data_dir).read("messages")))
+
+
 def brand_comentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which brands people name together, and in what mood."""
     posts, classifier = _incoming(spark, data_dir)

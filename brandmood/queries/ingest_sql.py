@@ -134,6 +134,22 @@ INGEST_OUTCOMES = f"""
     FROM messages LEFT JOIN matched USING (msg_id) GROUP BY hour_start
 """
 
+CHANNEL_OUTAGES = f"""
+    WITH firsts AS (
+        SELECT * FROM ({VALID_POSTS}) QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY ingest_ts, msg_id) = 1
+    ), gaps AS (
+        SELECT lag(ingest_ts) OVER (ORDER BY ingest_ts) AS gap_start, ingest_ts AS gap_end FROM firsts
+        QUALIFY epoch_us(gap_end) - epoch_us(gap_start) > 60000000
+    ), delays AS (
+        SELECT gap_start, gap_end, (epoch_us(ingest_ts) - epoch_us(created_at)) // 1000 AS ms
+        FROM gaps LEFT JOIN firsts ON created_at >= gap_start AND created_at < gap_end AND ingest_ts >= gap_end
+    )
+    SELECT gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) // 1000 AS gap_ms,
+           (SELECT count(*) FROM messages WHERE ingest_ts > gap_start AND ingest_ts < gap_end) AS stray_messages,
+           count(ms) AS backlog, list(ms ORDER BY ms)[(count(ms) + 1) // 2] AS median_ms, max(ms) AS max_ms
+    FROM delays GROUP BY gap_start, gap_end
+"""
+
 BRAND_COMENTIONS = f"""
     WITH firsts AS (SELECT * FROM ({VALID_POSTS}) QUALIFY msg_id = min(msg_id) OVER (PARTITION BY post_id)),
     named AS (SELECT msg_id, brand, list_rank FROM firsts JOIN brands ON contains(text, brand))

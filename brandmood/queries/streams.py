@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 
 from brandmood.config import DEFAULT_CHANNEL, DRAIN
 from brandmood.operators.classifier import Classifier
-from brandmood.operators.cluster_words import TopicMatcher
 from brandmood.plans.feed_chain import run_feed_chain
 from brandmood.plans.load_trial import run_load_trial
+from brandmood.plans.reporting import answer_forms, database_report, read_profiles
 from brandmood.queries.store import copy_of_store
+from brandmood.scaling.frames import materialize
 from brandmood.scaling.lookup import join_lookup
 from brandmood.session import work_folder
 from brandmood.sources.catalog import Catalog
 from brandmood.sources.channels import FolderChannel
+from brandmood.sources.database import PostTable, in_process_database
 from brandmood.sources.store import PostStore
 from brandmood.sources.tables import Quarantine
-from brandmood.streaming.clustering import LiveClusters, LiveTopics
+from brandmood.streaming.clustering import LiveClusters
 from brandmood.streaming.collector import start_collector
+from brandmood.streaming.dashboard import LiveDashboard
 from brandmood.streaming.delay import throughput
 from brandmood.streaming.ingest import IngestJob
 from brandmood.streaming.live_tables import (
@@ -29,12 +32,14 @@ from brandmood.streaming.live_tables import (
     SlidingSentiment,
     TermCounts,
 )
+from brandmood.streaming.live_topics import LiveTopics
 from brandmood.streaming.traffic import ArrivalLatency, MinuteTable, PostsPerMinute
+from brandmood.streaming.withdrawals import Withdrawals
 
 
-def _ingest(tables: Catalog, store: PostStore, skip_known_posts: bool = False) -> None:
+def _ingest(tables: Catalog, store: PostStore, **options: object) -> None:
     spark = tables.spark
-    job = IngestJob(Classifier(tables), store, Quarantine(spark, work_folder(spark, "quarantine")), skip_known_posts)
+    job = IngestJob(Classifier(tables), store, Quarantine(spark, work_folder(spark, "quarantine")), **options)
     job.start(tables.stream("messages"), work_folder(spark, "checkpoint"), DRAIN)
 
 
@@ -43,7 +48,7 @@ def _watch(tables: Catalog, table: MinuteTable) -> DataFrame:
     return table.read()
 
 
-def _follow(tables: Catalog, table: LiveTable | LiveTopics) -> DataFrame:
+def _follow(tables: Catalog, table: LiveTable | LiveClusters | LiveTopics) -> DataFrame:
     messages = tables.stream("messages")
     table.start(messages, Classifier(tables), work_folder(tables.spark, "checkpoint"), DRAIN)
     return table.read()
@@ -78,7 +83,7 @@ def stream_dedup_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_end_to_end_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long the running ingest job took to make each replayed post readable, with the throughput of that minute."""
     tables, folder = Catalog(spark, data_dir), work_folder(spark, "load-trial")
-    delays = run_load_trial(tables.read("messages"), Classifier(tables), folder).delays()
+    delays = run_load_trial(tables.read("messages"), Classifier(tables), folder)
     with_minute = join_lookup(delays, throughput(delays), ["minute_start"])
     return with_minute.select(*delays.columns, "minute_posts", "minute_avg_ms", "minute_max_ms")
 
@@ -131,9 +136,8 @@ def stream_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_topic_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving post in the stored topic whose words it uses most."""
     tables, clusters = Catalog(spark, data_dir), LiveClusters(spark, work_folder(spark, "clusters"))
-    messages, topics = tables.stream("messages"), TopicMatcher(tables.read("cluster_topics"))
-    clusters.start(messages, Classifier(tables), topics, work_folder(spark, "checkpoint"), DRAIN)
-    return clusters.read().select("msg_id", "post_id", "brand", "result", "topic", "hits")
+    clusters.start_with(tables.topic_words())
+    return _follow(tables, clusters).select("msg_id", "post_id", "brand", "result", "topic", "hits")
 
 
 def stream_topic_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,3 +145,52 @@ def stream_topic_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, topics = Catalog(spark, data_dir), LiveTopics(spark, work_folder(spark, "live-topics"))
     topics.start_with(tables.read("posts"))
     return _follow(tables, topics)
+
+
+def live_brand_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every brand's profile after the arriving posts have joined the store and the cluster tables."""
+    tables, clusters = Catalog(spark, data_dir), LiveClusters(spark, work_folder(spark, "clusters"))
+    store = copy_of_store(tables)
+    clusters.start_with(tables.topic_words(), tables.cluster_tables())
+    _ingest(tables, store, clusters=clusters)
+    profiles = clusters.streamed_counts().join(read_profiles(store.read(), clusters), "brand", "right")
+    return profiles.fillna(0, ["from_stream", "unclustered"])
+
+
+def live_range_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to each valid form, from summaries that were begun from the store and kept current by the stream."""
+    tables, dashboard = Catalog(spark, data_dir), LiveDashboard(spark, work_folder(spark, "dashboard"))
+    dashboard.start_with(tables.read("posts"))
+    dashboard.start(tables.stream("messages"), Classifier(tables), work_folder(spark, "checkpoint"), DRAIN)
+    return answer_forms(tables.read("report_requests"), dashboard.summaries(), work_folder(spark, "answers"))
+
+
+def relational_brand_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's figures by label, from a relational table that the ingest job filled, within this process."""
+    tables = Catalog(spark, data_dir)
+    with in_process_database(spark) as database:
+        mirror = PostTable(spark, database, "posts")
+        mirror.create()
+        _ingest(tables, PostStore(spark, work_folder(spark, "store")), mirror=mirror)
+        return materialize(database_report(mirror, tables.read("brands")))
+
+
+def stream_apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each post has in the store and the cluster tables once delete notices are honoured."""
+    tables, clusters = Catalog(spark, data_dir), LiveClusters(spark, work_folder(spark, "clusters"))
+    store = copy_of_store(tables)
+    for label, posts in tables.cluster_tables().items():
+        clusters.tables[label].start_with(posts)
+    withdrawals = Withdrawals(spark, work_folder(spark, "withdrawals"), list(clusters.tables.values()))
+    _ingest(tables, store, withdrawals=withdrawals)
+    mentions = (
+        store.read()
+        .selectExpr("post_id", "1 AS in_store")
+        .unionByName(clusters.read().selectExpr("post_id", "1 AS in_clusters"), allowMissingColumns=True)
+        .unionByName(withdrawals.read(), allowMissingColumns=True)
+    )
+    return mentions.groupBy("post_id").agg(
+        F.count("in_store").alias("store_rows"),
+        F.count("in_clusters").alias("cluster_rows"),
+        F.min("deleted_at").alias("deleted_at"),
+    )

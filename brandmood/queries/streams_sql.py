@@ -1,8 +1,8 @@
 """The final tables of ``brandmood.queries.streams`` in DuckDB SQL."""
 
-from brandmood.queries.clusters_sql import STORED_WORDS
+from brandmood.queries.clusters_sql import BRAND_PROFILE, CLUSTER_UNION, STORED_WORDS
 from brandmood.queries.ingest_sql import ASCII_TEXT, MATCHED_POSTS, POST_SENTIMENT, VALID_POSTS
-from brandmood.queries.reports_sql import RANGE_COUNTS
+from brandmood.queries.reports_sql import RANGE_COUNTS, RANGE_REPORT
 from brandmood.queries.words_sql import TOKENS
 
 LABELLED_MESSAGES = f"""
@@ -100,3 +100,55 @@ STREAM_TOPIC_ASSIGN = f"""
     SELECT msg_id, post_id, brand, result, IF(hits > 0, topic, NULL) AS topic, hits
     FROM candidates QUALIFY row_number() OVER (PARTITION BY msg_id ORDER BY hits DESC, candidates.topic) = 1
 """
+
+# These name the tables by their schema, so that a statement can put the grown ones in their place.
+GROWN_STORE = f"""
+    FROM main.posts UNION ALL BY NAME SELECT * EXCLUDE (score), score AS sentiment_score FROM ({STREAM_CLASSIFY_STORE})
+"""
+GROWN_CLUSTER_TABLES = ", ".join(
+    f"{label}_posts AS (FROM main.{label}_posts UNION ALL BY NAME"
+    f" SELECT * EXCLUDE (result) FROM assigned WHERE result = '{label}')"
+    for label in ("neg", "neu", "pos")
+)
+
+LIVE_BRAND_PROFILES = f"""
+    WITH posts AS MATERIALIZED ({GROWN_STORE}), assigned AS MATERIALIZED (
+        SELECT post_id, brand, result, topic::VARCHAR AS topic, user_id, retweet_count, fav_count, sentiment_score
+        FROM posts JOIN ({STREAM_TOPIC_ASSIGN}) USING (msg_id, post_id, brand, result)
+    ), {GROWN_CLUSTER_TABLES}
+    SELECT brand, (SELECT count(*) FROM assigned WHERE brand = profile.brand) AS from_stream,
+           (SELECT count(*) FROM assigned WHERE brand = profile.brand AND topic IS NULL) AS unclustered,
+           * EXCLUDE (brand)
+    FROM ({BRAND_PROFILE}) profile
+"""
+
+LIVE_RANGE_REPORT = f"""
+    WITH posts AS MATERIALIZED ({GROWN_STORE})
+    SELECT request_id, brand, from_day, to_day, neg, neu, pos,
+           (SELECT count(msg_id) FROM posts WHERE brand = answer.brand AND created_date BETWEEN from_day AND to_day)
+               AS from_stream,
+           latest_neg, latest_neu, latest_pos
+    FROM ({RANGE_REPORT}) answer
+"""
+
+RELATIONAL_BRAND_REPORT = f"""
+    SELECT brand, result, count(post_id) AS num_posts, coalesce(sum(length(text)), 0)::BIGINT AS text_chars,
+           min(created_date) AS first_date, max(created_date) AS last_date, max(post_id) AS latest_id
+    FROM (SELECT brand, unnest(['neg', 'neu', 'pos']) AS result FROM brands)
+    LEFT JOIN ({STREAM_CLASSIFY_STORE}) USING (brand, result) GROUP BY ALL
+"""
+
+STREAM_APPLY_DELETES = f"""
+    WITH named AS (
+        SELECT ingest_ts, CASE WHEN json_valid(msg_value) THEN msg_value END -> '$.delete.status.id_str' AS id
+        FROM messages
+    ), notices AS (
+        SELECT try_cast(id ->> '$' AS BIGINT) AS post_id, min(ingest_ts) AS deleted_at FROM named
+        WHERE json_type(id) = 'VARCHAR' AND regexp_full_match(id ->> '$', '[0-9]+') AND post_id IS NOT NULL GROUP BY ALL
+    ), held AS (
+        SELECT post_id, true AS in_store FROM ({GROWN_STORE}) UNION ALL SELECT post_id, false FROM ({CLUSTER_UNION})
+    )
+    SELECT post_id, count(*) FILTER (in_store AND deleted_at IS NULL) AS store_rows,
+           count(*) FILTER (NOT in_store AND deleted_at IS NULL) AS cluster_rows, deleted_at
+    FROM held FULL JOIN notices USING (post_id) GROUP BY post_id, deleted_at
+"""

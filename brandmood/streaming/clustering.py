@@ -1,155 +1,81 @@
-"""Topics on the stream: putting arriving posts into clusters, and letting the models learn from them."""
+"""Putting posts into the stored topics as they arrive."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from brandmood import schemas
-from brandmood.config import Pace, TopicSettings
-from brandmood.functions.labels import LABELS, sums
+from brandmood.config import Pace
+from brandmood.functions.labels import LABELS
+from brandmood.functions.topic_words import topic_number
 from brandmood.operators.classifier import Classifier
 from brandmood.operators.cluster_words import TopicMatcher
 from brandmood.operators.parsing import valid_posts
-from brandmood.scaling.frames import cached, materialize, union_all, with_row_id
-from brandmood.scaling.lookup import LookupTable
-from brandmood.sources.tables import Table, UpsertTable
+from brandmood.scaling.frames import cached, union_all
+from brandmood.sources.tables import Table, TopicWords
 from brandmood.streaming.runner import run_stream
-from brandmood.topics import lda, tasks
-from brandmood.topics.blocks import Blocks, document_totals
-from brandmood.topics.corpus import GROUP, Corpus, as_documents
-
-TERM = (*GROUP, "term")
 
 
 class LiveClusters:
-    """The negative, neutral and positive cluster tables under ``path``, filled as posts arrive."""
+    """The negative, neutral and positive cluster tables under ``path`` and their topic words, as profiles read them."""
 
+    # Both further columns are null for the posts that the tables started with.
     schema = f"{schemas.CLUSTER_POSTS}, msg_id bigint, hits int"
 
     def __init__(self, spark: SparkSession, path: str):
         self.tables = {label: Table(spark, f"{path}/{label}_posts", self.schema) for label in LABELS}
+        self._words = TopicWords(spark, f"{path}/cluster_topics")
+
+    def is_new(self) -> bool:
+        """Whether the tables have yet to be given their topics."""
+        return self._words.is_new()
+
+    def start_with(self, cluster_topics: DataFrame, earlier_posts: Mapping[str, DataFrame] | None = None) -> None:
+        """Give new tables their topic words, and any posts by label that have those topics already."""
+        for label, posts in (earlier_posts or {}).items():
+            self.tables[label].start_with(posts)
+        self._words.start_with(cluster_topics)
 
     def start(
-        self, messages: DataFrame, classifier: Classifier, topics: TopicMatcher, checkpoint: str, pace: Pace = Pace()
+        self, messages: DataFrame, classifier: Classifier, checkpoint: str, pace: Pace = Pace()
     ) -> StreamingQuery:
-        """Append each classified post to its label's table, in the stored topic whose words it uses most."""
+        """``append`` the posts of a stream of messages."""
 
-        def assign(arrived: DataFrame) -> DataFrame:
-            posts = topics.assign(classifier.classify(valid_posts(arrived)))
-            rows = posts.withColumn("topic", F.col("topic").cast("string"))
-            return rows.select("result", *schemas.column_names(self.schema))
+        def classify_and_append(arrived: DataFrame, batch: str) -> None:
+            self.append(classifier.classify(valid_posts(arrived)), batch)
 
-        return run_stream(messages, lambda arrived, batch: self._append(assign(arrived), batch), checkpoint, pace)
-
-    def read(self) -> DataFrame:
-        """The rows of all three tables, with their label as ``result`` and ``topic`` as a number."""
-        rows = union_all(table.read().withColumn("result", F.lit(label)) for label, table in self.tables.items())
-        return rows.withColumn("topic", F.col("topic").cast("int"))
+        return run_stream(messages, classify_and_append, checkpoint, pace)
 
-    def _append(self, assigned: DataFrame, batch: str) -> None:
-        with cached(assigned):
+    def append(self, classified: DataFrame, batch: str) -> None:
+        """Add each post to its label's table, in the topic whose words it uses most."""
+        assigned = self._matcher.assign(classified).withColumn("topic", F.col("topic").cast("string"))
+        with cached(assigned.select("result", *schemas.column_names(self.schema))) as rows:
             for label, table in self.tables.items():
-                table.append(assigned.where(F.col("result") == label).drop("result"), batch)
-
-
-class LiveTopics:
-    """Topic models that go on learning from the stream, by incremental expectation maximisation.
-
-    A model is the number of each term's tokens that it gives to each topic. A batch's tokens are shared among the
-    topics under the current model, and those shares are merged into it, so the stored posts are never read again.
-    A new word starts with no counts, and so follows the topics of the posts that it first appears in. Stop words
-    stay stop words, and a group that was too small for a model waits for the next full training.
-    """
-
-    # ``counts`` is null for a stop word. ``admitted`` is 1 in the row that brought a term into the vocabulary.
-    schema = (
-        "brand string, sentiment string, term string, "
-        "counts array<double>, stream_tokens bigint, admitted bigint, is_new boolean"
-    )
-    _block_counts = "brand string, sentiment string, term string, counts array<double>, tokens bigint"
-
-    def __init__(self, spark: SparkSession, path: str, settings: TopicSettings = TopicSettings()):
-        self._settings = settings
-        self._table = UpsertTable(spark, path, self.schema, self._merge)
-
-    def start_with(self, posts: DataFrame) -> None:
-        """Train the first models on the stored posts, unless there are models already."""
-        if not self._table.is_new():
-            return
-        corpus = Corpus(posts, self._settings)
-        vocabulary = lda.fit(corpus, [self._num_topics]).select(*TERM, "counts")
-        terms = vocabulary.unionByName(corpus.terms.stop_words().select(*TERM), allowMissingColumns=True)
-        self._table.start_with(
-            terms.selectExpr("*", "0L AS stream_tokens", "bigint(counts IS NOT NULL) AS admitted", "false AS is_new")
-        )
+                table.append(rows.where(F.col("result") == label).drop("result"), batch)
 
-    def start(
-        self, messages: DataFrame, classifier: Classifier, checkpoint: str, pace: Pace = Pace("1 minute")
-    ) -> StreamingQuery:
-        """Learn from a stream of messages."""
-
-        def tokenise(arrived: DataFrame) -> DataFrame:
-            return as_documents(classifier.classify(valid_posts(arrived)))
+    def cluster_tables(self) -> dict[str, DataFrame]:
+        """The three tables as they are now, by label."""
+        return {label: table.read() for label, table in self.tables.items()}
 
-        return run_stream(messages, lambda arrived, batch: self._learn(tokenise(arrived), batch), checkpoint, pace)
+    def topic_words(self) -> DataFrame:
+        """The word lists of their topics."""
+        return self._words.read()
 
     def read(self) -> DataFrame:
-        """Each term's ``weight`` in each topic, its ``stream_tokens``, and whether it ``is_new`` since training."""
-        rows = self._table.read_unmerged().where("counts IS NOT NULL")
-        terms = lda.with_weights(self._merge(rows), self._totals(rows))
-        by_topic = terms.select("*", F.posexplode("weights").alias("topic", "weight"))
-        return by_topic.select(*GROUP, "topic", "term", "weight", "stream_tokens", "is_new")
+        """The rows of all three tables, with their label as ``result`` and ``topic`` as a number."""
+        rows = union_all(posts.withColumn("result", F.lit(label)) for label, posts in self.cluster_tables().items())
+        return rows.withColumn("topic", topic_number("topic"))
 
-    @cached_property
-    def _num_topics(self) -> int:
-        """As the settings say for new models. Models that are written already keep the number that they have."""
-        written = None if self._table.is_new() else self._table.read_unmerged().where("counts IS NOT NULL").first()
-        return len(written.counts) if written else self._settings.num_topics
+    def streamed_counts(self) -> DataFrame:
+        """Per brand: the posts that came ``from_stream``, and those of them that are ``unclustered``."""
+        counts = F.count("*").alias("from_stream"), F.count_if(F.isnull("topic")).alias("unclustered")
+        return self.read().where("msg_id IS NOT NULL").groupBy("brand").agg(*counts)
 
     @cached_property
-    def _summed_counts(self) -> Column:
-        return lda.sum_arrays("counts", self._num_topics)
-
-    def _learn(self, documents: DataFrame, batch: str) -> None:
-        if not self._table.has_batch(batch):
-            self._table.append(self._additions(with_row_id(documents)), batch)
-
-    def _additions(self, documents: DataFrame) -> DataFrame:
-        """The rows that some documents add to the models."""
-        terms = materialize(self._weigh_terms(documents))
-        # A batch has no more terms than tokens.
-        sizes = LookupTable(document_totals(documents).withColumn("vocab_size", F.col("num_tokens")), GROUP)
-        counts = (
-            Blocks(documents, sizes, self._settings.block_tokens)
-            .apply(tasks.expected_counts, [], terms.select(*TERM, "weights"), self._block_counts)
-            .groupBy(*TERM)
-            .agg(self._summed_counts.alias("counts"), F.sum("tokens").alias("stream_tokens"))
-        )
-        admissions = terms.select(*TERM, (1 - F.col("admitted")).alias("admitted"), F.lit(True).alias("is_new"))
-        return counts.join(admissions, list(TERM))
-
-    def _weigh_terms(self, documents: DataFrame) -> DataFrame:
-        """The documents' terms but the stop words, with their ``weights``. Only these terms' rows are shuffled."""
-        model = self._table.read_unmerged()
-        used = LookupTable(documents.select(*GROUP, F.explode("tokens").alias("term")).distinct(), TERM)
-        terms = self._merge(used.join(model, "semi").unionByName(used.rows, allowMissingColumns=True))
-        no_counts = F.array_repeat(F.lit(0.0), self._num_topics)
-        terms = terms.where("counts IS NOT NULL OR admitted IS NULL").select(
-            *TERM, F.coalesce("counts", no_counts).alias("counts"), F.zeroifnull("admitted").alias("admitted")
-        )
-        return lda.with_weights(terms, self._totals(model))
-
-    def _totals(self, rows: DataFrame) -> DataFrame:
-        totals = [self._summed_counts.alias("topic_totals"), F.sum("admitted").alias("vocab_size")]
-        return rows.groupBy(*GROUP).agg(*totals).where("vocab_size > 0")
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*TERM).agg(
-            self._summed_counts.alias("counts"),
-            *sums("stream_tokens", "admitted"),
-            F.bool_and("is_new").alias("is_new"),
-        )
+    def _matcher(self) -> TopicMatcher:
+        return TopicMatcher(self.topic_words())

@@ -92,13 +92,19 @@ class DailySentiment(LiveTable):
         counts = ("1L AS num_posts", "0L AS from_stream", "bigint(sentiment_score IS NOT NULL) AS scored")
         self._table.start_with(posts.where(has_label()).selectExpr(*self._key, *counts, "sentiment_score AS score"))
 
+    def add(self, classified: DataFrame, batch: str) -> None:
+        """Count a batch of posts that another stream has classified already."""
+        self._table.append(self._streamed(classified.withColumnRenamed("sentiment_score", "score")), batch)
+
     def read(self) -> DataFrame:
         avg_score = F.try_divide("score", "scored").alias("avg_score")
         return super().read().select(*self._key, "num_posts", "from_stream", avg_score)
 
     def _rows(self, posts: DataFrame, classifier: Classifier) -> DataFrame:
-        counts = ("1L AS num_posts", "1L AS from_stream", "1L AS scored")
-        return classifier.label(posts).selectExpr(*self._key, *counts, "score")
+        return self._streamed(classifier.label(posts))
+
+    def _streamed(self, labelled: DataFrame) -> DataFrame:
+        return labelled.selectExpr(*self._key, "1L AS num_posts", "1L AS from_stream", "1L AS scored", "score")
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self._key).agg(*sums("num_posts", "from_stream", "scored", "score"))

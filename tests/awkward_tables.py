@@ -3,7 +3,7 @@
 import random
 from datetime import timedelta
 
-from tests.support import ABSENT, DAY, NOON, post_json
+from tests.support import ABSENT, DAY, NOON, delete_notice, post_json
 
 WORDS = (
     "good bad fine meh very barely not isn't über GOOD battery Battery charger cable screen camera lens price "
@@ -91,7 +91,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
     unlisted_praise = ["superb", "Superb but bad", "good good superb"]
     posts += [(603, "Adored", pick(unlisted_praise), "pos", DAY, pick([0.8, 0.9])) + (None,) * 5 for _ in range(40)]
     typed = STORED_BRANDS + ["acme", " Acme", "x' OR '1'='1", "Zed", None]
-    return {
+    tables = {
         "feed_lines": [(line_id, body(), arrival()) for line_id in range(300)],
         "messages": [(msg_id, None, body(), arrival()) for msg_id in rng.sample(range(5000), 900)],
         "posts": posts,
@@ -103,3 +103,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         ],
         "report_requests": [(number, pick(typed), pick(FORM_DATES), pick(FORM_DATES)) for number in range(400)],
     }
+    withdrawn = [*map(str, range(20, 400, 9)), "20", "0021", "99999", 22, "23 ", "9" * 20, None]
+    notices = [*map(delete_notice, withdrawn), delete_notice("24") + " x", f"[{delete_notice('25')}]"]
+    tables["messages"] += [(msg_id, None, notice, arrival()) for msg_id, notice in enumerate(notices, 5000)]
+    return tables

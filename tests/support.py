@@ -49,6 +49,11 @@ def post_json(post_id=1, text="Acme is good", **fields) -> str:
     return json.dumps({name: value for name, value in post.items() if value is not ABSENT})
 
 
+def delete_notice(post_id) -> str:
+    """The platform's notice that a post is withdrawn. Its id is valid only as a string of digits."""
+    return json.dumps({"delete": {"status": {"id_str": post_id}}})
+
+
 def message_rows(bodies, first_id=1) -> list[tuple]:
     """Messages with rising ids, each arriving as many seconds after noon as its id says."""
     return [(msg_id, None, body, NOON + timedelta(seconds=msg_id)) for msg_id, body in enumerate(bodies, first_id)]

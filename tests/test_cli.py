@@ -11,7 +11,7 @@ from brandmood.cli import COMMANDS, main
 from brandmood.sources.database import in_process_database
 from brandmood.sources.editions import current_edition
 from brandmood.sources.store import PostStore
-from tests.support import NOON, catalog_of, message_rows, post_json, post_row, tuples, write_file
+from tests.support import NOON, catalog_of, delete_notice, message_rows, post_json, post_row, tuples, write_file
 
 BODIES = [post_json(11, "Acme has a bad battery"), post_json(12, "Acme is good"), "{", post_json(12, "Acme is good")]
 STORED = [post_row(1, text="bad battery"), post_row(1, text="bad battery"), post_row(5, text="good battery")]
@@ -81,6 +81,35 @@ def test_a_new_installation_starts_from_text_files(spark, run, tmp_path):
     ]
 
 
+def test_a_new_installation_needs_no_word_list(spark, run, tmp_path):
+    run("init-tables --brands Acme --out {0}/new")
+    run(f"ingest --store {{0}}/store --quarantine {{0}}/quarantine --tables {{0}}/new {STREAM}")
+    assert tuples(PostStore(spark, f"{tmp_path}/store").read(), "result") == [("neg",), ("pos",), ("pos",)]
+
+
+def test_a_profile_reads_the_topics_assigned_on_the_stream(run):
+    run(f"assign-topics --words {{0}}/cluster_topics.parquet --tables {{0}} --out {{0}}/live {STREAM}")
+    profile = json.loads(run("profile --posts {0}/posts.parquet --clusters {0}/live --brand Acme"))
+    assert [(one["tweet_ids"], one["topics"]) for one in profile["clusters"]] == [([11], ["battery"])]
+
+
+def test_ingesting_with_clusters_and_withdrawals(run, tmp_path):
+    later = message_rows([post_json(13, "Acme: bad battery"), delete_notice("11")], first_id=10)
+    write_file(tmp_path / "channel" / "2.parquet", later, schemas.MESSAGES)
+    run(
+        "ingest --store {0}/store --quarantine {0}/quarantine --tables {0} --clusters {0}/live --earlier-clusters {0} "
+        f"--withdrawals {{0}}/withdrawals --batch-limit 1 {STREAM}"
+    )
+    profile = json.loads(run("profile --posts {0}/store --clusters {0}/live --brand Acme"))
+    assert (profile["total_num_tweets"], [one["tweet_ids"] for one in profile["clusters"]]) == (3, [[13]])
+
+
+def test_a_report_from_the_live_summaries(run):
+    run(f"follow-dashboard --posts {{0}}/posts.parquet --tables {{0}} --out {{0}}/live {STREAM}")
+    report = json.loads(run("report --dashboard {0}/live --brand Acme --from-date 02/29/2024 --to-date 02/29/2024"))
+    assert (report["neg"], report["from_stream"], report["latest_pos"]) == (4, 3, ["Acme is good"] * 2)
+
+
 @pytest.mark.parametrize(
     ("job", "table", "column", "expected"),
     [
@@ -89,10 +118,10 @@ def test_a_new_installation_starts_from_text_files(spark, run, tmp_path):
         ("follow-daily --posts {0}/posts.parquet --tables {0}", "daily-sentiment", "num_posts", [2, 4]),
         ("assign-topics --words {0}/cluster_topics.parquet --tables {0}", "clusters", "topic", [None, None, 7]),
         (
-            "follow-topics --posts {0}/posts.parquet --tables {0} --min-brand-posts 1 --num-topics 1",
+            "follow-topics --posts {0}/posts.parquet --tables {0} --min-brand-posts 1 --num-topics 1 --iterations 2",
             "topics",
             "term",
-            ["acme", "battery", "good"],
+            ["acme", "acme", "battery", "good", "good"],
         ),
     ],
 )
@@ -130,6 +159,8 @@ def test_through_a_database(spark, run, written):
         run(f"to-database --posts {{0}}/posts.parquet --url {database.url} --table posts")
         run(f"ingest --store {{0}}/store --quarantine {{0}}/quarantine --tables {{0}} --url {database.url} {STREAM}")
         run(f"from-database --out {{0}}/loaded --url {database.url} --table posts")
+        figures = json.loads(run(f"database-report --brand Acme --result pos --url {database.url}"))
+    assert (figures["num_posts"], figures["latest_id"]) == (2, 12)
     assert written("loaded", "post_id") == [(1,), (1,), (5,), (11,), (12,), (12,)]
 
 

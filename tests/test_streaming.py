@@ -1,5 +1,6 @@
 """Batch boundaries, arrival order, stops and restarts don't change what the streams write."""
 
+import os
 import time
 from collections import Counter
 from datetime import UTC, datetime
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from brandmood import schemas
 from brandmood.config import DRAIN, Pace
 from brandmood.operators.classifier import Classifier
-from brandmood.operators.cluster_words import TopicMatcher
+from brandmood.plans import reporting, store_upkeep
 from brandmood.plans.feed_chain import run_feed_chain
 from brandmood.queries import ingest_sql, streams, streams_sql
 from brandmood.sources.catalog import TABLE_SCHEMAS, Catalog
@@ -20,10 +21,24 @@ from brandmood.sources.store import PostStore
 from brandmood.sources.tables import Quarantine
 from brandmood.streaming import live_tables, traffic
 from brandmood.streaming.clustering import LiveClusters
+from brandmood.streaming.collector import start_collector
+from brandmood.streaming.dashboard import LiveDashboard
 from brandmood.streaming.delay import DelayLog, throughput
 from brandmood.streaming.ingest import IngestJob, first_unknown_deliveries
+from brandmood.streaming.withdrawals import Withdrawals
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, catalog_of, message_rows, post_json, records, run_sql, tuples, write_file
+from tests.support import (
+    assert_same_rows,
+    catalog_of,
+    delete_notice,
+    message_rows,
+    messages_of,
+    post_json,
+    records,
+    run_sql,
+    tuples,
+    write_file,
+)
 
 
 @pytest.fixture
@@ -132,8 +147,8 @@ def test_the_daily_summary_takes_in_the_store_once(spark, run_with_stops, awkwar
 
 def test_each_post_reaches_one_cluster_table_once(spark, run_with_stops, awkward_dir, tmp_path, classifier):
     clusters = LiveClusters(spark, str(tmp_path / "clusters"))
-    topics = TopicMatcher(Catalog(spark, awkward_dir).read("cluster_topics"))
-    run_with_stops(lambda stream, checkpoint: clusters.start(stream, classifier, topics, checkpoint, DRAIN))
+    clusters.start_with(Catalog(spark, awkward_dir).topic_words())
+    run_with_stops(lambda stream, checkpoint: clusters.start(stream, classifier, checkpoint, DRAIN))
     expected = run_sql(awkward_dir, streams_sql.STREAM_TOPIC_ASSIGN)
     assert_same_rows(clusters.read().select(*expected[0]), expected)
 
@@ -184,3 +199,68 @@ def test_a_replay_has_one_delay_per_stored_post(spark, awkward_dir):
     assert len({row["arrived_at"] for row in rows}) == 3
     per_minute = Counter(row["minute_start"] for row in rows)
     assert all(row["delay_ms"] > 0 and row["minute_posts"] == per_minute[row["minute_start"]] for row in rows)
+
+
+def test_a_restart_does_not_change_a_delay(spark, tmp_path, classifier, store, quarantine):
+    messages, log = messages_of(spark, [post_json()]), DelayLog(spark, str(tmp_path / "delays"))
+    IngestJob(classifier, store, quarantine).store_batch(messages, "run-0000000000")
+    stopped_at = datetime.now(UTC)
+    IngestJob(classifier, store, quarantine, delay_log=log).store_batch(messages, "run-0000000000")
+    [(readable_at,)] = tuples(log.delays(), "readable_at")
+    assert readable_at == store.appended_at("run-0000000000") <= stopped_at
+
+
+def test_a_file_dated_long_before_the_others_is_read_once(spark, tmp_path, classifier, store, quarantine):
+    channel, engagement = FolderChannel(f"{tmp_path}/out"), live_tables.Engagement(spark, f"{tmp_path}/engagement")
+    tables = Catalog(spark, tmp_path)
+    for post_id, age_days in [(1, 0), (2, 30)]:
+        [message] = message_rows([post_json(post_id)], post_id)
+        for table, row in {"messages": message, "feed_lines": (post_id, *message[2:])}.items():
+            file = tmp_path / f"{table}.parquet" / f"{post_id}.parquet"
+            write_file(file, [row], TABLE_SCHEMAS[table])
+            os.utime(file, (time.time() - age_days * 86_400,) * 2)
+        start_collector(tables.stream("feed_lines"), classifier.brands, channel, f"{tmp_path}/collecting", pace=DRAIN)
+        IngestJob(classifier, store, quarantine).start(tables.stream("messages"), f"{tmp_path}/ingesting", DRAIN)
+        engagement.start(tables.stream("messages"), classifier, f"{tmp_path}/following", DRAIN)
+    assert tuples(channel.read(spark), "msg_id") == tuples(store.read(), "post_id") == [(1,), (2,)]
+    assert tuples(engagement.read(), "post_id", "deliveries") == [(1, 1), (2, 1)]
+
+
+def test_forms_are_answered_from_the_summaries_as_from_a_store(spark, run_with_stops, awkward_dir, tmp_path):
+    tables = Catalog(spark, awkward_dir)
+
+    def start(stream, checkpoint):
+        dashboard = LiveDashboard(spark, str(tmp_path / "dashboard"))
+        dashboard.start_with(tables.read("posts"))
+        dashboard.start(stream, Classifier(tables), checkpoint, DRAIN)
+        return dashboard.summaries()
+
+    LiveDashboard(spark, str(tmp_path / "dashboard")).start_with(tables.read("posts"))
+    answers = reporting.answer_forms(tables.read("report_requests"), run_with_stops(start), str(tmp_path / "answers"))
+    assert_same_rows(answers, run_sql(awkward_dir, streams_sql.LIVE_RANGE_REPORT))
+
+
+def test_profiles_follow_the_ingest_job(spark, run_with_stops, awkward_dir, tmp_path, classifier, store, quarantine):
+    tables, clusters = Catalog(spark, awkward_dir), LiveClusters(spark, str(tmp_path / "clusters"))
+    store.start_with(tables.read("posts"))
+    clusters.start_with(tables.topic_words(), tables.cluster_tables())
+    job = IngestJob(classifier, store, quarantine, clusters=clusters)
+    run_with_stops(lambda stream, checkpoint: job.start(stream, checkpoint, DRAIN))
+    profiles = f"SELECT * EXCLUDE (from_stream, unclustered) FROM ({streams_sql.LIVE_BRAND_PROFILES})"
+    assert_same_rows(reporting.read_profiles(store.read(), clusters), run_sql(awkward_dir, profiles))
+
+
+def test_withdrawn_posts_go_and_never_come_back(spark, tmp_path, classifier, store, quarantine):
+    def restart_with(number, bodies):
+        withdrawals = Withdrawals(spark, str(tmp_path / "withdrawals"), batches_between_purges=1)
+        job = IngestJob(classifier, store, quarantine, withdrawals=withdrawals)
+        job.store_batch(messages_of(spark, bodies), f"run-{number:010d}")
+
+    a_day_before = "Wed Feb 28 12:00:00 +0000 2024"
+    restart_with(0, [post_json(1, created_at=a_day_before), post_json(2), post_json(3), delete_notice("4")])
+    store_upkeep.compact(store)
+    for _ in range(2):
+        restart_with(1, [post_json(4), delete_notice("2"), post_json(2), post_json(3), delete_notice(3)])
+    assert tuples(store.read(), "post_id") == [(1,), (3,), (3,)]
+    assert tuples(quarantine.read(), "msg_value") == [(delete_notice(3),)]
+    assert tuples(store_upkeep.compact(store), "post_id", "copies") == [(3, 2)]

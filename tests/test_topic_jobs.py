@@ -203,9 +203,11 @@ def test_refreshed_models_keep_their_terms_and_count_the_streams_tokens(results,
     arrived = run_sql(awkward_dir, streams_sql.STREAM_CLASSIFY_STORE)
     tokens = Counter((*group_of(post), token) for post in arrived for token in plain_tokens(post["text"]))
     topics = grouped(results["stream_topic_refresh"].result(), "brand", "sentiment", "topic")
-    assert len(topics) == len(weights)
+    brand_posts = Counter(post["brand"] for post in arrived + run_sql(awkward_dir, "FROM posts"))
+    eligible = {group_of(post) for post in arrived if brand_posts[post["brand"]] >= 62}
+    assert len(topics) == 3 * len(eligible.union(key[:2] for key in weights))
     for rows in topics.values():
-        assert {row["term"] for row in rows if not row["is_new"]} == weights[*group_of(rows[0]), 0].keys()
+        assert {row["term"] for row in rows if not row["is_new"]} == weights.get((*group_of(rows[0]), 0), {}).keys()
         assert all(row["stream_tokens"] == tokens[*group_of(row), row["term"]] for row in rows)
         assert math.fsum(row["weight"] for row in rows) == pytest.approx(1)
 

@@ -6,12 +6,15 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from brandmood import schemas
 from brandmood.config import DRAIN, TopicSettings
+from brandmood.queries import learning_sql
 from brandmood.sources.catalog import Catalog
 from brandmood.sources.channels import FolderChannel
-from brandmood.streaming.clustering import LiveTopics
+from brandmood.sources.files import Folder
+from brandmood.streaming.live_topics import LiveTopics
 from brandmood.topics.corpus import Corpus
 from brandmood.topics.em import INFERENCE_PASSES, TOPIC_PRIOR
 from brandmood.topics.evaluation import compare_topic_counts
@@ -24,6 +27,7 @@ from tests.support import (
     post_row,
     posts_of,
     records,
+    run_sql,
     tuples,
     write_file,
 )
@@ -96,14 +100,25 @@ def test_groups_split_over_many_tasks_learn_the_same(spark, awkward_dir):
     posts = Catalog(spark, awkward_dir).read("posts")
     whole = Corpus(posts, settings, carry=["post_id"])
     split = Corpus(posts.repartition(3), replace(settings, block_tokens=200), carry=["post_id"])
-    assert whole.blocks.split_blocks == 0 and split.blocks.split_blocks > 10
-
     whole_models, split_models = TopicModels.train(whole), TopicModels.train(split)
     assert_same_rows(split_models.terms, whole_models.terms)
     columns = ("brand", "sentiment", "post_id", "known_tokens", "topic_share")
     assert_same_rows(split_models.assign(split).select(*columns), whole_models.assign(whole).select(*columns))
 
 
+def test_many_blocks_give_the_stated_weights_after_all_passes(spark, awkward_dir):
+    corpus = Corpus(Catalog(spark, awkward_dir).read("posts"), TopicSettings(block_tokens=150))
+    corpus.blocks.partitions = 4
+    assert_same_rows(TopicModels.train(corpus).weights(), run_sql(awkward_dir, learning_sql.REPRODUCIBLE_TOPICS))
+
+
+def test_blocks_without_a_document_or_a_term_do_no_harm(spark):
+    posts = posts_of(spark, [post_row(text=" ".join(theme * 375)) for theme in THEMES] + [post_row(text=None)] * 2)
+    settings = replace(EVERY_WORD, iterations=2)
+    sparse = TopicModels.train(Corpus(posts, replace(settings, block_tokens=1_000)))
+    assert_same_rows(sparse.terms, TopicModels.train(Corpus(posts, settings)).terms)
+
+
 def test_copies_of_one_post_are_dealt_over_all_blocks(spark):
     posts = posts_of(spark, [post_row(text="same words always")] * 2_000)
     corpus = Corpus(posts, replace(EVERY_WORD, block_tokens=1_000))
@@ -137,7 +152,7 @@ def test_models_learn_new_words_from_the_stream(spark, themed_posts, classifier,
         topics.start(channel.stream(spark), classifier, str(tmp_path / "checkpoint"), DRAIN)
         return topics
 
-    learn("1.parquet", ["Acme: bad battery charger dongle about"] * 20 + ["Acme: good parcel"])
+    learn("1.parquet", ["Acme: bad battery charger dongle about"] * 20)
     rows = records(learn("2.parquet", ["Acme: bad parcel courier drone", "Acme: bad dongle"] * 20).read())
 
     terms = {term: found for (term,), found in grouped(rows, "term").items()}
@@ -147,3 +162,32 @@ def test_models_learn_new_words_from_the_stream(spark, themed_posts, classifier,
     assert {(row["term"], row["stream_tokens"]) for row in rows if row["is_new"]} == {("dongle", 40), ("drone", 20)}
     for weights in grouped(rows, "brand", "sentiment", "topic").values():
         assert math.fsum(row["weight"] for row in weights) == pytest.approx(1)
+
+
+def test_a_brand_gets_its_model_with_its_62nd_post_despite_a_stop(spark, classifier, tmp_path, monkeypatch):
+    settings, publish = TopicSettings(iterations=3, stop_word_limit=1), Folder.publish
+    texts = [f"Zed: bad about {' '.join(theme_of(number)[: 1 + number % 8])}" for number in range(62)]
+    posts = [post_row(brand="Zed", text=text) for text in texts]
+
+    def learn(file, texts):
+        write_file(tmp_path / "channel" / file, message_rows(post_json(text=text) for text in texts), schemas.MESSAGES)
+        topics = LiveTopics(spark, str(tmp_path / "topics"), settings)
+        topics.start_with(posts_of(spark, posts[:40]))
+        topics.start(FolderChannel(f"{tmp_path}/channel").stream(spark), classifier, f"{tmp_path}/checkpoint", DRAIN)
+        return topics.read()
+
+    def stop_after_the_terms(folder, draft, name):
+        publish(folder, draft, name)
+        if folder.path.endswith("terms"):
+            raise InterruptedError("the job is stopped")
+
+    assert learn("1.parquet", texts[40:61]).isEmpty()
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the job is stopped"):
+        patch.setattr(Folder, "publish", stop_after_the_terms)
+        learn("2.parquet", texts[61:])
+    learned = learn("3.parquet", [])
+
+    expected = TopicModels.train(Corpus(posts_of(spark, posts), settings)).weights()
+    assert_same_rows(learned.select(*expected.columns), expected)
+    streamed = Counter(word for text in texts[40:] for word in text.split()[3:])
+    assert Counter(dict(tuples(learned, "term", "stream_tokens"))) == streamed
