@@ -77,7 +77,8 @@ def merge_index(captures: DataFrame, settings: IndexSettings = IndexSettings())
                 yield pa.record_batch({"range": ranges, "entries": pa.ListArray.from_arrays(offsets, run.values)})
 
     pieces = runs.select("entries").mapInArrow(cut, f"range bigint, {RUN}")
-    return pieces.groupBy("range").applyInArrow(_merge_range, f"{ENTRY}, range bigint, position bigint").drop("sort_key")
+    merged = pieces.groupBy("range").applyInArrow(_merge_range, f"{ENTRY}, range bigint, position bigint")
+    return merged.drop("sort_key")
 
 
 def capture_history(index: DataFrame, url: str) -> DataFrame:

@@ -125,7 +125,7 @@ def _write_blocks(docs: DataFrame, folder: str, block_bytes: int) -> DataFrame:
     return stored(id_and_bytes(docs).mapInArrow(write, "block bigint, file string, bytes bigint"))
 
 
-def _per_block(blocks: DataFrame, rows: DataFrame, step: Callable[[dict, pa.Table], pa.Table], schema: str) -> DataFrame:
+def _per_block(blocks: DataFrame, rows: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
     """Apply a step to each entry of the list of blocks, with the rows that belong to that block."""
     together = blocks.groupBy("block").cogroup(rows.groupBy("block"))
     return together.applyInArrow(lambda entry, its_rows: step(entry.to_pylist()[0], its_rows), schema)
@@ -331,7 +331,10 @@ def _contested(passages: pa.RecordBatch) -> pa.RecordBatch:
     return passages.filter(np.repeat(is_mixed, np.diff(bounds)) | passages["part"].is_valid().to_numpy(False))
 
 
-def _findings(passages: pa.RecordBatch, skip: np.ndarray | int, size: np.ndarray, undecided: pa.Array) -> pa.RecordBatch:
+def _findings(
+    passages: pa.RecordBatch, skip: np.ndarray | int, size: np.ndarray, undecided: pa.Array
+) -> pa.RecordBatch:
+    """For each passage, a row of ``FINDINGS`` about the ``size`` bytes after its first ``skip``."""
     starts = passages["start"].to_numpy() + skip
     columns = [passages["holder"], passages["block"], starts, starts + size, undecided]
     return pa.record_batch(columns, ["holder", "block", "start", "end", "undecided"])

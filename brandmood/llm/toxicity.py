@@ -44,7 +44,7 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column | str
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add the ``score`` of each text, however long. Null and empty texts score 0; ids and other columns don't matter."""
+    """Add the ``score`` of each whole text. Null and empty texts score 0; ids and other columns don't matter."""
     return docs.withColumn("score", toxicity_score(docs.sparkSession, model))
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from brandmood.llm.anchors import SCRAMBLER, scramble
-from brandmood.llm.batches import flatten, offsets_of, spread_ranges, unflatten
+from brandmood.llm.batches import flatten, spread_ranges, unflatten
 
 GRAM_BYTES = (3, 5, 7)
 IS_WORD_BYTE = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])

@@ -7,6 +7,8 @@ empty, a row with a null or repeated id is a document like any other, and no row
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from brandmood.llm import queries
@@ -15,6 +17,8 @@ from brandmood.llm.exact_dedup import drop_copies
 from brandmood.llm.simhash import drop_near_copies
 from brandmood.llm.storage import stored
 from brandmood.llm.toxicity import drop_toxic
+from brandmood.session import build_session
+from brandmood.sources.editions import publish_table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="folder with the documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="folder to write the packing plan to")
+    args = parser.parse_args()
+    publish_table(run(build_session(), args.tables), args.out)
+
+
+if __name__ == "__main__":
+    main()
