@@ -50,15 +50,16 @@ class LookupTable:
             self.rows, self.sums = table, table.agg(*totals).first().asDict()
         self.is_small = self.sums["bytes"] <= BROADCAST_BYTES
 
-    def join(self, frame: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, frame: DataFrame, how: str = "inner", key_counts: DataFrame | None = None) -> DataFrame:
         """Join ``frame`` to the table (``inner``, ``left``, ``semi`` or ``anti``) without overloading any task.
 
         A table within ``BROADCAST_BYTES`` is broadcast. Of a larger one, only the rows of the hot keys are: those
         with more than one in ``HOT_KEYS`` of the frame's rows, of which there can't be that many. The rest is shuffled.
+        A caller that has the keys with their ``count`` of rows already can spare that pass with ``key_counts``.
         """
         if self.is_small:
             return self._join(frame, how)
-        key_counts = frame.groupBy(*self.on).agg(F.count("*").alias("_hot_rows"))
+        key_counts = (key_counts or frame.groupBy(*self.on).count()).select(*self.on, F.col("count").alias("_hot_rows"))
         key_counts, sums = materialize_with_sums(key_counts, rows=F.col("_hot_rows"))
         hot_keys = LookupTable(key_counts.where(F.col("_hot_rows") > sums["rows"] / HOT_KEYS), self.on)
         hot_part = LookupTable(hot_keys._join(self.rows, "semi"), self.on)

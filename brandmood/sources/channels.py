@@ -23,7 +23,7 @@ KAFKA_PARTITION_BITS = 16
 # A backlog is worked off in micro-batches of at most this size, so that a failure repeats only one of them.
 MAX_BATCH_BYTES = 16 * 2**30
 MAX_BATCH_MESSAGES = 100_000_000
-# By default Spark never reads a file that is dated a week before the newest, such as one of an archive that is moved in.
+# By default Spark never reads a file dated a week before the newest, such as one of an archive that is moved in.
 ANY_FILE_AGE = "3650000d"
 
 

@@ -16,7 +16,7 @@ from brandmood.functions.labels import sentiment_of_label, total
 from brandmood.functions.text import topic_tokens
 from brandmood.operators.terms import count_terms, count_terms_and_posts
 from brandmood.scaling.frames import ROW_ID, compute_once, materialize_with_sums, with_row_id
-from brandmood.scaling.lookup import LookupTable, join_lookup
+from brandmood.scaling.lookup import Dictionary, LookupTable
 from brandmood.scaling.ranking import number_rows
 from brandmood.topics.blocks import Blocks
 from brandmood.topics.tasks import GROUP
@@ -72,6 +72,10 @@ class GroupTerms:
         term_idx = (F.col("term_rank") - 1).cast("int")
         return self._by_frequency(kept).select(*GROUP, "term", term_idx.alias("term_idx"), "occurrences")
 
+    def token_counts(self) -> DataFrame:
+        """The ``count`` of every term in every group, eligible or not."""
+        return self._counts.select(*GROUP, "term", F.col("occurrences").alias("count"))
+
     def _terms(self) -> DataFrame:
         return self.groups.join(self._counts.where(F.col("term") != DOCUMENT_MARK))
 
@@ -127,9 +131,10 @@ class Corpus:
         """Each eligible document as a sparse vector: ``vocab_size``, ascending term ``indices`` and ``counts``."""
         document = [ROW_ID, *self.carry, *GROUP]
         tokens = self.documents.select(*document, F.posexplode_outer("tokens").alias("place", "term"))
+        vocabulary = LookupTable(self.terms.vocabulary().drop("occurrences"), [*GROUP, "term"])
         # Of the tokens outside the vocabulary only a first one goes on, so that its document isn't lost.
         found = (
-            join_lookup(tokens, self.terms.vocabulary().drop("occurrences"), [*GROUP, "term"], "left")
+            vocabulary.join(tokens, "left", self.terms.token_counts())
             .where("term_idx IS NOT NULL OR coalesce(place, 0) = 0")
             .groupBy(*document)
             .agg(F.sort_array(F.collect_list("term_idx")).alias("found"))
@@ -143,12 +148,14 @@ class Corpus:
 
     def summary(self) -> DataFrame:
         """Each group's sizes, with its ``empty_docs`` that have no vocabulary term and the ``num_topics`` to fit."""
-        tokens = self.documents.select(*GROUP, ROW_ID, F.explode("tokens").alias("term"))
-        filled = (
-            join_lookup(tokens, self.terms.stop_words().select(*GROUP, "term"), [*GROUP, "term"], "anti")
-            .groupBy(*GROUP)
-            .agg(F.count_distinct(ROW_ID).alias("filled_docs"))
-        )
+
+        def key(term: Column) -> Column:
+            return F.concat_ws(" ", term, "sentiment", "brand")
+
+        entries = self.terms.stop_words().select(key(F.col("term")).alias("key"), F.lit(True).alias("value"))
+        looked_up = Dictionary(entries).look_up(self.documents, F.transform("tokens", key), "is_stop_word")
+        has_term = F.exists("is_stop_word", lambda found: found.isNull())
+        filled = looked_up.groupBy(*GROUP).agg(F.count_if(has_term).alias("filled_docs"))
         groups = self.terms.groups.rows.drop("threshold", "group_id")
         return groups.join(filled, list(GROUP), "left").select(
             *groups.columns,
