@@ -2,7 +2,6 @@
 
 from collections import Counter
 
-import pytest
 from pyspark import TaskContext
 
 from brandmood.llm import storage
