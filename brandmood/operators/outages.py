@@ -28,8 +28,7 @@ def find_outages(parsed: DataFrame, min_gap_seconds: int = 60) -> DataFrame:
 
     gaps = materialize(_gaps(posts, min_gap_seconds * MICROS))
     slot_micros = GAPS_PER_SLOT * min_gap_seconds * MICROS
-    every_slot = F.explode(F.sequence(_floor("start", slot_micros), _floor("end", slot_micros)))
-    slots = LookupTable(gaps.withColumn("slot", every_slot), ["slot"])
+    slots = LookupTable(_gaps_by_slot(gaps, messages, slot_micros), ["slot"])
     strays = slots.join(messages.withColumn("slot", _floor("arrival", slot_micros)))
     strays = strays.where("start < arrival AND arrival < end").groupBy("start").agg(F.count("*").alias("strays"))
     late = slots.join(posts.withColumn("slot", _floor("written", slot_micros)))
@@ -57,6 +56,16 @@ def _gaps(posts: DataFrame, min_micros: int) -> DataFrame:
     return periods.select(start.alias("start"), "end").where(F.col("end") - F.col("start") > min_micros)
 
 
+def _gaps_by_slot(gaps: DataFrame, messages: DataFrame, slot_micros: int) -> DataFrame:
+    """The gaps that can touch each ``slot`` with a message: those that start in it, and the last one before them."""
+    starting = gaps.select(_floor("start", slot_micros).alias("slot"), F.struct("start", "end").alias("gap"))
+    both_times = F.array(_floor("arrival", slot_micros), _floor("written", slot_micros))
+    used = messages.select(F.explode(both_times).alias("slot")).dropna().distinct()
+    earlier = F.max("gap").over(Window.orderBy("slot").rangeBetween(Window.unboundedPreceding, -1))
+    carried = starting.unionByName(used, allowMissingColumns=True).withColumn("earlier", earlier).where("gap IS NULL")
+    return starting.union(carried.select("slot", "earlier")).select("slot", "gap.*")
+
+
 def _delay_figures(delays: DataFrame) -> DataFrame:
     """The exact figures per gap. One backlog may hold a large part of all posts, so it is ranked across tasks."""
     delays, sums = materialize_with_sums(delays, rows=F.lit(1))
