@@ -6,9 +6,11 @@ chunks, one after the other. Each Python worker remembers a bounded number of ch
 
 from __future__ import annotations
 
+import json
 import os
 import string
 from collections.abc import Callable
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -26,13 +28,21 @@ CHUNKS_PER_CALL = 256
 PROBE = "It's 12 o'clock,  isn't it?\nYes. \n\n  New York: é è; a\tb   c!! of the (end) "
 
 
-def _byte_set(characters: str) -> np.ndarray:
-    return np.isin(np.arange(256), list(characters.encode()))
+def _ends_with(characters: str) -> np.ndarray:
+    """For every pair of bytes, whether it ends with one of some characters of one or two bytes."""
+    table = np.zeros((256, 256), bool)
+    for character in characters:
+        table[(..., *character.encode())] = True
+    return table
 
 
-IS_ALPHANUMERIC = _byte_set(string.ascii_letters + string.digits)
-IS_VISIBLE = _byte_set(string.ascii_letters + string.digits + string.punctuation)
-MAY_START_CHUNK = _byte_set(" \n.,;:!?")
+# Tokenizers may disagree on the class of rarer characters, so those are never relied on.
+LETTERS_AND_DIGITS = string.digits + "".join(filter(str.isalpha, map(chr, range(0x500))))
+ENDS_WORD = _ends_with(LETTERS_AND_DIGITS)
+ENDS_VISIBLY = _ends_with(LETTERS_AND_DIGITS + string.punctuation)
+# No white space starts with one of these bytes.
+STARTS_WORD = np.isin(np.arange(256), [*(string.ascii_letters + string.digits).encode(), *range(0xC3, 0xE1)])
+MAY_START_CHUNK = np.isin(np.arange(256), list(b" \n.,;:!?"))
 
 
 def read_tokenizer(file: str, folder: str | None = None) -> str:
@@ -43,16 +53,14 @@ def read_tokenizer(file: str, folder: str | None = None) -> str:
 def cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The chunks of all texts, and the offsets of each text's chunks among them.
 
-    A chunk starts at white space that follows a visible character, at a space before a letter or digit, and at a
-    punctuation mark after one. Only ASCII counts, since tokenizers may disagree on the class of other characters.
+    A chunk starts at white space after a visible character, at a space before a word, and at a mark after a word.
     """
     data, text_offsets = flatten(texts)
     places = np.flatnonzero(MAY_START_CHUNK.take(data[1:-1])) + 1
-    before, here, after = data[places - 1], data[places], data[places + 1]
-    is_space = here == ord(" ")
-    ends_word = np.where(is_space | (here == ord("\n")), IS_VISIBLE[before], IS_ALPHANUMERIC[before])
+    before, is_space = (data[places - 2], data[places - 1]), data[places] == ord(" ")
+    ends_chunk = np.where(is_space | (data[places] == ord("\n")), ENDS_VISIBLY[before], ENDS_WORD[before])
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[places] = ends_word | (is_space & IS_ALPHANUMERIC[after])
+    is_cut[places] = ends_chunk | (is_space & STARTS_WORD[data[places + 1]])
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
     return unflatten(data, cuts), np.searchsorted(cuts, text_offsets)
@@ -91,34 +99,48 @@ class Encoder:
     """Gives texts the ids that a ``tokenizers`` definition gives them, without special tokens, and an end id."""
 
     def __init__(self, definition: str, end_id: int):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        plain = json.loads(definition) | {"truncation": None, "padding": None, "post_processor": None}
+        self._tokenizer = Tokenizer.from_str(json.dumps(plain))
         self._end_id = end_id
         self._memo = ChunkMemo(self._encode_each, pa.large_binary())
         self._may_cut = self._chunks_keep_tokens()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the offsets of the texts among them."""
-        chunks, chunk_offsets = cut_into_chunks(texts) if self._may_cut else (texts, np.arange(len(texts) + 1))
-        data, byte_offsets = flatten(self._memo(chunks))
-        offsets = byte_offsets[chunk_offsets] // TOKEN_ID.itemsize
+        if self._may_cut:
+            chunks, chunk_offsets = cut_into_chunks(texts)
+            data, byte_offsets = flatten(self._memo(chunks))
+            byte_offsets = byte_offsets[chunk_offsets]
+        else:
+            data, byte_offsets = flatten(self._encode_whole(texts))
+        offsets = byte_offsets // TOKEN_ID.itemsize
         return np.insert(data.view(TOKEN_ID), offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
     def _encode_each(self, chunks: list[str]) -> list[bytes]:
-        encoded = []
-        for first in range(0, len(chunks), CHUNKS_PER_CALL):
-            some = chunks[first : first + CHUNKS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            encoded.extend(unflatten(np.array(encoding.ids, TOKEN_ID), offsets_of(sizes)).to_numpy(False))
-        return encoded
+        calls = (chunks[first : first + CHUNKS_PER_CALL] for first in range(0, len(chunks), CHUNKS_PER_CALL))
+        return [ids for some in calls for ids in self._encode_together(some).to_numpy(zero_copy_only=False)]
+
+    def _encode_together(self, chunks: list[str]) -> pa.Array:
+        """Each separate string costs as much as a word, so chunks that may follow any other are joined to it."""
+        data, offsets = flatten(pa.array(chunks))
+        first, second = np.pad(data, (0, 2))[[offsets[:-1], offsets[:-1] + 1]]
+        starts = np.union1d(0, np.flatnonzero((first != ord(" ")) | ~STARTS_WORD[second])).tolist()
+        joined = ["".join(chunks[start:end]) for start, end in zip(starts, [*starts[1:], None])]
+        encoding = self._tokenizer.encode(joined, is_pretokenized=True, add_special_tokens=False)
+
+        bounds = offsets_of(list(map(len, chunks)))
+        within = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+        owners = np.searchsorted(bounds, bounds[starts][encoding.word_ids] + within, "right") - 1
+        return unflatten(np.array(encoding.ids, TOKEN_ID), offsets_of(np.bincount(owners, minlength=len(chunks))))
+
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
+        encodings = (self._tokenizer.encode(text.decode(), add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array((np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings), pa.large_binary())
 
     def _chunks_keep_tokens(self) -> bool:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = "  ".join([PROBE, *added, PROBE])
-        chunks, _ = cut_into_chunks(pa.array([probe]))
-        return b"".join(self._memo(chunks).to_pylist()) == self._encode_each([probe])[0]
+        probe = pa.array(["  ".join([PROBE, *added, PROBE]).encode()])
+        return np.array_equal(flatten(self._memo(cut_into_chunks(probe)[0]))[0], flatten(self._encode_whole(probe))[0])
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Callable[[], Encoder]:

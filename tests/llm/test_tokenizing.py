@@ -17,7 +17,7 @@ from tests.llm.corpus import bag, odd_rows
 
 pytestmark = pytest.mark.usefixtures("tokenizer_files")
 
-FRAGMENTS = [*"  \n\n\t.,;!?'aZ7Σ̸́ \x1c\x85<=", "'s", "the", "<|endoftext|>", "<|startoftext|>"]
+FRAGMENTS = [*"  \n\n\t.,;!?'aZ7é×жΣ̸́ \x1c\x85<=", "'s", "the", "<|endoftext|>", "<|startoftext|>"]
 awkward_texts = st.lists(
     st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=25).map("".join), max_size=5
 )
