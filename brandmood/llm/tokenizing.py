@@ -36,8 +36,9 @@ def _ends_with(characters: str) -> np.ndarray:
     return table
 
 
-# Tokenizers may disagree on the class of rarer characters, so those are never relied on.
-LETTERS_AND_DIGITS = string.digits + "".join(filter(str.isalpha, map(chr, range(0x500))))
+# Tokenizers may disagree on the class of rarer characters, so those are never relied on. Nor is the dotted capital I,
+# whose lower case ends in a combining mark.
+LETTERS_AND_DIGITS = string.digits + "".join(letter for letter in map(chr, range(0x500)) if letter.lower().isalpha())
 ENDS_WORD = _ends_with(LETTERS_AND_DIGITS)
 ENDS_VISIBLY = _ends_with(LETTERS_AND_DIGITS + string.punctuation)
 # No white space starts with one of these bytes.

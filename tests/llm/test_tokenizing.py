@@ -42,6 +42,12 @@ def test_chunks_have_the_tokens_of_the_whole_text(name, texts):
     assert found == [[*plain.token_ids(name, text), 1] for text in texts]
 
 
+@pytest.mark.parametrize("name", [TRAINING_TOKENIZER, COUNTING_TOKENIZER])
+def test_no_cut_beside_any_common_character_changes_a_token(name):
+    text = "".join(f"{one} {one}. a{one} \n{one},  {one}a {one}\n\n" for one in map(chr, range(0x900)))
+    assert encoder(name).encode(pa.array([text.encode()]))[0].tolist() == [*plain.token_ids(name, text), 1]
+
+
 def test_a_tokenizer_that_chunks_would_disturb_gets_whole_texts():
     definition = json.loads(read_tokenizer(COUNTING_TOKENIZER))
     definition["pre_tokenizer"]["add_prefix_space"] = True
