@@ -27,7 +27,7 @@ JOBS = (
     "stream_topic_refresh",
 )
 LABELS = {"NEGATIVE": "neg", "NEUTRAL": "neu", "POSITIVE": "pos"}
-ANY_BRAND = TopicSettings(num_topics=2, min_brand_posts=1)
+ANY_BRAND = TopicSettings(num_topics=2, iterations=2, min_brand_posts=1)
 
 
 def group_of(row: dict) -> tuple[str, str]:
