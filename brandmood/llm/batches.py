@@ -25,9 +25,14 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, SLICE_BYTES * 7 // 8)
 
 
+def text_or_empty(text: Column | str = "text") -> Column:
+    """A column as strings, with the empty one for null. Parquet may give a column of only nulls any type."""
+    return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("string"), F.lit(""))
+
+
 def text_bytes(text: Column | str = "text") -> Column:
     """A string column as valid UTF-8 bytes; null gives none."""
-    return F.make_valid_utf8(F.coalesce(text, F.lit(""))).cast("binary")
+    return F.make_valid_utf8(text_or_empty(text)).cast("binary")
 
 
 def id_and_bytes(docs: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brandmood.llm.batches import text_or_empty
 from brandmood.llm.groups import elect_keepers, keep_elected, numbered, text_key
 from brandmood.llm.sieve import SIEVE_BITS, sift
 from brandmood.llm.storage import stored
@@ -31,7 +32,7 @@ def find_copies(
     """
     texts = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.coalesce("text", F.lit("")).cast("binary").alias("content"),
+        text_or_empty().cast("binary").alias("content"),
         *(value.alias(f"carried_{name}") for name, value in carried.items()),
     ).withColumns({"length": F.length("content"), "prefix": F.xxhash64(F.substring("content", 1, prefix_bytes))})
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brandmood.llm.batches import text_or_empty
 from brandmood.llm.storage import shuffle_partitions, stored
 
 LARGEST_ID = 2**63 - 1
@@ -46,7 +47,7 @@ def elect_keepers(rows: DataFrame, group: str, largest_id_stays: bool) -> DataFr
 
 def text_key(text: Column | str = "text") -> Column:
     """What tells apart different documents that have the same id."""
-    return F.xxhash64(F.coalesce(text, F.lit("")))
+    return F.xxhash64(text_or_empty(text))
 
 
 def keep_elected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -119,7 +119,7 @@ def pack_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings()
     pieces = stored(pieces.drop("sequence_id", "offset"))
     tokens = pieces.agg(F.sum("length")).first()[0] or 0
     waves = max(1, math.ceil(tokens / (settings.capacity * settings.open_bins)))
-    ticket = F.xxhash64("item")
+    ticket = F.xxhash64(*(F.col("item")[name] for name, kind in pieces.dtypes if "map<" not in kind))
     wave = F.pmod(ticket, F.lit(waves))
     dealt = pieces.select(F.struct("*").alias("item")).withColumn("stream", F.floor(wave / settings.waves_per_stream))
     arriving = dealt.repartition("stream").sortWithinPartitions("stream", wave, F.desc("item.length"), ticket)

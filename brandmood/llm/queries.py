@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brandmood.llm.batches import text_or_empty
 from brandmood.llm.capture_index import merge_index
 from brandmood.llm.decontamination import ContaminationRule, find_contamination
 from brandmood.llm.exact_dedup import find_copies
@@ -69,8 +70,7 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, which of those with the same text stays, and how many they are."""
-    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    return find_copies(read_table(spark, data_dir, "documents"), text_sha256=digest)
+    return find_copies(read_table(spark, data_dir, "documents"), text_sha256=F.sha2(text_or_empty(), 256))
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

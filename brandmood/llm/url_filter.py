@@ -121,7 +121,8 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
     Both are empty for a URL that is null or has no ``://``.
     """
-    host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), HOST_AND_PATH, group) for group in (1, 2))
+    written = F.coalesce(url.cast("string"), F.lit(""))
+    host, path = (F.regexp_extract(written, HOST_AND_PATH, group) for group in (1, 2))
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path
 
 

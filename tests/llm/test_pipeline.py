@@ -48,3 +48,11 @@ def test_odd_rows_keep_their_columns_through_every_stage(spark, data_dir, odd_do
 
 def test_no_rows(spark, data_dir, no_docs):
     assert all(stage(spark, no_docs, data_dir).isEmpty() for _, stage in corpus_pipeline.STAGES)
+
+
+def test_texts_that_are_all_null_and_nested_extra_columns(spark, data_dir):
+    docs = spark.range(3).selectExpr("int(id) AS doc_id", "int(NULL) AS text", "map('a', array(id)) AS `found.spans`")
+    stages = dict(corpus_pipeline.STAGES)
+    assert stages["exact_dedup"](spark, docs, data_dir).collect() == [(2, None, {"a": [2]})]
+    assert stages["benchmark_decontamination"](spark, docs, data_dir).count() == 3
+    assert bag(stages["best_fit_packing"](spark, docs, data_dir), "length", "sequence_id") == {(1, 0): 3}
