@@ -23,8 +23,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandmood.llm.anchors import AnchorRuns, anchor_runs, scramble
@@ -43,7 +42,6 @@ from brandmood.llm.bwt import SHARD_BYTES, earliest_holders
 from brandmood.llm.groups import LARGEST_ID
 from brandmood.llm.storage import (
     create_file,
-    deal_out,
     new_file_name,
     open_file,
     output_folder,
@@ -52,9 +50,9 @@ from brandmood.llm.storage import (
     stored,
 )
 
-ANCHOR_LISTS = "bucket bigint, block bigint, entries binary"
-PASSAGES = "home bigint, holder bigint, block bigint, start bigint, text binary"
-FINDINGS = "holder bigint, block bigint, start bigint, end bigint, undecided binary"
+ANCHOR_LISTS = "bucket int, block int, entries binary"
+PASSAGES = "home bigint, holder bigint, block int, start bigint, text binary"
+FINDINGS = "holder bigint, block int, start bigint, end bigint, undecided binary"
 RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
 LOW_HALF = 2**32 - 1
 
@@ -96,12 +94,12 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     """
     spark = docs.sparkSession
     folder = output_folder(spark, scratch_folder(spark, "blocks"))
-    blocks = _write_blocks(docs, folder, settings.block_bytes)
-    total_bytes = blocks.agg(F.sum("bytes")).first()[0] or 0
+    files = _write_blocks(docs, folder, settings.block_bytes)
+    blocks, total_bytes = _number_blocks(files), files.agg(F.sum("bytes")).first()[0] or 0
     steps = _Steps(folder, max(shuffle_partitions(spark), total_bytes // settings.bucket_bytes), settings)
 
-    anchors = deal_out(blocks).mapInArrow(steps.list_anchors, ANCHOR_LISTS)
-    homes = anchors.groupBy("bucket").applyInArrow(_choose_homes, ANCHOR_LISTS)
+    anchors = _in_turn(blocks, "block").mapInArrow(steps.list_anchors, ANCHOR_LISTS)
+    homes = _in_turn(anchors, "bucket").groupBy("bucket").applyInArrow(_choose_homes, ANCHOR_LISTS)
     passages = stored(_per_block(blocks, homes, steps.cut_out, PASSAGES))
     findings = stored(_by_home(passages, settings.merge_bytes).mapInArrow(steps.merge, FINDINGS))
     repeats = findings.where(F.isnull("undecided")).select("block", "start", "end")
@@ -110,24 +108,37 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
 
 
 def _write_blocks(docs: DataFrame, folder: str, block_bytes: int) -> DataFrame:
-    """Write one Arrow file per task and list its blocks. The low half of a block's number is its place in the file."""
+    """Write one Arrow file per task, and list each ``file`` with its number of ``blocks`` and their ``bytes``."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = text_slices(batches, block_bytes)
+        slices, sizes = text_slices(batches, block_bytes), []
         if (first := next(slices, None)) is None:
             return
         name, options = new_file_name(".arrow"), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
         with create_file(folder, name) as file, pa.ipc.new_file(file, first.schema, options=options) as writer:
-            for number, rows in enumerate(chain([first], slices), TaskContext.get().partitionId() << 32):
+            for rows in chain([first], slices):
                 writer.write(rows)
-                yield pa.record_batch({"block": [number], "file": [name], "bytes": [rows.nbytes]})
+                sizes.append(rows.nbytes)
+        yield pa.record_batch({"file": [name], "blocks": [len(sizes)], "bytes": [sum(sizes)]})
 
-    return stored(id_and_bytes(docs).mapInArrow(write, "block bigint, file string, bytes bigint"))
+    return stored(id_and_bytes(docs).mapInArrow(write, "file string, blocks bigint, bytes bigint"))
+
+
+def _number_blocks(files: DataFrame) -> DataFrame:
+    """One row for each ``block``, numbered from 0, with its ``file`` and its ``place`` there."""
+    first = F.sum("blocks").over(Window.orderBy("file")) - F.col("blocks")
+    places = files.withColumn("first", first).withColumn("place", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return stored(places.select((F.col("first") + F.col("place")).cast("int").alias("block"), "file", "place"))
+
+
+def _in_turn(rows: DataFrame, number: str) -> DataFrame:
+    """Deal consecutive numbers to the tasks in turn. Hashing would give some tasks several times their share."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), number)
 
 
 def _per_block(blocks: DataFrame, rows: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
     """Apply a step to each entry of the list of blocks, with the rows that belong to that block."""
-    together = blocks.groupBy("block").cogroup(rows.groupBy("block"))
+    together = _in_turn(blocks, "block").groupBy("block").cogroup(_in_turn(rows, "block").groupBy("block"))
     return together.applyInArrow(lambda entry, its_rows: step(entry.to_pylist()[0], its_rows), schema)
 
 
@@ -185,9 +196,10 @@ class _Steps:
             keys, names = keys[order[bounds]], _section_names(block["block"], runs.sections[order])
             least = np.minimum.reduceat(names, bounds)
             times = 1 + (np.maximum.reduceat(names, bounds) > least)
-            buckets, entries = np.repeat(keys >> 32, times).astype(np.int64), np.repeat(keys << 32 | least, times)
+            buckets, entries = np.repeat(keys >> 32, times).astype(np.int32), np.repeat(keys << 32 | least, times)
             bounds = run_bounds(buckets)
-            columns = [buckets[bounds[:-1]], np.full(len(bounds) - 1, block["block"]), unflatten(entries, bounds)]
+            senders = np.full(len(bounds) - 1, block["block"], np.int32)
+            columns = [buckets[bounds[:-1]], senders, unflatten(entries, bounds)]
             yield pa.record_batch(columns, ["bucket", "block", "entries"])
 
     def cut_out(self, block: dict, answers: pa.Table) -> pa.Table:
@@ -212,7 +224,7 @@ class _Steps:
             {
                 "home": homes[first],
                 "holder": holders[np.searchsorted(offsets, starts, "right") - 1],
-                "block": np.full(len(starts), block["block"]),
+                "block": np.full(len(starts), block["block"], np.int32),
                 "start": starts,
                 "text": _excerpts(data, starts, runs.ends[last] + self.settings.min_bytes - 1),
             }
@@ -278,7 +290,7 @@ class _Steps:
         release_memory()
         with open_file(self.folder, block["file"]) as file:
             reader = pa.ipc.open_file(file, options=pa.ipc.IpcReadOptions(use_threads=False))
-            return reader.get_batch(block["block"] & LOW_HALF)
+            return reader.get_batch(block["place"])
 
     def _runs(self, data: np.ndarray, offsets: np.ndarray) -> AnchorRuns:
         window = self.settings.min_bytes

@@ -15,6 +15,7 @@ from brandmood.llm.bwt import earliest_holders, merge_transforms, suffix_order
 from brandmood.llm.substring_dedup import RepeatSettings, remove_repeats
 from tests.llm import plain
 from tests.llm.corpus import bag, documents, odd_rows, prose
+from tests.support import physical_plan
 
 repetitive = st.lists(st.sampled_from(b"\x00ab\xff"), min_size=1, max_size=80).map(bytes)
 
@@ -93,3 +94,8 @@ def test_hot_passages_are_split_without_losing_a_repeat(spark, min_bytes):
 
 def test_no_rows(no_docs):
     assert remove_repeats(no_docs).collect() == []
+
+
+def test_repeats_reach_their_blocks_in_one_even_shuffle(odd_docs):
+    plan = physical_plan(remove_repeats(odd_docs))
+    assert "hashpartitioning(block" not in plan
