@@ -6,6 +6,7 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
+from brandmood import schemas
 from brandmood.cli.options import (
     CHANNEL,
     CLASSIFIER,
@@ -26,6 +27,7 @@ from brandmood.sources import starter_tables
 from brandmood.sources.catalog import Catalog
 from brandmood.sources.channels import open_channel
 from brandmood.sources.editions import publish_table
+from brandmood.sources.reading import open_table
 from brandmood.sources.store import PostStore
 from brandmood.sources.tables import Quarantine
 
@@ -72,6 +74,12 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     print(*store.unused_paths(), sep="\n")
 
 
+@commands.add("list-unused", required("--folder", "folder of the store, or of any one table that a job writes"))
+def list_unused(spark: SparkSession, args: Namespace) -> None:
+    """Print the subfolders that a table no longer needs, such as those that a stream replaced just before a stop."""
+    print(*open_table(spark, args.folder, schemas.STORED_POSTS).unused_paths(), sep="\n")
+
+
 @commands.add("rescore", STORE, *CLASSIFIER)
 def rescore(spark: SparkSession, args: Namespace) -> None:
     """Score all stored posts again, and print how many went from each label to each."""

@@ -8,6 +8,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from brandmood.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # No result depends on these; the jobs also run in a session that was built elsewhere.
@@ -35,14 +37,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for ``DataFrame.checkpoint``.
 
-    Only a session on a single machine may leave the setting out: it then gets a temporary folder.
+    Only a session on a single machine may leave the setting out: it then gets a folder that ends with it.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="brandmood-")
+        folder = Folder(spark, tempfile.gettempdir()).temporary("brandmood")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder

@@ -11,14 +11,17 @@ from brandmood.sources.store import DAY_LIST, PostStore
 from brandmood.sources.tables import Table
 
 
+def open_table(spark: SparkSession, path: str, schema: str) -> Table:
+    """The table under ``path``: the post store if it is laid out by day, else a plain ``Table``."""
+    is_by_day = Folder(spark, current_edition(spark, path)).exists(DAY_LIST)
+    return PostStore(spark, path) if is_by_day else Table(spark, path, schema)
+
+
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows under ``path``, be it plain Parquet, a published table, a ``Table`` or the post store.
 
     A live table is read through its own class instead, which knows how to merge its batches.
     """
-    table = Table(spark, path, schema)
-    if table.is_new():
+    if Table(spark, path, schema).is_new():
         return spark.read.schema(schema).parquet(path)
-    if Folder(spark, current_edition(spark, path)).exists(DAY_LIST):
-        return PostStore(spark, path).read().select(*schemas.column_names(schema))
-    return table.read()
+    return open_table(spark, path, schema).read().select(*schemas.column_names(schema))

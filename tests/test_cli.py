@@ -136,6 +136,7 @@ def test_store_upkeep(spark, run, tmp_path):
     with pytest.raises(SystemExit, match="holds posts already"):
         run("import-posts --posts {0}/posts.parquet --store {0}/store")
     assert run("compact --store {0}/store").split() == [f"{tmp_path}/store/edition-000001"]
+    assert run("list-unused --folder {0}/store").split() == [f"{tmp_path}/store/edition-000001"]
     run("backfill --archive {0}/channel --store {0}/store --quarantine {0}/quarantine --tables {0}")
     run("rescore --store {0}/store --tables {0} --social-rules")
     stored = PostStore(spark, str(tmp_path / "store")).read()
