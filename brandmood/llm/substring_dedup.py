@@ -170,12 +170,17 @@ def _repeats_across_parts(stretches: DataFrame, window: int) -> DataFrame:
         F.substring("undecided", F.col("skip") + 1, F.lit(window)).alias("window"),
         "holder",
         "block",
-        (F.col("start") + F.col("skip")).alias("start"),
+        "start",
+        "skip",
     )
     holders = windows.groupBy("window").agg(F.min("holder").alias("earliest"), F.max("holder").alias("latest"))
     contested = stored(holders.where(F.col("earliest") < F.col("latest")).drop("latest"))
     late = windows.join(contested, "window").where(F.col("holder") > F.col("earliest"))
-    return late.select("block", "start", (F.col("start") + window).alias("end"))
+    # Consecutive windows return to their block as one range; most of them belong to the few earliest blocks.
+    run = F.col("skip") - F.row_number().over(Window.partitionBy("block", "start").orderBy("skip"))
+    bounds = F.min("skip").alias("first"), F.max("skip").alias("last")
+    runs = late.withColumn("run", run).groupBy("block", "start", "run").agg(*bounds)
+    return runs.selectExpr("block", "start + first AS start", f"start + last + {window:d} AS end")
 
 
 @dataclass(frozen=True)
