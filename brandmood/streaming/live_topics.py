@@ -103,9 +103,11 @@ class LiveTopics:
         self._groups.append(self._group_rows(self._terms.read_batch(batch), documents), batch)
 
     def _trained_terms(self, posts: DataFrame, settings: TopicSettings) -> DataFrame:
+        """The vocabulary and stop words of the groups that have a vocabulary. The others go on waiting."""
         corpus = Corpus(posts, settings)
         vocabulary = lda.fit(corpus, [self._num_topics]).select(*TERM, "counts")
-        terms = vocabulary.unionByName(corpus.terms.stop_words().select(*TERM), allowMissingColumns=True)
+        stop_words = corpus.terms.groups.join(corpus.terms.stop_words().select(*TERM)).where("vocab_size > 0")
+        terms = vocabulary.unionByName(stop_words.select(*TERM), allowMissingColumns=True)
         return terms.selectExpr("*", "0L AS stream_tokens", "bigint(counts IS NOT NULL) AS admitted", "false AS is_new")
 
     def _ready_groups(self, groups: DataFrame, documents: DataFrame) -> DataFrame:
@@ -123,7 +125,7 @@ class LiveTopics:
         terms = self._trained_terms(posts, replace(self._settings, min_brand_posts=0)).withColumn("is_new", F.lit(True))
         streamed = as_documents(posts.where("msg_id IS NOT NULL"))
         tokens = streamed.select(*GROUP, F.explode("tokens").alias("term"), F.lit(1).alias("stream_tokens"))
-        return terms.unionByName(tokens, allowMissingColumns=True)
+        return terms.unionByName(join_lookup(tokens, terms.select(*GROUP).distinct(), GROUP), allowMissingColumns=True)
 
     def _additions(self, documents: DataFrame, terms: DataFrame) -> DataFrame:
         """The rows that documents add to the models that their groups have."""

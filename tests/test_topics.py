@@ -191,3 +191,11 @@ def test_a_brand_gets_its_model_with_its_62nd_post_despite_a_stop(spark, classif
     assert_same_rows(learned.select(*expected.columns), expected)
     streamed = Counter(word for text in texts[40:] for word in text.split()[3:])
     assert Counter(dict(tuples(learned, "term", "stream_tokens"))) == streamed
+
+
+def test_a_group_of_only_stop_words_waits_and_its_tokens_count_once(spark, classifier, tmp_path):
+    topics = LiveTopics(spark, str(tmp_path / "topics"), TopicSettings(iterations=1, min_brand_posts=1))
+    for number, text in enumerate(["Zed: alpha beta gamma", "Zed: alpha"]):
+        write_file(tmp_path / "channel" / f"{number}.parquet", message_rows([post_json(text=text)]), schemas.MESSAGES)
+        topics.start(FolderChannel(f"{tmp_path}/channel").stream(spark), classifier, f"{tmp_path}/checkpoint", DRAIN)
+    assert set(tuples(topics.read(), "term", "stream_tokens")) == {("beta", 1), ("gamma", 1)}
