@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandmood.functions.labels import has_label
@@ -15,11 +15,20 @@ GROUP = ("brand", "result")
 MAX_FETCHED_IDS = 10_000
 
 
-def latest_posts(posts: DataFrame, count: int = 3) -> DataFrame:
-    """The rows with the greatest post ids, numbered by ``recency``. A repeated row takes a place each time."""
+def daily_ids(posts: DataFrame) -> DataFrame:
+    """Per brand, label and day: ``num_posts``, and their least and greatest id as ``low`` and ``high``."""
+    days = posts.where(has_label()).groupBy(*GROUP, "created_date")
+    return days.agg(F.count("*").alias("num_posts"), F.min("post_id").alias("low"), F.max("post_id").alias("high"))
+
+
+def latest_posts(posts: DataFrame, count: int = 3, days: DataFrame | None = None) -> DataFrame:
+    """The rows with the greatest post ids, numbered by ``recency``. A repeated row takes a place each time.
+
+    Only posts in the id ranges of each group's last ``days`` are sorted. Pass their ``daily_ids`` if it is at hand.
+    """
     rows = posts.where(has_label()).select(*GROUP, "post_id", "text", "created_date")
-    winners = top_rows(rows, GROUP, [F.desc("post_id")], count, "recency")
-    return rank_by_recency(_narrowed_to(winners, rows), count)
+    ranges = _latest_ranges(daily_ids(posts) if days is None else days, count)
+    return rank_by_recency(_narrowed_to(ranges, rows), count)
 
 
 def rank_by_recency(labelled: DataFrame, count: int = 3) -> DataFrame:
@@ -37,7 +46,7 @@ def most_engaging_posts(posts: DataFrame, count: int = 10) -> DataFrame:
     ranked = top_rows(best, GROUP, [F.desc("engagement"), F.desc("post_id")], count, "post_rank")
     winners = LookupTable(ranked, [*GROUP, "post_id", "engagement"])
     return (
-        winners.join(_narrowed_to(winners.rows, rows))
+        winners.join(_narrowed_to(winners.rows.selectExpr("post_id AS low", "post_id AS high"), rows))
         .groupBy(*GROUP, "post_rank", "post_id", "engagement")
         .agg(F.min("text").alias("text"))
     )
@@ -62,10 +71,21 @@ def most_active_authors(posts: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def _narrowed_to(winners: DataFrame, posts: DataFrame) -> DataFrame:
-    """The posts with or near a winner's id, or all of them if the winners are too many to name.
+def _latest_ranges(days: DataFrame, count: int) -> DataFrame:
+    """At most ``count`` ranges of ids for each group, which hold its ``count`` greatest.
+
+    Those are no less than the least id of any day with that many posts, nor than the ``count``-th of the daily highs.
+    """
+    last_days = top_rows(days, GROUP, [F.desc("high")], count, "place")
+    bounds = F.when(F.col("num_posts") >= count, F.col("low")), F.when(F.col("place") == count, F.col("high"))
+    floor = F.max(F.greatest(*bounds)).over(Window.partitionBy(*GROUP))
+    return last_days.select(F.greatest("low", floor).alias("low"), "high").where(F.col("low") <= F.col("high"))
+
+
+def _narrowed_to(ranges: DataFrame, posts: DataFrame) -> DataFrame:
+    """The posts with an id in or near a range from ``low`` to ``high``, or all if the ranges are too many to name.
 
     Posts are ranked by their numbers alone. Naming the winners then lets the scan skip most of the texts.
     """
-    ids = rows_if_few(winners.select("post_id"), MAX_FETCHED_IDS)
-    return posts if ids is None else posts.where(covering_filter("post_id", [IdRange(one, one) for (one,) in ids]))
+    few = rows_if_few(ranges.select("low", "high"), MAX_FETCHED_IDS)
+    return posts if few is None else posts.where(covering_filter("post_id", [IdRange(*ends) for ends in few]))

@@ -7,10 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandmood.functions.labels import LABELS, label_counts, sums
+from brandmood.functions.labels import LABELS, label_counts, sums, total
 from brandmood.functions.sketches import distinct_estimate, distinct_sketch, merge_sketches
-from brandmood.operators.leaders import latest_posts
+from brandmood.operators.leaders import daily_ids, latest_posts
 from brandmood.operators.requests import RANGE, add_up_ranges
+from brandmood.scaling.frames import materialize
 from brandmood.scaling.lookup import join_lookup
 from brandmood.scaling.ranking import list_in_order
 
@@ -28,8 +29,10 @@ class Summaries(NamedTuple):
 
     @classmethod
     def of(cls, posts: DataFrame) -> Summaries:
-        """The summaries of stored posts."""
-        return cls(_daily_counts(posts), latest_posts(posts))
+        """The summaries of stored posts. One scan without their texts gives the counts and locates the latest."""
+        days = materialize(daily_ids(posts))
+        counts = (total(F.when(F.col("result") == label, F.col("num_posts"))).alias(label) for label in LABELS)
+        return cls(days.groupBy("brand", "created_date").agg(*counts), latest_posts(posts, days=days))
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Each request with its counts, and the texts of the brand's latest posts by label, whatever their date."""
