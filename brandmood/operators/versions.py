@@ -7,14 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brandmood.scaling.sieve import SIEVE_BITS, sift
+
 COUNTERS = ("retweet_count", "fav_count")
 ARRIVAL = ("ingest_ts", "msg_id")
 
 
-def one_row_per_post(posts: DataFrame) -> DataFrame:
-    """Each post's row with the highest counters, and the number of ``copies`` that there were."""
-    chosen = posts.groupBy("post_id").agg(F.max(_row_by(COUNTERS, posts)).alias("row"), F.count("*").alias("copies"))
-    return chosen.select("post_id", "row.*", "copies").select(*posts.columns, "copies")
+def one_row_per_post(posts: DataFrame, sieve_bits: int = SIEVE_BITS) -> DataFrame:
+    """Each post's row with the highest counters, and the number of ``copies`` that there were.
+
+    Few posts are repeated. They are found by their ids alone and marked in a bitmap of ``sieve_bits``, so that the
+    other rows are neither sorted nor shuffled. Too few bits only cost time: more rows are compared in vain.
+    """
+    repeated = posts.groupBy("post_id").count().where(F.col("count") > 1).select("post_id")
+    marked = sift(posts, repeated, sieve_bits)
+    single = marked.where(~F.col("survives")).select(*posts.columns, F.lit(1).cast("bigint").alias("copies"))
+    rivals = marked.where("survives").groupBy("post_id")
+    chosen = rivals.agg(F.max(_row_by(COUNTERS, posts)).alias("row"), F.count("*").alias("copies"))
+    return single.unionByName(chosen.select("post_id", "row.*", "copies"))
 
 
 def upsert_posts(stored: DataFrame, incoming: DataFrame) -> DataFrame:

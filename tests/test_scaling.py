@@ -2,21 +2,25 @@
 
 import random
 from collections import Counter
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from brandmood.operators.leaders import latest_posts, rank_by_recency
 from brandmood.operators.parsing import valid_posts
+from brandmood.operators.versions import one_row_per_post
 from brandmood.queries import reports
 from brandmood.scaling.frames import materialize_with_sums
 from brandmood.scaling.lookup import Dictionary, LookupTable
 from brandmood.scaling.pruning import covering_filter
 from brandmood.scaling.ranking import number_rows
+from brandmood.scaling.sieve import sift
 from brandmood.session import CHECKPOINT_SETTING, shared_folder, work_folder
 from brandmood.sources.catalog import Catalog
-from tests.support import assert_same_rows, by_id, frame, physical_plan, tuples
+from tests.support import DAY, assert_same_rows, by_id, frame, physical_plan, post_row, posts_of, tuples
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -111,3 +115,31 @@ def test_the_scan_for_texts_is_told_the_winners_unless_they_are_many(spark, awkw
     untold = query(spark, str(awkward_dir))
     assert "(post_id,603)" in physical_plan(told) and "(post_id,603)" not in physical_plan(untold)
     assert_same_rows(told, untold)
+
+
+@pytest.mark.parametrize("count", [1, 3])
+def test_the_days_id_ranges_lose_no_latest_post_even_if_ids_ignore_time(spark, count):
+    rng, days = random.Random(count), [None, *(DAY + timedelta(days=number) for number in range(5))]
+    rows = [
+        post_row(100 * brand + rng.randrange(8), brand=str(brand), text=text, created_date=rng.choice(days))
+        for brand in range(1, 31)
+        for text in rng.choices(["a", "b", None], k=brand)
+    ]
+    posts = posts_of(spark, rows)
+    assert_same_rows(latest_posts(posts, count), rank_by_recency(posts, count))
+
+
+def test_a_sieve_passes_all_its_keys_and_few_others(spark):
+    rows = spark.range(10_000).withColumn("word", F.lit("kept"))
+    passed = tuples(sift(rows, spark.range(100), bits=2**14).where("survives"), "id", "word")
+    assert passed[:100] == [(number, "kept") for number in range(100)] and len(passed) < 250
+
+
+@pytest.mark.parametrize("sieve_bits", [1, 64, 2**20])
+def test_the_sieve_does_not_change_which_row_of_a_post_stays(spark, sieve_bits):
+    rng = random.Random(3)
+    ids = [rng.randrange(100) for _ in range(100)] + [7] * 50
+    posts = posts_of(spark, [post_row(post_id, retweet_count=shares) for shares, post_id in enumerate(ids)])
+    most_shares = {post_id: shares for shares, post_id in enumerate(ids)}
+    expected = sorted((post_id, most_shares[post_id], copies) for post_id, copies in Counter(ids).items())
+    assert tuples(one_row_per_post(posts, sieve_bits), "post_id", "retweet_count", "copies") == expected
