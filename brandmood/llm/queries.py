@@ -9,7 +9,7 @@ from brandmood.llm.batches import text_or_empty
 from brandmood.llm.capture_index import merge_index
 from brandmood.llm.decontamination import ContaminationRule, find_contamination
 from brandmood.llm.exact_dedup import find_copies
-from brandmood.llm.packing import PackingSettings, cut_pieces, pack_pieces
+from brandmood.llm.packing import PackingSettings, assemble_sequences, cut_pieces, pack_pieces
 from brandmood.llm.simhash import SimHashSettings, find_near_copies
 from brandmood.llm.storage import scratch_folder
 from brandmood.llm.substring_dedup import RepeatSettings, remove_repeats
@@ -61,6 +61,11 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), PACKING)
 
 
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The documents packed into sequences, each with its token ids and the pieces that they come from."""
+    return assemble_sequences(pack_pieces(cut_pieces(docs, TRAINING_TOKENIZER, END_ID, PACKING.capacity), PACKING))
+
+
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as token files, and read back each one's place, length and checksum."""
     path = scratch_folder(spark, "tokens")

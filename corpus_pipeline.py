@@ -8,6 +8,7 @@ empty, a row with a null or repeated id is a document like any other, and no row
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ from brandmood.llm.simhash import drop_near_copies
 from brandmood.llm.storage import stored
 from brandmood.llm.toxicity import drop_toxic
 from brandmood.session import build_session
-from brandmood.sources.editions import publish_table
+from brandmood.sources.editions import new_edition
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +59,20 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def export(spark: SparkSession, sf_dir: str, path: str) -> None:
+    """Publish what a training run needs: the ``documents`` that pass all filters, and their packed ``sequences``."""
+    docs = _apply(STAGES[:-1], spark, sf_dir)
+    with new_edition(spark, path) as folder:
+        docs.write.parquet(f"{folder}/documents")
+        queries.training_sequences(docs).write.parquet(f"{folder}/sequences")
+
+
+def _apply(stages: Sequence[tuple[str, Callable[..., DataFrame]]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
 
@@ -68,9 +81,9 @@ def main() -> None:
     """Run the pipeline from the command line."""
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--tables", required=True, help="folder with the documents, labels and benchmark")
-    parser.add_argument("--out", required=True, help="folder to write the packing plan to")
+    parser.add_argument("--out", required=True, help="folder to write the kept documents and their sequences to")
     args = parser.parse_args()
-    publish_table(run(build_session(), args.tables), args.out)
+    export(build_session(), args.tables, args.out)
 
 
 if __name__ == "__main__":

@@ -1,9 +1,11 @@
+import zlib
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
 from brandmood.llm.storage import stored
+from brandmood.sources.editions import current_edition
 from tests.llm.corpus import bag, odd_rows, prose
 
 pytestmark = pytest.mark.usefixtures("tokenizer_files")
@@ -35,6 +37,19 @@ def test_every_planted_fault_goes_and_every_clean_document_is_packed(spark, data
     assert bag(corpus_pipeline.run(spark, data_dir), "doc_id") == Counter((doc_id,) for doc_id in CLEAN)
 
 
+def test_the_export_holds_the_kept_documents_and_the_ids_of_their_pieces(spark, data_dir, tmp_path):
+    corpus_pipeline.export(spark, data_dir, str(tmp_path))
+    folder = current_edition(spark, str(tmp_path))
+    docs = spark.read.parquet(f"{folder}/documents")
+    assert bag(docs, "doc_id") == Counter((doc_id,) for doc_id in CLEAN)
+    checksums = Counter(
+        (piece.doc_id, piece.piece, zlib.crc32(sequence.ids[4 * piece.offset : 4 * (piece.offset + piece.length)]))
+        for sequence in spark.read.parquet(f"{folder}/sequences").collect()
+        for piece in sequence.pieces
+    )
+    assert checksums == bag(corpus_pipeline.packed(spark, docs, data_dir), "doc_id", "piece", "ids_crc32")
+
+
 def test_odd_rows_keep_their_columns_through_every_stage(spark, data_dir, odd_docs):
     docs = odd_docs
     for _, stage in corpus_pipeline.STAGES[:-1]:
