@@ -16,6 +16,7 @@ from brandmood.plans.feed_chain import run_feed_chain
 from brandmood.queries import ingest_sql, streams, streams_sql
 from brandmood.sources.catalog import TABLE_SCHEMAS, Catalog
 from brandmood.sources.channels import FolderChannel, stream_parquet
+from brandmood.sources.database import PostTable, in_process_database
 from brandmood.sources.files import Folder
 from brandmood.sources.store import PostStore
 from brandmood.sources.tables import Quarantine
@@ -264,3 +265,16 @@ def test_withdrawn_posts_go_and_never_come_back(spark, tmp_path, classifier, sto
     assert tuples(store.read(), "post_id") == [(1,), (3,), (3,)]
     assert tuples(quarantine.read(), "msg_value") == [(delete_notice(3),)]
     assert tuples(store_upkeep.compact(store), "post_id", "copies") == [(3, 2)]
+
+
+def test_a_job_that_restarts_after_every_batch_still_purges_its_store_and_mirror(
+    spark, tmp_path, classifier, store, quarantine
+):
+    batches = [[post_json(1), post_json(2), post_json(2)], [delete_notice("2"), delete_notice("9"), post_json(3)]]
+    with in_process_database(spark) as database:
+        mirror = PostTable(spark, database, "posts")
+        for number in (0, 1, 1):
+            withdrawals = Withdrawals(spark, str(tmp_path / "withdrawals"))
+            job = IngestJob(classifier, store, quarantine, mirror=mirror, withdrawals=withdrawals)
+            job.store_batch(messages_of(spark, batches[number]), f"run-{number:010d}")
+        assert tuples(store.read(), "post_id") == tuples(mirror.load(), "post_id") == [(1,), (3,)]
