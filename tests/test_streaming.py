@@ -13,6 +13,7 @@ from brandmood.config import DRAIN, Pace
 from brandmood.operators.classifier import Classifier
 from brandmood.plans import reporting, store_upkeep
 from brandmood.plans.feed_chain import run_feed_chain
+from brandmood.plans.load_trial import run_load_trial
 from brandmood.queries import ingest_sql, streams, streams_sql
 from brandmood.sources.catalog import TABLE_SCHEMAS, Catalog
 from brandmood.sources.channels import FolderChannel, stream_parquet
@@ -202,6 +203,20 @@ def test_a_replay_has_one_delay_per_stored_post(spark, awkward_dir):
     assert all(row["delay_ms"] > 0 and row["minute_posts"] == per_minute[row["minute_start"]] for row in rows)
 
 
+def test_a_replay_has_one_file_to_list_however_many_waves_went_before(spark, tmp_path, classifier, monkeypatch):
+    store_batch, listings = IngestJob.store_batch, []
+
+    def list_and_store(job, messages, batch):
+        listings.append([entry.is_file() for entry in (tmp_path / "channel").glob("[!_.]*")])
+        store_batch(job, messages, batch)
+
+    monkeypatch.setattr(IngestJob, "store_batch", list_and_store)
+    archive = messages_of(spark, map(post_json, range(40)))
+    delays = run_load_trial(archive, classifier, str(tmp_path), wave_messages=10, pace=Pace("100 milliseconds"))
+    assert tuples(delays, "post_id") == [(post_id,) for post_id in range(40)]
+    assert listings == [[True]] * 4
+
+
 def test_a_restart_does_not_change_a_delay(spark, tmp_path, classifier, store, quarantine):
     messages, log = messages_of(spark, [post_json()]), DelayLog(spark, str(tmp_path / "delays"))
     IngestJob(classifier, store, quarantine).store_batch(messages, "run-0000000000")
