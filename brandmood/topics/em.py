@@ -50,23 +50,21 @@ def term_weights(by_term: np.ndarray, by_topic: np.ndarray, vocab_size: int) ->
     return (by_term + TERM_PRIOR) / (by_topic + TERM_PRIOR * vocab_size)[:, None]
 
 
-def one_pass(
-    chunks: list[np.ndarray], by_doc: list[np.ndarray] | None, weights: np.ndarray, topic_counts: Sequence[int]
-) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Share out all tokens anew; returns the totals by term, and each chunk's by document (None in the first pass)."""
-    by_term, new_by_doc = np.zeros(weights.shape), []
-    model_ends = np.cumsum(topic_counts)
-    for number, chunk in enumerate(chunks):
-        shares = weights.take(chunk, axis=1)
-        if by_doc is not None:
-            shares *= by_doc[number][:, None] + TOPIC_PRIOR
-        for count, end in zip(topic_counts, model_ends):
-            model = shares[end - count : end]
-            model /= model.sum(axis=0)
-        new_by_doc.append(shares.sum(axis=1))
-        for totals, topic_shares in zip(by_term, shares):
-            np.add.at(totals, chunk.ravel(), topic_shares.ravel())
-    return by_term, new_by_doc
+def share_out(
+    chunk: np.ndarray, by_doc: np.ndarray | None, by_term: np.ndarray, weights: np.ndarray, topic_counts: Sequence[int]
+) -> np.ndarray:
+    """Add a chunk's new shares to ``by_term``, and return them in place of ``by_doc`` (None in the first pass)."""
+    chunk = chunk.astype(np.intp)
+    # The dtype of an unpickled array is a copy of NumPy's own, with which ``add.at`` is many times slower.
+    shares = weights.view(np.float64).take(chunk, axis=1)
+    if by_doc is not None:
+        shares *= by_doc[:, None] + TOPIC_PRIOR
+    for count, end in zip(topic_counts, np.cumsum(topic_counts)):
+        model = shares[end - count : end]
+        model /= model.sum(axis=0)
+    for totals, topic_shares in zip(by_term, shares):
+        np.add.at(totals, chunk.ravel(), topic_shares.ravel())
+    return shares.sum(axis=1)
 
 
 def infer_shares(chunk: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -5,6 +5,9 @@ documents are dealt into blocks of bounded size, which stay cached, and all grou
 shuffles. Each block sends its term counts to the shards of its group's vocabulary, of which there are as many as
 blocks; each shard adds them up and sends every block the sums for its own terms. So neither a large group, a large
 vocabulary nor a common term overloads a task. The start is fixed, and the split changes nothing but rounding.
+
+The passes run on pair RDDs. Those keep their partitioning through Python code, which DataFrames don't, so the
+documents' topic totals stay with their block and are never shuffled.
 """
 
 from __future__ import annotations
@@ -12,18 +15,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brandmood.scaling.frames import cached, empty_frame, materialize
+from brandmood.scaling.frames import empty_frame, materialize
 from brandmood.scaling.lookup import LookupTable
 from brandmood.topics import passes
 from brandmood.topics.corpus import GROUP, Corpus
 from brandmood.topics.em import TERM_PRIOR
 
 TERMS_SCHEMA = "brand string, sentiment string, term string, counts array<double>, weights array<double>"
-BLOCK, SHARD = ("group_id", "block"), ("group_id", "shard")
-PASSES_PER_CHECKPOINT = 4
+# A checkpoint writes all blocks, and bounds the passes that are repeated for those of a lost executor.
+PASSES_PER_CHECKPOINT = 12
 
 
 def fit(corpus: Corpus, topic_counts: Sequence[int], trains: Column | None = None) -> DataFrame:
@@ -36,25 +40,9 @@ def fit(corpus: Corpus, topic_counts: Sequence[int], trains: Column | None = Non
     if vocabulary.isEmpty():
         return empty_frame(vocabulary.sparkSession, TERMS_SCHEMA)
 
-    def by_block(rows: DataFrame) -> DataFrame:
-        return rows.repartition(corpus.blocks.partitions, *BLOCK)
-
-    first_pass, next_pass = (partial(task, topic_counts=topic_counts) for task in (passes.first_pass, passes.next_pass))
     columns = [(F.lit(True) if trains is None else trains).alias("trains"), "group_id", "num_blocks", "vocab_size"]
-    start = materialize(corpus.blocks.apply(first_pass, columns, vocabulary, f"{passes.STATE}, {passes.PACKED}"))
-    state = start.select(*passes.STATE_COLUMNS)
-    packed = start.where("tokens IS NOT NULL").drop("shard", "terms", "counts")
-    with cached(by_block(packed.toDF(*packed.columns))) as packed:
-        # Fill the cache now, or all passes before the first checkpoint would set about it at once.
-        packed.count()
-        for passes_left in reversed(range(corpus.settings.iterations)):
-            sums = state.groupBy(*SHARD).applyInArrow(passes.add_up, passes.STATE)
-            state = packed.groupBy(*BLOCK).cogroup(by_block(sums).groupBy(*BLOCK)).applyInArrow(next_pass, passes.STATE)
-            if passes_left % PASSES_PER_CHECKPOINT == 0:
-                state = materialize(state)
-
-    shards = state.where(F.col("shard") >= 0).groupBy(*SHARD)
-    counts = materialize(shards.applyInArrow(passes.term_totals, passes.TERM_TOTALS))
+    packed = corpus.blocks.apply(passes.pack, columns, vocabulary, passes.PACKED)
+    counts = _run_passes(packed, corpus.blocks.partitions, topic_counts, corpus.settings.iterations)
     by_topic = counts.where(F.col("term_idx") == passes.ALL_TERMS).selectExpr("group_id", "counts AS topic_totals")
     totals = LookupTable(corpus.terms.groups.rows.join(by_topic, "group_id"), GROUP)
     terms = corpus.terms.groups.join(vocabulary).join(counts.hint("merge"), ["group_id", "term_idx"])
@@ -72,3 +60,35 @@ def sum_arrays(column: str, length: int) -> Column:
     """An aggregate that adds up arrays element by element; null where all of them are."""
     sums = [F.sum(F.get(column, place)) for place in range(length)]
     return F.when(sums[0].isNotNull(), F.array(*sums))
+
+
+def _run_passes(packed: DataFrame, partitions: int, topic_counts: Sequence[int], iterations: int) -> DataFrame:
+    """The ``TERM_TOTALS`` of ``PACKED`` blocks after all passes. At most two passes are cached at a time."""
+    first_pass, next_pass = (partial(task, topic_counts=topic_counts) for task in (passes.first_pass, passes.next_pass))
+    blocks = packed.rdd.keyBy(passes.key_of).partitionBy(partitions)
+    state, held = blocks.mapPartitions(first_pass, preservesPartitioning=True), []
+    try:
+        for number in range(1, iterations + 1):
+            held.append(state.persist(StorageLevel.MEMORY_AND_DISK))
+            if number % PASSES_PER_CHECKPOINT == 0:
+                state.checkpoint()
+            sums = _shuffled_now(_by_shard(state).flatMap(passes.add_up).partitionBy(partitions))
+            if number > 1:
+                held.pop(0).unpersist()
+            # A union of equally partitioned RDDs joins their partitions end to end, without a shuffle.
+            state = sums.union(state).mapPartitions(next_pass, preservesPartitioning=True)
+        totals = _by_shard(state).flatMap(passes.term_totals)
+        return materialize(packed.sparkSession.createDataFrame(totals, passes.TERM_TOTALS, verifySchema=False))
+    finally:
+        for state in held:
+            state.unpersist()
+
+
+def _by_shard(state: RDD) -> RDD:
+    return state.flatMap(passes.to_shards).groupByKey(state.getNumPartitions())
+
+
+def _shuffled_now(shuffled: RDD) -> RDD:
+    """Run all that leads up to a shuffle, which reading any one of its partitions does."""
+    shuffled.context.runJob(shuffled, lambda records: [sum(1 for _ in records)], [0])
+    return shuffled

@@ -1,111 +1,132 @@
-"""The tasks of a training pass, which exchange a few packed rows per block instead of one for every term.
+"""The tasks of a training pass, which exchange a few arrays of term counts per block and nothing about its documents.
 
-Between passes a block is one ``STATE`` row for each ``shard`` of the vocabulary that it has ``terms`` in, with their
-``counts`` per topic. The pseudo-term ``ALL_TERMS`` holds the sums. One more row, under a negative shard of the block's
-own, has its documents' totals as ``counts``.
+Between passes a block is a run of ``(block, (kind, numbers, totals))`` records: a ``CHUNK`` for each of its chunks,
+with those documents' totals, and then the ``COUNTS`` per topic of its terms. The pseudo-term ``ALL_TERMS`` holds their
+sums. Each shard of the vocabulary answers with the ``SUMS`` of those terms over all blocks.
 """
 
 import sys
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import Row
 
 from brandmood.topics import em
 from brandmood.topics.tasks import chunks_of
 
-STATE = "group_id bigint, block int, shard int, terms binary, counts binary"
-STATE_COLUMNS = ("group_id", "block", "shard", "terms", "counts")
-# What never changes about a block: its terms' indices, and the numbers and shapes of its chunks.
-PACKED = "num_blocks int, vocab_size bigint, term_idx binary, tokens binary, shapes binary"
+KEY_COLUMNS = ("group_id", "block", "num_blocks", "vocab_size")
+# What never changes about a block: its key, its terms' indices, and its chunks with their documents' lengths.
+PACKED = (
+    "group_id bigint, block int, num_blocks int, vocab_size bigint, "
+    "term_idx binary, chunks array<binary>, lengths array<int>"
+)
 TERM_TOTALS = "group_id bigint, term_idx int, counts array<double>"
 ALL_TERMS = -1
-INDEX, COUNT = "<i4", "<f8"
+INDEX = "<i4"
+CHUNK, COUNTS, SUMS = range(3)
+
+Block = tuple[int, int, int, int]
+Shard = tuple[int, int]
+Record = tuple[Block, tuple[int, np.ndarray, np.ndarray]]
+Part = tuple[Block, np.ndarray, np.ndarray]
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def first_pass(documents: pa.Table, terms: pa.Table, *, topic_counts: Sequence[int]) -> pa.Table:
-    """A block's ``STATE`` at the fixed start. Its own row also has the ``PACKED`` columns."""
+def pack(documents: pa.Table, terms: pa.Table) -> pa.Table:
+    """The ``PACKED`` row of a block, with those of its documents for which ``trains`` holds."""
     terms = terms.sort_by("term_idx")
-    term_idx = terms["term_idx"].to_numpy()
     chunks = [chunk for _, chunk in chunks_of(documents, terms, documents["trains"].to_numpy())]
-    totals = em.one_pass(chunks, None, em.starting_weights(term_idx, topic_counts), topic_counts)
-    state = _state(documents, term_idx, *totals)
-    packed = {
-        "num_blocks": documents["num_blocks"],
-        "vocab_size": documents["vocab_size"],
-        "term_idx": pa.array([_pack([term_idx], INDEX)]),
-        "tokens": pa.array([_pack(chunks, INDEX)]),
-        "shapes": pa.array([_pack([np.array(chunk.shape) for chunk in chunks], INDEX)]),
-    }
-    only_own_row = pa.array([0] + [None] * (state.num_rows - 1), pa.int32())
-    for name, values in packed.items():
-        state = state.append_column(name, values.take(only_own_row))
-    return state
-
-
-def add_up(shard: pa.Table) -> pa.Table:
-    """The rows of one shard, with each block's ``counts`` replaced by the sums over all blocks."""
-    if shard["shard"][0].as_py() < 0:
-        return shard
-    shard = shard.sort_by("block")
-    _, sums, places = _sums(shard)
-    return shard.drop_columns("counts").append_column("counts", pa.array([_pack([sums[at]], COUNT) for at in places]))
-
-
-def next_pass(block: pa.Table, state: pa.Table, *, topic_counts: Sequence[int]) -> pa.Table:
-    """A block's next ``STATE``, given its ``PACKED`` row and what ``add_up`` made of its last state."""
-    state, width = state.sort_by("shard"), sum(topic_counts)
-    shapes = _unpack(block["shapes"], INDEX).reshape(-1, 2).astype(np.intp)
-    chunks = _split(_unpack(block["tokens"], INDEX).astype(np.intp), shapes)
-    by_doc = _split(_unpack(state["counts"][:1], COUNT), [(width, documents) for _, documents in shapes])
-    sums = _unpack(state["counts"][1:], COUNT).reshape(-1, width)[np.argsort(_unpack(state["terms"][1:], INDEX))]
-    weights = em.term_weights(sums[1:].T.copy(), sums[0], block["vocab_size"][0].as_py())
-    return _state(block, _unpack(block["term_idx"], INDEX), *em.one_pass(chunks, by_doc, weights, topic_counts))
-
-
-def term_totals(shard: pa.Table) -> pa.Table:
-    """The ``TERM_TOTALS`` of one shard."""
-    terms, sums, _ = _sums(shard.sort_by("block"))
-    counts = pa.FixedSizeListArray.from_arrays(sums.ravel(), sums.shape[1]).cast(pa.list_(pa.float64()))
-    return pa.table({"group_id": pa.repeat(shard["group_id"][0], len(terms)), "term_idx": terms, "counts": counts})
-
-
-def _state(block: pa.Table, term_idx: np.ndarray, by_term: np.ndarray, by_doc: list[np.ndarray]) -> pa.Table:
-    terms, counts = np.append(ALL_TERMS, term_idx), np.vstack([by_term.sum(axis=1), by_term.T])
-    shard_of = terms % block["num_blocks"][0].as_py()
-    shards, sizes = np.unique(shard_of, return_counts=True)
-    members = np.split(np.argsort(shard_of, kind="stable"), np.cumsum(sizes)[:-1])
     return pa.table(
         {
-            "group_id": pa.repeat(block["group_id"][0], 1 + len(shards)),
-            "block": pa.repeat(block["block"][0], 1 + len(shards)),
-            "shard": np.append(-1 - block["block"][0].as_py(), shards).astype(np.int32),
-            "terms": [None, *(_pack([terms[some]], INDEX) for some in members)],
-            "counts": [_pack(by_doc, COUNT), *(_pack([counts[some]], COUNT) for some in members)],
+            **{name: pa.repeat(documents[name][0], 1) for name in KEY_COLUMNS},
+            "term_idx": [_as_bytes(terms["term_idx"].to_numpy())],
+            "chunks": pa.array([list(map(_as_bytes, chunks))], pa.list_(pa.binary())),
+            "lengths": pa.array([list(map(len, chunks))], pa.list_(pa.int32())),
         }
     )
 
 
-def _sums(shard: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """A shard's distinct terms, their summed counts, and where each row's terms are among them."""
-    terms, places = np.unique(_unpack(shard["terms"], INDEX), return_inverse=True)
-    counts = _unpack(shard["counts"], COUNT).reshape(len(places), -1)
-    sums = np.column_stack([np.bincount(places, topic) for topic in counts.T])
-    sizes = [row.as_buffer().size // np.dtype(INDEX).itemsize for row in shard["terms"]]
-    return terms, sums, np.split(places, np.cumsum(sizes)[:-1])
+def key_of(packed: Row) -> Block:
+    """The ``KEY_COLUMNS`` of a ``PACKED`` row."""
+    return tuple(packed[name] for name in KEY_COLUMNS)
+
 
+def first_pass(blocks: Iterable[tuple[Block, Row]], *, topic_counts: Sequence[int]) -> Iterator[Record]:
+    """The records of ``PACKED`` blocks at the fixed start."""
+    for block, packed in blocks:
+        term_idx = np.frombuffer(packed.term_idx, INDEX)
+        chunks = (np.frombuffer(data, INDEX).reshape(length, -1) for data, length in zip(packed.chunks, packed.lengths))
+        weights = em.starting_weights(term_idx, topic_counts)
+        yield from _one_pass(block, term_idx, ((chunk, None) for chunk in chunks), weights, topic_counts)
 
-def _pack(arrays: Sequence[np.ndarray], kind: str) -> bytes:
-    return b"".join(array.astype(kind).tobytes() for array in arrays)
 
+def next_pass(records: Iterable[Record], *, topic_counts: Sequence[int]) -> Iterator[Record]:
+    """The next records of a partition's blocks, given all their ``SUMS`` followed by their last records."""
+    answers = defaultdict(list)
+    for (block, is_answer), run in groupby(records, lambda record: (record[0], record[1][0] == SUMS)):
+        arrays = ((numbers, totals) for _, (kind, numbers, totals) in run if kind != COUNTS)
+        if is_answer:
+            answers[block].extend(arrays)
+            continue
+        *_, vocab_size = block
+        terms, sums = map(np.concatenate, zip(*answers.pop(block)))
+        order = np.argsort(terms)
+        weights = em.term_weights(sums[order[1:]].T.copy(), sums[order[0]], vocab_size)
+        yield from _one_pass(block, terms[order[1:]], arrays, weights, topic_counts)
 
-def _unpack(rows: pa.ChunkedArray, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(rows.to_pylist()), kind)
 
+def to_shards(record: Record) -> Iterator[tuple[Shard, Part]]:
+    """A block's ``COUNTS``, cut into one part for each shard of the vocabulary that it has terms in."""
+    block, (kind, terms, counts) = record
+    if kind == COUNTS:
+        group_id, _, num_blocks, _ = block
+        shard_of = terms % num_blocks
+        shards, sizes = np.unique(shard_of, return_counts=True)
+        for shard, some in zip(shards.tolist(), np.split(np.argsort(shard_of, kind="stable"), np.cumsum(sizes))):
+            yield (group_id, shard), (block, terms[some], counts[some])
 
-def _split(values: np.ndarray, shapes: Sequence[Sequence[int]]) -> list[np.ndarray]:
-    ends = np.cumsum([rows * columns for rows, columns in shapes], dtype=np.intp)
-    return [part.reshape(shape) for part, shape in zip(np.split(values, ends), shapes)]
+
+def add_up(shard: tuple[Shard, Iterable[Part]]) -> Iterator[Record]:
+    """The ``SUMS`` with which one shard answers its blocks."""
+    parts = sorted(shard[1], key=itemgetter(0))
+    distinct, sums = _sums(parts)
+    for block, terms, _ in parts:
+        yield block, (SUMS, terms, sums[np.searchsorted(distinct, terms)])
+
+
+def term_totals(shard: tuple[Shard, Iterable[Part]]) -> Iterator[tuple[int, int, list[float]]]:
+    """The ``TERM_TOTALS`` of one shard."""
+    (group_id, _), parts = shard
+    for term_idx, counts in zip(*_sums(sorted(parts, key=itemgetter(0)))):
+        yield group_id, int(term_idx), counts.tolist()
+
+
+def _one_pass(
+    block: Block,
+    term_idx: np.ndarray,
+    chunks: Iterable[tuple[np.ndarray, np.ndarray | None]],
+    weights: np.ndarray,
+    topic_counts: Sequence[int],
+) -> Iterator[Record]:
+    """Chunks stream through, so a task holds only one of them and the block's terms."""
+    by_term = np.zeros(weights.shape)
+    for chunk, by_doc in chunks:
+        yield block, (CHUNK, chunk, em.share_out(chunk, by_doc, by_term, weights, topic_counts))
+    yield block, (COUNTS, np.insert(term_idx, 0, ALL_TERMS), np.vstack([by_term.sum(axis=1), by_term.T]))
+
+
+def _sums(parts: Sequence[Part]) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's distinct terms, and their summed counts."""
+    _, terms, counts = zip(*parts)
+    distinct, places = np.unique(np.concatenate(terms), return_inverse=True)
+    return distinct, np.column_stack([np.bincount(places, topic) for topic in np.concatenate(counts).T])
+
+
+def _as_bytes(numbers: np.ndarray) -> bytes:
+    return numbers.astype(INDEX).tobytes()

@@ -11,6 +11,7 @@ from brandmood.scaling.frames import materialize
 from brandmood.scaling.lookup import LookupTable
 from brandmood.sources.catalog import Catalog
 from brandmood.sources.channels import FolderChannel
+from brandmood.topics import lda
 from brandmood.topics.corpus import Corpus
 from brandmood.topics.model import TopicModels
 from tests.support import assert_same_rows, run_sql, tuples
@@ -60,3 +61,19 @@ def test_training_survives_failed_tasks_and_a_lost_cache(spark, posts, flaky_pos
     monkeypatch.setattr("brandmood.topics.lda.materialize", lose_cache_and_materialize)
     trained = TopicModels.train(Corpus(flaky_posts, TopicSettings(iterations=2, block_tokens=500)))
     assert_same_rows(trained.terms, expected.terms)
+
+
+def test_blocks_that_are_lost_between_passes_are_computed_again(spark, posts, monkeypatch):
+    by_shard = lda._by_shard
+
+    def lose_earlier_passes(state):
+        for number, earlier in spark.sparkContext._jsc.getPersistentRDDs().items():
+            if number != state.id():
+                earlier.unpersist(True)
+        return by_shard(state)
+
+    corpus = Corpus(posts, TopicSettings(iterations=5, block_tokens=500))
+    expected = TopicModels.train(corpus)
+    monkeypatch.setattr(lda, "PASSES_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(lda, "_by_shard", lose_earlier_passes)
+    assert_same_rows(TopicModels.train(corpus).terms, expected.terms)
