@@ -16,6 +16,8 @@ from brandmood.topics import em
 
 GROUP = ("brand", "sentiment")
 BLOCK = (*GROUP, "block")
+# Splitting and looking up tokens takes several times their size, so it is done for about this much text at a time.
+SLICE_BYTES = 2**20
 
 # Tasks get this code with their closure, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(em)
@@ -70,10 +72,15 @@ def chunks_of(documents: pa.Table, terms: pa.Table, wanted: np.ndarray) -> list[
 
 def _encode(documents: pa.Table, terms: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The known tokens as row numbers in ``terms``, and how many of them each document has."""
-    tokens = pc.split_pattern(documents["tokens"].combine_chunks(), " ")
-    places = pc.index_in(tokens.flatten(), terms["term"].combine_chunks())
-    owners = pc.list_parent_indices(tokens).filter(places.is_valid())
-    return places.drop_null().to_numpy().astype(np.intp), np.bincount(owners.to_numpy(), minlength=len(tokens))
+    texts, known = documents.select(["tokens"]), terms["term"].combine_chunks()
+    numbers, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.intp)]
+    for some in texts.to_batches(1 + SLICE_BYTES * texts.num_rows // max(1, texts.nbytes)):
+        tokens = pc.split_pattern(some["tokens"], " ")
+        places = pc.index_in(tokens.flatten(), known)
+        owners = pc.list_parent_indices(tokens).filter(places.is_valid())
+        numbers.append(places.drop_null().to_numpy())
+        lengths.append(np.bincount(owners.to_numpy(), minlength=len(tokens)))
+    return np.concatenate(numbers), np.concatenate(lengths)
 
 
 def _flags(documents: pa.Table, column: str) -> np.ndarray:

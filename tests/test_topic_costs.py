@@ -1,12 +1,16 @@
 """What the topic jobs shuffle in a pass, and what their tasks hold in memory. All posts are made up for the tests."""
 
 import random
+import tracemalloc
 import uuid
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from brandmood.config import TopicSettings
+from brandmood.topics import tasks
 from brandmood.topics.evaluation import compare_topic_counts
 from tests.support import post_row, posts_of
 
@@ -43,3 +47,16 @@ def assert_passes_shuffle_under_a_byte_per_post(spark, job) -> None:
 
 def test_comparing_topic_counts_leaves_the_documents_in_place(spark, posts):
     assert_passes_shuffle_under_a_byte_per_post(spark, lambda settings: compare_topic_counts(posts, settings).collect())
+
+
+def test_a_full_block_is_split_into_tokens_a_slice_at_a_time():
+    documents, terms = pa.table({"tokens": [" ".join(WORDS)] * 200_000}), pa.table({"term": WORDS})
+    tracemalloc.start()
+    try:
+        chunks = tasks.chunks_of(documents, terms, np.True_)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert all((chunk.T == np.arange(len(WORDS))).all() for _, chunk in chunks)
+    assert sum(chunk.size for _, chunk in chunks) == 4_000_000
+    assert peak_bytes < 12 * 4_000_000
