@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from brandmood.scaling.frames import ROW_ID
 from brandmood.scaling.lookup import LookupTable
-from brandmood.topics.tasks import BLOCK, GROUP
+from brandmood.topics.tasks import BLOCK, GROUP, Task, run_and_release
 
 # Blocks are hashed to partitions, so spare ones keep many blocks from landing in the same.
 PARTITIONS_PER_BLOCK = 2
 # A pass over fewer tokens takes less time than starting its task.
 MIN_TASK_TOKENS = 250_000
 
-Task = Callable[[pa.Table, pa.Table], pa.Table]
-
 
 def document_totals(documents: DataFrame) -> DataFrame:
     """Each group's ``num_docs`` and ``num_tokens``."""
@@ -60,4 +57,4 @@ class Blocks:
             rows.toDF(*rows.columns).repartition(self.partitions, *BLOCK).groupBy(*BLOCK)
             for rows in (documents, used.join(terms.hint("merge"), [*GROUP, "term"]))
         )
-        return left.cogroup(right).applyInArrow(task, schema)
+        return left.cogroup(right).applyInArrow(partial(run_and_release, task=task), schema)

@@ -5,7 +5,7 @@ about it; a token that isn't among them is ignored.
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +19,21 @@ BLOCK = (*GROUP, "block")
 # Splitting and looking up tokens takes several times their size, so it is done for about this much text at a time.
 SLICE_BYTES = 2**20
 
+Task = Callable[[pa.Table, pa.Table], pa.Table]
+
 # Tasks get this code with their closure, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(em)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def run_and_release(documents: pa.Table, terms: pa.Table, *, task: Task) -> pa.Table:
+    """Run a task and return its freed memory to the system. An idle worker would otherwise keep its peak."""
+    result = task(documents, terms)
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+    return result
+
+
 def infer(documents: pa.Table, terms: pa.Table, *, keep: Sequence[str]) -> pa.Table:
     """The columns ``keep`` of each document, its ``known_tokens`` and its ``mixture`` under the terms' ``weights``."""
     tokens, lengths = _encode(documents, terms)

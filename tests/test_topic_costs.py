@@ -4,6 +4,8 @@ import random
 import tracemalloc
 import uuid
 from dataclasses import replace
+from functools import partial
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -60,3 +62,11 @@ def test_a_full_block_is_split_into_tokens_a_slice_at_a_time():
     assert all((chunk.T == np.arange(len(WORDS))).all() for _, chunk in chunks)
     assert sum(chunk.size for _, chunk in chunks) == 4_000_000
     assert peak_bytes < 12 * 4_000_000
+
+
+def test_a_worker_returns_freed_memory_after_each_block(monkeypatch):
+    steps, block = [], pa.table({"tokens": WORDS})
+    for pool in ("default_memory_pool", "system_memory_pool"):
+        monkeypatch.setattr(pa, pool, partial(SimpleNamespace, release_unused=partial(steps.append, pool)))
+    assert tasks.run_and_release(block, block, task=lambda documents, _: steps.append("task") or documents) is block
+    assert steps == ["task", "default_memory_pool", "system_memory_pool"]
