@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 
 from brandmood.config import TopicSettings
+from brandmood.plans import topic_jobs
 from brandmood.topics import tasks
 from brandmood.topics.evaluation import compare_topic_counts
 from tests.support import post_row, posts_of
@@ -70,3 +71,7 @@ def test_a_worker_returns_freed_memory_after_each_block(monkeypatch):
         monkeypatch.setattr(pa, pool, partial(SimpleNamespace, release_unused=partial(steps.append, pool)))
     assert tasks.run_and_release(block, block, task=lambda documents, _: steps.append("task") or documents) is block
     assert steps == ["task", "default_memory_pool", "system_memory_pool"]
+
+
+def test_refreshing_profiles_leaves_the_documents_in_place(spark, posts, tmp_path):
+    assert_passes_shuffle_under_a_byte_per_post(spark, partial(topic_jobs.refresh_profiles, posts, str(tmp_path)))
