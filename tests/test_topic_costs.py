@@ -75,3 +75,7 @@ def test_a_worker_returns_freed_memory_after_each_block(monkeypatch):
 
 def test_refreshing_profiles_leaves_the_documents_in_place(spark, posts, tmp_path):
     assert_passes_shuffle_under_a_byte_per_post(spark, partial(topic_jobs.refresh_profiles, posts, str(tmp_path)))
+
+
+def test_publishing_clusters_leaves_the_documents_in_place(spark, posts, tmp_path):
+    assert_passes_shuffle_under_a_byte_per_post(spark, partial(topic_jobs.publish_clusters, posts, str(tmp_path)))
