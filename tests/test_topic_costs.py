@@ -14,7 +14,9 @@ import pytest
 from brandmood.config import TopicSettings
 from brandmood.plans import topic_jobs
 from brandmood.topics import tasks
+from brandmood.topics.corpus import Corpus
 from brandmood.topics.evaluation import compare_topic_counts
+from brandmood.topics.model import TopicModels
 from tests.support import post_row, posts_of
 
 NUM_POSTS = 10_000
@@ -79,3 +81,11 @@ def test_refreshing_profiles_leaves_the_documents_in_place(spark, posts, tmp_pat
 
 def test_publishing_clusters_leaves_the_documents_in_place(spark, posts, tmp_path):
     assert_passes_shuffle_under_a_byte_per_post(spark, partial(topic_jobs.publish_clusters, posts, str(tmp_path)))
+
+
+def test_finding_typical_posts_leaves_the_documents_in_place(spark, posts):
+    def job(settings):
+        corpus = Corpus(posts, settings, carry=["post_id"])
+        assert TopicModels.train(corpus).typical_posts(corpus).count() == 9
+
+    assert_passes_shuffle_under_a_byte_per_post(spark, job)
