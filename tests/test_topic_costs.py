@@ -13,6 +13,7 @@ import pytest
 
 from brandmood.config import TopicSettings
 from brandmood.plans import topic_jobs
+from brandmood.streaming.live_topics import LiveTopics
 from brandmood.topics import tasks
 from brandmood.topics.corpus import Corpus
 from brandmood.topics.evaluation import compare_topic_counts
@@ -89,3 +90,10 @@ def test_finding_typical_posts_leaves_the_documents_in_place(spark, posts):
         assert TopicModels.train(corpus).typical_posts(corpus).count() == 9
 
     assert_passes_shuffle_under_a_byte_per_post(spark, job)
+
+
+def test_starting_live_topics_leaves_the_documents_in_place(spark, posts, tmp_path):
+    def job(settings):
+        LiveTopics(spark, f"{tmp_path}/{settings.iterations}", settings).start_with(posts)
+
+    assert_passes_shuffle_under_a_byte_per_post(spark, job)
