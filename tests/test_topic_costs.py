@@ -97,3 +97,10 @@ def test_starting_live_topics_leaves_the_documents_in_place(spark, posts, tmp_pa
         LiveTopics(spark, f"{tmp_path}/{settings.iterations}", settings).start_with(posts)
 
     assert_passes_shuffle_under_a_byte_per_post(spark, job)
+
+
+def test_saving_models_for_new_posts_leaves_the_documents_in_place(spark, posts, tmp_path):
+    def job(settings):
+        TopicModels.train(Corpus(posts, settings)).save(str(tmp_path))
+
+    assert_passes_shuffle_under_a_byte_per_post(spark, job)
