@@ -104,3 +104,10 @@ def test_saving_models_for_new_posts_leaves_the_documents_in_place(spark, posts,
         TopicModels.train(Corpus(posts, settings)).save(str(tmp_path))
 
     assert_passes_shuffle_under_a_byte_per_post(spark, job)
+
+
+def test_listing_all_weights_leaves_the_documents_in_place(spark, posts):
+    def job(settings):
+        assert TopicModels.train(Corpus(posts, settings)).weights().count() == 3 * len(WORDS)
+
+    assert_passes_shuffle_under_a_byte_per_post(spark, job)
