@@ -111,3 +111,10 @@ def test_listing_all_weights_leaves_the_documents_in_place(spark, posts):
         assert TopicModels.train(Corpus(posts, settings)).weights().count() == 3 * len(WORDS)
 
     assert_passes_shuffle_under_a_byte_per_post(spark, job)
+
+
+def test_publishing_top_terms_leaves_the_documents_in_place(spark, posts, tmp_path):
+    def job(settings):
+        topic_jobs.TopicRun.train(posts, settings).publish_terms(str(tmp_path))
+
+    assert_passes_shuffle_under_a_byte_per_post(spark, job)
