@@ -13,6 +13,7 @@ import pytest
 
 from brandmood.config import TopicSettings
 from brandmood.plans import topic_jobs
+from brandmood.sources.tables import TopicWords
 from brandmood.streaming.live_topics import LiveTopics
 from brandmood.topics import tasks
 from brandmood.topics.corpus import Corpus
@@ -118,3 +119,10 @@ def test_publishing_top_terms_leaves_the_documents_in_place(spark, posts, tmp_pa
         topic_jobs.TopicRun.train(posts, settings).publish_terms(str(tmp_path))
 
     assert_passes_shuffle_under_a_byte_per_post(spark, job)
+
+
+def test_merging_topic_words_leaves_the_documents_in_place(spark, posts, tmp_path):
+    def job(settings):
+        topic_jobs.TopicRun.train(posts, settings).merge_words(TopicWords(spark, str(tmp_path)))
+
+    assert_passes_shuffle_under_a_byte_per_post(spark, job)
