@@ -33,7 +33,7 @@ def encode_blocks(values: np.ndarray, percentile: float = PERCENTILE) -> tuple[n
     minimum = ordered[:, 0]
     width = _bit_length(ordered[:, max(0, math.ceil(BLOCK_VALUES * percentile / 100) - 1)] - minimum)
     deltas = blocks - minimum[:, None]
-    block, place = np.nonzero(deltas > ((1 << width) - 1).astype(np.uint32)[:, None])
+    block, place = np.divmod(np.flatnonzero(deltas > ((1 << width) - 1).astype(np.uint32)[:, None]), BLOCK_VALUES)
 
     headers = np.zeros(len(blocks), HEADER)
     headers["minimum"], headers["width"] = minimum, width
@@ -41,8 +41,10 @@ def encode_blocks(values: np.ndarray, percentile: float = PERCENTILE) -> tuple[n
     headers["high_bytes"] = (_bit_length(ordered[:, -1] - minimum) - width + 7) // 8
 
     rows = _BlockRows(headers)
-    for bit in range(width.max()):
-        rows.plane(bit)[:] = np.packbits(deltas & np.uint32(1 << bit) != 0, axis=1)
+    for bits in _bits_by_byte(width.max()):
+        byte = (deltas >> bits.start).astype(np.uint8)
+        for bit in bits:
+            rows.plane(bit)[:] = np.packbits(byte & (1 << bit % 8)).reshape(-1, PLANE_BYTES)
     number = spread_ranges(0, headers["exceptions"])
     rows.places[block, number] = place
     highs = np.zeros(rows.places.shape, "<u4")
@@ -58,9 +60,13 @@ def decode_blocks(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     rows.matrix[rows.is_used] = data
 
     values = np.zeros((len(starts), BLOCK_VALUES), "<u4")
-    for bit in reversed(range(headers["width"].max())):
-        values <<= 1
-        values |= np.unpackbits(rows.plane(bit), axis=1)
+    for bits in reversed(_bits_by_byte(headers["width"].max())):
+        byte = np.zeros(values.size, np.uint8)
+        for bit in reversed(bits):
+            byte += byte
+            byte |= np.unpackbits(rows.plane(bit))
+        values <<= 8
+        values |= byte.reshape(values.shape)
     block, number = np.repeat(np.arange(len(starts)), headers["exceptions"]), spread_ranges(0, headers["exceptions"])
     highs = np.ascontiguousarray(rows.highs).view("<u4")
     values[block, rows.places[block, number]] |= highs[block, number] << headers["width"][block]
@@ -92,5 +98,10 @@ class _BlockRows:
         return self._planes[:, bit * PLANE_BYTES : (bit + 1) * PLANE_BYTES]
 
 
+def _bits_by_byte(width: int) -> list[range]:
+    """The planes of each byte of a value. Working on one byte at a time moves a quarter of the memory."""
+    return [range(first, min(first + 8, width)) for first in range(0, width, 8)]
+
+
 def _bit_length(values: np.ndarray) -> np.ndarray:
     return np.frexp(values.astype(np.float64))[1].astype(np.int64)

@@ -10,11 +10,13 @@ import json
 import os
 import string
 from collections.abc import Callable
+from itertools import compress, pairwise
 from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -38,7 +40,9 @@ def _ends_with(characters: str) -> np.ndarray:
 
 # Tokenizers may disagree on the class of rarer characters, so those are never relied on. Nor is the dotted capital I,
 # whose lower case ends in a combining mark.
-LETTERS_AND_DIGITS = string.digits + "".join(letter for letter in map(chr, range(0x500)) if letter.lower().isalpha())
+LETTERS = "".join(letter for letter in map(chr, range(0x500)) if letter.lower().isalpha())
+LETTERS_AND_DIGITS = string.digits + LETTERS
+PLAIN_WORD = f"^ [{LETTERS}]+$"
 ENDS_WORD = _ends_with(LETTERS_AND_DIGITS)
 ENDS_VISIBLY = _ends_with(LETTERS_AND_DIGITS + string.punctuation)
 # No white space starts with one of these bytes.
@@ -68,32 +72,40 @@ def cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class ChunkMemo:
-    """Applies a costly function to chunks, once for each that it doesn't remember."""
+    """Applies a costly function to chunks, once for each that it doesn't remember.
 
-    def __init__(self, compute: Callable[[list[str]], list], value_type: pa.DataType, limit: int = REMEMBERED_CHUNKS):
+    Chunks and values are held in Arrow arrays, so a remembered chunk never becomes a Python object.
+    """
+
+    def __init__(
+        self, compute: Callable[[list[str]], list | pa.Array], value_type: pa.DataType, limit: int = REMEMBERED_CHUNKS
+    ):
         self._compute = compute
-        self._value_type = value_type
-        self._limit = limit
-        self._known: dict[bytes, object] = {}
-        self._load = 0
+        self._chunks = pa.array([], pa.binary())
+        self._values = pa.array([], value_type)
+        self._room = limit
 
     def __call__(self, chunks: pa.Array) -> pa.Array:
         """The value of each chunk."""
-        coded = chunks.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        values = list(map(self._known.get, distinct))
-        missing = [place for place, value in enumerate(values) if value is None]
-        for place, value in zip(missing, self._compute([distinct[place].decode() for place in missing])):
-            values[place] = self._known[distinct[place]] = value
-        self._load += sum(map(self._weight, distinct[missing]))
-        # The chunks seen first are the common ones, so the newest are forgotten.
-        while self._load > self._limit:
-            self._load -= self._weight(self._known.popitem()[0])
-        return pa.array(values, self._value_type).take(coded.indices)
-
-    @staticmethod
-    def _weight(chunk: bytes) -> int:
-        return 1 + len(chunk) // 32
+        coded, values = chunks.dictionary_encode(), self._values
+        found = pc.index_in(self._chunks, coded.dictionary).fill_null(-1).to_numpy()
+        known, places = np.flatnonzero(found >= 0), np.full(len(coded.dictionary), -1)
+        places[found[known]] = known
+        if len(missing := np.flatnonzero(places < 0)):
+            new = coded.dictionary.take(missing)
+            places[missing] = len(values) + np.arange(len(new))
+            computed = self._compute(new.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
+            values = pa.concat_arrays([values, pa.array(computed, values.type)])
+            self._remember(new, values)
+        return values.take(places).take(coded.indices)
+
+    def _remember(self, new: pa.Array, values: pa.Array) -> None:
+        """The chunks seen first are the common ones, so those that find no room are forgotten."""
+        loads = np.cumsum(1 + pc.binary_length(new).to_numpy() // 32)
+        if count := int(np.searchsorted(loads, self._room, "right")):
+            self._room -= loads[count - 1]
+            self._chunks = pa.concat_arrays([self._chunks, new[:count]])
+            self._values = values[: len(self._chunks)]
 
 
 class Encoder:
@@ -103,6 +115,7 @@ class Encoder:
         plain = json.loads(definition) | {"truncation": None, "padding": None, "post_processor": None}
         self._tokenizer = Tokenizer.from_str(json.dumps(plain))
         self._end_id = end_id
+        self._ends_word = self._word_end_tokens(plain["model"].get("end_of_word_suffix"))
         self._memo = ChunkMemo(self._encode_each, pa.large_binary())
         self._may_cut = self._chunks_keep_tokens()
 
@@ -117,27 +130,55 @@ class Encoder:
         offsets = byte_offsets // TOKEN_ID.itemsize
         return np.insert(data.view(TOKEN_ID), offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
-    def _encode_each(self, chunks: list[str]) -> list[bytes]:
-        calls = (chunks[first : first + CHUNKS_PER_CALL] for first in range(0, len(chunks), CHUNKS_PER_CALL))
-        return [ids for some in calls for ids in self._encode_together(some).to_numpy(zero_copy_only=False)]
+    def _encode_each(self, chunks: list[str]) -> pa.Array:
+        if self._ends_word is None:
+            return self._encode_together(chunks)
+        is_word = pc.match_substring_regex(pa.array(chunks), PLAIN_WORD).to_numpy(zero_copy_only=False)
+        words, others = (list(compress(chunks, wanted.tolist())) for wanted in (is_word, ~is_word))
+        calls = (words[first : first + CHUNKS_PER_CALL] for first in range(0, len(words), CHUNKS_PER_CALL))
+        parts = [*map(self._encode_words, calls), *([self._encode_together(others)] if others else [])]
+        return pa.concat_arrays(parts).take(np.where(is_word, is_word.cumsum(), len(words) + (~is_word).cumsum()) - 1)
+
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        """Offsets are costly, and needless if each of the plain words has just one token that ends a word."""
+        ids = self._ids("".join(words))
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return unflatten(ids, np.append(0, ends)) if len(ends) == len(words) else self._encode_together(words)
 
     def _encode_together(self, chunks: list[str]) -> pa.Array:
         """Each separate string costs as much as a word, so chunks that may follow any other are joined to it."""
         data, offsets = flatten(pa.array(chunks))
         first, second = np.pad(data, (0, 2))[[offsets[:-1], offsets[:-1] + 1]]
-        starts = np.union1d(0, np.flatnonzero((first != ord(" ")) | ~STARTS_WORD[second])).tolist()
-        joined = ["".join(chunks[start:end]) for start, end in zip(starts, [*starts[1:], None])]
-        encoding = self._tokenizer.encode(joined, is_pretokenized=True, add_special_tokens=False)
-
-        bounds = offsets_of(list(map(len, chunks)))
-        within = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
-        owners = np.searchsorted(bounds, bounds[starts][encoding.word_ids] + within, "right") - 1
-        return unflatten(np.array(encoding.ids, TOKEN_ID), offsets_of(np.bincount(owners, minlength=len(chunks))))
+        starts_string = (first != ord(" ")) | ~STARTS_WORD[second]
+        starts_string[::CHUNKS_PER_CALL] = True
+        bounds, ids, places = offsets_of(list(map(len, chunks))), [], []
+        for call in range(0, len(chunks), CHUNKS_PER_CALL):
+            stop = call + CHUNKS_PER_CALL
+            starts = call + np.flatnonzero(starts_string[call:stop])
+            joined = ["".join(chunks[start:end]) for start, end in pairwise([*starts.tolist(), stop])]
+            encoding = self._tokenizer.encode(joined, is_pretokenized=True, add_special_tokens=False)
+            within = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+            places.append(bounds[starts][np.fromiter(encoding.word_ids, np.intp)] + within)
+            ids.append(np.fromiter(encoding.ids, TOKEN_ID))
+        owners = np.searchsorted(bounds, np.concatenate(places), "right") - 1
+        return unflatten(np.concatenate(ids), offsets_of(np.bincount(owners, minlength=len(chunks))))
 
     def _encode_whole(self, texts: pa.Array) -> pa.Array:
         encodings = (self._tokenizer.encode(text.decode(), add_special_tokens=False) for text in texts.to_pylist())
         return pa.array((np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings), pa.large_binary())
 
+    def _ids(self, text: str) -> np.ndarray:
+        return np.fromiter(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN_ID)
+
+    def _word_end_tokens(self, suffix: str | None) -> np.ndarray | None:
+        """For each id, whether it ends a word; None unless a word gets such a token whatever its last letter."""
+        if not suffix:
+            return None
+        vocabulary = self._tokenizer.get_vocab()
+        marked = [number for token, number in vocabulary.items() if token.endswith(suffix)]
+        ends_word = np.isin(np.arange(max(vocabulary.values(), default=0) + 1), marked)
+        return ends_word if all(ends_word[self._ids(f" {letter}")[-1:]].any() for letter in LETTERS) else None
+
     def _chunks_keep_tokens(self) -> bool:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = pa.array(["  ".join([PROBE, *added, PROBE]).encode()])

@@ -1,4 +1,5 @@
 import json
+import tracemalloc
 from collections import Counter
 from functools import cache
 
@@ -63,6 +64,34 @@ def test_the_memo_keeps_the_first_chunks_and_forgets_the_rest():
     assert computed == ["a", "bb", "ccc", "ccc"]
 
 
+def test_remembered_chunks_never_become_python_objects():
+    chunks = pa.array([f" word{number}".encode() for number in range(100_000)])
+    memo = ChunkMemo(lambda new: list(map(len, new)), pa.int64())
+    expected = memo(chunks)
+    tracemalloc.start()
+    try:
+        assert memo(chunks).equals(expected)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 40 * len(chunks)
+
+
+def test_plain_words_need_no_offsets_where_tokens_mark_their_ends(monkeypatch):
+    fresh, text = Encoder(read_tokenizer(TRAINING_TOKENIZER), end_id=1), " Unheardof überwords жук a"
+    monkeypatch.setattr(fresh, "_encode_together", lambda chunks: pytest.fail(f"Offsets were read for {chunks}"))
+    assert fresh.encode(pa.array([text.encode()]))[0].tolist() == [*plain.token_ids(TRAINING_TOKENIZER, text), 1]
+
+
+def test_plain_words_that_a_tokenizer_splits_keep_their_tokens():
+    definition, texts = json.loads(read_tokenizer(TRAINING_TOKENIZER)), [" camelCase", " plain", " twoMoreHumps"]
+    definition["normalizer"] = None
+    definition["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] = r"\p{Lu}?\p{Ll}+|\S"
+    ids, offsets = Encoder(json.dumps(definition), end_id=1).encode(pa.array(texts, pa.binary()))
+    expected = [[*encoding.ids, 1] for encoding in map(Tokenizer.from_str(json.dumps(definition)).encode, texts)]
+    assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == expected
+
+
 def test_the_lowest_rank_merges_first_and_then_the_leftmost():
     assert count_merges("abcd", {("b", "c"): 0, ("a", "b"): 1, ("c", "d"): 2}) == 1
     assert count_merges("aaab", {("a", "a"): 0, ("a", "b"): 1}) == 2
