@@ -177,7 +177,7 @@ def _repeats_across_parts(stretches: DataFrame, window: int) -> DataFrame:
     contested = stored(holders.where(F.col("earliest") < F.col("latest")).drop("latest"))
     late = windows.join(contested, "window").where(F.col("holder") > F.col("earliest"))
     # Consecutive windows return to their block as one range; most of them belong to the few earliest blocks.
-    run = F.col("skip") - F.row_number().over(Window.partitionBy("block", "start").orderBy("skip"))
+    run = F.col("skip") - F.row_number().over(Window.partitionBy("start", "block").orderBy("skip"))
     bounds = F.min("skip").alias("first"), F.max("skip").alias("last")
     runs = late.withColumn("run", run).groupBy("block", "start", "run").agg(*bounds)
     return runs.selectExpr("block", "start + first AS start", f"start + last + {window:d} AS end")
